@@ -4,3 +4,20 @@ Every query is a function of a session and that folder, and returns a DataFrame.
 so under ``spark.checkpoint.dir`` and returns what it reads back. The ``sql`` folder restates queries
 for DuckDB, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from echopost.queries import audits, ingestion, redelivery, stores, traffic
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name."""
+    return {
+        name: function
+        for module in (redelivery, ingestion, stores, audits, traffic)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
