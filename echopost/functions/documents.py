@@ -22,6 +22,8 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 # scalar must fill the text, or "404 not found" would pass for a number.
 _ROOT = r"\A[ \t\r\n]*+(?:[\[{]|(?:" + STRING_TOKEN + r"|-?[\d.eE+-]++|true|false|null)[ \t\r\n]*+\z)"
 
+_MEMBERS = "map<string,variant>"
+
 
 def pointer_steps(pointer: str) -> list[str]:
     """The member names along a JSON pointer (RFC 6901)."""
@@ -59,7 +61,7 @@ def member(document: Column, *names: str) -> Column:
     if all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
         return F.try_variant_get(document, "$." + ".".join(names), "variant")
     # Variant paths cannot spell every name, but map keys can.
-    return member(F.try_element_at(document.try_cast("map<string,variant>"), F.lit(names[0])), *names[1:])
+    return member(F.try_element_at(document.try_cast(_MEMBERS), F.lit(names[0])), *names[1:])
 
 
 def is_object(value: Column) -> Column:
@@ -107,31 +109,33 @@ def is_blocked(document: Column, pointer: str) -> Column:
     return blocked
 
 
-def set_field(document: Column, canonical_text: Column, pointer: str, value: Any) -> Column:
-    """Canonical text of an unblocked object with one member set, absent or null parents created.
+def with_member(document: Column, pointer: str, value: Any) -> Column:
+    """An unblocked object with the pointer's member set, and absent or null parents created."""
+    return _with_member(document, pointer_steps(pointer), _literal(value))
+
 
-    Printing a variant costs more than parsing it, so the usual case edits the text instead: if the
-    member exists and its spelling occurs once in ``canonical_text``, that occurrence is the member.
+def canonical_with_member(document: Column, canonical_text: Column, pointer: str, value: Any) -> Column:
+    """The canonical text of :func:`with_member`, for a caller that already has the document's own.
+
+    Printing a variant costs four times as much as parsing it, so the usual case edits the text: if the
+    member exists and its name occurs once in ``canonical_text``, that occurrence is the member.
     """
     steps = pointer_steps(pointer)
-    new = canonical(F.parse_json(F.lit(json.dumps(value, allow_nan=False))))
-    label = _label(steps[-1])
-    old = F.concat(label, canonical(member(document, *steps)))
-    occurs_once = F.position(old, canonical_text, F.position(old, canonical_text) + 1) == 0
-    return F.when(occurs_once, F.replace(canonical_text, old, F.concat(label, new))).otherwise(
-        canonical(F.try_parse_json(_overridden(document, canonical_text, steps, new)))
-    )
+    label = F.concat(canonical(_literal(steps[-1])), F.lit(":"))
+    old, new = (F.concat(label, canonical(content)) for content in (member(document, *steps), _literal(value)))
+    unambiguous = F.position(label, canonical_text, F.position(label, canonical_text) + 1) == 0
+    edited = F.when(unambiguous, F.replace(canonical_text, old, new))
+    return F.coalesce(edited, canonical(with_member(document, pointer, value)))
 
 
-def _label(name: str) -> Column:
-    return F.concat(canonical(F.lit(name).cast("variant")), F.lit(":"))
+def _literal(value: Any) -> Column:
+    return F.parse_json(F.lit(json.dumps(value, allow_nan=False)))
 
 
-def _overridden(document: Column, text: Column, steps: Sequence[str], new: Column) -> Column:
-    """An object's text with the first step's member repeated at its end, where it wins."""
+def _with_member(parent: Column, steps: Sequence[str], value: Column) -> Column:
     name, *rest = steps
     if rest:
-        child = member(document, name)
-        new = _overridden(child, F.when(is_object(child), canonical(child)).otherwise("{}"), rest, new)
-    opening = F.when(text == "{}", "{").otherwise(F.concat(F.left(text, F.length(text) - 1), F.lit(",")))
-    return F.concat(opening, _label(name), new, F.lit("}"))
+        value = _with_member(member(parent, name), rest, value)
+    members = F.coalesce(parent.try_cast(_MEMBERS), F.create_map().cast(_MEMBERS))
+    others = F.map_filter(members, lambda key, _: key != name)
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), value)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from echopost.functions import envelope, timing
 from echopost.operators.skew import lookup
 from echopost.policy import millis
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 _QUANTILE_ACCURACY = 1000
 _MAJORITY = 2 / 3

@@ -18,7 +18,7 @@ from echopost.operators.forest import with_roots
 from echopost.operators.payloads import with_reject_reason
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 # With these, two shapes with a similarity of 0.75 share no bucket once in 6,000 times.
 _BANDS, _HASHES_PER_BAND = 16, 3

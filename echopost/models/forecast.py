@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 _MINUTES = 60
 

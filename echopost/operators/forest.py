@@ -6,35 +6,45 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from echopost.operators.skew import lookup
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 
 def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Add each node's ``root`` and ``depth``; both are null if following its parents runs into a loop.
 
-    ``parent`` is null for a root and otherwise names one of the nodes.
+    ``parent`` is null for a root and otherwise names one of the nodes. A pass rewrites only the nodes
+    that have not found their root yet.
     """
+    nodes = materialize(nodes)
     is_root, rooted = F.col(parent).isNull(), F.col("_rooted")
-    known = materialize(
-        nodes.withColumns({"root": F.coalesce(parent, node), "depth": (~is_root).cast("bigint"), "_rooted": is_root})
+    start = nodes.withColumns(
+        {"root": F.coalesce(parent, node), "depth": (~is_root).cast("bigint"), "_rooted": is_root}
     )
-    roots, settled, climbing = known.where(rooted), [], known.where(~rooted)
+    children = climbing = start.where(~is_root)
+    settled = []
     while True:
-        seen = Observation()
-        jumped = _jump(climbing, known, node).observe(seen, F.count_if(rooted).alias("done"), F.count("*").alias("all"))
-        jumped = materialize(jumped)
-        known = reduce(DataFrame.unionByName, settled, jumped)
+        progress = Observation()
+        counts = F.count_if(rooted).alias("rooted"), F.count_if(~rooted).alias("climbing")
+        jumped = materialize(_jump(climbing, children, node).observe(progress, *counts))
+        children = reduce(DataFrame.unionByName, settled, jumped)
         # Depths have no gaps, so once a pass roots nobody, all that are left lead into loops.
-        if seen.get["done"] in (0, seen.get["all"]):
+        if 0 in progress.get.values():
             break
         settled.append(jumped.where(rooted))
         climbing = jumped.where(~rooted)
     unknown_in_loops = {name: F.when(rooted, F.col(name)) for name in ("root", "depth")}
-    return roots.unionByName(known).withColumns(unknown_in_loops).drop("_rooted")
+    return start.where(is_root).unionByName(children).withColumns(unknown_in_loops).drop("_rooted")
 
 
-def _jump(climbing: DataFrame, known: DataFrame, node: str) -> DataFrame:
-    """Replace each node's highest known ancestor by that ancestor's own, which doubles its reach."""
-    onward = known.select(F.col(node).alias("root"), F.struct("root", "depth", "_rooted").alias("_onward"))
-    moved = {"root": F.col("_onward.root"), "depth": F.col("depth") + F.col("_onward.depth"), "_rooted": F.col("_onward._rooted")}
-    return lookup(climbing, onward, ["root"], node, "inner").withColumns(moved).drop("_onward")
+def _jump(climbing: DataFrame, children: DataFrame, node: str) -> DataFrame:
+    """Replace each node's highest known ancestor by that ancestor's own, which doubles its reach.
+
+    An ancestor that is not among the children is a root.
+    """
+    onward = children.select(F.col(node).alias("root"), F.struct("root", "depth", "_rooted").alias("_onward"))
+    moved = {
+        "root": F.coalesce("_onward.root", "root"),
+        "depth": F.col("depth") + F.coalesce("_onward.depth", F.lit(0)),
+        "_rooted": F.coalesce("_onward._rooted", F.lit(True)),
+    }
+    return lookup(climbing, onward, ["root"], node).withColumns(moved).drop("_onward")

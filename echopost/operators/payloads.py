@@ -72,15 +72,11 @@ def stamp(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     different keys.
     """
     document, text, valid = F.col("document"), F.col("_canonical"), F.col("reject_reason").isNull()
+    stamped = documents.canonical_with_member(document, text, policy.pointer, policy.value)
     return (
         with_reject_reason(records, policy)
         .withColumn("_canonical", F.when(valid, documents.canonical(document)))
-        .withColumns(
-            {
-                "content_key": documents.content_key(text),
-                "value": F.when(valid, documents.set_field(document, text, policy.pointer, policy.value)),
-            }
-        )
+        .withColumns({"content_key": documents.content_key(text), "value": F.when(valid, stamped)})
         .drop("document", "_canonical")
     )
 
@@ -110,9 +106,8 @@ def set_json_field(records: DataFrame, pointer: str, value: Any) -> DataFrame:
     return (
         with_document(records)
         .withColumn("status", status)
-        .withColumn("_canonical", F.when(can_be_set, documents.canonical(document)))
-        .withColumn("value", F.when(can_be_set, documents.set_field(document, F.col("_canonical"), pointer, value)))
-        .drop("document", "_canonical")
+        .withColumn("value", F.when(can_be_set, documents.canonical(documents.with_member(document, pointer, value))))
+        .drop("document")
     )
 
 

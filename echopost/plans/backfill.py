@@ -8,7 +8,7 @@ from echopost.operators.copies import as_delayed, as_immediate, repeat_after
 from echopost.operators.schedule import as_pending, prepare
 from echopost.operators.typed import distinct_requests, repeat_requests
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 from echopost.sources.topics import Folder, Outlets, not_yet_in
 
 

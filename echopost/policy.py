@@ -14,6 +14,11 @@ def millis(span: timedelta) -> int:
     return span // timedelta(milliseconds=1)
 
 
+def interval(span: timedelta) -> str:
+    """A time span as Spark's windows and triggers spell it."""
+    return f"{millis(span)} milliseconds"
+
+
 def epoch_ms(moment: str) -> int:
     """Epoch milliseconds of an ISO 8601 time, which is read as UTC unless it names an offset."""
     parsed = datetime.fromisoformat(moment)

@@ -10,7 +10,7 @@ from echopost.queries.dataset import TAKEOVER_MS, Dataset, Workspace
 from echopost.reports import deliveries
 from echopost.sources import schemas
 from echopost.streaming import consumers, monitors
-from echopost.streaming.feeds import Replay
+from echopost.streaming.replay import Replay
 
 
 def _sent(spark: SparkSession, data_dir: str) -> DataFrame:

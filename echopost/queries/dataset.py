@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from echopost.policy import epoch_ms
-from echopost.session import work_folder
+from echopost.sources.scratch import work_folder
 from echopost.sources import schemas
 from echopost.sources.files import Location
 from echopost.sources.topics import Folder, Outlets

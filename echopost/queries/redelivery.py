@@ -16,7 +16,8 @@ from echopost.policy import Policy, epoch_ms
 from echopost.queries.dataset import RESTART_MS, STOP_MS, TAKEOVER_MS, Dataset, Workspace
 from echopost.sources import schemas
 from echopost.streaming.coalesced import start_coalescing_service
-from echopost.streaming.feeds import Replay, wall_clock
+from echopost.streaming.feeds import wall_clock
+from echopost.streaming.replay import Replay
 from echopost.streaming.hold import read_held
 from echopost.streaming.launch import UNTIL_CAUGHT_UP
 from echopost.streaming.service import start_delay_queue, start_service

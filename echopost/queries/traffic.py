@@ -7,7 +7,7 @@ from echopost.policy import epoch_ms
 from echopost.queries.dataset import Dataset, Workspace
 from echopost.reports import capacity, causation, duplicates, lag, overtaking
 from echopost.streaming import monitors
-from echopost.streaming.feeds import Replay
+from echopost.streaming.replay import Replay
 
 RISK_CUTOFF_MS = epoch_ms("2024-05-15T01:00")
 FORECAST_FROM_MS = epoch_ms("2024-05-15T02:00")

@@ -10,7 +10,7 @@ from echopost.functions import envelope, timing
 from echopost.operators.payloads import valid_records
 from echopost.operators.skew import running
 from echopost.policy import DEFAULT_POLICY, Policy, millis
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 CANDIDATE_WAITS = (
     timedelta(seconds=10),

@@ -8,7 +8,7 @@ from echopost.operators.forest import with_roots
 from echopost.operators.payloads import string_at, valid_records
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 
 def causation_chains(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

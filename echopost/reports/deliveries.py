@@ -13,7 +13,7 @@ from echopost.operators.changelog import ENTRY
 from echopost.operators.payloads import json_objects, payload_fingerprint, stamp, with_document
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 _SAMPLE_LOTS = 1_000_000
 

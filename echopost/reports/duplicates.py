@@ -7,7 +7,7 @@ from echopost.functions import documents, timing
 from echopost.operators.payloads import payload_fingerprint, stamp, valid_records
 from echopost.operators.skew import TIME_BLOCK, lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 
 def duplicate_payloads(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from echopost.functions import timing
 from echopost.operators.skew import running
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 OTHER = "other"
 

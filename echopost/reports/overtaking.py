@@ -16,7 +16,7 @@ from echopost.functions import timing
 from echopost.operators.payloads import evaluated_once, integer_at, payload_fingerprint, with_document
 from echopost.operators.skew import lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 _SPAN = ["subscription_id", "width", "start_ms"]
 _HELD = ["record_id", "subscription_id", "release_ms"]

@@ -8,7 +8,7 @@ from echopost.operators.changelog import ENTRY, with_previous, with_schedule
 from echopost.operators.payloads import payload_fingerprint, with_document
 from echopost.operators.schedule import with_hold_time
 from echopost.operators.skew import ID_BLOCK, distribution, percentile, running
-from echopost.session import materialize
+from echopost.sources.scratch import materialize
 
 
 def entry_hold_times(schedule_changes: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Session settings that the library relies on, and its shared working folder."""
+"""The session settings that the library relies on."""
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
@@ -25,7 +23,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of the settings on which the session has no opinion of its own."""
+    """Those of the settings for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
@@ -43,27 +41,3 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder under ``spark.checkpoint.dir``, where every executor can reach it."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="echopost-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/echopost/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
-
-    The result survives the loss of executors, has a known size for join planning, and lets each
-    reader scan only the columns it needs.
-    """
-    spark = configure(rows.sparkSession)
-    path = work_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -37,6 +37,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this path, as it does a local disk or an NFS share."""
+        return self._system.getUri().getScheme() == "file"
+
     def labels(self, column: str) -> list[str]:
         """The values of the children that are named ``column=value``."""
         prefix = f"{column}="

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echopost.session import materialize
+from echopost.sources.scratch import materialize, temporary_tables
 from echopost.sources.tables import CarriedTable
 from echopost.sources.topics import Topic
 from echopost.streaming.feeds import Feed
@@ -30,17 +30,14 @@ def start_carrying(
 ) -> StreamingQuery:
     """Run ``step`` on each micro-batch of ``rows``, which come from the feed and keep its ``clock_ms``."""
     carried = carried_table(checkpoint, schema)
-    handled_ms = None
 
     def handle(batch: Batch) -> None:
-        nonlocal handled_ms
-        seen = Observation()
-        stored = materialize(batch.rows.observe(seen, F.max("clock_ms").alias("clock"), F.count("_new").alias("new")))
-        clock_ms = seen.get["clock"]
-        if seen.get["new"] or clock_ms not in (None, handled_ms):
+        tick = Observation()
+        with temporary_tables():
+            stored = materialize(batch.rows.observe(tick, F.max("clock_ms").alias("clock_ms")))
+            new = stored.where(F.col("_is_new")).drop("_is_new", "clock_ms")
             before = carried.read(stored.sparkSession, before=batch.number)
-            routed = step(stored.where("_new").drop("_new", "clock_ms"), before, clock_ms)
-            carried.commit(routed, topics, batch.job, batch.number)
-            handled_ms = clock_ms
+            carried.commit(step(new, before, tick.get["clock_ms"]), topics, batch.job, batch.number)
 
-    return start_batches(feed.with_ticks(rows.withColumn("_new", F.lit(True))), handle, checkpoint, feed.pace)
+    mixed = rows.withColumn("_is_new", F.lit(True)).unionByName(feed.ticks.select("clock_ms"), allowMissingColumns=True)
+    return start_batches(mixed, handle, checkpoint, feed.pace)

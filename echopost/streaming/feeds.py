@@ -1,28 +1,19 @@
-"""Record streams that come with a clock: the wall clock, or the recorded one of a replay."""
+"""Record streams that come with a clock. The same jobs then run live and on a replay of history."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions import timing
-from echopost.sources.files import Location, write_once
-from echopost.streaming.launch import Pace, every, stopping
+from echopost.streaming.launch import Pace, every
 
 # Later than any release, yet still a valid Spark timestamp.
 END_OF_TIME_MS = 9_000_000_000_000_000
 
 EVERY_SECOND = every(timedelta(seconds=1))
 
-_REPLAY_PACE = Pace({"processingTime": "0 seconds"}, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-_STEP_ROWS_PER_CORE = 1_000_000
-_MIN_STEPS = 3
-_MAX_STEPS = 1000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,19 +22,27 @@ class Feed:
     Attributes:
         records: A stream with ``clock_ms``, the time that its micro-batch reaches. All records of
             later micro-batches arrive after that time.
-        clock: A stream of ``clock_ms`` alone, which goes on while no records come.
+        ticks: One row per micro-batch, even one without records. It has ``clock_ms`` and
+            ``next_clock_ms``, a time that the next micro-batch is sure to reach. Watermarks follow
+            the latter, because Spark applies them one micro-batch after it has seen them.
         pace: When micro-batches run.
         live: Whether a released copy carries the real time rather than its due time.
     """
 
     records: DataFrame
-    clock: DataFrame
+    ticks: DataFrame
     pace: Pace
     live: bool
 
-    def with_ticks(self, rows: DataFrame) -> DataFrame:
-        """Rows made from the records, and among them the clock's, whose other columns are null."""
-        return rows.unionByName(self.clock, allowMissingColumns=True)
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        """Add ``event_ts``, the arrival's millisecond, with a watermark that follows the clock.
+
+        Windows on it close on time while the input is idle, and no record is late for them. The ticks
+        stay among the rows with a null ``arrival_ts``, so count that column and not the rows.
+        """
+        event_ts = F.timestamp_millis(F.coalesce(timing.arrival_ms(), "next_clock_ms"))
+        mixed = rows.unionByName(self.ticks, allowMissingColumns=True)
+        return mixed.withColumn("event_ts", event_ts).withWatermark("event_ts", "0 seconds")
 
 
 def wall_clock(records: DataFrame, pace: Pace = EVERY_SECOND, recorded_times: bool = False) -> Feed:
@@ -53,100 +52,16 @@ def wall_clock(records: DataFrame, pace: Pace = EVERY_SECOND, recorded_times: bo
 
     With ``recorded_times`` the real clock still decides when a copy may go out, but records keep
     their own ``arrival_ts`` and copies carry their due time, so the output does not depend on when
-    the service ran.
+    the service ran. Such a feed is for re-delivery only: its arrivals would be late for a window.
     """
     now = F.unix_millis(F.current_timestamp())
     beats = records.sparkSession.readStream.load(
         format="rate-micro-batch", rowsPerBatch=1, numPartitions=1, advanceMillisPerBatch=0
     )
     # A beat's own time stays at the epoch. Using it keeps Catalyst from folding the clock away.
-    clock = beats.select(F.greatest(now, F.unix_millis("timestamp")).alias("clock_ms"))
+    beat_ms = F.greatest(now, F.unix_millis("timestamp"))
+    ticks = beats.select(beat_ms.alias("clock_ms"), beat_ms.alias("next_clock_ms"))
     if not recorded_times:
         # Arriving a millisecond before the clock makes an overdue record due in its own micro-batch.
         records = records.withColumn("arrival_ts", F.timestamp_millis(now - 1))
-    return Feed(records.withColumn("clock_ms", now), clock, pace, live=not recorded_times)
-
-
-class Replay:
-    """Plays stored records as a stream whose clock is their ``arrival_ts``.
-
-    One pass without a shuffle sorts the records into steps of about equal size. Each step then
-    becomes one micro-batch, so nothing is late however the rows were stored. The steps stay in
-    ``folder``, and a new instance on the same folder goes on where the last one stopped.
-
-    Args:
-        stops: Times at which :meth:`play` can be asked to stop.
-        drain: Whether the clock runs on after the last arrival, until nothing is held.
-        steps: How many steps to cut; by default as many as the records' number calls for.
-    """
-
-    def __init__(
-        self, records: DataFrame, folder: str, stops: Sequence[int] = (), drain: bool = True, steps: int | None = None
-    ):
-        self._spark = records.sparkSession
-        self._schema = records.withColumn("clock_ms", F.lit(0).cast("bigint")).schema
-        self._ahead = Location(self._spark, f"{folder}/ahead")
-        self._played = Location(self._spark, f"{folder}/played")
-        if not self._ahead.exists():
-            write_once(_in_steps(records, stops, drain, steps), self._ahead.path, partitionBy="step")
-        self._played.make_folder()
-
-    def feed(self) -> Feed:
-        rows = self._spark.readStream.schema(self._schema).parquet(self._played.path, recursiveFileLookup=True)
-        is_tick = F.col("arrival_ts").isNull()
-        return Feed(rows.where(~is_tick), rows.where(is_tick).select("clock_ms"), _REPLAY_PACE, live=False)
-
-    def play(self, query: StreamingQuery, until_ms: int | None = None) -> None:
-        """Feed a query that reads :meth:`feed`, up to one of the stops or to the end, and stop it."""
-        with stopping(query):
-            ahead = sorted(self._ahead.labels("step"))
-            known = [_clock_of(step) for step in ahead + self._played.labels("step")]
-            if until_ms is not None and known.count(until_ms) < 2:
-                raise ValueError(f"{until_ms} is not one of this replay's stops")
-            _catch_up(query)
-            for step in ahead:
-                if until_ms is None or _clock_of(step) <= until_ms:
-                    (self._ahead / f"step={step}").move_to(self._played / f"step={step}")
-                    _catch_up(query)
-
-
-def _catch_up(query: StreamingQuery) -> None:
-    # The first wait can be ended by a look at the folder that began just before it was filled.
-    query.processAllAvailable()
-    query.processAllAvailable()
-
-
-def _clock_of(step: str) -> int:
-    return int(step.partition("_")[2])
-
-
-def _in_steps(records: DataFrame, stops: Sequence[int], drain: bool, steps: int | None) -> DataFrame:
-    """The records with their ``step`` and its ``clock_ms``, and one tick for every step."""
-    *borders, last_arrival = _borders(records, steps, fewest=max(_MIN_STEPS - len(stops), 1))
-    end = END_OF_TIME_MS if drain else max([last_arrival, *stops])
-    # State is released one micro-batch after the clock moves, so every halt gets a second, empty step.
-    clocks = sorted([*{*borders, *stops, end}, *{*stops, end}])
-    ticks = [
-        F.struct(F.lit(f"{number:05d}_{clock}").alias("step"), F.lit(clock).cast("bigint").alias("clock_ms"))
-        for number, clock in enumerate(clocks)
-    ]
-    arrival = timing.arrival_ms()
-    own_step = F.coalesce(*(F.when(arrival <= clock, tick) for clock, tick in zip(clocks, ticks)))
-    placed = records.withColumn("_step", own_step).select(*records.columns, "_step.*")
-    return placed.unionByName(records.sparkSession.tvf.inline(F.array(*ticks)), allowMissingColumns=True)
-
-
-def _borders(records: DataFrame, steps: int | None, fewest: int) -> list[int]:
-    """Arrival times that cut the records into about equal parts, ending with the last arrival."""
-    shares = [step / _MAX_STEPS for step in range(1, _MAX_STEPS)]
-    arrival = timing.arrival_ms()
-    count, quantiles, last = records.agg(
-        F.count("*"), F.percentile_approx(arrival, F.expr(f"array{tuple(shares)}"), _MAX_STEPS), F.max(arrival)
-    ).first()
-    if count == 0:
-        return [0]
-    if steps is None:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        steps = max(math.ceil(count / (cores * _STEP_ROWS_PER_CORE)), fewest)
-    steps = min(steps, _MAX_STEPS)
-    return [quantiles[step * _MAX_STEPS // steps - 1] for step in range(1, steps)] + [last]
+    return Feed(records.withColumn("clock_ms", now), ticks, pace, live=not recorded_times)

@@ -4,50 +4,51 @@ In append mode Spark emits a group, and deletes its state, when the watermark re
 time. Here that time is when a row is due, and the watermark is the clock.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echopost.streaming.feeds import END_OF_TIME_MS
 
-DUE = "due_ts"
+_DUE = "due_ts"
+_NEVER_MS = END_OF_TIME_MS + 1
 
 
-def due_by_clock(rows: DataFrame, due_ms: Column, clock: DataFrame) -> DataFrame:
-    """Add ``DUE``, so that an aggregation grouped by it emits each group once the clock gets there.
+def hold(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Keep each row in state until a feed's clock reaches its ``release_ms``, then emit and forget it.
 
-    Spark needs a watermark on the due times, and of several watermarks it takes the least. Every tick
-    therefore pushes the due times' watermark to the end of time and a second one to the clock.
-
-    Rows must be due after the clock of earlier micro-batches; Spark would drop others as late.
+    State is keyed by the whole row, so it spreads evenly whatever keys or payloads are common.
+    Identical rows share a counter and all come out. A row must be due after the clock of all earlier
+    micro-batches, or Spark drops it as late.
     """
-    never = END_OF_TIME_MS + 1
+    held = _due_by_clock(rows, ticks).groupBy(_DUE, *rows.columns).agg(F.count("*").alias("_copies"))
+    return _each_copy(held).drop(_DUE)
 
-    def watermarked(timed: DataFrame) -> DataFrame:
-        return timed.withColumn(DUE, F.timestamp_millis(DUE)).withWatermark(DUE, "0 seconds")
 
-    # Watermarks start at the epoch, so a row due by then would count as late from the outset.
-    timed = rows.withColumn(DUE, F.greatest(due_ms, F.lit(1)))
-    far_ticks = clock.select(F.greatest("clock_ms", F.lit(never)).alias(DUE))
-    true_ticks = clock.select(F.col("clock_ms").alias(DUE))
-    # These filters remove all ticks. Since they test the time, Catalyst keeps them above the watermarks.
-    kept = watermarked(timed.unionByName(far_ticks, allowMissingColumns=True)).where(F.unix_millis(DUE) != never)
-    return kept.unionByName(watermarked(true_ticks).where(F.unix_millis(DUE) == never), allowMissingColumns=True)
+def read_held(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows that :func:`hold` has in a query's saved state. Reading does not change that state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return _each_copy(state.select("key.*", F.col("value.count").alias("_copies"))).drop(_DUE)
 
 
-def hold(rows: DataFrame, clock: DataFrame) -> DataFrame:
-    """Keep each row in state until the clock reaches its ``release_ms``, then emit and forget it.
+def _due_by_clock(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add the due time, under a watermark that follows the clock and ignores the due times.
 
-    State is keyed by the whole row, so it spreads evenly whatever keys or payloads are common.
-    Identical rows share a counter and all come out.
+    Spark needs a watermark on the column that is grouped by, where one future-dated row would push it
+    ahead. But of several watermarks it takes the least. So each tick pushes the due times' watermark
+    out of the way, and sets a second one to the clock.
     """
-    held = due_by_clock(rows, F.col("release_ms"), clock).groupBy(DUE, *rows.columns).agg(F.count("*").alias("_copies"))
-    return _each_copy(held).drop(DUE)
+    # Watermarks start at the epoch, so a row due by then would count as late from the outset.
+    timed = rows.withColumn(_DUE, F.greatest("release_ms", F.lit(1)))
+    far_ticks = ticks.select(F.greatest("next_clock_ms", F.lit(_NEVER_MS)).alias(_DUE))
+    by_due_time = _watermarked(timed.unionByName(far_ticks, allowMissingColumns=True))
+    by_clock = _watermarked(ticks.select(F.col("next_clock_ms").alias(_DUE)))
+    # These filters remove all ticks. Since they test the time, Catalyst keeps them above the watermarks.
+    never = F.unix_millis(_DUE) == _NEVER_MS
+    return by_due_time.where(~never).unionByName(by_clock.where(never), allowMissingColumns=True)
 
 
-def read_held(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The rows that :func:`hold` has in a query's saved state. Reading does not change that state."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return _each_copy(state.select("key.*", F.col("value.count").alias("_copies"))).drop(DUE)
+def _watermarked(timed: DataFrame) -> DataFrame:
+    return timed.withColumn(_DUE, F.timestamp_millis(_DUE)).withWatermark(_DUE, "0 seconds")
 
 
 def _each_copy(counted: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from echopost.policy import millis
+from echopost.policy import interval
 from echopost.session import configure, not_yet_set, overridden
+from echopost.sources.files import Location
 from echopost.sources.tables import MergedTable
 from echopost.sources.topics import Outlets, Topic
 
@@ -23,8 +24,19 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# The delay queue would release early if the greater of two watermarks counted.
-_REQUIRED = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+_REQUIRED = {
+    # The delay queue would release early if the greater of two watermarks counted.
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # With this, rows are late only behind the watermark of the micro-batch before their own.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
+}
+
+# On a mounted folder Spark's default manager starts several processes for every file it renames.
+_MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -38,9 +50,9 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace({"availableNow": True})
 
 
-def every(interval: timedelta) -> Pace:
-    """Run until stopped, one micro-batch per interval."""
-    return Pace({"processingTime": f"{millis(interval)} milliseconds"})
+def every(span: timedelta) -> Pace:
+    """Run until stopped, one micro-batch per time span."""
+    return Pace({"processingTime": interval(span)})
 
 
 @dataclass(frozen=True)
@@ -60,6 +72,8 @@ class Batch:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query. It takes its own copy of the settings, so the session is left as it was."""
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if Location(spark, checkpoint).is_mounted():
+        defaults |= _MOUNTED_DEFAULTS
     with overridden(configure(spark), {**not_yet_set(spark, defaults), **_REQUIRED, **pace.settings}):
         return writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger).start()
 

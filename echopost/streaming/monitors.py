@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from echopost.functions import envelope, timing
 from echopost.operators.payloads import json_objects, payload_fingerprint, payload_key, valid_records, with_reject_reason
 from echopost.operators.skew import TIME_BLOCK, running
-from echopost.policy import DEFAULT_POLICY, Policy, millis
+from echopost.policy import DEFAULT_POLICY, Policy, interval, millis
 from echopost.sources.files import ROUTE
 from echopost.sources.tables import CARRIED, CarriedTable, MergedTable
 from echopost.sources.topics import OUTPUT, Folder
 from echopost.streaming.carry import start_carrying
 from echopost.streaming.feeds import Feed
-from echopost.streaming.hold import DUE, due_by_clock
 from echopost.streaming.launch import UNTIL_CAUGHT_UP, Batch, Pace, start_appending, start_batches, start_merging
 
 REJECT_ALERT = "producer string, window_ms bigint, records bigint, rejected bigint"
@@ -76,18 +75,16 @@ def start_reject_alerts(
     min_percent: int = 20,
 ) -> StreamingQuery:
     """Alert once per producer and sliding window in which many of its records were invalid."""
-    span = F.window("arrival_ts", f"{millis(window)} milliseconds", f"{millis(slide)} milliseconds")
-    judged = (
-        with_reject_reason(feed.records, policy)
-        .select(envelope.producer().alias("producer"), "reject_reason", "arrival_ts")
-        .select("producer", "reject_reason", F.unix_millis(span["start"]).alias("window_ms"))
+    judged = with_reject_reason(feed.records, policy).select(
+        envelope.producer().alias("producer"), "reject_reason", "arrival_ts"
     )
+    records, rejected = F.col("records"), F.col("rejected")
     raised = (
-        due_by_clock(judged, F.col("window_ms") + millis(window), feed.clock)
-        .groupBy(DUE, "producer", "window_ms")
-        .agg(F.count("*").alias("records"), F.count("reject_reason").alias("rejected"))
-        .where((F.col("rejected") >= min_rejected) & (F.col("rejected") * 100 >= F.col("records") * min_percent))
-        .drop(DUE)
+        feed.watermarked(judged)
+        .groupBy("producer", F.window("event_ts", interval(window), interval(slide)))
+        .agg(F.count("arrival_ts").alias("records"), F.count("reject_reason").alias("rejected"))
+        .where((rejected >= max(min_rejected, 1)) & (rejected * 100 >= records * min_percent))
+        .select("producer", F.unix_millis("window.start").alias("window_ms"), records, rejected)
     )
     return start_appending(raised, alerts, checkpoint, feed.pace)
 
@@ -101,15 +98,12 @@ def start_burst_watch(
     min_records: int = 3,
 ) -> StreamingQuery:
     """Report retry storms: runs of one payload in which no two arrivals are over ``gap`` apart."""
-    arrivals = valid_records(feed.records, policy).select(
-        payload_key().alias("content_key"), timing.arrival_ms().alias("arrival_ms")
-    )
+    arrivals = valid_records(feed.records, policy).select(payload_key().alias("content_key"), "arrival_ts")
+    arrival = timing.arrival_ms()
     found = (
-        feed.with_ticks(arrivals)
-        .withColumn("at", F.timestamp_millis(F.coalesce("arrival_ms", "clock_ms")))
-        .withWatermark("at", "0 seconds")
-        .groupBy("content_key", F.session_window("at", f"{millis(gap)} milliseconds"))
-        .agg(F.min("arrival_ms").alias("start_ms"), F.max("arrival_ms").alias("end_ms"), F.count("arrival_ms").alias("records"))
+        feed.watermarked(arrivals)
+        .groupBy("content_key", F.session_window("event_ts", interval(gap)))
+        .agg(F.min(arrival).alias("start_ms"), F.max(arrival).alias("end_ms"), F.count(arrival).alias("records"))
         .where(F.col("records") >= max(min_records, 1))
         .drop("session_window")
     )

@@ -35,7 +35,7 @@ def deliveries(
         # Read in one micro-batch, the first, so that the clock cannot overtake any of it.
         inherited = feed.records.sparkSession.readStream.schema(schemas.PENDING).parquet(backlog)
         waiting = waiting.unionByName(inherited.withColumn("emission", F.lit(RESUMED)), allowMissingColumns=True)
-    released = _at_release(hold(waiting, feed.clock), feed, started_ms)
+    released = _at_release(hold(waiting, feed.ticks), feed, started_ms)
     return fan_out(prepared, due).drop("clock_ms").unionByName(as_delayed(released), allowMissingColumns=True)
 
 
@@ -59,7 +59,7 @@ def delayed(feed: Feed, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A plain delay queue: every record once, unchanged and unparsed, when it is due."""
     scheduled = with_release_time(feed.records, policy)
     due = F.col("release_ms") <= F.col("clock_ms")
-    released = _at_release(hold(scheduled.where(~due).drop("clock_ms"), feed.clock), feed)
+    released = _at_release(hold(scheduled.where(~due).drop("clock_ms"), feed.ticks), feed)
     return scheduled.where(due).drop("clock_ms").unionByName(released)
 
 

@@ -49,7 +49,12 @@ def canonical(value):
     if isinstance(value, Decimal):
         plain = format(value, "f")
         return "0" if value == 0 else plain.rstrip("0").rstrip(".") if "." in plain else plain
-    return json.dumps(value, ensure_ascii=False)
+    return re.sub(r"\\(?:u(....)|.)", _in_capitals, json.dumps(value, ensure_ascii=False))
+
+
+def _in_capitals(escape):
+    """Canonical text writes the hex digits of an escape in capitals, which Python does not."""
+    return f"\\u{escape[1].upper()}" if escape[1] else escape[0]
 
 
 def sha256(source):
