@@ -5,6 +5,8 @@ when a wait counted from the record's own time has run out.
 """
 
 from echopost.policy import Policy
-from echopost.sources.topics import Folder, KafkaTopic, Outlets
+from echopost.sources.kafka import KafkaTopic
+from echopost.sources.keyed_lines import KeyedLines
+from echopost.sources.topics import Folder, Outlets
 
-__all__ = ["Folder", "KafkaTopic", "Outlets", "Policy"]
+__all__ = ["Folder", "KafkaTopic", "KeyedLines", "Outlets", "Policy"]

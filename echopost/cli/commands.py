@@ -1,0 +1,161 @@
+"""The commands. Each takes a session and its options, and returns its query if it starts a stream."""
+
+from argparse import ArgumentParser, Namespace
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from echopost.cli import options
+from echopost.functions import envelope
+from echopost.plans import ingest, recovery
+from echopost.plans.backfill import backfill, coalesced_backfill
+from echopost.plans.scheduled import ScheduledRedelivery
+from echopost.policy import epoch_ms, now_ms
+from echopost.queries import all_queries
+from echopost.sources import schemas
+from echopost.sources.topics import Folder
+from echopost.streaming import consumers, monitors
+from echopost.streaming.coalesced import read_open_entries, start_coalescing_service
+from echopost.streaming.feeds import wall_clock
+from echopost.streaming.replay import Replay
+from echopost.streaming.service import read_pending, start_delay_queue, start_service
+
+_SECOND_COPY_KEYS = {"content": envelope.CONTENT_KEY, "decimal": envelope.DECIMAL_KEY}
+
+
+def serve(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Run the service on the wall clock."""
+    feed = wall_clock(options.source(args).stream(spark), options.pace(args))
+    if args.coalesce:
+        return start_coalescing_service(feed, options.outlets(args), args.checkpoint, options.policy(args))
+    backlog = None
+    if args.take_over:
+        changelogs = (Folder(path).read(spark, schemas.CHANGE) for path in args.take_over)
+        backlog = recovery.take_over_stores(*changelogs, f"{args.checkpoint}/taken_over", now_ms())
+    return start_service(feed, options.outlets(args), args.checkpoint, options.policy(args), backlog=backlog)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Run the service over stored records on their recorded clock. Run it again to go on after a crash."""
+    history = Replay(options.source(args).read(spark), f"{args.checkpoint}/replay")
+    start = start_coalescing_service if args.coalesce else start_service
+    history.play(start(history.feed(), options.outlets(args), args.checkpoint, options.policy(args)))
+
+
+def run_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Write both copies of stored records in one batch, each with the time at which it goes out."""
+    job = coalesced_backfill if args.coalesce else backfill
+    job(options.source(args).read(spark), options.outlets(args), options.policy(args))
+
+
+def run_scheduled(spark: SparkSession, args: Namespace) -> None:
+    """Do one run of a series: send what has arrived or is due by the cutoff, and keep the rest pending."""
+    runs = ScheduledRedelivery(spark, options.outlets(args), args.state, options.policy(args))
+    runs.run(options.source(args).read(spark), args.cutoff)
+
+
+def delay(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Run a plain delay queue: every record goes out once, unchanged, when it is due."""
+    feed = wall_clock(options.source(args).stream(spark), options.pace(args))
+    return start_delay_queue(feed, options.topic(args.output, args), args.checkpoint, options.policy(args))
+
+
+def pending(spark: SparkSession, args: Namespace) -> None:
+    """List the second copies that a service still owes."""
+    read = read_open_entries if args.coalesce else read_pending
+    options.report(read(spark, args.checkpoint), args)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy records, such as key:json lines, into a topic as they are."""
+    ingest.publish(options.source(args).read(spark), options.outlets(args))
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split stored records into those that the service can process and those that it cannot."""
+    ingest.quarantine_invalid(options.source(args).read(spark), options.outlets(args), options.policy(args))
+
+
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Publish the payloads inside rejects that were only batched or encoded twice."""
+    ingest.redrive(options.source(args).read(spark), options.outlets(args), options.policy(args))
+
+
+def watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow an input topic, and keep an archive, metrics or alerts in a folder."""
+    records, policy, pace = options.source(args).stream(spark), options.policy(args), options.pace(args)
+    if args.job == "archive":
+        return consumers.start_archive(records, args.into, args.checkpoint, pace)
+    if args.job in ("lag", "heavy-payloads"):
+        start = monitors.start_lag_monitor if args.job == "lag" else monitors.start_heavy_payload_watch
+        return start(records, args.into, args.checkpoint, policy, pace=pace)
+    start = monitors.start_reject_alerts if args.job == "rejects" else monitors.start_burst_watch
+    return start(wall_clock(records, pace), Folder(args.into), args.checkpoint, policy)
+
+
+def consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow an output topic, and keep a clean copy, the current subscriptions or alerts in a folder."""
+    sent = options.source(args).stream(spark).withColumnRenamed("record_id", "sent_id")
+    into, pace, key_pattern = Folder(args.into), options.pace(args), _SECOND_COPY_KEYS[args.keys]
+    if args.job == "subscriptions":
+        return consumers.start_subscriptions(sent, args.into, args.checkpoint, pace)
+    if args.job == "dedupe":
+        return consumers.start_deduplication(sent, into, args.checkpoint, key_pattern, pace)
+    feed, policy = wall_clock(sent, pace), options.policy(args)
+    return monitors.start_missing_copy_alerts(feed, into, args.checkpoint, policy, key_pattern=key_pattern)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries on a folder of Parquet tables."""
+    options.report(all_queries()[args.name](spark, args.tables), args)
+
+
+def _add_coalesce(parser: ArgumentParser) -> None:
+    parser.add_argument("--coalesce", action="store_true", help="equal payloads that wait together share a copy")
+
+
+def _add_serve(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group()
+    _add_coalesce(choice)
+    choice.add_argument(
+        "--take-over", nargs=2, metavar=("PAYLOADS", "SCHEDULES"), help="the changelogs of a stopped service's stores"
+    )
+
+
+def _add_schedule(parser: ArgumentParser) -> None:
+    parser.add_argument("--state", required=True, metavar="FOLDER", help="the series' ledger and pending table")
+    parser.add_argument("--cutoff", required=True, type=epoch_ms, metavar="TIME", help="ISO 8601; UTC by default")
+
+
+def _add_watch(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=["archive", "lag", "heavy-payloads", "rejects", "bursts"])
+    parser.add_argument("--into", required=True, metavar="FOLDER")
+
+
+def _add_consume(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=["dedupe", "subscriptions", "missing-copies"])
+    parser.add_argument("--into", required=True, metavar="FOLDER")
+    parser.add_argument("--keys", choices=_SECOND_COPY_KEYS, default="content", help="how second copies are keyed")
+
+
+def _add_query(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
+    parser.add_argument("tables", metavar="FOLDER")
+
+
+_JOB = (options.add_source, options.add_outlets, options.add_policy)
+
+COMMANDS = {
+    "serve": (serve, (*_JOB, options.add_stream, _add_serve)),
+    "replay": (replay, (*_JOB, options.add_checkpoint, _add_coalesce)),
+    "backfill": (run_backfill, (*_JOB, _add_coalesce)),
+    "scheduled": (run_scheduled, (*_JOB, _add_schedule)),
+    "delay": (delay, (options.add_source, options.add_output, options.add_policy, options.add_stream)),
+    "pending": (pending, (options.add_checkpoint, _add_coalesce, options.add_report)),
+    "publish": (publish, (options.add_source, options.add_outlets)),
+    "quarantine": (quarantine, _JOB),
+    "redrive": (redrive, _JOB),
+    "watch": (watch, (_add_watch, options.add_source, options.add_policy, options.add_stream)),
+    "consume": (consume, (_add_consume, options.add_source, options.add_policy, options.add_stream)),
+    "query": (query, (_add_query, options.add_report)),
+}

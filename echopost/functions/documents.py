@@ -89,14 +89,15 @@ def json_type(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The content of a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Every type can be cast to a string, but only a string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def as_integer(value: Column) -> Column:
     """A JSON number with a whole value that fits 64 bits, so ``1.0`` but not ``"1"``; else null."""
-    kind = F.schema_of_variant(value)
-    whole_double = (kind == "DOUBLE") & (value.try_cast("double") % 1 == 0)
-    return F.when((kind == "BIGINT") | kind.like("DECIMAL(%,0)") | whole_double, value.try_cast("bigint"))
+    with_exponent = (value.try_cast("double") % 1 == 0) & (F.schema_of_variant(value) == "DOUBLE")
+    whole = F.coalesce(value.try_cast("string").try_cast("bigint"), F.when(with_exponent, value.try_cast("bigint")))
+    return F.when(as_string(value).isNull(), whole)
 
 
 def is_blocked(document: Column, pointer: str) -> Column:

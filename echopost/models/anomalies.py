@@ -1,12 +1,14 @@
 """Finding periods of unusual lag, and telling what caused them.
 
-A producer's normal lag is its median, and a record is late or early if it misses that by more than a
-tolerance. Each partition and producer has its own normal share of such records. A period is unusual
-if most of its records are off in one direction, and far more of them than that share explains.
+A record's normal lag is its producer's median plus what its partition usually adds to that. It is late
+or early if it misses this by more than a tolerance. Each partition and producer has its own usual
+share of such records, and a period is unusual if most of its records are off in one direction, far
+more of them than that share explains.
 
 * ``reader_stall``: one partition is late for several producers at once.
 * ``clock_drift``: one producer is early, which nothing but a clock can cause, or late by a steady amount.
 * ``offline_sender``: one producer is late by widely varying amounts, as when it sends a backlog.
+* ``wrong_clock``: a producer's normal lag itself has the marks of a clock, from first record to last.
 
 Producers are judged on the records outside stalls, so that a stalled reader is not blamed on them.
 """
@@ -23,7 +25,7 @@ from echopost.sources.scratch import materialize
 
 _QUANTILE_ACCURACY = 1000
 _MAJORITY = 2 / 3
-# Lag is steady if the middle half of a period's lags spans less than this part of their shift.
+# Lag is steady if the middle half of the lags spans less than this part of their median.
 _STEADY = 0.2
 
 
@@ -34,80 +36,118 @@ def lag_anomalies(
     producer_period: timedelta = timedelta(minutes=5),
     min_surprise: float = 12.0,
 ) -> DataFrame:
-    """One row per unusual period of a partition or a producer, with its ``cause``.
+    """One row per unbroken run of unusual periods of a partition or a producer, with its ``cause``.
 
-    ``shift_ms`` is the period's median departure from normal lag. ``surprise`` is a log-likelihood
-    ratio: chance alone reaches it in at most one of exp(surprise) periods.
+    ``shift_ms`` is the typical departure from normal lag. ``surprise`` is the highest log-likelihood
+    ratio among the periods: chance alone reaches it in at most one of exp(surprise) periods.
     """
-    lags = records.select(
-        "partition_no",
-        F.struct(envelope.producer().alias("name")).alias("producer"),
-        timing.arrival_ms().alias("arrival_ms"),
-        timing.lag_ms().alias("lag_ms"),
-    )
-    normal = materialize(lags.groupBy("producer").agg(F.percentile_approx("lag_ms", 0.5, _QUANTILE_ACCURACY).alias("normal_ms")))
-    shifts = lookup(lags, normal, ["producer"], "arrival_ms").withColumn("shift_ms", F.col("lag_ms") - F.col("normal_ms"))
-
-    def unusual(rows: DataFrame, subject: str, period: timedelta) -> DataFrame:
-        return _periods(rows, subject, millis(period), millis(tolerance)).where(
-            (F.col("off_records") >= F.col("records") * _MAJORITY) & (F.col("surprise") >= min_surprise)
+    tolerance_ms = millis(tolerance)
+    lags = materialize(
+        records.select(
+            "partition_no",
+            # Wrapped in a struct, so that the records without a producer join as one group.
+            F.struct(envelope.producer().alias("name")).alias("producer"),
+            timing.arrival_ms().alias("arrival_ms"),
+            timing.lag_ms().alias("shift_ms"),
         )
+    )
+    producers = materialize(lags.groupBy("producer").agg(*_summary(tolerance_ms)))
+    shifts = _less_median(lags, producers, "producer")
+    partitions = materialize(shifts.groupBy("partition_no").agg(_quartiles()))
+    shifts = _less_median(shifts, partitions, "partition_no")
 
+    is_unusual = (F.col("off_records") >= F.col("records") * _MAJORITY) & (F.col("surprise") >= min_surprise)
+    partition_periods = _in_periods(shifts, partition_period)
     stalls = materialize(
-        unusual(shifts, "partition_no", partition_period)
-        .where((F.col("shift_ms") > 0) & F.col("several_late"))
+        _rated_periods(partition_periods, "partition_no", tolerance_ms)
+        .where(is_unusual & (_median() > 0) & F.col("several_late"))
         .withColumn("cause", F.lit("reader_stall"))
     )
-    in_periods = shifts.withColumn("start_ms", timing.floor_to(F.col("arrival_ms"), millis(partition_period)))
-    flowing = lookup(in_periods, stalls.select("partition_no", "start_ms"), ["partition_no", "start_ms"], "lag_ms", "left_anti")
-    by_clock = (F.col("shift_ms") < 0) | (F.col("spread_ms") < F.col("shift_ms") * _STEADY)
-    senders = unusual(flowing, "producer", producer_period).withColumn(
-        "cause", F.when(by_clock, "clock_drift").otherwise("offline_sender")
+    flowing = lookup(partition_periods, stalls, ["partition_no", "period"], "shift_ms", "left_anti")
+    senders = (
+        _rated_periods(_in_periods(flowing, producer_period), "producer", tolerance_ms)
+        .where(is_unusual)
+        .withColumn("cause", F.when(_looks_like_a_clock(), "clock_drift").otherwise("offline_sender"))
     )
-    return stalls.unionByName(senders, allowMissingColumns=True).select(
-        "cause",
-        "partition_no",
-        F.col("producer.name").alias("producer"),
-        "start_ms",
-        "end_ms",
-        "records",
-        "off_records",
-        "normal_lag_ms",
-        "shift_ms",
-        F.round("surprise", 1).alias("surprise"),
+    clocks = (
+        _with_surprise(producers, usual_share=F.lit(0.5))
+        .where(is_unusual & _looks_like_a_clock())
+        .withColumns({"cause": F.lit("wrong_clock"), "period": F.lit(0)})
     )
+    return _episodes(stalls.unionByName(senders.unionByName(clocks), allowMissingColumns=True))
+
+
+def _quartiles() -> Column:
+    return F.percentile_approx("shift_ms", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("quartiles")
 
 
-def _periods(shifts: DataFrame, subject: str, period_ms: int, tolerance_ms: int) -> DataFrame:
-    """Each period of each subject, with how many records were off in its prevailing direction."""
-    shift, late_sender = F.col("shift_ms"), F.when(F.col("shift_ms") > tolerance_ms, F.xxhash64("producer"))
-    periods = shifts.groupBy(subject, timing.floor_to(F.col("arrival_ms"), period_ms).alias("start_ms")).agg(
+def _median() -> Column:
+    return F.col("quartiles")[1]
+
+
+def _looks_like_a_clock() -> Column:
+    return (_median() < 0) | (F.col("quartiles")[2] - F.col("quartiles")[0] < _median() * _STEADY)
+
+
+def _summary(tolerance_ms: int) -> list[Column]:
+    is_late = F.col("shift_ms") > tolerance_ms
+    late_sender = F.when(is_late, F.xxhash64("producer"))
+    return [
         F.count("*").alias("records"),
-        F.count_if(shift > tolerance_ms).alias("late"),
-        F.count_if(shift < -tolerance_ms).alias("early"),
+        F.count_if(is_late).alias("late"),
+        F.count_if(F.col("shift_ms") < -tolerance_ms).alias("early"),
         (F.min(late_sender) < F.max(late_sender)).alias("several_late"),
-        F.percentile_approx("normal_ms", 0.5, _QUANTILE_ACCURACY).alias("normal_lag_ms"),
-        F.percentile_approx(shift, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("quartiles"),
-    )
-    history, is_late, quartiles = Window.partitionBy(subject), F.col("late") >= F.col("early"), F.col("quartiles")
-    usually_off = F.when(is_late, F.sum("late").over(history)).otherwise(F.sum("early").over(history))
-    off = F.greatest("late", "early")
-    return periods.withColumns(
-        {
-            "end_ms": F.col("start_ms") + period_ms,
-            "off_records": off,
-            "shift_ms": quartiles[1],
-            "spread_ms": quartiles[2] - quartiles[0],
-            "surprise": _surprise(off, F.col("records"), (usually_off + 1) / (F.sum("records").over(history) + 2)),
-        }
-    )
+        F.min("arrival_ms").alias("start_ms"),
+        F.max("arrival_ms").alias("end_ms"),
+        _quartiles(),
+    ]
+
+
+def _less_median(shifts: DataFrame, summaries: DataFrame, subject: str) -> DataFrame:
+    joined = lookup(shifts, summaries.select(subject, _median().alias("median_ms")), [subject], "arrival_ms")
+    return joined.withColumn("shift_ms", F.col("shift_ms") - F.col("median_ms")).drop("median_ms")
+
+
+def _in_periods(shifts: DataFrame, period: timedelta) -> DataFrame:
+    return shifts.withColumn("period", F.floor(F.col("arrival_ms") / millis(period)))
 
 
-def _surprise(hits: Column, trials: Column, chance: Column) -> Column:
-    """The log-likelihood ratio of a binomial count against its chance; 0 unless it is above expectation."""
+def _rated_periods(shifts: DataFrame, subject: str, tolerance_ms: int) -> DataFrame:
+    """Each period of each subject, judged against that subject's share of records off the same way."""
+    history = Window.partitionBy(subject)
+    usually_late, usually_early = F.sum("late").over(history), F.sum("early").over(history)
+    usually_off = F.when(F.col("late") >= F.col("early"), usually_late).otherwise(usually_early)
+    periods = shifts.groupBy(subject, "period").agg(*_summary(tolerance_ms))
+    return _with_surprise(periods, usual_share=(usually_off + 1) / (F.sum("records").over(history) + 2))
+
+
+def _with_surprise(summaries: DataFrame, usual_share: Column) -> DataFrame:
+    """Add ``off_records`` and their binomial log-likelihood ratio, which is 0 unless they are too many."""
 
     def term(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    ratio = term(hits, trials * chance) + term(trials - hits, trials * (1 - chance))
-    return F.when(hits > trials * chance, ratio).otherwise(0.0)
+    records, off, expected = F.col("records"), F.col("off_records"), F.col("expected")
+    ratio = F.when(off > expected, term(off, expected) + term(records - off, records - expected)).otherwise(0.0)
+    counted = summaries.withColumns({"off_records": F.greatest("late", "early"), "expected": records * usual_share})
+    return counted.withColumn("surprise", ratio).drop("expected")
+
+
+def _episodes(periods: DataFrame) -> DataFrame:
+    """Join the consecutive periods that have one subject and cause."""
+    subject = ["cause", "partition_no", "producer"]
+    episode = F.col("period") - F.row_number().over(Window.partitionBy(*subject).orderBy("period"))
+    return (
+        periods.withColumn("producer", F.col("producer.name"))
+        .withColumn("episode", episode)
+        .groupBy(*subject, "episode")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.sum("records").alias("records"),
+            F.sum("off_records").alias("off_records"),
+            F.avg(_median()).cast("bigint").alias("shift_ms"),
+            F.round(F.max("surprise"), 1).alias("surprise"),
+        )
+        .drop("episode")
+    )

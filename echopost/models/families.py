@@ -1,13 +1,13 @@
 """Clustering payloads, broken ones too, into families of similar shape.
 
 A payload's shape is its ``form`` (object, cut-off JSON, plain text, ...) and its set of traits: the
-member names in it with the kind of value each has, or its words if it has no members. Traits are
-read off the text, so they exist even where parsing fails.
+member names in it with the kind of value each has, or its fixed words if it has no members. Traits
+are read off the text, so they exist even where parsing fails.
 
 Each distinct shape is linked to the most similar shape that is more common, if one is similar
 enough, and the shapes that link to none found the families. Candidates come from MinHash buckets, of
-which each offers only its most common shape, so no pairs are enumerated and no number of families
-has to be chosen.
+which each offers its most common shape, so no pairs are enumerated and no number of families has to
+be chosen.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,16 @@ from echopost.sources.scratch import materialize
 # With these, two shapes with a similarity of 0.75 share no bucket once in 6,000 times.
 _BANDS, _HASHES_PER_BAND = 16, 3
 
+# A word is a variable part of its message if it is this much rarer than the message's commonest word.
+_VARIABLE_WORD_RATIO = 5
+
 # A name in any quoting, even escaped, and the first character of its value unless that is a number.
 _MEMBER = r"""["']([^"'\\]*+\\*+["']\s*+:\s*+\\*+[\[{"'tfn]?)"""
+_WORD = r"\b\p{L}{2,}+\b"
 _VALUE_KINDS = {"{": "object", "[": "array", '"': "string", "'": "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_SPELLING = ["form", "tokens"]
+
 
 def payload_families(records: DataFrame, similarity: float = 0.75, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per family, with its founding shape's traits and the producer that sends most of it.
@@ -35,8 +41,8 @@ def payload_families(records: DataFrame, similarity: float = 0.75, policy: Polic
     ``similarity`` is the least Jaccard similarity of traits at which two shapes are linked.
     """
     sightings = materialize(
-        _with_shape(records, policy)
-        .groupBy("form", "tokens", envelope.producer().alias("producer"))
+        _with_tokens(records, policy)
+        .groupBy(*_SPELLING, envelope.producer().alias("producer"))
         .agg(
             F.count("*").alias("records"),
             F.count("reject_reason").alias("rejected"),
@@ -44,26 +50,21 @@ def payload_families(records: DataFrame, similarity: float = 0.75, policy: Polic
             F.min(timing.arrival_ms()).alias("first_ms"),
             F.max(timing.arrival_ms()).alias("last_ms"),
         )
-        .withColumn("traits", _traits())
-        .drop("tokens")
     )
+    record_id = F.col("record_id")
+    firsts = {
+        "shapes": (record_id == F.col("shape_id")).cast("bigint"),
+        "traits": F.when(record_id == F.col("family_id"), F.array_join("traits", " ")),
+    }
     totals = (
-        F.sum("records").alias("records"),
-        F.sum("rejected").alias("rejected"),
-        F.sum("shapes").alias("shapes"),
+        *(F.sum(name).alias(name) for name in ("records", "rejected", "shapes")),
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         F.max("traits").alias("traits"),
     )
-    record_id = F.col("record_id")
     return (
-        lookup(sightings, _families_of_shapes(sightings, similarity), ["form", "traits"], "record_id")
-        .withColumns(
-            {
-                "shapes": (record_id == F.col("shape_id")).cast("bigint"),
-                "traits": F.when(record_id == F.col("family_id"), F.array_join("traits", " ")),
-            }
-        )
+        lookup(sightings, _families(sightings, similarity), _SPELLING, "record_id")
+        .withColumns(firsts)
         .groupBy("family_id", "form", "producer")
         .agg(*totals)
         .groupBy("family_id", "form")
@@ -77,22 +78,25 @@ def payload_families(records: DataFrame, similarity: float = 0.75, policy: Polic
 
 
 def assign_families(records: DataFrame, similarity: float = 0.75, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each ``record_id`` with the ``family_id`` that :func:`payload_families` counts it under."""
-    shaped = materialize(_with_shape(records, policy).select("record_id", "form", _traits().alias("traits")))
-    families = _families_of_shapes(shaped.withColumn("records", F.lit(1)), similarity)
-    return lookup(shaped, families, ["form", "traits"], "record_id").select("record_id", "family_id")
+    """Each ``record_id`` with its ``form`` and the ``family_id`` that :func:`payload_families` counts it under."""
+    spelled = materialize(_with_tokens(records, policy).select("record_id", *_SPELLING))
+    families = _families(spelled.withColumn("records", F.lit(1)), similarity)
+    return lookup(spelled, families, _SPELLING, "record_id").select("record_id", "form", "family_id")
 
 
-def _with_shape(records: DataFrame, policy: Policy) -> DataFrame:
-    raw, text = F.col("record_value"), F.col("_text")
+def _with_tokens(records: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``form`` and the raw ``tokens`` that traits are made from. Bytes that are no text have no words."""
+    raw, text, members = F.col("record_value"), F.col("_text"), F.col("_members")
+    is_text = F.is_valid_utf8(raw.cast("string"))
     form = (
-        F.when(F.col("document").isNotNull(), documents.json_type(F.col("document")))
+        F.when(F.col("reject_reason") == "parent_not_object", "blocked_object")
+        .when(F.col("document").isNotNull(), documents.json_type(F.col("document")))
         .when(raw.isNull(), "missing")
-        .when(~F.is_valid_utf8(raw.cast("string")), "not_utf8")
+        .when(~is_text, "not_utf8")
         .when(text.rlike(r"\A\s*+[\[{]"), "broken_json")
         .otherwise("text")
     )
-    members, words = F.col("_members"), F.regexp_extract_all(text, F.lit(r"\b\p{L}{2,}+\b"), 0)
+    words = F.when(is_text, F.regexp_extract_all(text, F.lit(_WORD), 0)).otherwise(F.array())
     return (
         with_reject_reason(records, policy)
         .withColumn("_text", F.coalesce(envelope.as_text(raw), F.lit("")))
@@ -101,33 +105,55 @@ def _with_shape(records: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _traits() -> Column:
-    """Raw tokens as a sorted set, with members spelled ``name:kind``."""
+def _families(sightings: DataFrame, similarity: float) -> DataFrame:
+    """Each distinct form and tokens with its ``traits``, ``shape_id`` and ``family_id``."""
+    counted = F.sum("records").alias("records"), F.min("record_id").alias("record_id")
+    spellings = materialize(_with_traits(materialize(sightings.groupBy(*_SPELLING).agg(*counted))))
+    shapes = spellings.groupBy("form", "traits").agg(*counted).withColumnRenamed("record_id", "shape_id")
+    rooted = with_roots(_links(shapes, similarity), "shape_id", "parent_id")
+    families = rooted.select("form", "traits", "shape_id", F.col("root").alias("family_id"))
+    return materialize(lookup(spellings, families, ["form", "traits"], "record_id").drop("records", "record_id"))
+
+
+def _with_traits(spellings: DataFrame) -> DataFrame:
+    """Add ``traits``: the sorted set of members, as ``name:kind``, or of the words that are no variables."""
+    uses = spellings.select("record_id", "form", "records", F.explode("tokens").alias("token"))
+    support = uses.groupBy("form", "token").agg(F.sum("records").alias("support"))
+    token, is_member = F.col("token"), F.col("token").contains(":")
     kinds = F.map_from_arrays(F.lit(list(_VALUE_KINDS)), F.lit(list(_VALUE_KINDS.values())))
+    kind = F.coalesce(F.try_element_at(kinds, F.right(token, F.lit(1))), F.lit("number"))
+    trait = F.when(is_member, F.concat_ws(":", F.regexp_extract(token, r"""\A[^"'\\]*""", 0), kind)).otherwise(token)
 
-    def spelled(token: Column) -> Column:
-        kind = F.coalesce(F.try_element_at(kinds, F.right(token, F.lit(1))), F.lit("number"))
-        return F.when(token.contains(":"), F.concat_ws(":", F.regexp_extract(token, r"""\A[^"'\\]*""", 0), kind)).otherwise(token)
+    def is_fixed(use: Column) -> Column:
+        return use["is_member"] | (use["support"] * _VARIABLE_WORD_RATIO > F.col("commonest"))
 
-    return F.array_sort(F.array_distinct(F.transform("tokens", spelled)))
+    traits = (
+        lookup(uses, support, ["form", "token"], "record_id")
+        .groupBy("record_id")
+        .agg(
+            F.collect_list(F.struct(trait.alias("trait"), is_member.alias("is_member"), "support")).alias("uses"),
+            F.max("support").alias("commonest"),
+        )
+        .select("record_id", F.array_sort(F.array_distinct(F.filter("uses", is_fixed)["trait"])).alias("traits"))
+    )
+    return spellings.join(traits, "record_id", "left").withColumn("traits", F.coalesce("traits", F.array()))
 
 
-def _families_of_shapes(sightings: DataFrame, similarity: float) -> DataFrame:
-    """Each distinct form and traits with its ``shape_id`` and ``family_id``."""
-    shapes = sightings.groupBy("form", "traits").agg(F.sum("records").alias("records"), F.min("record_id").alias("shape_id"))
+def _links(shapes: DataFrame, similarity: float) -> DataFrame:
+    """Each shape with the ``parent_id`` it links to, if any. A parent is more common, so links form no loop."""
     bucketed = materialize(shapes.withColumn("buckets", _buckets())).withColumn("bucket", F.explode("buckets"))
     leaders = bucketed.groupBy("form", "bucket").agg(F.max(F.struct("records", "shape_id", "traits")).alias("leader"))
-    jaccard = F.try_divide(F.size(F.array_intersect("traits", "leader.traits")), F.size(F.array_union("traits", "leader.traits")))
+    shared, either = F.array_intersect("traits", "leader.traits"), F.array_union("traits", "leader.traits")
+    jaccard = F.try_divide(F.size(shared), F.size(either))
     link = F.when(
         (F.col("leader.shape_id") != F.col("shape_id")) & (jaccard >= similarity),
         F.struct(jaccard, "leader.records", "leader.shape_id"),
     )
-    links = (
+    return (
         lookup(bucketed, leaders, ["form", "bucket"], "shape_id")
         .groupBy("shape_id", "form", "traits")
         .agg(F.max(link)["shape_id"].alias("parent_id"))
     )
-    return with_roots(links, "shape_id", "parent_id").select("form", "traits", "shape_id", F.col("root").alias("family_id"))
 
 
 def _buckets() -> Column:

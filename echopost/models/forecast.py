@@ -24,7 +24,8 @@ def forecast_arrivals(records: DataFrame, from_ms: int, history_hours: int = 5,
     counts = materialize(_minute_counts(records, from_ms, history_hours + 1))
     candidates = materialize(_candidates(counts, history_hours, decay))
     spread, miss = F.col("shared") - F.col("own"), F.col("actual") - F.col("own")
-    best_weight = candidates.where(F.col("target") == -1).agg(F.try_divide(F.sum(spread * miss), F.sum(spread * spread)))
+    last_hour = candidates.where(F.col("target") == -1)
+    best_weight = last_hour.agg(F.try_divide(F.sum(spread * miss), F.sum(spread * spread)))
     weight = F.greatest(F.least(best_weight.scalar(), F.lit(1.0)), F.lit(0.0))
     return candidates.where(F.col("target") == 0).select(
         "partition_no",
@@ -39,12 +40,13 @@ def _minute_counts(records: DataFrame, from_ms: int, hours_back: int) -> DataFra
     first, offset = -hours_back * _MINUTES, F.col("offset")
     # Older records only show that their partition exists, so they share one row before the first minute.
     since_start = F.greatest(F.floor((timing.arrival_ms() - from_ms) / timing.MINUTE_MS), F.lit(first - 1))
+    count_by_minute = F.map_from_entries(F.collect_list(F.struct(offset, "count")))
     return (
         records.where(F.col("arrival_ts") < F.timestamp_millis(F.lit(from_ms + timing.HOUR_MS)))
         .groupBy("partition_no", since_start.alias("offset"))
         .count()
         .groupBy("partition_no")
-        .agg(F.min(offset).alias("since"), F.map_from_entries(F.collect_list(F.struct(offset, "count"))).alias("counts"))
+        .agg(F.min(offset).alias("since"), count_by_minute.alias("counts"))
         .where(F.col("since") < 0)
         .withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(_MINUTES - 1))))
         .select(

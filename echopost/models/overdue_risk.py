@@ -31,7 +31,8 @@ class OverdueModel:
         """Add ``risk``, from what is known when a record is produced."""
         rated = _with_features(records).withColumn("risk", F.lit(self.overall_rate))
         for keys, rates in zip(_LEVELS, self.level_rates):
-            rated = lookup(rated, rates, keys, "record_id").withColumn("risk", F.coalesce("_rate", "risk")).drop("_rate")
+            rated = lookup(rated, rates, keys, "record_id")
+            rated = rated.withColumn("risk", F.coalesce("_rate", "risk")).drop("_rate")
         # A record that was still on its way when its wait ran out is overdue for certain.
         certain = timing.record_ms() + self.wait_ms < self.cutoff_ms if self.level_rates else F.lit(False)
         return rated.select(*records.columns, F.when(certain, 1.0).otherwise(F.col("risk")).alias("risk"))
@@ -73,10 +74,12 @@ def _with_features(records: DataFrame) -> DataFrame:
 
 def _shrunk_rates(cells: DataFrame, keys: list[str]) -> DataFrame:
     count, overdue, prior = F.col("records"), F.col("overdue"), F.col("_rate")
-    groups = cells.groupBy(*keys, prior).agg(F.sum(count).cast("double").alias("records"), F.sum(overdue).alias("overdue"))
+    sums = F.sum(count).cast("double").alias("records"), F.sum(overdue).alias("overdue")
+    groups = cells.groupBy(*keys, prior).agg(*sums)
     # The beta-binomial moment estimate: the share of variance that lies between groups, not within.
     noise = count * prior * (1 - prior)
-    between = groups.agg(F.try_divide(F.sum((overdue - count * prior) ** 2 - noise), F.sum(noise * (count - 1)))).first()[0]
-    between = min(max(round(between or 0.0, 4), 0.0), 1.0)
+    excess = (overdue - count * prior) ** 2 - noise
+    estimate = groups.agg(F.try_divide(F.sum(excess), F.sum(noise * (count - 1)))).first()[0]
+    between = min(max(round(estimate or 0.0, 4), 0.0), 1.0)
     trust = count * between / (1 + (count - 1) * between)
     return groups.select(*keys, (trust * overdue / count + (1 - trust) * prior).alias("_rate"))

@@ -13,12 +13,16 @@ from echopost.operators.skew import ID_BLOCK, running
 
 ENTRY = ["partition_no", "store_key"]
 COMPLETE = "complete"
+PAYLOAD_STORE, SCHEDULE_STORE = "payload", "schedule"
 
 RESTORED_SCHEMA = (
     "partition_no bigint, store_key string, status string, payload string, "
     "wait_ms bigint, scheduled_ms bigint, record_ms bigint, change_id bigint"
 )
 
+# The member of a stored schedule that each column comes from.
+_SCHEDULE_MEMBERS = {"wait_ms": "interval", "scheduled_ms": "scheduledTs", "record_ms": "recordTs"}
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each entry's change with the highest ``change_id``, deletes included."""
@@ -33,7 +37,7 @@ def live_entries(changes: DataFrame) -> DataFrame:
 
 def with_schedule(changes: DataFrame) -> DataFrame:
     """Add a schedule's ``wait_ms``, ``scheduled_ms`` and ``record_ms``, each null unless an integer."""
-    fields = {"wait_ms": integer_at("interval"), "scheduled_ms": integer_at("scheduledTs"), "record_ms": integer_at("recordTs")}
+    fields = {column: integer_at(name) for column, name in _SCHEDULE_MEMBERS.items()}
     return with_document(changes, "store_value").withColumns(fields).drop("document")
 
 
@@ -71,3 +75,25 @@ def as_backlog(restored: DataFrame) -> DataFrame:
         F.col("payload").alias("value"),
         "record_ms",
     )
+
+
+def as_puts(pending: DataFrame) -> DataFrame:
+    """Pending copies as the puts that would store them, with the ``store`` that each put is for.
+
+    A store has one entry per partition and key, so of equal payloads the one due first is kept.
+    """
+    first_due = F.min(F.struct("release_ms", "record_id", "value", *_SCHEDULE_MEMBERS)).alias("entry")
+    members = (F.col(column).alias(name) for column, name in _SCHEDULE_MEMBERS.items())
+    schedule = F.to_json(F.struct(F.col("store_key").alias("recordKey"), *members))
+    contents = F.create_map(F.lit(PAYLOAD_STORE), "value", F.lit(SCHEDULE_STORE), schedule)
+    return (
+        pending.groupBy("partition_no", F.col("content_key").alias("store_key"))
+        .agg(first_due)
+        .select(*ENTRY, "entry.*")
+        .select(
+            F.col("record_id").alias("change_id"),
+            *ENTRY,
+            F.explode(contents).alias("store", "store_value"),
+            F.timestamp_millis("scheduled_ms").alias("change_ts"),
+        )
+    )

@@ -48,7 +48,11 @@ def _blocks(pending: DataFrame, block_ms: int) -> DataFrame:
     instants = (
         pending.where(F.col("scope").isNotNull() & F.col("scheduled_ms").isNotNull())
         .groupBy("scope", "scheduled_ms")
-        .agg(F.min("release_ms").alias("due_ms"), F.min("record_id").alias("first_id"), F.sum("merged").alias("records"))
+        .agg(
+            F.min("release_ms").alias("due_ms"),
+            F.min("record_id").alias("first_id"),
+            F.sum("merged").alias("records"),
+        )
     )
     return instants.groupBy("scope", timing.floor_to(F.col("scheduled_ms"), block_ms).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("scheduled_ms", "due_ms", "first_id", "records"))).alias("instants")

@@ -30,17 +30,7 @@ def _second_copy() -> dict[str, Column]:
     }
 
 
-def fan_out(prepared: DataFrame, with_second: Column | bool = True) -> DataFrame:
-    """The first copy of each prepared record and, where ``with_second`` holds, the second.
-
-    An invalid record gives one unchanged row with its ``reject_reason``, so that a single pass over
-    the input feeds both the output and the quarantine.
-    """
-    emissions = (
-        F.when(F.col("reject_reason").isNotNull(), F.lit([None]))
-        .when(F.lit(with_second), F.lit([IMMEDIATE, DELAYED]))
-        .otherwise(F.lit([IMMEDIATE]))
-    )
+def _copies(prepared: DataFrame, emissions: list[str]) -> DataFrame:
     first, emission = _first_copy(), F.col("emission")
     shaped = {
         name: F.when(emission == DELAYED, second)
@@ -48,12 +38,22 @@ def fan_out(prepared: DataFrame, with_second: Column | bool = True) -> DataFrame
         .otherwise(F.col(name))
         for name, second in _second_copy().items()
     }
-    return prepared.withColumn("emission", F.explode(emissions)).withColumns(shaped).drop(*_INGREDIENTS)
+    labels = F.explode_outer(F.when(F.col("reject_reason").isNull(), F.lit(emissions)))
+    return prepared.withColumn("emission", labels).withColumns(shaped).drop(*_INGREDIENTS)
+
+
+def both_copies(prepared: DataFrame) -> DataFrame:
+    """The first and the second copy of each prepared record.
+
+    An invalid record gives one unchanged row with its ``reject_reason``, so that a single pass over
+    the input feeds both the output and the quarantine.
+    """
+    return _copies(prepared, [IMMEDIATE, DELAYED])
 
 
 def as_immediate(prepared: DataFrame) -> DataFrame:
-    """First copies only, with invalid records passed along as in :func:`fan_out`."""
-    return fan_out(prepared, with_second=False)
+    """First copies only, with invalid records passed along as in :func:`both_copies`."""
+    return _copies(prepared, [IMMEDIATE])
 
 
 def as_delayed(pending: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def from_delayed(copies: DataFrame) -> DataFrame:
 
 def repeat_after(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The whole service as a projection: one scan, one parse per record and no shuffle."""
-    return fan_out(prepare(records, policy))
+    return both_copies(prepare(records, policy))
 
 
 def as_deliveries(copies: DataFrame) -> DataFrame:

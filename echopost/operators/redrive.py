@@ -23,6 +23,7 @@ def unwrap_rejects(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 
     numbered = F.transform(offers, lambda payload, number: F.struct(payload.alias("payload"), number.alias("number")))
     recovered = item.isNotNull()
+    repair = F.when(documents.elements(document).isNull(), "unquoted").otherwise("unbatched")
     return (
         with_reject_reason(records, policy)
         .where(F.col("reject_reason").isNotNull())
@@ -32,7 +33,7 @@ def unwrap_rejects(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
                 "record_value": F.coalesce(documents.canonical(item["payload"]).cast("binary"), "record_value"),
                 "reject_reason": F.when(~recovered, F.col("reject_reason")),
                 "item_no": item["number"],
-                "repair": F.when(~recovered, None).when(documents.elements(document).isNull(), "unquoted").otherwise("unbatched"),
+                "repair": F.when(recovered, repair),
             }
         )
         .drop("document", "_item")

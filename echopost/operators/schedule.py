@@ -1,6 +1,6 @@
 """When second copies are due, and which of them are pending."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
@@ -67,7 +67,7 @@ def pending_at(records: DataFrame, moment_ms: int, policy: Policy = DEFAULT_POLI
     return as_pending(prepare(records.where(arrived & (still_waiting | just_arrived)), policy))
 
 
-def resume(pending: DataFrame, at_ms: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def resume(pending: DataFrame, at_ms: Column | int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Schedule pending copies anew, from their own record time and the wait that holds now."""
     scheduled = F.lit(at_ms).cast("bigint")
     return pending.withColumns(

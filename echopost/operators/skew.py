@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from echopost.functions.timing import floor_to
 
-# Block widths for `running`: along a time in milliseconds, and along offsets or change numbers.
-TIME_BLOCK = 5000
+# Block widths for `running`: for one row per millisecond, and for one row per offset or change number.
+TIME_BLOCK = 60_000
 ID_BLOCK = 8192
 
 # A key with this share of a join's rows is split over many tasks.

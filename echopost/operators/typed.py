@@ -1,8 +1,12 @@
-"""Rows with a declared schema: encoding them as records, or re-delivering them as they are."""
+"""Records whose payload has a declared schema, so that no JSON needs parsing.
+
+A typed record has ``record_id``, a string ``record_key``, the struct ``payload``, ``record_ts`` and
+``arrival_ts``. It can be encoded for a topic, or re-delivered as it is.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql import types as T
 
 from echopost.functions import documents, timing
 from echopost.functions.envelope import DELAYED, IMMEDIATE
@@ -12,15 +16,70 @@ from echopost.sources import schemas
 # The JSON member that each payload column of a request stands for.
 _REQUEST_MEMBERS = {
     "version": "version",
-    "correlationId": "correlation_id",
-    "clientTimeZone": "client_time_zone",
+    "correlation_id": "correlationId",
+    "client_time_zone": "clientTimeZone",
     "inputs": "inputs",
 }
 
 
+def typed_records(
+    rows: DataFrame, record_id: Column, key: Column, payload: Column, created: Column, received: Column | None = None
+) -> DataFrame:
+    """Rows of any table as typed records.
+
+    Rows without a creation time are left out, since no wait can be counted for them. A record with
+    no ``received`` time arrives when it is created.
+    """
+    return rows.where(created.isNotNull()).select(
+        record_id.cast("bigint").alias("record_id"),
+        key.cast("string").alias("record_key"),
+        payload.alias("payload"),
+        created.alias("record_ts"),
+        (created if received is None else F.coalesce(received, created)).alias("arrival_ts"),
+    )
+
+
+def payload_json(typed: DataFrame) -> Column:
+    """The canonical JSON of ``payload``. Nulls are written, never left out."""
+    ordered = _in_canonical_order(F.col("payload"), typed.schema["payload"].dataType)
+    return F.to_json(ordered, {"ignoreNullFields": "false"})
+
+
+def encode_records(typed: DataFrame) -> DataFrame:
+    """Typed records in a topic's format, with a UTF-8 key and a JSON value. Nothing is stamped."""
+    return typed.select(
+        "record_id",
+        F.lit(None).cast("bigint").alias("partition_no"),
+        F.lit(None).cast("bigint").alias("log_offset"),
+        F.col("record_key").cast("binary").alias("record_key"),
+        payload_json(typed).cast("binary").alias("record_value"),
+        "record_ts",
+        "arrival_ts",
+        F.lit(None).cast(schemas.HEADERS).alias("headers"),
+    )
+
+
+def repeat_typed(typed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Both copies of each typed record: ``emission``, ``out_key``, ``emit_ms`` and the stamped ``payload``.
+
+    The second copy has the same content key as it would get if the record were encoded first.
+    """
+
+    def copy(emission: str, key: Column, emit_ms: Column) -> Column:
+        return F.struct(F.lit(emission).alias("emission"), key.alias("out_key"), emit_ms.alias("emit_ms"))
+
+    copies = F.array(
+        copy(IMMEDIATE, F.col("record_key"), timing.record_ms()),
+        copy(DELAYED, documents.content_key(payload_json(typed)), timing.due_ms(policy.wait_ms)),
+    )
+    steps = documents.pointer_steps(policy.pointer)
+    stamped = _with_field(F.col("payload"), typed.schema["payload"].dataType, steps, F.lit(policy.value))
+    return typed.select("record_id", F.inline(copies), stamped.alias("payload"))
+
+
 def require_schema(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns of the rows. Raises ValueError if one is missing or has another type."""
-    declared, found = StructType.fromDDL(schema), dict(rows.dtypes)
+    declared, found = T.StructType.fromDDL(schema), dict(rows.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in declared
@@ -31,38 +90,27 @@ def require_schema(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(declared.names)
 
 
-def typed_json(payload: Column) -> Column:
-    """A struct as canonical JSON. Nulls are written, never left out."""
-    return documents.canonical(F.to_variant_object(payload))
+def request_records(exports: DataFrame) -> DataFrame:
+    """Exported requests as typed records, each once however many exports hold it. Checks the schema."""
+    requests = require_schema(exports, schemas.REQUEST).distinct()
+    payload = F.struct(*(F.col(column).alias(name) for column, name in _REQUEST_MEMBERS.items()))
+    times = F.col("created_ts"), F.col("received_ts")
+    return typed_records(requests, F.col("request_id"), F.col("request_key"), payload, *times)
 
 
-def encode_records(
-    rows: DataFrame, record_id: Column, key: Column, payload: Column, created: Column, received: Column | None = None
-) -> DataFrame:
-    """Rows of any table as records with a UTF-8 key and a canonical JSON value.
-
-    Rows without a creation time are left out, since no wait can be counted for them. A record with
-    no ``received`` time arrives when it is created.
-    """
-    return rows.where(created.isNotNull()).select(
-        record_id.cast("bigint").alias("record_id"),
-        F.lit(None).cast("bigint").alias("partition_no"),
-        F.lit(None).cast("bigint").alias("log_offset"),
-        key.cast("string").cast("binary").alias("record_key"),
-        typed_json(payload).cast("binary").alias("record_value"),
-        created.alias("record_ts"),
-        (created if received is None else F.coalesce(received, created)).alias("arrival_ts"),
-        F.lit(None).cast(schemas.HEADERS).alias("headers"),
-    )
+def as_request_copies(copies: DataFrame) -> DataFrame:
+    """Typed copies of requests, with the payload back in the columns that it was exported in."""
+    members = (F.col("payload")[name].alias(column) for column, name in _REQUEST_MEMBERS.items())
+    return copies.select(F.col("record_id").alias("request_id"), "emission", "out_key", "emit_ms", *members)
 
 
 def event_records(events: DataFrame) -> DataFrame:
-    """An event table (event_id, ts, user_id, event_type) as version 1 requests, keyed by user.
+    """An event table (event_id, ts, user_id, event_type) as typed version 1 requests, keyed by user.
 
     A ``ts`` without a time zone is read as UTC.
     """
     created = F.col("ts")
-    if isinstance(events.schema["ts"].dataType, TimestampNTZType):
+    if isinstance(events.schema["ts"].dataType, T.TimestampNTZType):
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         created = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, created))
     inputs = F.struct(
@@ -74,52 +122,28 @@ def event_records(events: DataFrame) -> DataFrame:
     payload = F.struct(
         F.lit(1).alias("version"), F.col("event_id").cast("string").alias("correlationId"), inputs.alias("inputs")
     )
-    return encode_records(events, F.col("event_id"), F.col("user_id"), payload, created)
-
-
-def distinct_requests(exports: DataFrame) -> DataFrame:
-    """Check the schema, and count a request once however many overlapping exports hold it."""
-    return require_schema(exports, schemas.REQUEST).dropDuplicates(["request_id"])
-
-
-def request_records(requests: DataFrame) -> DataFrame:
-    """Typed requests as unstamped records."""
-    return encode_records(
-        requests, F.col("request_id"), F.col("request_key"), _request_payload(), F.col("created_ts"), F.col("received_ts")
-    )
-
-
-def repeat_requests(requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Both copies of each request, with the stamp set in the typed column and no JSON parsed."""
-    name, *steps = documents.pointer_steps(policy.pointer)
-    if name not in _REQUEST_MEMBERS:
-        raise ValueError(f"requests have no member {name!r}")
-    column = _REQUEST_MEMBERS[name]
-    created = F.unix_millis("created_ts")
-    release = timing.release_ms(created, F.coalesce(F.unix_millis("received_ts"), created), policy.wait_ms)
-
-    def copy(emission: str, key: Column, emit_ms: Column) -> Column:
-        return F.struct(F.lit(emission).alias("emission"), key.alias("out_key"), emit_ms.alias("emit_ms"))
-
-    copies = F.array(
-        copy(IMMEDIATE, F.col("request_key"), created),
-        copy(DELAYED, documents.content_key(typed_json(_request_payload())), release),
-    )
-    return requests.select("request_id", F.inline(copies), *_REQUEST_MEMBERS.values()).withColumn(
-        column, _with_field(F.col(column), requests.schema[column].dataType, steps, F.lit(policy.value))
-    )
+    return typed_records(events, F.col("event_id"), F.col("user_id"), payload, created)
 
 
-def _request_payload() -> Column:
-    return F.struct(*(F.col(column).alias(name) for name, column in _REQUEST_MEMBERS.items()))
+def _in_canonical_order(value: Column, declared: T.DataType) -> Column:
+    """The same value, arranged so that Spark's JSON writer prints its canonical text."""
+    if isinstance(declared, T.StructType):
+        names = sorted(declared.names, key=lambda name: name.encode("utf-16-be"))
+        fields = (_in_canonical_order(value[name], declared[name].dataType).alias(name) for name in names)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(declared, T.StringType | T.IntegralType | T.BooleanType):
+        return value
+    # Fractions, maps and the like take the slower way through a variant, which normalises them.
+    return F.variant_get(F.parse_json(F.to_json(F.array(value), {"ignoreNullFields": "false"})), "$[0]", "variant")
 
 
-def _with_field(current: Column, declared, steps: list[str], value: Column) -> Column:
+def _with_field(current: Column, declared: T.DataType, steps: list[str], value: Column) -> Column:
     """Like ``Column.withField``, except that a null struct is created instead of staying null."""
     if not steps:
         return value.cast(declared)
-    if not isinstance(declared, StructType) or steps[0] not in declared.names:
-        raise ValueError(f"{declared.simpleString()} has no field {steps[0]!r}")
-    fields = {name: current[name] for name in declared.names}
-    fields[steps[0]] = _with_field(current[steps[0]], declared[steps[0]].dataType, steps[1:], value)
-    return F.struct(*(field.alias(name) for name, field in fields.items()))
+    name, *rest = steps
+    if not isinstance(declared, T.StructType) or name not in declared.names:
+        raise ValueError(f"{declared.simpleString()} has no field {name!r}")
+    fields = {field: current[field] for field in declared.names}
+    fields[name] = _with_field(current[name], declared[name].dataType, rest, value)
+    return F.struct(*(content.alias(field) for field, content in fields.items()))

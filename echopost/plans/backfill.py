@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from echopost.operators.coalesce import coalesce_pending
 from echopost.operators.copies import as_delayed, as_immediate, repeat_after
 from echopost.operators.schedule import as_pending, prepare
-from echopost.operators.typed import distinct_requests, repeat_requests
+from echopost.operators.typed import as_request_copies, repeat_typed, request_records
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import materialize, temporary_tables
 from echopost.sources.topics import Folder, Outlets, not_yet_in
 
 
@@ -24,11 +24,13 @@ def coalesced_backfill(
     records: DataFrame, outlets: Outlets, policy: Policy = DEFAULT_POLICY, per_partition: bool = False
 ) -> None:
     """Like :func:`backfill`, but equal payloads that wait together in this run share a second copy."""
-    prepared = materialize(prepare(outlets.unsent(records), policy)).withColumn("merged", F.lit(1).cast("bigint"))
-    entries = coalesce_pending(as_pending(prepared), per_partition)
-    outlets.append(as_immediate(prepared).unionByName(as_delayed(entries), allowMissingColumns=True))
+    with temporary_tables():
+        prepared = materialize(prepare(outlets.unsent(records), policy)).withColumn("merged", F.lit(1).cast("bigint"))
+        entries = coalesce_pending(as_pending(prepared), per_partition)
+        outlets.append(as_immediate(prepared).unionByName(as_delayed(entries), allowMissingColumns=True))
 
 
 def typed_backfill(exports: DataFrame, table: Folder, policy: Policy = DEFAULT_POLICY) -> None:
     """Write both copies of each typed request to one typed table. Refuses input of another schema."""
-    table.append(repeat_requests(not_yet_in(distinct_requests(exports), [table], "request_id"), policy))
+    copies = as_request_copies(repeat_typed(request_records(exports), policy))
+    table.append(not_yet_in(copies, [table], "request_id"))

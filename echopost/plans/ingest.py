@@ -1,22 +1,25 @@
 """Getting records into the input topic, and keeping bad ones out of it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from echopost.operators.payloads import with_reject_reason
 from echopost.operators.redrive import unwrap_rejects
-from echopost.operators.typed import distinct_requests, request_records
+from echopost.operators.typed import encode_records, request_records
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.sources.topics import Outlets, Topic, not_yet_in
 
 
-def publish_lines(lines: DataFrame, outlets: Outlets) -> None:
-    """Publish keyed lines as they are, setting aside those without a separator. Takes each file once."""
-    outlets.append(outlets.unsent(lines, "file_name"))
+def publish(records: DataFrame, outlets: Outlets) -> None:
+    """Publish records as they are, setting aside those that their source could not make sense of."""
+    if "reject_reason" not in records.columns:
+        records = records.withColumn("reject_reason", F.lit(None).cast("string"))
+    outlets.append(outlets.unsent(records))
 
 
 def publish_requests(exports: DataFrame, topic: Topic) -> None:
     """Publish each typed request as one unstamped JSON record."""
-    topic.append(not_yet_in(request_records(distinct_requests(exports)), [topic], "record_id"))
+    topic.append(encode_records(not_yet_in(request_records(exports), [topic], "record_id")))
 
 
 def quarantine_invalid(records: DataFrame, outlets: Outlets, policy: Policy = DEFAULT_POLICY) -> None:

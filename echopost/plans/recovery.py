@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
-from echopost.operators.changelog import COMPLETE, ENTRY, RESTORED_SCHEMA, as_backlog, restore
+from echopost.operators.changelog import (
+    COMPLETE,
+    ENTRY,
+    PAYLOAD_STORE,
+    RESTORED_SCHEMA,
+    SCHEDULE_STORE,
+    as_backlog,
+    as_puts,
+    restore,
+)
 from echopost.operators.copies import as_delayed
 from echopost.operators.schedule import resume
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.reports.deliveries import missing_copies
-from echopost.sources.files import ROUTE, Location, write_once, write_routes
+from echopost.sources.files import ROUTE, Location, write_routes
+from echopost.sources.scratch import temporary_tables
 from echopost.sources.tables import MergedTable
 from echopost.sources.topics import Topic, not_yet_in
-from echopost.streaming.hold import read_held
 
 _SCHEDULE = (
     "partition_no bigint, store_key string, resumed_ms bigint, value string, "
@@ -29,7 +38,8 @@ def restore_stores(payload_changes: DataFrame, schedule_changes: DataFrame, back
         return
     route = F.when(F.col("status") == COMPLETE, "backlog").otherwise("set_aside")
     restored = restore(payload_changes, schedule_changes).withColumn(ROUTE, route)
-    write_routes(restored, {"set_aside": set_aside, "backlog": backlog})
+    folders = {"set_aside": set_aside, "backlog": backlog}
+    write_routes(restored, folders, always=folders)
 
 
 def read_restored(spark: SparkSession, *folders: str) -> DataFrame:
@@ -37,33 +47,24 @@ def read_restored(spark: SparkSession, *folders: str) -> DataFrame:
     return spark.read.schema(RESTORED_SCHEMA).parquet(*folders)
 
 
-def hand_over_stores(
-    payload_changes: DataFrame, schedule_changes: DataFrame, folder: str, at_ms: int, policy: Policy = DEFAULT_POLICY
-) -> str:
-    """Prepare a takeover from a service that kept its backlog in stores with changelogs.
+def take_over_stores(payload_changes: DataFrame, schedule_changes: DataFrame, folder: str, at_ms: int) -> DataFrame:
+    """The ``backlog`` to start a service with that replaces one which kept its own in stores.
 
-    Returns the ``backlog`` to start the new service with. Entries that cannot be resumed are left in
-    the folder's ``set_aside``.
+    The rebuilt entries are kept in the folder's ``complete``, and those that cannot be resumed in its
+    ``set_aside``. No copy goes out before ``at_ms``.
     """
     restore_stores(payload_changes, schedule_changes, f"{folder}/complete", f"{folder}/set_aside")
     complete = read_restored(payload_changes.sparkSession, f"{folder}/complete")
-    return _hand_over(as_backlog(complete), folder, at_ms, policy)
+    return as_backlog(complete).withColumn("scheduled_ms", F.lit(at_ms).cast("bigint"))
 
 
-def hand_over_checkpoint(spark: SparkSession, checkpoint: str, folder: str, at_ms: int, policy: Policy) -> str:
-    """Reschedule what a stopped service holds under another wait; a plain restart keeps the old times.
+def export_backlog(pending: DataFrame, payload_changelog: str, schedule_changelog: str) -> None:
+    """Write pending copies as two new changelogs, the reverse of :func:`take_over_stores`.
 
-    Returns the ``backlog`` for a service with a new checkpoint, whose source must begin where the
-    old one stopped.
+    Unlike a checkpoint they are plain tables, which a service of another kind can start from.
     """
-    return _hand_over(read_held(spark, checkpoint), folder, at_ms, policy)
-
-
-def _hand_over(pending: DataFrame, folder: str, at_ms: int, policy: Policy) -> str:
-    backlog = Location(pending.sparkSession, f"{folder}/backlog")
-    if not backlog.exists():
-        write_once(resume(pending, at_ms, policy), backlog.path)
-    return backlog.path
+    folders = {PAYLOAD_STORE: payload_changelog, SCHEDULE_STORE: schedule_changelog}
+    write_routes(as_puts(pending).withColumnRenamed("store", ROUTE), folders, always=folders)
 
 
 def resume_schedules(
@@ -108,4 +109,6 @@ def resend_missing_copies(
     sent: DataFrame, payload_changes: DataFrame, output: Topic, at_ms: int, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Send the second copies that were lost. Each has its first copy's ``sent_id`` as ``record_id``."""
-    output.append(as_delayed(not_yet_in(resume(missing_copies(sent, payload_changes), at_ms, policy), [output], "record_id")))
+    with temporary_tables():
+        unsent = not_yet_in(missing_copies(sent, payload_changes), [output], "record_id")
+        output.append(as_delayed(resume(unsent, at_ms, policy)))

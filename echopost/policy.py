@@ -25,6 +25,11 @@ def epoch_ms(moment: str) -> int:
     return millis(parsed.replace(tzinfo=parsed.tzinfo or UTC) - _EPOCH)
 
 
+def now_ms() -> int:
+    """The wall clock in epoch milliseconds."""
+    return millis(datetime.now(UTC) - _EPOCH)
+
+
 @dataclass(frozen=True)
 class Policy:
     """Settings of one re-delivery service.

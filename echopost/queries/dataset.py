@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from echopost.policy import epoch_ms
-from echopost.sources.scratch import work_folder
 from echopost.sources import schemas
 from echopost.sources.files import Location
+from echopost.sources.scratch import work_folder
 from echopost.sources.topics import Folder, Outlets
 
 TAKEOVER_MS = epoch_ms("2024-05-14T21:00:30")
@@ -23,8 +24,9 @@ _SCHEMAS = {
     "service_logs": schemas.LOG_LINE,
 }
 
-# A Parquet file splits only between row groups, which can be this large.
-_ROW_GROUP_BYTES = 128 * 2**20
+# A Parquet file splits only between row groups, and those are seldom outside these sizes.
+_SMALL_ROW_GROUP_BYTES = 2 * 2**20
+_LARGE_ROW_GROUP_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,18 @@ class Dataset:
         return self._source(name, parsed).stream(self.spark, _SCHEMAS[name])
 
     def _source(self, name: str, parsed: bool) -> Folder:
-        if parsed:
-            files, size = Location(self.spark, self.path(name)).size()
-            if max(files, size // _ROW_GROUP_BYTES) < self.spark.sparkContext.defaultParallelism:
-                return Folder(self.path(name), spread_by=_SCHEMAS[name].split()[0])
-        return Folder(self.path(name))
+        id_column = _SCHEMAS[name].split()[0]
+        return Folder(self.path(name), spread_by=id_column if parsed and self._leaves_cores_idle(name) else None)
+
+    def _leaves_cores_idle(self, name: str) -> bool:
+        """Whether a scan of the table has work for fewer than two thirds of the cores."""
+        wanted = self.spark.sparkContext.defaultParallelism * 2 / 3
+        files, size = Location(self.spark, self.path(name)).size()
+        if max(files, size / _LARGE_ROW_GROUP_BYTES) >= wanted:
+            return False
+        if size / _SMALL_ROW_GROUP_BYTES < wanted:
+            return True
+        return self.table(name).select(F.spark_partition_id()).distinct().count() < wanted
 
 
 class Workspace:

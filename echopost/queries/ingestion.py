@@ -11,6 +11,7 @@ from echopost.plans import ingest
 from echopost.queries.dataset import Dataset, Workspace
 from echopost.reports import schema_profile
 from echopost.sources import schemas
+from echopost.sources.topics import Folder, Outlets
 from echopost.streaming.consumers import start_archive
 
 
@@ -48,6 +49,26 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.decode_records(_records(spark, data_dir))
 
 
+def decode_with_schema(spark: SparkSession, data_dir: str, schema: str = schemas.VERSION_2_PAYLOAD) -> DataFrame:
+    """The payloads under a schema of the caller's choice; by default, the members that version 2 added."""
+    return payloads.with_typed_payload(_records(spark, data_dir), schema).select("record_id", "payload.*")
+
+
+def convert_topic(spark: SparkSession, data_dir: str, format: str = "json") -> DataFrame:
+    """Copy the topic into another file format, and list what that copy holds."""
+    work = Workspace(spark, "convert")
+    converted = Folder(work.path("converted"), format)
+    ingest.publish(_records(spark, data_dir), Outlets(converted, Folder(work.quarantine.path, format)))
+    return converted.read(spark).select(
+        "record_id",
+        "record_key",
+        "record_value",
+        timing.record_ms().alias("record_ms"),
+        timing.arrival_ms().alias("arrival_ms"),
+        envelope.header_count().alias("header_count"),
+    )
+
+
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into valid records and a quarantine, and list the quarantine with its reasons."""
     work = Workspace(spark, "quarantine")

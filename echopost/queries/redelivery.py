@@ -12,20 +12,19 @@ from echopost.operators.copies import as_deliveries, from_delayed
 from echopost.plans import recovery
 from echopost.plans.backfill import backfill, coalesced_backfill, typed_backfill
 from echopost.plans.scheduled import ScheduledRedelivery
-from echopost.policy import Policy, epoch_ms
+from echopost.policy import DEFAULT_POLICY, Policy, epoch_ms
 from echopost.queries.dataset import RESTART_MS, STOP_MS, TAKEOVER_MS, Dataset, Workspace
+from echopost.reports import accounts
 from echopost.sources import schemas
 from echopost.streaming.coalesced import start_coalescing_service
 from echopost.streaming.feeds import wall_clock
-from echopost.streaming.replay import Replay
-from echopost.streaming.hold import read_held
 from echopost.streaming.launch import UNTIL_CAUGHT_UP
-from echopost.streaming.service import start_delay_queue, start_service
+from echopost.streaming.replay import Replay
+from echopost.streaming.service import read_pending, start_delay_queue, start_service
 
 HOURLY_CUTOFFS_MS = range(epoch_ms("2024-05-14T22:00"), epoch_ms("2024-05-15T03:00") + 1, timing.HOUR_MS)
 
 _DELIVERY = ("record_id", "emission", "out_key", "value", "emit_ms")
-_TAGGED_COPY = f"{schemas.COPY}, run_no int"
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,28 +54,20 @@ def redeliver_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_deliveries(work.output.read(spark, schemas.COPY)).select(*_DELIVERY, "header_count")
 
 
+def _two_runs(records: DataFrame, work: Workspace, stop_ms: int, restart_ms: int, then: Policy) -> DataFrame:
+    """Stop the service, start it again from its checkpoint under the policy ``then``, and read its output."""
+    replay = Replay(records, work.path("replay"), stops=[stop_ms])
+    replay.play(start_service(replay.feed(), work.outlets, work.checkpoint, run_no=1), until_ms=stop_ms)
+    replay.play(start_service(replay.feed(), work.outlets, work.checkpoint, then, started_ms=restart_ms, run_no=2))
+    return work.output.read(records.sparkSession, schemas.TAGGED_COPY)
+
+
 def redeliver_across_restart(
     spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS, restart_ms: int = RESTART_MS
 ) -> DataFrame:
     """Stop the service with copies pending and start it again; each copy names the run that sent it."""
-    work = Workspace(spark, "restart")
-    replay = Replay(_records(spark, data_dir), work.path("replay"), stops=[stop_ms])
-    replay.play(start_service(replay.feed(), work.outlets, work.checkpoint, run_no=1), until_ms=stop_ms)
-    replay.play(start_service(replay.feed(), work.outlets, work.checkpoint, started_ms=restart_ms, run_no=2))
-    return as_deliveries(work.output.read(spark, _TAGGED_COPY)).select(*_DELIVERY, "run_no")
-
-
-def _run_until(records: DataFrame, stop_ms: int, work: Workspace) -> None:
-    arrived = records.where(F.col("arrival_ts") < F.timestamp_millis(F.lit(stop_ms + 1)))
-    replay = Replay(arrived, work.path("before"), stops=[stop_ms])
-    replay.play(start_service(replay.feed(), work.outlets, work.checkpoint, run_no=1), until_ms=stop_ms)
-
-
-def pending_from_checkpoint(spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS) -> DataFrame:
-    """Stop the service and read from its saved state which second copies it still owes."""
-    work = Workspace(spark, "stopped")
-    _run_until(_records(spark, data_dir), stop_ms, work)
-    return read_held(spark, work.checkpoint).select("record_id", "content_key", "value", "record_ms", "release_ms")
+    sent = _two_runs(_records(spark, data_dir), Workspace(spark, "restart"), stop_ms, restart_ms, DEFAULT_POLICY)
+    return as_deliveries(sent).select(*_DELIVERY, "run_no")
 
 
 def restart_with_new_wait(
@@ -87,25 +78,45 @@ def restart_with_new_wait(
     new_wait: timedelta = timedelta(minutes=2),
 ) -> DataFrame:
     """Change the wait at a restart, and list each second copy with the schedule it went out on."""
-    work, records, policy = Workspace(spark, "new-wait"), _records(spark, data_dir), Policy(new_wait)
-    _run_until(records, stop_ms, work)
-    backlog = recovery.hand_over_checkpoint(spark, work.checkpoint, work.path("handover"), restart_ms, policy)
-    replay = Replay(records.where(F.col("arrival_ts") >= F.timestamp_millis(F.lit(stop_ms + 1))), work.path("after"))
-    replay.play(start_service(replay.feed(), work.outlets, work.path("new-checkpoint"), policy, backlog, restart_ms, run_no=2))
-
+    sent = _two_runs(_records(spark, data_dir), Workspace(spark, "new-wait"), stop_ms, restart_ms, Policy(new_wait))
     emission = F.col("emission")
     phase = F.when(emission == envelope.RESUMED, "resumed").when(F.col("run_no") == 1, "before").otherwise("after")
-    seconds = work.output.read(spark, _TAGGED_COPY).where(emission != envelope.IMMEDIATE).withColumn("phase", phase)
+    seconds = sent.where(emission != envelope.IMMEDIATE).withColumn("phase", phase)
     return schedule.with_hold_time(from_delayed(seconds)).select(
         "record_id", "phase", "content_key", "wait_ms", "scheduled_ms", "release_ms", "hold_s"
     )
 
 
+def _run_until(records: DataFrame, work: Workspace, stop_ms: int) -> None:
+    replay = Replay(records, work.path("replay"), stops=[stop_ms])
+    replay.play(start_service(replay.feed(), work.outlets, work.checkpoint), until_ms=stop_ms)
+
+
+def pending_from_checkpoint(spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS) -> DataFrame:
+    """Stop the service and read from its saved state which second copies it still owes."""
+    work = Workspace(spark, "stopped")
+    _run_until(_records(spark, data_dir), work, stop_ms)
+    return read_pending(spark, work.checkpoint).select("record_id", "content_key", "value", "record_ms", "release_ms")
+
+
+def account_for_records(spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS) -> DataFrame:
+    """Stop the service and check that every record so far is delivered, pending or in quarantine."""
+    work, records = Workspace(spark, "accounts"), _records(spark, data_dir)
+    _run_until(records, work, stop_ms)
+    fates = accounts.record_fates(
+        records.where(timing.arrival_ms() <= stop_ms),
+        work.output.read(spark, schemas.COPY),
+        work.quarantine.read(spark, schemas.REJECT),
+        read_pending(spark, work.checkpoint),
+    )
+    return accounts.fates_by_partition(fates)
+
+
 def redeliver_with_takeover(spark: SparkSession, data_dir: str, takeover_ms: int = TAKEOVER_MS) -> DataFrame:
     """Release what a stopped earlier service still held while re-delivering the new input."""
     work, data = Workspace(spark, "takeover"), Dataset(spark, data_dir)
-    backlog = recovery.hand_over_stores(
-        data.table("payload_changelog"), data.table("schedule_changelog"), work.path("handover"), takeover_ms
+    backlog = recovery.take_over_stores(
+        data.table("payload_changelog"), data.table("schedule_changelog"), work.path("stores"), takeover_ms
     )
     replay = Replay(_records(spark, data_dir), work.path("replay"))
     replay.play(start_service(replay.feed(), work.outlets, work.checkpoint, backlog=backlog))
@@ -129,14 +140,16 @@ def redeliver_coalesced_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_deliveries(work.output.read(spark, schemas.MERGED_COPY)).select(*_DELIVERY, "merged")
 
 
-def redeliver_hourly_runs(spark: SparkSession, data_dir: str, cutoffs_ms: Sequence[int] = HOURLY_CUTOFFS_MS) -> DataFrame:
+def redeliver_hourly_runs(
+    spark: SparkSession, data_dir: str, cutoffs_ms: Sequence[int] = HOURLY_CUTOFFS_MS
+) -> DataFrame:
     """Re-deliver by scheduled runs, and show which run sent each copy; a pending one has none."""
     work, records = Workspace(spark, "hourly"), _records(spark, data_dir)
     runs = ScheduledRedelivery(spark, work.outlets, work.path("state"))
     for cutoff_ms in cutoffs_ms:
         runs.run(records, cutoff_ms, take_all=cutoff_ms == cutoffs_ms[-1])
 
-    sent, is_first = work.output.read(spark, _TAGGED_COPY), F.col("emission") == envelope.IMMEDIATE
+    sent, is_first = work.output.read(spark, schemas.TAGGED_COPY), F.col("emission") == envelope.IMMEDIATE
     firsts = sent.where(is_first).select("record_id", F.col("run_no").alias("immediate_run"))
     seconds = from_delayed(sent.where(~is_first)).unionByName(runs.pending(), allowMissingColumns=True)
     return seconds.join(firsts, "record_id").select(
@@ -156,9 +169,9 @@ def delay_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "delay")
     replay = Replay(Dataset(spark, data_dir).table("input_records"), work.path("replay"))
     replay.play(start_delay_queue(replay.feed(), work.output, work.checkpoint))
-    return schedule.with_arrival_lag(work.output.read(spark, schemas.RELEASED_RECORD)).select(
-        "record_id", "record_key", "record_value", envelope.header_count().alias("header_count"), "release_ms", "overdue"
-    )
+    released = schedule.with_arrival_lag(work.output.read(spark, schemas.RELEASED_RECORD))
+    header_count = envelope.header_count().alias("header_count")
+    return released.select("record_id", "record_key", "record_value", header_count, "release_ms", "overdue")
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echopost.operators import schedule
-from echopost.operators.changelog import ENTRY, restore
+from echopost.operators.changelog import ENTRY, PAYLOAD_STORE, SCHEDULE_STORE, restore
 from echopost.plans import recovery
 from echopost.plans.logs import PARSED_LINE, load_logs
-from echopost.queries.dataset import TAKEOVER_MS, Dataset, Workspace
+from echopost.queries.dataset import STOP_MS, TAKEOVER_MS, Dataset, Workspace
 from echopost.reports import logs, stores
+from echopost.sources import schemas
+from echopost.sources.topics import Folder
 from echopost.streaming.consumers import read_store_mirror, start_store_mirror
 
 
@@ -31,10 +33,22 @@ def resume_backlog(spark: SparkSession, data_dir: str, at_ms: int = TAKEOVER_MS)
     )
 
 
+def export_backlog(spark: SparkSession, data_dir: str, moment_ms: int = STOP_MS) -> DataFrame:
+    """Write what is pending at a moment as the two changelogs that a store-based service starts from."""
+    work = Workspace(spark, "export")
+    pending = schedule.pending_at(Dataset(spark, data_dir).table("input_records"), moment_ms)
+    recovery.export_backlog(pending, work.path(PAYLOAD_STORE), work.path(SCHEDULE_STORE))
+    payloads, schedules = (
+        Folder(work.path(store)).read(spark, schemas.CHANGE).withColumn("store", F.lit(store))
+        for store in (PAYLOAD_STORE, SCHEDULE_STORE)
+    )
+    return payloads.union(schedules).select("store", *ENTRY, "change_id", "store_value")
+
+
 def mirror_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payload store's puts and deletes into a table of what is pending."""
-    work = Workspace(spark, "mirror")
-    start_store_mirror(Dataset(spark, data_dir).stream("payload_changelog"), work.table, work.checkpoint).awaitTermination()
+    work, changes = Workspace(spark, "mirror"), Dataset(spark, data_dir).stream("payload_changelog")
+    start_store_mirror(changes, work.table, work.checkpoint).awaitTermination()
     return read_store_mirror(spark, work.table).select(
         *ENTRY, "change_id", "store_value", F.unix_millis("change_ts").alias("changed_ms")
     )

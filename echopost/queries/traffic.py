@@ -36,6 +36,11 @@ def compare_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.compare_waits(_records(spark, data_dir))
 
 
+def output_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies that go out in each hour, and its busiest second."""
+    return capacity.output_rates(_records(spark, data_dir))
+
+
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty keys that put the most records through the service."""
     return capacity.hot_keys(_records(spark, data_dir))
@@ -66,6 +71,11 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_payloads(_records(spark, data_dir))
 
 
+def timer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timers that duplicates would leave without an entry, or make fire early, in a store-based service."""
+    return duplicates.timer_faults(_records(spark, data_dir))
+
+
 def looped_back_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output that was fed back into the input, traced to the record it came from."""
     return duplicates.looped_back_records(_records(spark, data_dir))
@@ -134,3 +144,8 @@ def lag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of payloads with a similar shape, broken ones too, and who sends them."""
     return families.payload_families(_records(spark, data_dir))
+
+
+def payload_family_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record with its family of similar payloads, to pick out the records behind an unknown format."""
+    return families.assign_families(_records(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from echopost.functions import envelope, timing
 from echopost.operators.payloads import valid_records
-from echopost.operators.skew import running
+from echopost.operators.skew import lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy, millis
 from echopost.sources.scratch import materialize
 
@@ -21,41 +21,7 @@ CANDIDATE_WAITS = (
     timedelta(days=1),
 )
 
-
-def _movements(wait_ms: Column | int) -> Column:
-    """Two rows per record: ``change`` 1 ``at_ms`` its arrival, and -1 at its release."""
-    return F.inline(
-        F.array(
-            F.struct(timing.arrival_ms().alias("at_ms"), F.lit(1).alias("change")),
-            F.struct(timing.due_ms(wait_ms).alias("at_ms"), F.lit(-1).alias("change")),
-        )
-    )
-
-
-def _minute_peaks(instants: DataFrame, key: str, levels: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """From net changes per key and millisecond, the highest each level gets in each minute.
-
-    A minute is scanned on its own, and only its net change and relative peak go on to the scan over
-    the key's minutes. For each level there is ``peak_<level>``, first reached at ``peak_<level>_ms``.
-    The ``totals`` are summed along the way.
-    """
-    by_minute = instants.withColumn("minute_ms", timing.floor_to(F.col("at_ms"), timing.MINUTE_MS))
-    within = Window.partitionBy(key, "minute_ms").orderBy("at_ms").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(key).orderBy("minute_ms").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (
-        by_minute.withColumns({f"rise_{level}": F.sum(level).over(within) for level in levels})
-        .groupBy(key, "minute_ms")
-        .agg(
-            *(F.sum(name).alias(name) for name in (*levels, *totals)),
-            *(F.max(F.array(f"rise_{level}", -F.col("at_ms"))).alias(f"top_{level}") for level in levels),
-        )
-    )
-    return minutes.select(
-        key,
-        *totals,
-        *((F.coalesce(F.sum(level).over(earlier), F.lit(0)) + F.col(f"top_{level}")[0]).alias(f"peak_{level}") for level in levels),
-        *((-F.col(f"top_{level}")[1]).alias(f"peak_{level}_ms") for level in levels),
-    )
+_SLOT_MS = 5 * timing.SECOND_MS
 
 
 def backlog_timeline(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -77,61 +43,65 @@ def backlog_timeline(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 def peak_backlog(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per partition, the most records and the most bytes ever pending at once, to size its state."""
-    change = F.col("change")
-    instants = (
-        valid_records(records, policy)
-        .select("partition_no", F.length("record_value").alias("size"), _movements(policy.wait_ms))
-        .groupBy("partition_no", "at_ms")
-        .agg(F.count_if(change > 0).alias("records"), F.sum(change).alias("pending"), F.sum(change * F.col("size")).alias("bytes"))
+    size, in_bytes = F.length("record_value").alias("size"), F.col("in_bytes")
+    holds = materialize(valid_records(records, policy).select("partition_no", "record_ts", "arrival_ts", size))
+    movements = (
+        holds.withColumn("in_bytes", F.explode(F.lit([False, True])))
+        .select("*", _movements(policy.wait_ms))
+        .withColumn("change", F.col("change") * F.when(in_bytes, F.col("size")).otherwise(1))
     )
-    return (
-        _minute_peaks(instants, "partition_no", ["pending", "bytes"], ["records"])
+    peaks = (
+        _peaks(movements, ["partition_no", "in_bytes"])
         .groupBy("partition_no")
         .agg(
-            F.sum("records").alias("records"),
-            F.max("peak_pending").alias("peak_pending"),
-            F.max_by("peak_pending_ms", F.array("peak_pending", -F.col("peak_pending_ms"))).alias("peak_ms"),
-            F.max("peak_bytes").alias("peak_bytes"),
+            F.max(F.when(~in_bytes, F.col("peak"))).alias("peak_pending"),
+            F.max(F.when(~in_bytes, F.col("peak_ms"))).alias("peak_ms"),
+            F.max(F.when(in_bytes, F.col("peak"))).alias("peak_bytes"),
         )
     )
+    return holds.groupBy("partition_no").agg(F.count("*").alias("records")).join(peaks, "partition_no")
 
 
 def compare_waits(
     records: DataFrame, waits: Sequence[timedelta] = CANDIDATE_WAITS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """For each candidate wait, from one pass: overdue records, mean hold and the peak backlog."""
-    candidates = F.lit(sorted({millis(wait) for wait in waits})).cast("array<bigint>")
-    wait, arrives = F.col("wait_ms"), F.col("change") > 0
-    movements = (
-        valid_records(records, policy)
-        .select("record_ts", "arrival_ts", F.explode(candidates).alias("wait_ms"))
-        .select(
-            "wait_ms",
-            (timing.lag_ms() > wait).alias("overdue"),
-            (timing.due_ms(wait) - timing.arrival_ms()).alias("held_ms"),
-            _movements(wait),
-        )
-    )
-    # One movement of nothing gives every wait its row even if there are no records.
-    standstill = records.sparkSession.tvf.explode(candidates).toDF("wait_ms").withColumns({"at_ms": F.lit(0), "change": F.lit(0)})
-    instants = (
-        movements.unionByName(standstill, allowMissingColumns=True)
-        .groupBy("wait_ms", "at_ms")
-        .agg(
-            F.sum("change").alias("pending"),
-            F.count_if(arrives).alias("records"),
-            F.count_if(arrives & F.col("overdue")).alias("overdue"),
-            F.sum(F.when(arrives, F.col("held_ms")).cast("double")).alias("held_ms"),
+    """For each candidate wait: overdue records, mean hold and the peak backlog. Payloads are parsed once."""
+    waits_ms = [F.lit(wait_ms).cast("bigint") for wait_ms in sorted(set(map(millis, waits)))]
+    holds = materialize(valid_records(records, policy).select("record_ts", "arrival_ts"))
+
+    def summary(wait_ms: Column) -> Column:
+        return F.struct(
+            wait_ms.alias("wait_ms"),
+            F.count("*").alias("records"),
+            F.count_if(timing.lag_ms() > wait_ms).alias("overdue"),
+            F.avg(timing.due_ms(wait_ms) - timing.arrival_ms()).alias("mean_hold_ms"),
         )
+
+    summaries = holds.agg(F.array(*map(summary, waits_ms)).alias("waits")).select(F.inline("waits"))
+    under_each_wait = holds.withColumn("wait_ms", F.explode(F.array(*waits_ms)))
+    peaks = _peaks(under_each_wait.select("wait_ms", _movements(F.col("wait_ms"))), ["wait_ms"])
+    return summaries.join(peaks, "wait_ms", "left").select(
+        *summaries.columns, F.coalesce("peak", F.lit(0)).alias("peak_pending")
     )
+
+
+def output_rates(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per hour, the copies that go out and the busiest second, to size the output and its consumers.
+
+    A first copy goes out as its record arrives. Of equally busy seconds the earliest is named.
+    """
+    second, copies = F.col("second_ms"), F.col("copies")
     return (
-        _minute_peaks(instants, "wait_ms", ["pending"], ["records", "overdue", "held_ms"])
-        .groupBy("wait_ms")
+        valid_records(records, policy)
+        .select(_movements(policy.wait_ms))
+        .groupBy(timing.floor_to(F.col("at_ms"), timing.SECOND_MS).alias("second_ms"))
+        .agg(F.count("*").alias("copies"), F.count_if(F.col("change") < 0).alias("second_copies"))
+        .groupBy(timing.floor_to(second, timing.HOUR_MS).alias("hour_ms"))
         .agg(
-            F.sum("records").alias("records"),
-            F.sum("overdue").alias("overdue"),
-            F.try_divide(F.sum("held_ms"), F.sum("records")).alias("mean_hold_ms"),
-            F.max("peak_pending").alias("peak_pending"),
+            F.sum(copies).alias("copies"),
+            F.sum("second_copies").alias("second_copies"),
+            F.max(copies).alias("peak_per_second"),
+            F.max_by(second, F.array(copies, -second)).alias("peak_ms"),
         )
     )
 
@@ -157,3 +127,40 @@ def hot_keys(records: DataFrame, top: int = 20, policy: Policy = DEFAULT_POLICY)
         "value_bytes",
         "held_ms",
     )
+
+
+def _movements(wait_ms: Column | int) -> Column:
+    """Two rows per record: ``change`` 1 ``at_ms`` its arrival, and -1 at its release."""
+    return F.inline(
+        F.array(
+            F.struct(timing.arrival_ms().alias("at_ms"), F.lit(1).alias("change")),
+            F.struct(timing.due_ms(wait_ms).alias("at_ms"), F.lit(-1).alias("change")),
+        )
+    )
+
+
+def _peaks(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the exact ``peak`` of the summed changes, and ``peak_ms``, when it is first reached.
+
+    A first pass sums the movements into slots of a few seconds. Only a slot whose rises could lift
+    it to the highest level seen between slots is then looked at millisecond by millisecond.
+    """
+    slot, before = [*keys, "slot_ms"], F.col("level_before")
+    slotted = movements.withColumn("slot_ms", timing.floor_to(F.col("at_ms"), _SLOT_MS))
+    all_slots = Window.partitionBy(*keys)
+    contenders = materialize(
+        slotted.groupBy(*slot)
+        .agg(F.sum("change").alias("net"), F.sum(F.when(F.col("change") > 0, F.col("change"))).alias("rises"))
+        .withColumn("level_before", F.sum("net").over(all_slots.orderBy("slot_ms")) - F.col("net"))
+        .withColumn("highest_seen", F.max(before).over(all_slots))
+        .where(before + F.col("rises") >= F.col("highest_seen"))
+        .select(*slot, before)
+    )
+    return (
+        lookup(slotted, contenders, slot, "at_ms", "inner")
+        .groupBy(*slot, before, "at_ms")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("level", before + F.sum("change").over(Window.partitionBy(*slot).orderBy("at_ms")))
+        .groupBy(*keys)
+        .agg(F.max("level").alias("peak"), F.max_by("at_ms", F.array("level", -F.col("at_ms"))).alias("peak_ms"))
+    )

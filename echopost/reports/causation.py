@@ -24,5 +24,5 @@ def causation_chains(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     has_cause = F.col("cause").isNotNull()
     owners = named.groupBy(F.col("name").alias("cause")).agg(F.min("record_id").alias("parent_record_id"))
     caused = lookup(named.where(has_cause), owners, ["cause"], "record_id")
-    links = caused.unionByName(named.where(~has_cause), allowMissingColumns=True).select("record_id", "parent_record_id")
+    links = caused.unionByName(named.where(~has_cause), allowMissingColumns=True).drop("name", "cause")
     return with_roots(links, "record_id", "parent_record_id").withColumnRenamed("root", "root_record_id")

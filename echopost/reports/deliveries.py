@@ -31,7 +31,10 @@ def pair_sent_copies(sent: DataFrame, key_pattern: str = DECIMAL_KEY) -> DataFra
     second, sent_ms = envelope.is_second_copy(key_pattern), F.col("sent_ms")
     firsts, seconds = F.col("first_copies"), F.col("second_copies")
     status = (
-        F.when(seconds == 0, "first_only").when(firsts == 0, "second_only").when(firsts == seconds, "paired").otherwise("uneven")
+        F.when(seconds == 0, "first_only")
+        .when(firsts == 0, "second_only")
+        .when(firsts == seconds, "paired")
+        .otherwise("uneven")
     )
     return (
         deliveries.groupBy("payload")
@@ -77,9 +80,8 @@ def missing_copies(sent: DataFrame, payload_changes: DataFrame, key_pattern: str
     seen = json_objects(sent).select(
         payload_fingerprint().alias("payload"), "sent_id", envelope.is_second_copy(key_pattern).alias("settled")
     )
-    changes = materialize(
-        with_document(payload_changes, "store_value").select(*ENTRY, "change_id", payload_fingerprint().alias("payload"))
-    )
+    stored = with_document(payload_changes, "store_value")
+    changes = materialize(stored.select(*ENTRY, "change_id", payload_fingerprint().alias("payload")))
     waiting = changes.groupBy(*ENTRY).agg(F.max_by("payload", "change_id").alias("payload"))
     lost = (
         seen.unionByName(changes.select("payload", "store_key", "change_id"), allowMissingColumns=True)
@@ -108,8 +110,9 @@ def takeover_overlap(
     envelope_columns = {"key": F.coalesce(F.hex("record_key"), F.lit("null")), "record_ms": timing.record_ms()}
     copies = materialize(
         json_objects(sent)
+        .withColumns({"payload": payload_fingerprint(), "second": envelope.is_second_copy(key_pattern)})
         .withColumns(envelope_columns)
-        .groupBy(payload_fingerprint().alias("payload"), *envelope_columns, envelope.is_second_copy(key_pattern).alias("second"))
+        .groupBy("payload", *envelope_columns, "second")
         .agg(F.min("sent_id").alias("first_sent_id"))
     )
     firsts = copies.where(~F.col("second")).drop("second")
@@ -117,8 +120,9 @@ def takeover_overlap(
 
     # Few records share key and time with a first copy, and only those are parsed.
     sent_envelopes = firsts.select(*envelope_columns).distinct()
-    suspects = lookup(records.withColumns(envelope_columns), sent_envelopes, [*envelope_columns], "record_id", "inner")
-    stamped = stamp(suspects, policy).select("record_id", *envelope_columns, documents.fingerprint(F.col("value")).alias("payload"))
+    enveloped = records.withColumns(envelope_columns)
+    suspects = stamp(lookup(enveloped, sent_envelopes, [*envelope_columns], "record_id", "left_semi"), policy)
+    stamped = suspects.select("record_id", *envelope_columns, documents.fingerprint(F.col("value")).alias("payload"))
     repeated = lookup(materialize(stamped), firsts, ["payload", *envelope_columns], "record_id", "inner")
     second_sent = F.coalesce(F.col("last_second_ms") >= F.col("record_ms") + policy.wait_ms, F.lit(False))
     return lookup(repeated, seconds, ["payload"], "record_id").select(
@@ -129,8 +133,7 @@ def takeover_overlap(
 def audit_sample(sent: DataFrame, fraction: float = 0.1, key_pattern: str = DECIMAL_KEY) -> DataFrame:
     """All copies of a fraction of the payloads. The choice depends on content alone and needs no shuffle."""
     lot = F.pmod(F.xxhash64(documents.canonical(F.col("document"))), F.lit(_SAMPLE_LOTS))
-    return (
-        json_objects(sent)
-        .where(lot < fraction * _SAMPLE_LOTS)
-        .select("sent_id", envelope.emission(key_pattern).alias("emission"), F.col("record_value").cast("string").alias("value"))
+    chosen = json_objects(sent).where(lot < fraction * _SAMPLE_LOTS)
+    return chosen.select(
+        "sent_id", envelope.emission(key_pattern).alias("emission"), F.col("record_value").cast("string").alias("value")
     )

@@ -1,6 +1,6 @@
 """Payloads that come in more than once: resends, and output that was fed back in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echopost.functions import documents, timing
@@ -15,57 +15,116 @@ def duplicate_payloads(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 
     ``overlapping`` looks at the whole topic and ``overlapping_local`` at a copy's own partition.
     """
-    arrival = F.col("arrival_ms")
+    spelling = documents.fingerprint(F.col("record_value")).alias("spelling")
+    copies = _copies_of_repeated_payloads(records, policy, spelling)
+    totals = copies.groupBy("payload").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("spelling").alias("spellings"),
+        F.count_distinct("partition_no").alias("partition_count"),
+        F.min("arrival_ms").alias("first_ms"),
+        F.max("arrival_ms").alias("last_ms"),
+    )
+    report = totals.join(_overlaps(copies), "payload")
+    return report.select(_content_key(), *report.drop("payload").columns)
+
+
+def _copies_of_repeated_payloads(records: DataFrame, policy: Policy, *more: Column) -> DataFrame:
+    """The valid records whose payload is not unique, with a fingerprint in place of its text."""
     arrivals = materialize(
         valid_records(records, policy).select(
-            payload_fingerprint().alias("payload"),
-            documents.fingerprint(F.col("record_value")).alias("spelling"),
+            "record_id",
             "partition_no",
+            payload_fingerprint().alias("payload"),
             timing.arrival_ms().alias("arrival_ms"),
             timing.due_ms(policy.wait_ms).alias("due_ms"),
+            *more,
         )
     )
-    repeated = arrivals.groupBy("payload").count().where(F.col("count") > 1).select("payload")
-    # Every copy is scanned in two scopes: the whole topic, where the scope is null, and its partition.
-    scoped = lookup(arrivals, repeated, ["payload"], "arrival_ms", "inner").withColumn(
-        "scope", F.explode(F.array(F.lit(None), F.struct("partition_no")))
+    repeated = materialize(arrivals.groupBy("payload").count().where(F.col("count") > 1).select("payload"))
+    return materialize(lookup(arrivals, repeated, ["payload"], "record_id", "left_semi"))
+
+
+def _content_key() -> Column:
+    return F.lower(F.hex("payload")).alias("content_key")
+
+
+def _overlaps(copies: DataFrame) -> DataFrame:
+    """Scan every copy in two scopes: the whole topic, where the scope is null, and its own partition."""
+    arrival, whole_topic = F.col("arrival_ms"), F.col("scope").isNull()
+    instants = (
+        copies.withColumn("scope", F.explode(F.array(F.lit(None), F.struct("partition_no"))))
+        .groupBy("payload", "scope", arrival)
+        .agg(F.count("*").alias("copies"), F.max("due_ms").alias("due_ms"))
     )
     waiting_until = {"waiting_until_ms": (F.max, F.col("due_ms"))}
-    whole_topic, overlaps = F.col("scope").isNull(), arrival <= F.col("waiting_until_ms")
+    # Of copies that arrive together, only the first can find none waiting.
+    overlapping = F.col("copies") - F.when(arrival <= F.col("waiting_until_ms"), 0).otherwise(1)
     return (
-        running(scoped, ["payload", "scope"], arrival, TIME_BLOCK, waiting_until, inclusive=False)
-        .groupBy(F.lower(F.hex("payload")).alias("content_key"))
+        running(instants, ["payload", "scope"], arrival, TIME_BLOCK, waiting_until, inclusive=False)
+        .groupBy("payload")
         .agg(
-            F.count_if(whole_topic).alias("copies"),
-            F.count_distinct("spelling").alias("spellings"),
-            F.count_distinct("partition_no").alias("partition_count"),
-            F.min(arrival).alias("first_ms"),
-            F.max(arrival).alias("last_ms"),
-            F.count_if(whole_topic & overlaps).alias("overlapping"),
-            F.count_if(~whole_topic & overlaps).alias("overlapping_local"),
+            F.sum(F.when(whole_topic, overlapping)).alias("overlapping"),
+            F.sum(F.when(~whole_topic, overlapping)).alias("overlapping_local"),
         )
     )
 
 
+def timer_faults(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What duplicates do to a service that sets one timer per record but stores one entry per payload.
+
+    There, the first timer of equal payloads in a partition sends their shared entry and deletes it.
+    A later timer is ``orphaned`` if it finds no entry, and ``premature`` if it finds one that a newer
+    record stored and sends that in its place. One row per such timer.
+    """
+    entry, at, due = ["partition_no", "payload"], F.col("at_ms"), F.col("due_ms")
+    timers = _copies_of_repeated_payloads(records, policy)
+    instants = (
+        timers.withColumn("at_ms", F.explode(F.array("arrival_ms", due)))
+        .groupBy(*entry, at)
+        .agg(F.bool_or(at < due).alias("stores"), F.min(F.when(at == due, F.col("record_id"))).alias("first_timer"))
+    )
+    before = {
+        "stored_ms": (F.max, F.when(F.col("stores"), at)),
+        "sent_ms": (F.max, F.when(F.col("first_timer").isNotNull(), at)),
+    }
+    firings = running(instants, entry, at, TIME_BLOCK, before, inclusive=False).withColumnRenamed("at_ms", "due_ms")
+    # Within one millisecond, records are stored first and then the timers fire in the order of their ids.
+    is_deleted = ~F.col("stores") & (F.col("stored_ms") <= F.col("sent_ms"))
+    fault = F.when(is_deleted | (F.col("record_id") != F.col("first_timer")), "orphaned")
+    fault = fault.when(F.col("arrival_ms") <= F.col("sent_ms"), "premature")
+    return (
+        lookup(timers, firings, [*entry, "due_ms"], "record_id", "inner")
+        .select("record_id", "partition_no", _content_key(), due, fault.alias("fault"))
+        .where(F.col("fault").isNotNull())
+    )
+
+
 def looped_back_records(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Records that are the stamped form of an earlier, unstamped one, each with the latest such source."""
-    stamped_key, arrival = documents.content_key(F.col("value")), F.col("arrival_ms")
+    arrival, came_stamped = F.col("arrival_ms"), F.col("came_stamped")
     arrivals = materialize(
         stamp(records, policy)
         .where(F.col("reject_reason").isNull())
+        .withColumn("stamped_key", documents.content_key(F.col("value")))
         .select(
             "record_id",
             timing.arrival_ms().alias("arrival_ms"),
-            F.unhex(stamped_key).alias("payload"),
-            (stamped_key != F.col("content_key")).alias("unstamped"),
+            F.unhex("stamped_key").alias("payload"),
+            (F.col("stamped_key") == F.col("content_key")).alias("came_stamped"),
         )
     )
-    latest_source = {"source": (F.max, F.when(F.col("unstamped"), F.struct(arrival, "record_id")))}
-    # Stamped records sort first within a millisecond, so only strictly earlier sources count.
+    suspects = arrivals.where(came_stamped)
+    instants = (
+        lookup(arrivals, materialize(suspects.select("payload").distinct()), ["payload"], "record_id", "left_semi")
+        .groupBy("payload", arrival)
+        .agg(F.max(F.when(~came_stamped, F.col("record_id"))).alias("source_id"))
+    )
+    latest_source = {"source": (F.max, F.when(F.col("source_id").isNotNull(), F.struct(arrival, "source_id")))}
+    sources = running(instants, ["payload"], arrival, TIME_BLOCK, latest_source, inclusive=False)
     return (
-        running(arrivals, ["payload"], arrival, TIME_BLOCK, latest_source, ties=["unstamped"])
-        .where(~F.col("unstamped") & F.col("source").isNotNull())
-        .select("record_id", F.col("source.record_id").alias("source_record_id"), (arrival - F.col("source.arrival_ms")).alias("gap_ms"))
+        lookup(suspects, sources.where(F.col("source").isNotNull()), ["payload", "arrival_ms"], "record_id", "inner")
+        .withColumn("gap_ms", arrival - F.col("source.arrival_ms"))
+        .select("record_id", F.col("source.source_id").alias("source_record_id"), "gap_ms")
     )
 
 

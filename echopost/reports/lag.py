@@ -31,10 +31,8 @@ def approx_lag_quantiles(records: DataFrame, rank_error: float = 0.0005) -> Data
     Only quantile summaries are shuffled. An estimate's rank is off by at most ``rank_error``.
     """
     percents = (50, 90, 99)
-    summary = (
-        F.count("*").alias("records"),
-        F.percentile_approx(timing.lag_ms(), [percent / 100 for percent in percents], int(1 / rank_error)).alias("lags"),
-    )
+    lags = F.percentile_approx(timing.lag_ms(), [percent / 100 for percent in percents], int(1 / rank_error))
+    summary = F.count("*").alias("records"), lags.alias("lags")
     hourly = records.groupBy(timing.floor_to(timing.arrival_ms(), timing.HOUR_MS).alias("hour_ms")).agg(*summary)
     return hourly.unionByName(records.agg(*summary), allowMissingColumns=True).select(
         "hour_ms", "records", *(F.col("lags")[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents))

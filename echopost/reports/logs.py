@@ -19,7 +19,12 @@ def parse_lines(lines: DataFrame, key: str = _NUMBER, state: str = "[A-Z_]+") ->
     A line counts only if all of it has one of the known forms and its time exists; any other has the
     kind ``other``. ``key`` and ``state`` are the patterns for those parts, without white space.
     """
-    forms = (f"lag key={key} seconds={_NUMBER}", f"sent key={key}", f"resume key={key}", f"state from={state} to={state}")
+    forms = (
+        f"lag key={key} seconds={_NUMBER}",
+        f"sent key={key}",
+        f"resume key={key}",
+        f"state from={state} to={state}",
+    )
     line, kind = F.col("line_text"), F.col("kind")
 
     def setting(word: int, name: str) -> Column:

@@ -1,14 +1,17 @@
 """Second copies that go out after a newer operation on the same subscription and could undo it.
 
 Record B overtakes A if it has A's subscription, another payload and a later record time, and
-arrives while A is held. No pairs of records are ever formed:
+arrives while A is held. No pairs of records are ever formed.
 
-* A subscription with few records is compared within one short array.
-* In a busy one, each hold is cut into aligned spans of 1, 2, 4, ... milliseconds, and each arrival
-  is posted to the spans around it. Within a span only record times need comparing, which is a
-  running count. The work per record grows with the logarithm of its hold, not with the traffic.
+A subscription is one block, or if it is busy, many blocks of time, each small enough for a task.
+
+* In the blocks where a hold begins and ends, its overtakers are counted in memory.
+* The blocks in between are joined into aligned spans of 1, 2, 4, ... blocks. Every arrival in such a
+  span falls within the hold, so only record times need comparing, which is a running count.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,103 +19,139 @@ from echopost.functions import timing
 from echopost.operators.payloads import evaluated_once, integer_at, payload_fingerprint, with_document
 from echopost.operators.skew import lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy
+from echopost.reports import overtaking_blocks
 from echopost.sources.scratch import materialize
 
-_SPAN = ["subscription_id", "width", "start_ms"]
+_SUBSCRIPTION = ["subscription_id"]
+_SPAN = ["subscription_id", "power", "span"]
 _HELD = ["record_id", "subscription_id", "release_ms"]
 
-# No hold between two Spark timestamps is longer than twice this power of two, in milliseconds.
-_WIDEST_POWER = 54
+# Blocks and spans are 2 ** power milliseconds wide. A block is a single millisecond if none of these fits.
+_BLOCK_POWERS = list(range(6, 22, 2))
+_ROWS_PER_CALL = 20_000
 
 
-def stale_redeliveries(records: DataFrame, policy: Policy = DEFAULT_POLICY, few: int = 64) -> DataFrame:
+def stale_redeliveries(records: DataFrame, policy: Policy = DEFAULT_POLICY, block_rows: int = 100_000) -> DataFrame:
     """Each overtaken record, with the number of its overtakers and the newest of them.
 
-    ``few`` is the most records a subscription may have to be compared directly. It changes the cost,
-    never the result.
+    ``block_rows`` is the most rows that a block may have. It changes the cost, never the result.
     """
     operations = materialize(
         with_document(records)
         .withColumn("subscription_id", evaluated_once(integer_at("inputs", "id")))
         .where(F.col("subscription_id").isNotNull())
         .select(
-            timing.record_ms().alias("record_ms"),
             "record_id",
             "subscription_id",
             payload_fingerprint().alias("payload"),
+            timing.record_ms().alias("record_ms"),
             timing.arrival_ms().alias("arrival_ms"),
             timing.due_ms(policy.wait_ms).alias("release_ms"),
         )
     )
-    busy = materialize(operations.groupBy("subscription_id").count().where(F.col("count") > few).drop("count"))
-    in_quiet = lookup(operations, busy, ["subscription_id"], "record_id", "left_anti")
-    in_busy = lookup(operations, busy, ["subscription_id"], "record_id", "left_semi")
-    return _compared_directly(in_quiet).unionByName(_compared_by_span(in_busy))
+    calls = max(math.ceil(operations.count() / _ROWS_PER_CALL), 1)
+    busy = materialize(operations.groupBy("subscription_id").count().where(F.col("count") > block_rows))
+    if busy.isEmpty():
+        return _counted_in_blocks(_as_one_block(operations), calls).drop("newest_ms")
+
+    powers = materialize(_block_powers(lookup(operations, busy, _SUBSCRIPTION, "record_id", "left_semi"), block_rows))
+    sized = materialize(lookup(operations, powers, _SUBSCRIPTION, "record_id"))
+    in_quiet, in_busy = sized.where(F.col("block_power").isNull()), sized.where(F.col("block_power").isNotNull())
+    return (
+        _counted_in_blocks(_as_one_block(in_quiet).unionByName(_in_end_blocks(in_busy)), calls)
+        .unionByName(_counted_in_spans(in_busy))
+        .groupBy(*_HELD)
+        .agg(
+            F.sum("overtakers").alias("overtakers"),
+            F.max(F.struct("newest_ms", "newest_record_id"))["newest_record_id"].alias("newest_record_id"),
+        )
+    )
 
 
-def _compared_directly(operations: DataFrame) -> DataFrame:
-    operation = F.struct("record_ms", "record_id", "payload", "arrival_ms", "release_ms")
+def _number(moment: Column | str, power: Column | str) -> Column:
+    """The number of the block or span of 2 ** ``power`` milliseconds that a moment lies in."""
+    return F.call_function("shiftright", moment, power)
 
-    def overtakes(other: Column) -> Column:
-        during_hold = (other["arrival_ms"] >= F.col("arrival_ms")) & (other["arrival_ms"] < F.col("release_ms"))
-        return during_hold & _is_newer_rival(other)
 
+def _block_powers(operations: DataFrame, block_rows: int) -> DataFrame:
+    """Each subscription's widest blocks of which none has more than ``block_rows`` arrivals and releases."""
+    moments = operations.select("subscription_id", F.explode(F.array("arrival_ms", "release_ms")).alias("at_ms"))
     return (
-        operations.groupBy("subscription_id")
-        .agg(F.collect_list(operation).alias("all"))
-        .where(F.size("all") > 1)
-        .select("subscription_id", "all", F.inline("all"))
-        .select(*_HELD, evaluated_once(F.filter("all", overtakes)).alias("others"))
-        .where(F.size("others") > 0)
-        .select(
-            *_HELD,
-            F.size("others").cast("bigint").alias("overtakers"),
-            F.array_max("others")["record_id"].alias("newest_record_id"),
-        )
+        moments.groupBy("subscription_id", timing.floor_to(F.col("at_ms"), 2 ** _BLOCK_POWERS[0]).alias("at_ms"))
+        .count()
+        .withColumn("power", F.explode(F.lit(_BLOCK_POWERS)))
+        .groupBy("subscription_id", "power", _number("at_ms", "power"))
+        .agg(F.sum("count").alias("rows"))
+        .groupBy("subscription_id", "power")
+        .agg((F.max("rows") <= block_rows).alias("fits"))
+        .groupBy("subscription_id")
+        .agg(F.max(F.when(F.col("fits"), F.col("power")).otherwise(0)).alias("block_power"))
     )
 
 
-def _is_newer_rival(other: Column) -> Column:
-    return (other["record_ms"] > F.col("record_ms")) & (other["payload"] != F.col("payload"))
+def _as_one_block(operations: DataFrame) -> DataFrame:
+    return operations.withColumns({"block": F.lit(0).cast("bigint"), "arrives": F.lit(True)})
 
 
-def _compared_by_span(operations: DataFrame) -> DataFrame:
+def _in_end_blocks(operations: DataFrame) -> DataFrame:
+    """Each record in the blocks of its arrival and release. Spans alone cover blocks of one millisecond."""
+    first, last = _number("arrival_ms", "block_power"), _number("release_ms", "block_power")
+    return (
+        operations.where(F.col("block_power") > 0)
+        .withColumn("block", F.explode(F.array_distinct(F.array(first, last))))
+        .withColumn("arrives", F.col("block") == first)
+    )
+
+
+def _counted_in_blocks(blocks: DataFrame, calls: int) -> DataFrame:
+    """Most blocks are tiny, so many of them share one call into Python."""
+    dealt = blocks.withColumn("call", F.pmod(F.xxhash64("subscription_id", "block"), F.lit(calls)))
+    return dealt.groupBy("call").applyInPandas(overtaking_blocks.count_overtakers, overtaking_blocks.SCHEMA)
+
+
+def _counted_in_spans(operations: DataFrame) -> DataFrame:
+    """Rows whose ``overtakers`` add up to those that arrive between the end blocks of a hold."""
+
+    def is_newer_rival(other: Column) -> Column:
+        return (other["record_ms"] > F.col("record_ms")) & (other["payload"] != F.col("payload"))
+
     arrivals, holds = _spans(operations)
-    newest = F.array_max(F.filter("leaders", _is_newer_rival))
-    overtaken = lookup(holds, _leaders(arrivals), _SPAN, "record_id", "inner").select(
-        *holds.columns, evaluated_once(newest).alias("newest")
+    overtaken = (
+        lookup(holds, _leaders(arrivals), _SPAN, "record_id", "inner")
+        .select(*holds.columns, evaluated_once(F.array_max(F.filter("leaders", is_newer_rival))).alias("newest"))
+        .where(F.col("newest").isNotNull())
     )
-    # Newer arrivals are counted in two series: of any payload, and of the held record's own.
-    marks = materialize(
-        overtaken.where(F.col("newest").isNotNull()).unionByName(arrivals, allowMissingColumns=True)
-    ).withColumn("series", F.explode(F.array(F.lit(None), "payload")))
+    marks = materialize(overtaken.unionByName(arrivals, allowMissingColumns=True))
+    # Newer arrivals are counted in two series, of any payload and of the held record's own, to subtract.
+    marks = marks.withColumn("series", F.explode(F.array(F.lit(None), "payload")))
     is_arrival, newer = F.col("newest").isNull(), F.col("newer")
     count = {"newer": (F.sum, is_arrival.cast("bigint"))}
     return (
         running(marks, [*_SPAN, "series"], -F.col("record_ms"), timing.SECOND_MS, count, ties=[is_arrival])
         .where(~is_arrival)
-        .groupBy(*_HELD)
-        .agg(
-            F.sum(F.when(F.col("series").isNull(), newer).otherwise(-newer)).alias("overtakers"),
-            F.max("newest")["record_id"].alias("newest_record_id"),
+        .select(
+            *_HELD,
+            F.when(F.col("series").isNull(), newer).otherwise(-newer).alias("overtakers"),
+            F.col("newest.record_ms").alias("newest_ms"),
+            F.col("newest.record_id").alias("newest_record_id"),
         )
     )
 
 
 def _spans(operations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans that each record arrives in, and those that tile its hold."""
-    arrival, release, width = F.col("arrival_ms"), F.col("release_ms"), F.col("width")
-    sized = operations.withColumn("width", F.explode(F.sequence(F.lit(0), F.lit(_WIDEST_POWER)))).withColumn(
-        "width", F.call_function("shiftleft", F.lit(1).cast("bigint"), width)
-    )
-    # An overtaker is due after the record it overtakes, so it outlasts every span of that hold.
-    arrivals = sized.withColumn("start_ms", timing.floor_to(arrival, width)).where(F.col("start_ms") + width <= release)
+    """The spans that each record arrives in, and those that tile its hold between the end blocks."""
+    block_power, span = F.col("block_power"), F.col("span")
+    # An overtaker is due after the record it overtakes, so it outlasts every span of that hold. A record
+    # therefore needs no span so wide that it holds both its arrival and its release.
+    widest = F.least(F.length(F.bin(F.col("arrival_ms").bitwiseXOR(F.col("release_ms")))) - 1, F.lit(62))
+    sized = operations.where(widest >= block_power).withColumn("power", F.explode(F.sequence(block_power, widest)))
+    arrivals = sized.withColumn("span", _number("arrival_ms", "power"))
 
     # Of each width, a hold takes at either end the one span that no wider span inside it covers.
-    low, high = -timing.floor_to(-arrival, width), timing.floor_to(release, width)
-    ends = F.array(F.when(low % (2 * width) != 0, low), F.when(high % (2 * width) != 0, high - width))
-    holds = sized.where(low < high).withColumn("start_ms", F.explode(ends)).where(F.col("start_ms").isNotNull())
-    return arrivals, holds
+    before = F.col("arrival_ms") - (block_power == 0).cast("int")
+    low, high = _number(before, "power") + 1, _number("release_ms", "power")
+    ends = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
+    return arrivals, sized.where(low < high).withColumn("span", F.explode(ends)).where(span.isNotNull())
 
 
 def _leaders(arrivals: DataFrame) -> DataFrame:
@@ -121,6 +160,7 @@ def _leaders(arrivals: DataFrame) -> DataFrame:
     return (
         arrivals.groupBy(*_SPAN, "payload")
         .agg(F.max(F.struct("record_ms", "record_id", "payload")).alias("newest"))
+        # Spark applies this limit in every task before the shuffle, so a crowded span is no burden.
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") <= 2)
         .groupBy(*_SPAN)

@@ -25,11 +25,13 @@ def payload_schema_profile(records: DataFrame) -> DataFrame:
     A path is a JSON pointer with ``*`` for any array position. Payloads that differ only in their
     strings and numbers are counted together first, so each shape is walked once.
     """
+    arrival = timing.arrival_ms()
+    shape = F.struct(documents.fingerprint(F.col("skeleton")), "records", "first_ms", "last_ms")
     shapes = (
         json_objects(records)
         .groupBy(_skeleton(F.col("record_value").cast("string")).alias("skeleton"))
-        .agg(F.count("*").alias("records"), F.min(timing.arrival_ms()).alias("first_ms"), F.max(timing.arrival_ms()).alias("last_ms"))
-        .select("skeleton", F.struct(documents.fingerprint(F.col("skeleton")), "records", "first_ms", "last_ms").alias("shape"))
+        .agg(F.count("*").alias("records"), F.min(arrival).alias("first_ms"), F.max(arrival).alias("last_ms"))
+        .select("skeleton", shape.alias("shape"))
     )
     return (
         records.sparkSession.sql(_WALK, shapes=shapes)

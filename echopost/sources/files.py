@@ -5,8 +5,9 @@ Like Spark's streaming checkpoints, this needs a file system whose renames are a
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ from echopost.session import configure
 
 ROUTE = "route"
 
+# By default a file stream skips a new file whose time is more than a week behind the newest one's.
+ANY_FILE_AGE = "36500d"
+
 
 class Location:
     """A path on the file system that its scheme names."""
@@ -41,12 +45,15 @@ class Location:
         """Whether the operating system serves this path, as it does a local disk or an NFS share."""
         return self._system.getUri().getScheme() == "file"
 
+    def names(self) -> list[str]:
+        """The names of the children, if there are any."""
+        found = self._system.listStatus(self._hadoop_path) if self.exists() else []
+        return [status.getPath().getName() for status in found]
+
     def labels(self, column: str) -> list[str]:
         """The values of the children that are named ``column=value``."""
         prefix = f"{column}="
-        found = self._system.listStatus(self._hadoop_path) if self.exists() else []
-        names = (status.getPath().getName() for status in found)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def size(self) -> tuple[int, int]:
         """Number of files and of bytes at or below this path."""
@@ -103,34 +110,35 @@ def write_text_once(target: Location, text: str) -> bool:
         return staging.move_to(target)
 
 
-def write_once(rows: DataFrame, path: str, format: str = "parquet", **options: str) -> Written | None:
-    """Write rows as the folder ``path``. If that exists it is kept, and None is returned."""
+def write_once(rows: DataFrame, path: str, **options: Any) -> Written | None:
+    """Write rows as the Parquet folder ``path``. If that exists it is kept, and None is returned."""
     target = Location(configure(rows.sparkSession), path)
     with _staging_beside(target) as staging:
-        rows.write.save(staging.path, format=format, **options)
+        rows.write.save(staging.path, format="parquet", **options)
         return Written(target) if staging.move_to(target) else None
 
 
 def write_routes(
-    rows: DataFrame, paths: Mapping[str, str], format: str = "parquet", **options: str
+    rows: DataFrame, paths: Mapping[str, str], always: Collection[str] = (), format: str = "parquet", **options: str
 ) -> dict[str, Written]:
     """Split rows by their ``route`` column into folders of one file system, in a single pass.
 
-    The folders appear in the order of ``paths``, and those that exist are kept, so repeating a
-    write that broke off completes it. Returns the folders made, by route.
+    The folders appear in the order of ``paths``, and those that exist are kept, so repeating a write
+    that broke off completes it. A route without rows gets a folder only if it is listed in ``always``.
+    Returns the folders made, by route.
     """
     spark = configure(rows.sparkSession)
     targets = {route: Location(spark, path) for route, path in paths.items()}
     made = {}
     with _staging_beside(next(iter(targets.values()))) as staging:
         rows.write.save(staging.path, format=format, partitionBy=ROUTE, **options)
-        filled = staging.labels(ROUTE)
-        if unknown := sorted(set(filled) - set(targets)):
+        if unknown := sorted(set(staging.labels(ROUTE)) - set(targets)):
             raise ValueError(f"no folder was given for the routes {unknown}")
         for route, target in targets.items():
             part = staging / f"{ROUTE}={route}"
-            if route not in filled:
+            target.parent.make_folder()
+            if route in always:
                 part.make_folder()
-            if part.move_to(target):
+            if part.exists() and part.move_to(target):
                 made[route] = Written(target)
     return made

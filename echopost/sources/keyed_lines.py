@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echopost.sources import schemas
+from echopost.sources.files import ANY_FILE_AGE
 
 NO_SEPARATOR = "no_separator"
 
@@ -39,8 +40,7 @@ class KeyedLines:
         return self._records(spark.read.schema(self._schema).text(self.path, lineSep=self.line_end))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # Spark would skip a dropped file whose time is more than a week behind the newest one.
-        reader = spark.readStream.schema(self._schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(self._schema).option("maxFileAge", ANY_FILE_AGE)
         return self._records(reader.text(self.path, lineSep=self.line_end))
 
     @property
@@ -51,15 +51,16 @@ class KeyedLines:
         if self.labelled:
             name, loaded = F.coalesce("file_name", F.lit("")), F.timestamp_millis("loaded_ms")
         else:
-            name, loaded = F.url_decode(_plus_escaped("_metadata.file_name")), F.col("_metadata.file_modification_time")
+            name, loaded = _own_name(), F.col("_metadata.file_modification_time")
         line = F.col("value")
         cut = F.instr(line, self.separator)
+        value = F.when(cut > 0, F.substr(line, cut + len(self.separator))).otherwise(line)
         return lines.select(
             F.lit(None).cast("bigint").alias("record_id"),
             F.lit(None).cast("bigint").alias("partition_no"),
             F.lit(None).cast("bigint").alias("log_offset"),
             F.when(cut > 0, F.left(line, cut - 1)).cast("binary").alias("record_key"),
-            F.when(cut > 0, F.substr(line, cut + len(self.separator))).otherwise(line).cast("binary").alias("record_value"),
+            value.cast("binary").alias("record_value"),
             loaded.alias("record_ts"),
             loaded.alias("arrival_ts"),
             F.lit(None).cast(schemas.HEADERS).alias("headers"),
@@ -68,6 +69,6 @@ class KeyedLines:
         )
 
 
-def _plus_escaped(name: str) -> Column:
+def _own_name() -> Column:
     """Spark reports file names percent-encoded, where a plus is a plus and not a space."""
-    return F.replace(name, F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -14,6 +14,9 @@ SENT_RECORD = RECORD.replace("record_id", "sent_id")
 # A copy in the output. Key, value, time and headers are what is sent; the rest says how it came about.
 COPY = f"{RECORD}, emission string, record_ms bigint, wait_ms bigint, scheduled_ms bigint"
 
+# A copy with the number of the run that sent it.
+TAGGED_COPY = f"{COPY}, run_no int"
+
 # A copy that stands for `merged` equal records.
 MERGED_COPY = f"{COPY}, merged bigint"
 
@@ -29,12 +32,6 @@ RELEASED_RECORD = f"{RECORD}, record_ms bigint, wait_ms bigint, scheduled_ms big
 # A record in the archive, with the folders it lies in.
 ARCHIVED_RECORD = f"{RECORD}, arrival_date date, arrival_hour int"
 
-# A second copy that is still owed.
-PENDING = (
-    "record_id bigint, partition_no bigint, log_offset bigint, arrival_ts timestamp, content_key string, "
-    "value string, record_ms bigint, wait_ms bigint, scheduled_ms bigint, release_ms bigint"
-)
-
 # A put to a keyed store, or a delete if the value is null.
 CHANGE = "change_id bigint, partition_no bigint, store_key string, store_value string, change_ts timestamp"
 
@@ -43,6 +40,12 @@ TIMER = "store_key string, partition_no bigint, worker string"
 
 LOG_LINE = "log_id bigint, worker string, line_text string"
 
+# What version 2 of the usual payload carries beyond version 1.
+VERSION_2_PAYLOAD = (
+    "struct<version:bigint,inputs:struct<id:bigint,amount:double>,"
+    "meta:struct<channel:string,attempt:bigint,tags:array<string>>>"
+)
+
 _REQUEST_PAYLOAD = (
     "version bigint, correlation_id string, client_time_zone string, "
     "inputs struct<id:bigint,starttime:string,opcode:string,msisdn:string,customer_id:string,second:string>"

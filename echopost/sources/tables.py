@@ -96,7 +96,7 @@ class CarriedTable:
 
         The version appears last, so it proves that the step's other results are written.
         """
-        made = append_routes(rows, {**topics, CARRIED: self._folder}, f"{job}-{step}")
+        made = append_routes(rows, {**topics, CARRIED: self._folder}, f"{job}-{step}", always=[CARRIED])
         if CARRIED in made:
             self._made.append(made[CARRIED])
         while len(self._made) > 2:

@@ -1,24 +1,20 @@
 """Topics of keyed records, kept in a folder or on a Kafka broker."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.functions import envelope
 from echopost.sources import schemas
-from echopost.sources.files import ROUTE, Location, Written, write_once, write_routes
+from echopost.sources.files import ANY_FILE_AGE, ROUTE, Location, Written, write_routes
+from echopost.sources.kafka import KafkaTopic
 
 OUTPUT = "output"
 QUARANTINE = "quarantine"
 
-# Spark's Kafka sink cannot set a record's time, so a time that must be kept travels in this header.
-TIME_HEADER = "record-ms"
-
-_OFFSET_BITS = 47
 _STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -45,7 +41,7 @@ class Folder:
 
     def stream(self, spark: SparkSession, schema: str = schemas.RECORD) -> DataFrame:
         """The files from the oldest on, a bounded amount in each micro-batch."""
-        options = {"recursiveFileLookup": "true", **self.options}
+        options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, **self.options}
         if "maxFilesPerTrigger" not in options:
             cores = spark.sparkContext.defaultParallelism
             options.setdefault("maxBytesPerTrigger", str(cores * _STREAM_BYTES_PER_CORE))
@@ -60,9 +56,9 @@ class Folder:
         """What earlier appends left, or None before the first."""
         return self.read(spark, schema) if Location(spark, self.path).exists() else None
 
-    def append(self, records: DataFrame, label: str | None = None) -> Written | None:
-        """Add a batch, unless one with this label is there. Without a label the batch is new."""
-        return write_once(records, self.batch_path(label or uuid.uuid4().hex), self.format, **self.options)
+    def append(self, records: DataFrame, label: str | None = None) -> None:
+        """Add a batch, unless it is empty or one with this label is there. Without a label it is new."""
+        append_routes(records.withColumn(ROUTE, F.lit(OUTPUT)), {OUTPUT: self}, label)
 
     def batch_path(self, label: str) -> str:
         return f"{self.path}/batch={label}"
@@ -73,99 +69,34 @@ class Folder:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.spread_by)
 
 
-@dataclass(frozen=True)
-class KafkaTopic:
-    """A topic on a broker, written at least once. Needs Spark's Kafka connector on the class path.
-
-    Attributes:
-        name: The topic.
-        options: Connection settings such as ``kafka.bootstrap.servers``. They may hold a login, so
-            they are left out of this object's printed form.
-    """
-
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    @property
-    def reader_options(self) -> dict[str, str]:
-        return {"startingOffsets": "earliest", **self.options, "subscribe": self.name, "includeHeaders": "true"}
-
-    @property
-    def writer_options(self) -> dict[str, str]:
-        """A write counts as done only once all in-sync replicas have it, whatever the caller set."""
-        return {**self.options, "topic": self.name, "kafka.acks": "all"}
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.load(format="kafka", **self.reader_options))
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options))
-
-    def written(self, spark: SparkSession, schema: str) -> None:
-        """A broker keeps no record ids, so it cannot say what was sent before."""
-        return None
-
-    def append(self, records: DataFrame, label: str | None = None) -> None:
-        to_kafka(records).write.save(format="kafka", mode="append", **self.writer_options)
-
-
 Topic = Folder | KafkaTopic
 
 
-def from_kafka(messages: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as records. A broker keeps one time, which also stands for arrival."""
-    partition = F.col("partition").cast("bigint")
-    kept_time = F.regexp_substr(envelope.header(TIME_HEADER), F.lit(r"\A-?[0-9]{1,15}\z"))
-    return messages.select(
-        (F.shiftleft(partition, _OFFSET_BITS) + F.col("offset")).alias("record_id"),
-        partition.alias("partition_no"),
-        F.col("offset").alias("log_offset"),
-        F.col("key").alias("record_key"),
-        F.col("value").alias("record_value"),
-        F.coalesce(F.timestamp_millis(kept_time.cast("bigint")), "timestamp").alias("record_ts"),
-        F.col("timestamp").alias("arrival_ts"),
-        _without_time_header().alias("headers"),
-    )
-
-
-def to_kafka(records: DataFrame) -> DataFrame:
-    """Records as rows for the Kafka sink. A second copy's time is that of its sending anyway."""
-    time = F.unix_millis("record_ts").cast("string").cast("binary")
-    headers = F.concat(
-        F.coalesce(_without_time_header(), F.array()),
-        F.array(F.struct(F.lit(TIME_HEADER).alias("key"), time.alias("value"))),
-    )
-    if "emission" in records.columns:
-        headers = F.when(F.col("emission").isNull() | (F.col("emission") == envelope.IMMEDIATE), headers)
-    return records.select(
-        F.col("record_key").alias("key"), F.col("record_value").alias("value"), headers.alias("headers")
-    )
-
-
-def _without_time_header() -> Column:
-    return F.filter("headers", lambda header: ~header["key"].eqNullSafe(TIME_HEADER))
-
-
-def append_routes(rows: DataFrame, topics: Mapping[str, Topic], label: str | None = None) -> dict[str, Written]:
+def append_routes(
+    rows: DataFrame, topics: Mapping[str, Topic], label: str | None = None, always: Collection[str] = ()
+) -> dict[str, Written]:
     """Append each row to the topic that its ``route`` column names, computing the rows once.
 
     A folder ignores a ``label`` it has seen, which makes a retry safe. Without one the batch is new.
-    Returns the folders made, by route.
+    Folders whose route is in ``always`` get the batch even if it is empty. Returns those made, by route.
     """
     label = label or uuid.uuid4().hex
     if _alike_folders(rows.sparkSession, list(topics.values())):
         first = next(iter(topics.values()))
         paths = {route: folder.batch_path(label) for route, folder in topics.items()}
-        return write_routes(rows, paths, first.format, **first.options)
+        return write_routes(rows, paths, always, first.format, **first.options)
+    made = {}
     rows.persist()
     try:
-        return {
-            route: made
-            for route, topic in topics.items()
-            if (made := topic.append(rows.where(F.col(ROUTE) == route).drop(ROUTE), label))
-        }
+        for route, topic in topics.items():
+            share = rows.where(F.col(ROUTE) == route)
+            if isinstance(topic, Folder):
+                made |= append_routes(share, {route: topic}, label, always)
+            else:
+                topic.append(share.drop(ROUTE), label)
     finally:
         rows.unpersist()
+    return made
 
 
 def _alike_folders(spark: SparkSession, topics: list[Topic]) -> bool:
@@ -200,9 +131,10 @@ class Outlets:
     def routes(self) -> dict[str, Topic]:
         return {OUTPUT: self.output, QUARANTINE: self.quarantine}
 
-    def unsent(self, rows: DataFrame, key: str = "record_id") -> DataFrame:
-        """The rows that no earlier run has sent to either outlet."""
-        return not_yet_in(rows, self.routes.values(), key)
+    def unsent(self, records: DataFrame) -> DataFrame:
+        """The records that no earlier run has sent to either outlet. Lines of text go by their file's name."""
+        key = "file_name" if "file_name" in records.columns else "record_id"
+        return not_yet_in(records, self.routes.values(), key)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Send rows with a ``reject_reason`` to the quarantine and the others to the output."""

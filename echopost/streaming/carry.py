@@ -32,12 +32,13 @@ def start_carrying(
     carried = carried_table(checkpoint, schema)
 
     def handle(batch: Batch) -> None:
-        tick = Observation()
+        seen = Observation()
+        observed = batch.rows.observe(seen, F.max("clock_ms").alias("clock_ms"), F.count("_is_new").alias("new"))
         with temporary_tables():
-            stored = materialize(batch.rows.observe(tick, F.max("clock_ms").alias("clock_ms")))
-            new = stored.where(F.col("_is_new")).drop("_is_new", "clock_ms")
-            before = carried.read(stored.sparkSession, before=batch.number)
-            carried.commit(step(new, before, tick.get["clock_ms"]), topics, batch.job, batch.number)
+            new = materialize(observed.where(F.col("_is_new")).drop("_is_new", "clock_ms"))
+            before = carried.read(new.sparkSession, before=batch.number)
+            if batch.number == 0 or seen.get["new"] or not before.isEmpty():
+                carried.commit(step(new, before, seen.get["clock_ms"]), topics, batch.job, batch.number)
 
     mixed = rows.withColumn("_is_new", F.lit(True)).unionByName(feed.ticks.select("clock_ms"), allowMissingColumns=True)
     return start_batches(mixed, handle, checkpoint, feed.pace)

@@ -37,7 +37,11 @@ def start_archive(records: DataFrame, archive: str, checkpoint: str, pace: Pace
 
 
 def start_deduplication(
-    sent: DataFrame, clean: Topic, checkpoint: str, key_pattern: str = envelope.DECIMAL_KEY, pace: Pace = UNTIL_CAUGHT_UP
+    sent: DataFrame,
+    clean: Topic,
+    checkpoint: str,
+    key_pattern: str = envelope.DECIMAL_KEY,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Drop accidental repeats from an at-least-once output and label the rest by ``emission``.
 

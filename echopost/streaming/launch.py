@@ -69,9 +69,14 @@ class Batch:
         return f"{self.job}-{self.number}"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many parts a new query's state gets: the session's shuffle partitions if set, else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query. It takes its own copy of the settings, so the session is left as it was."""
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
     if Location(spark, checkpoint).is_mounted():
         defaults |= _MOUNTED_DEFAULTS
     with overridden(configure(spark), {**not_yet_set(spark, defaults), **_REQUIRED, **pace.settings}):

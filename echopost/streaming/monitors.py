@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions import envelope, timing
-from echopost.operators.payloads import json_objects, payload_fingerprint, payload_key, valid_records, with_reject_reason
-from echopost.operators.skew import TIME_BLOCK, running
+from echopost.operators.payloads import (
+    json_objects,
+    payload_fingerprint,
+    payload_key,
+    valid_records,
+    with_reject_reason,
+)
+from echopost.operators.skew import TIME_BLOCK, lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy, interval, millis
 from echopost.sources.files import ROUTE
 from echopost.sources.tables import CARRIED, CarriedTable, MergedTable
@@ -138,7 +144,10 @@ def start_missing_copy_alerts(
     def step(new: DataFrame, carried: DataFrame, clock_ms: int) -> DataFrame:
         at, deadline_ms = F.col("at_ms"), F.col("deadline_ms")
         is_second = deadline_ms.isNull()
-        next_second = {"answer_ms": (F.min, F.when(is_second, at))}
+        watched = new.unionByName(carried)
+        instants = watched.groupBy("payload", at).agg(F.bool_or(is_second).alias("has_second"))
+        next_second = {"answer_ms": (F.min, F.when(F.col("has_second"), at))}
+        answers = running(instants, ["payload"], -at, TIME_BLOCK, next_second).drop("has_second")
         route = (
             F.when(is_second, F.when(at + slack_ms >= clock_ms, CARRIED))
             .when(F.col("answer_ms") <= deadline_ms, None)
@@ -146,7 +155,7 @@ def start_missing_copy_alerts(
             .otherwise(CARRIED)
         )
         return (
-            running(new.unionByName(carried), ["payload"], -at, TIME_BLOCK, next_second, ties=[~is_second])
+            lookup(watched, answers, ["payload", "at_ms"], "sent_id")
             .withColumn(ROUTE, route)
             .where(F.col(ROUTE).isNotNull())
             .drop("answer_ms")

@@ -16,6 +16,8 @@ from echopost.streaming.launch import Pace, stopping
 _PACE = Pace({"processingTime": "0 seconds"}, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 _STEP_ROWS_PER_CORE = 1_000_000
+_FILES_PER_CORE = 3
+_MIN_FILE_ROWS = 10_000
 _MIN_PARTS = 2
 _MAX_PARTS = 1000
 
@@ -41,9 +43,12 @@ class Replay:
         self._ahead = Location(self._spark, f"{folder}/ahead")
         self._played = Location(self._spark, f"{folder}/played")
         if not self._ahead.exists():
-            *borders, last_arrival = _borders(records, parts)
+            count, (*borders, last_arrival) = _cut(records, parts)
             clocks = sorted({*borders, *stops, END_OF_TIME_MS if drain else last_arrival})
-            write_once(_in_steps(records, clocks), self._ahead.path, partitionBy="step")
+            # Input in arrival order would leave a step in too few files to keep the cores busy.
+            files = len(clocks) * self._spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+            file_rows = max(count // files, _MIN_FILE_ROWS)
+            write_once(_in_steps(records, clocks), self._ahead.path, partitionBy="step", maxRecordsPerFile=file_rows)
         self._played.make_folder()
 
     def feed(self) -> Feed:
@@ -72,18 +77,18 @@ def _catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def _borders(records: DataFrame, parts: int | None) -> list[int]:
-    """Arrival times that cut the records into about equal parts, ending with the last arrival."""
+def _cut(records: DataFrame, parts: int | None) -> tuple[int, list[int]]:
+    """The number of records, and the last arrival time in each of their about equal parts."""
     shares = F.expr(f"array{tuple(part / _MAX_PARTS for part in range(1, _MAX_PARTS))}")
     arrival = timing.arrival_ms()
     summary = F.count("*"), F.percentile_approx(arrival, shares, _MAX_PARTS), F.max(arrival)
     count, quantiles, last = records.agg(*summary).first()
     if count == 0:
-        return [0] * _MIN_PARTS
+        return count, [0] * _MIN_PARTS
     cores = records.sparkSession.sparkContext.defaultParallelism
     wanted = parts or math.ceil(count / (cores * _STEP_ROWS_PER_CORE))
     parts = min(max(wanted, _MIN_PARTS), _MAX_PARTS)
-    return [quantiles[part * _MAX_PARTS // parts - 1] for part in range(1, parts)] + [last]
+    return count, [quantiles[part * _MAX_PARTS // parts - 1] for part in range(1, parts)] + [last]
 
 
 def _in_steps(records: DataFrame, clocks: list[int]) -> DataFrame:

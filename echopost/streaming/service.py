@@ -1,42 +1,18 @@
 """The re-delivery service as a stream, on the wall clock or on a replayed one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions.envelope import DELAYED, RESUMED
-from echopost.operators.copies import as_delayed, fan_out
-from echopost.operators.schedule import as_pending, prepare, with_release_time
-from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources import schemas
+from echopost.operators.copies import as_delayed, as_immediate, both_copies
+from echopost.operators.schedule import as_pending, prepare, resume, with_release_time
+from echopost.policy import DEFAULT_POLICY, Policy, now_ms
 from echopost.sources.topics import Outlets, Topic
+from echopost.streaming.checkpoints import ServiceCheckpoint
 from echopost.streaming.feeds import Feed
 from echopost.streaming.hold import hold
-from echopost.streaming.launch import start_appending
-
-
-def deliveries(
-    feed: Feed, policy: Policy = DEFAULT_POLICY, backlog: str | None = None, started_ms: int | None = None
-) -> DataFrame:
-    """The stream of both copies of every valid record, and of the invalid records with their reason.
-
-    First copies pass without a shuffle. So does a second copy that is due within its own
-    micro-batch; only the others enter state, which therefore holds about one wait's worth of input.
-
-    Args:
-        backlog: A folder of pending copies to start with. The checkpoint remembers that they were
-            loaded, so pass the same folder at every restart.
-        started_ms: When this run began on a replayed clock. No second copy goes out before then.
-    """
-    prepared = prepare(feed.records, policy, started_ms)
-    due = F.col("release_ms") <= F.col("clock_ms")
-    waiting = as_pending(prepared.where(~due)).drop("clock_ms").withColumn("emission", F.lit(DELAYED))
-    if backlog is not None:
-        # Read in one micro-batch, the first, so that the clock cannot overtake any of it.
-        inherited = feed.records.sparkSession.readStream.schema(schemas.PENDING).parquet(backlog)
-        waiting = waiting.unionByName(inherited.withColumn("emission", F.lit(RESUMED)), allowMissingColumns=True)
-    released = _at_release(hold(waiting, feed.ticks), feed, started_ms)
-    return fan_out(prepared, due).drop("clock_ms").unionByName(as_delayed(released), allowMissingColumns=True)
+from echopost.streaming.launch import start_appending, state_partitions
 
 
 def start_service(
@@ -44,28 +20,82 @@ def start_service(
     outlets: Outlets,
     checkpoint: str,
     policy: Policy = DEFAULT_POLICY,
-    backlog: str | None = None,
+    *,
+    backlog: DataFrame | None = None,
     started_ms: int | None = None,
     run_no: int | None = None,
 ) -> StreamingQuery:
-    """Start the service, or restart it from its checkpoint. ``run_no`` tags what this run sends."""
-    copies = deliveries(feed, policy, backlog, started_ms)
+    """Start the service, or restart it from its checkpoint.
+
+    Both copies of every valid record go to the output and invalid records to the quarantine. A record
+    whose second copy is due within its own micro-batch passes without a shuffle. Only the others enter
+    state, which therefore holds about one wait's worth of input.
+
+    If the wait differs from the last run's, pending copies are scheduled anew from their record time.
+
+    Args:
+        backlog: Pending copies of another service to take over. Only the first start loads them.
+        started_ms: When this run began on a recorded clock. No second copy goes out before then.
+        run_no: A number to tag everything with that this run sends.
+    """
+    saved = ServiceCheckpoint(feed.records.sparkSession, checkpoint)
+    generation = saved.generation() or saved.begin(policy.wait_ms, backlog)
+    if generation.wait_ms != policy.wait_ms:
+        _change_wait(saved, policy, now_ms() if feed.live else started_ms)
+
+    due, fresh = _split_by_clock(prepare(feed.records, policy, started_ms))
+    fresh = _computed_once(fresh)
+    released = _at_release(_hold_with_backlog(as_pending(fresh), saved, feed, policy), feed, started_ms)
+    copies = both_copies(due).unionByName(as_immediate(fresh))
+    copies = copies.unionByName(as_delayed(released), allowMissingColumns=True)
     if run_no is not None:
         copies = copies.withColumn("run_no", F.lit(run_no))
     return start_appending(copies, outlets, checkpoint, feed.pace)
 
 
-def delayed(feed: Feed, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """A plain delay queue: every record once, unchanged and unparsed, when it is due."""
-    scheduled = with_release_time(feed.records, policy)
-    due = F.col("release_ms") <= F.col("clock_ms")
-    released = _at_release(hold(scheduled.where(~due).drop("clock_ms"), feed.ticks), feed)
-    return scheduled.where(due).drop("clock_ms").unionByName(released)
+def read_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The second copies that a service still owes, from its saved state. The state is left as it is."""
+    return ServiceCheckpoint(spark, checkpoint).pending()
 
 
 def start_delay_queue(feed: Feed, output: Topic, checkpoint: str, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
-    """Append the records of :func:`delayed` to a topic."""
-    return start_appending(delayed(feed, policy), output, checkpoint, feed.pace)
+    """Start a plain delay queue: every record goes out once, unchanged and unparsed, when it is due."""
+    due, fresh = _split_by_clock(with_release_time(feed.records, policy))
+    released = _at_release(hold(fresh, feed.ticks), feed)
+    return start_appending(due.unionByName(released), output, checkpoint, feed.pace)
+
+
+def _change_wait(saved: ServiceCheckpoint, policy: Policy, at_ms: int | None) -> None:
+    if at_ms is None:
+        raise ValueError("to change the wait on a recorded clock, say when the run starts")
+    if saved.has_open_batch():
+        raise RuntimeError("the last run stopped within a micro-batch; let it catch up once under its old wait")
+    saved.begin(policy.wait_ms, resume(saved.pending(), at_ms, policy) if saved.has_state() else None)
+
+
+def _split_by_clock(scheduled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are due within their own micro-batch, and those that must be held."""
+    is_due = F.col("release_ms") <= F.col("clock_ms")
+    return scheduled.where(is_due).drop("clock_ms"), scheduled.where(~is_due).drop("clock_ms")
+
+
+def _hold_with_backlog(waiting: DataFrame, saved: ServiceCheckpoint, feed: Feed, policy: Policy) -> DataFrame:
+    """Hold new and resumed copies, and let out those of the current generation."""
+    generation = saved.generation().number
+    resumed = resume(saved.backlog(waiting.schema), F.col("scheduled_ms"), policy)
+    owed = waiting.withColumn("emission", F.lit(DELAYED)).unionByName(resumed.withColumn("emission", F.lit(RESUMED)))
+    released = hold(owed.withColumn("generation", F.lit(generation)), feed.ticks)
+    return _fenced(released).where(F.col("generation") == generation).drop("generation")
+
+
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """Let two branches of a stream read the same shuffle, which costs less than stamping twice."""
+    return _fenced(rows.repartition(state_partitions(rows.sparkSession)))
+
+
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that Catalyst moves no filter or projection across."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
 
 def _at_release(released: DataFrame, feed: Feed, started_ms: int | None = None) -> DataFrame:

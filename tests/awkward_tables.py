@@ -170,8 +170,8 @@ def _input_records(dice, size):
             cause = {40: 42, 44: 44}.get(number, number - 1)
             value, headers = b'{"correlationId":"n%d"}' % number, [{"key": "caused-by", "value": b"n%d" % cause}]
         key = dice.choice(_KEYS) if dice.random() < 0.8 else b"k%d" % dice.randrange(30)
-        created = _micros(dice, arrival - dice.choice(_LAGS))
-        rows.append((number - 5, dice.choice([0, 0, 1, 10]), offset, key, value, created, _micros(dice, arrival), headers))
+        created, partition = _micros(dice, arrival - dice.choice(_LAGS)), dice.choice([0, 0, 1, 10])
+        rows.append((number - 5, partition, offset, key, value, created, _micros(dice, arrival), headers))
     return rows
 
 

@@ -66,6 +66,18 @@ def decode_records(tables):
         )
 
 
+def convert_topic(tables):
+    for record in tables.input_records:
+        yield dict(
+            record_id=record.record_id,
+            record_key=record.record_key,
+            record_value=record.record_value,
+            record_ms=record.record_ts,
+            arrival_ms=record.arrival_ts,
+            header_count=len(record.headers or []),
+        )
+
+
 def quarantine_invalid_records(tables):
     for record in tables.input_records:
         if record.record_value is None:

@@ -161,6 +161,16 @@ def pending_from_checkpoint(tables):
         yield {name: value for name, value in row.items() if name not in ("wait_ms", "scheduled_ms")}
 
 
+def account_for_records(tables):
+    def fate(record):
+        return "quarantined" if not record.valid else "delivered" if record.due <= MIDNIGHT else "pending"
+
+    arrived = (record for record in tables.input_records if record.arrival_ts <= MIDNIGHT)
+    for (partition, found), records in groups(arrived, lambda record: (record.partition_no, fate(record))).items():
+        first = min(record.record_id for record in records)
+        yield dict(partition_no=partition, fate=found, records=len(records), first_record_id=first)
+
+
 def restart_with_new_wait(tables):
     for record in tables.valid:
         phase = "before" if record.due <= MIDNIGHT else "resumed" if record.arrival_ts <= MIDNIGHT else "after"

@@ -1,12 +1,15 @@
 """Store changelogs and worker logs."""
 
+import json
 import re
 from collections import defaultdict
 from datetime import datetime
 from itertools import pairwise, takewhile
 from types import SimpleNamespace
 
-from tests.brute_force.model import HOUR, TAKEOVER, WAIT, at, groups, integer, nth_percent
+from tests.brute_force.model import HOUR, MIDNIGHT, TAKEOVER, WAIT, at, groups, integer, nth_percent
+
+_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"
 
 
 def histories(changes):
@@ -65,6 +68,15 @@ def resume_backlog(tables):
             )
 
 
+def export_backlog(tables):
+    pending = (record for record in tables.valid if record.arrival_ts <= MIDNIGHT < record.due)
+    for (partition, key), copies in groups(pending, lambda record: (record.partition_no, record.content_key)).items():
+        first = min(copies, key=lambda record: (record.due, record.record_id))
+        schedule = dict(recordKey=key, interval=WAIT, scheduledTs=first.arrival_ts, recordTs=first.record_ts)
+        for store, value in (("payload", first.stamped), ("schedule", json.dumps(schedule, separators=(",", ":")))):
+            yield dict(store=store, partition_no=partition, store_key=key, change_id=first.record_id, store_value=value)
+
+
 def mirror_store_stream(tables):
     for (partition, key), put in store_content(tables.payload_changelog).items():
         yield dict(
@@ -149,7 +161,7 @@ def _parsed_lines(tables, key, state):
         row = dict(log_id=line.log_id, worker=line.worker, kind="other")
         row |= dict.fromkeys(["logged_ms", "store_key", "lag_s", "from_state", "to_state"])
         for kind, form in forms.items():
-            if found := re.fullmatch(rf"(\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{3}}Z) {kind} {form}", line.line_text, re.A):
+            if found := re.fullmatch(f"({_TIME}) {kind} {form}", line.line_text, re.A):
                 try:
                     logged = round(datetime.fromisoformat(found[1]).timestamp() * 1000)
                 except ValueError:
@@ -163,7 +175,8 @@ def parse_service_logs(tables):
 
 
 def worker_outages(tables):
-    events = [SimpleNamespace(**row) for row in _parsed_lines(tables, r"\S+", r"\S+") if row["kind"] in ("state", "resume")]
+    parsed = _parsed_lines(tables, r"\S+", r"\S+")
+    events = [SimpleNamespace(**row) for row in parsed if row["kind"] in ("state", "resume")]
     for worker, lines in groups(events, lambda line: line.worker, lambda line: (line.logged_ms, line.log_id)).items():
         for position, line in enumerate(lines):
             if line.from_state == "RUNNING" and line.to_state != "RUNNING":

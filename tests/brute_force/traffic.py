@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
 from statistics import fmean
 
-from tests.brute_force.model import MINUTE, WAIT, at, groups, header, integer, nth_percent, string, text
+from tests.brute_force.model import HOUR, MINUTE, WAIT, at, groups, header, integer, nth_percent, string, text
 
 
 def _partitions(records):
@@ -62,6 +62,19 @@ def compare_waits(tables):
         )
 
 
+def output_rates(tables):
+    copies = [(moment, moment == record.due) for record in tables.valid for moment in (record.arrival_ts, record.due)]
+    for hour, sent in groups(copies, lambda copy: copy[0] // HOUR).items():
+        per_second = Counter(sorted(moment // 1000 for moment, _ in sent))
+        yield dict(
+            hour_ms=hour * HOUR,
+            copies=len(sent),
+            second_copies=sum(is_second for _, is_second in sent),
+            peak_per_second=max(per_second.values()),
+            peak_ms=max(per_second, key=per_second.get) * 1000,
+        )
+
+
 def hot_keys(tables):
     valid = tables.valid
     keyed = groups((record for record in valid if record.record_key is not None), lambda record: record.record_key)
@@ -140,6 +153,18 @@ def duplicate_payloads(tables):
             )
 
 
+def timer_faults(tables):
+    for (partition, key), copies in groups(tables.valid, lambda row: (row.partition_no, row.content_key)).items():
+        events = [(copy.arrival_ts, False, copy.record_id) for copy in copies]
+        events += [(copy.due, True, copy.record_id) for copy in copies]
+        stored = set()
+        for moment, is_timer, record_id in sorted(events):
+            if is_timer and record_id not in stored:
+                fault = "premature" if stored else "orphaned"
+                yield dict(record_id=record_id, partition_no=partition, content_key=key, due_ms=moment, fault=fault)
+            stored = set() if is_timer else stored | {record_id}
+
+
 def looped_back_records(tables):
     unstamped = (record for record in tables.valid if at(record.document, "inputs", "second") != "Y")
     originals = groups(unstamped, lambda record: record.stamped, lambda record: (record.arrival_ts, record.record_id))
