@@ -11,8 +11,10 @@ from echopost.functions.timing import floor_to
 TIME_BLOCK = 60_000
 ID_BLOCK = 8192
 
-# A key with this share of a join's rows is split over many tasks.
-_HOT_SHARE = 0.002
+# Hot keys are looked for among this share of a join's rows, and must turn up there this often.
+_PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 10
+_WAYS_PER_TASK = 8
 
 Total = tuple[Callable[[str], Column], Column]
 
@@ -69,20 +71,27 @@ def running(
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, how: str = "left") -> DataFrame:
     """Join rows, many of which may share a key, to a table with one row per key.
 
-    A table that Spark finds small enough to broadcast is joined as it is. Otherwise one pass with
-    bounded memory finds the hot keys, their rows are dealt out by the column ``salt``, and only
-    their table rows are repeated.
+    A table that Spark finds small enough to broadcast is joined as it is. Otherwise the rows of keys
+    that would crowd a task are dealt out by the column ``salt``, and only those keys' table rows are
+    repeated. Finding them reads ``rows`` once more. The result is always that of a plain join.
     """
     if _will_be_broadcast(table):
         return rows.join(table, list(keys), how)
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _WAYS_PER_TASK
     key_hash = F.xxhash64(*keys)
-    hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = key_hash.isin(_frequent(rows, key_hash, ways))
     dealt = rows.withColumn("_way", F.when(hot, F.pmod(F.hash(salt), F.lit(ways))).otherwise(0))
     repeated = table.withColumn("_way", F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0))))
     return dealt.join(repeated, [*keys, "_way"], how).drop("_way")
 
 
+def _frequent(rows: DataFrame, value: Column, one_in: int) -> list[int]:
+    """The values that seem to have more than one in ``one_in`` rows. There are fewer than that many."""
+    counts, count = rows.sample(_PROBED_SHARE, seed=0).groupBy(value.alias("value")).count(), F.col("count")
+    frequent = counts.where((count >= _MIN_SIGHTINGS) & (count * one_in > counts.agg(F.sum(count)).scalar()))
+    return [row["value"] for row in frequent.collect()]
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

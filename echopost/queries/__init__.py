@@ -1,8 +1,8 @@
 """The library's jobs and reports, ready to run on a folder of Parquet tables.
 
 Every query is a function of a session and that folder, and returns a DataFrame. One that writes does
-so under ``spark.checkpoint.dir`` and returns what it reads back. The ``sql`` folder restates queries
-for DuckDB, and the tests compare the two.
+so under ``spark.checkpoint.dir`` and returns what it reads back. The ``sql`` folder restates some of
+them for DuckDB, and the tests compare the two.
 """
 
 import inspect

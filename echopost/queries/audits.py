@@ -61,7 +61,7 @@ def missing_copy_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "missing-copies")
     replay = Replay(_sent(spark, data_dir), work.path("replay"), drain=False)
     replay.play(monitors.start_missing_copy_alerts(replay.feed(), work.output, work.checkpoint))
-    return work.output.read(spark, monitors.MISSING_COPY_ALERT)
+    return work.output.read(spark, monitors.MISSING_COPY)
 
 
 def apply_operations_stream(spark: SparkSession, data_dir: str) -> DataFrame:

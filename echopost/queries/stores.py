@@ -49,9 +49,7 @@ def mirror_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payload store's puts and deletes into a table of what is pending."""
     work, changes = Workspace(spark, "mirror"), Dataset(spark, data_dir).stream("payload_changelog")
     start_store_mirror(changes, work.table, work.checkpoint).awaitTermination()
-    return read_store_mirror(spark, work.table).select(
-        *ENTRY, "change_id", "store_value", F.unix_millis("change_ts").alias("changed_ms")
-    )
+    return read_store_mirror(spark, work.table)
 
 
 def entry_hold_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ class KeyedLines:
         path: The folder.
         separator: What stands between key and value.
         line_end: What ends a line; by default any of LF, CR and CRLF.
-        labelled: Whether files come in parts under ``file_name=<name>/loaded_ms=<epoch ms>/``. Name
-            and time then survive copying, and a large file can be uploaded in parallel. Otherwise
-            they are the file's own name and modification time.
+        labelled: Whether each file comes as parts in a subfolder ``file=<epoch ms>_<name>``, escaped as
+            Spark escapes partitions. Name and time then survive copying, and a large file can be
+            uploaded in parallel. Otherwise they are the file's own name and modification time.
     """
 
     path: str
@@ -37,21 +37,23 @@ class KeyedLines:
             raise ValueError("the separator cannot be empty")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._records(spark.read.schema(self._schema).text(self.path, lineSep=self.line_end))
+        """The lines of all files that are there now."""
+        return self._records(spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self._schema).option("maxFileAge", ANY_FILE_AGE)
-        return self._records(reader.text(self.path, lineSep=self.line_end))
+        """The lines of each file once, as it is dropped into the folder."""
+        reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return self._records(reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
 
-    @property
-    def _schema(self) -> str:
-        return "value string, file_name string, loaded_ms bigint" if self.labelled else "value string"
+    def _name_and_time(self) -> tuple[Column, Column]:
+        if not self.labelled:
+            return _unescaped(F.col("_metadata.file_name")), F.col("_metadata.file_modification_time")
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/file=", -1), "/", 1)
+        label = F.split(_unescaped(_unescaped(folder)), "_", 2)
+        return label[1], F.timestamp_millis(label[0].cast("bigint"))
 
     def _records(self, lines: DataFrame) -> DataFrame:
-        if self.labelled:
-            name, loaded = F.coalesce("file_name", F.lit("")), F.timestamp_millis("loaded_ms")
-        else:
-            name, loaded = _own_name(), F.col("_metadata.file_modification_time")
+        name, loaded = self._name_and_time()
         line = F.col("value")
         cut = F.instr(line, self.separator)
         value = F.when(cut > 0, F.substr(line, cut + len(self.separator))).otherwise(line)
@@ -69,6 +71,6 @@ class KeyedLines:
         )
 
 
-def _own_name() -> Column:
-    """Spark reports file names percent-encoded, where a plus is a plus and not a space."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _unescaped(path_part: Column) -> Column:
+    """Undo the percent-encoding of paths, in which a plus is a plus and not a space."""
+    return F.url_decode(F.replace(path_part, F.lit("+"), F.lit("%2B")))

@@ -17,6 +17,9 @@ QUARANTINE = "quarantine"
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
 
+# Spark's JSON writer would cut times to milliseconds.
+_WRITER_DEFAULTS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -84,7 +87,8 @@ def append_routes(
     if _alike_folders(rows.sparkSession, list(topics.values())):
         first = next(iter(topics.values()))
         paths = {route: folder.batch_path(label) for route, folder in topics.items()}
-        return write_routes(rows, paths, always, first.format, **first.options)
+        options = {**_WRITER_DEFAULTS.get(first.format, {}), **first.options}
+        return write_routes(rows, paths, always, first.format, **options)
     made = {}
     rows.persist()
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions import documents, envelope, timing
-from echopost.operators.changelog import latest_changes
+from echopost.operators.changelog import ENTRY, latest_changes
 from echopost.operators.payloads import evaluated_once, integer_at, string_at, with_document
 from echopost.sources import schemas
 from echopost.sources.tables import MergedTable
@@ -70,7 +70,8 @@ def start_store_mirror(changes: DataFrame, table: str, checkpoint: str, pace: Pa
 
 def read_store_mirror(spark: SparkSession, table: str) -> DataFrame:
     """The latest put of every entry that is not deleted."""
-    return _mirror(spark, table).read().where(F.col("store_value").isNotNull())
+    puts = _mirror(spark, table).read().where(F.col("store_value").isNotNull())
+    return puts.select(*ENTRY, "change_id", "store_value", F.unix_millis("change_ts").alias("changed_ms"))
 
 
 def _mirror(spark: SparkSession, path: str) -> MergedTable:

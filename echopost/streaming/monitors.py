@@ -26,14 +26,14 @@ from echopost.streaming.launch import UNTIL_CAUGHT_UP, Batch, Pace, start_append
 
 REJECT_ALERT = "producer string, window_ms bigint, records bigint, rejected bigint"
 BURST = "content_key string, start_ms bigint, end_ms bigint, records bigint"
-MISSING_COPY_ALERT = "sent_id bigint, key_text string, deadline_ms bigint"
+MISSING_COPY = "sent_id bigint, key_text string, deadline_ms bigint"
 HEAVY_PAYLOAD = "content_key string, copies bigint, total bigint"
 
 _LAG_TOTALS = (
     "partition_no bigint, minute_ms bigint, records bigint, overdue bigint, future_dated bigint, "
     "remaining_ms decimal(38,0), max_lag_ms bigint"
 )
-_WATCHED_COPY = f"{MISSING_COPY_ALERT}, payload binary, at_ms bigint"
+_WATCHED_COPY = f"{MISSING_COPY}, payload binary, at_ms bigint"
 
 
 def start_lag_monitor(

@@ -85,17 +85,20 @@ def _hold_with_backlog(waiting: DataFrame, saved: ServiceCheckpoint, feed: Feed,
     resumed = resume(saved.backlog(waiting.schema), F.col("scheduled_ms"), policy)
     owed = waiting.withColumn("emission", F.lit(DELAYED)).unionByName(resumed.withColumn("emission", F.lit(RESUMED)))
     released = hold(owed.withColumn("generation", F.lit(generation)), feed.ticks)
-    return _fenced(released).where(F.col("generation") == generation).drop("generation")
+    # The filter is for rows that come out of state, so it must not be pushed down to those that go in.
+    released = _unpacked(released.select(F.struct("*").alias("row")))
+    return released.where(F.col("generation") == generation).drop("generation")
 
 
 def _computed_once(rows: DataFrame) -> DataFrame:
     """Let two branches of a stream read the same shuffle, which costs less than stamping twice."""
-    return _fenced(rows.repartition(state_partitions(rows.sparkSession)))
+    packed = rows.select(F.struct("*").alias("row")).repartition(state_partitions(rows.sparkSession), "row")
+    return _unpacked(packed)
 
 
-def _fenced(rows: DataFrame) -> DataFrame:
-    """The same rows, behind a step that Catalyst moves no filter or projection across."""
-    return rows.select(F.inline(F.array(F.struct("*"))))
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """The fields of ``row``, by a step that Catalyst moves no filter or projection across."""
+    return packed.select(F.inline(F.array("row")))
 
 
 def _at_release(released: DataFrame, feed: Feed, started_ms: int | None = None) -> DataFrame:

@@ -251,7 +251,7 @@ def _request(dice, number):
 
 def _keyed_line(dice):
     line = dice.choice(["k:", "k:", "null:", ":", " é :", "a:b:", ""]) + _stored_payload(dice)
-    name = dice.choice(["a.txt", "A.txt", "_hidden", "with space+%20.txt", "x/y=z.gz", "007"])
+    name = dice.choice(["a.txt", "A.txt", "_hidden", "with space+%20.txt", "x/y=z.gz", "007", "größe[1]*", ""])
     return name, dice.choice([line] * 8 + ["", "# note"]), _micros(dice, _moment(dice))
 
 

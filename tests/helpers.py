@@ -2,8 +2,16 @@
 
 import time
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
+import pytest
+
+from echopost import Folder
+from echopost.operators.copies import as_deliveries
+from echopost.sources import schemas
+from echopost.sources.files import Location
 from tests.awkward_tables import write_table
 
 
@@ -37,18 +45,59 @@ def record(record_id, value=b"{}", created_ms=0, arrival_ms=None, key=b"k", part
     return record_id, partition, record_id, key, value, created_ms * 1000, arrival_ms * 1000, listed
 
 
-def add_file(folder, rows, table="input_records"):
+def change(change_id, store_key, store_value, partition=0):
+    """One row of a changelog for :func:`add_file`."""
+    return change_id, partition, store_key, store_value, 0
+
+
+def add_file(path, rows, table="input_records"):
     """Put one more Parquet file into a folder, in a single step, since a stream may be watching."""
-    folder = Path(folder)
+    folder = Path(path)
     folder.mkdir(parents=True, exist_ok=True)
     write_table(folder / "_incoming", table, rows)
     (folder / "_incoming").rename(folder / f"{time.time_ns()}.parquet")
-    return str(folder)
+    return Folder(str(folder))
+
+
+def sent(spark, outlets, *columns):
+    """These columns of the copies in an output."""
+    return as_deliveries(outlets.output.read(spark, f"{schemas.MERGED_COPY}, run_no int")).select(*columns)
+
+
+def quarantined(spark, outlets):
+    return outlets.quarantine.read(spark, schemas.REJECT).select("record_id", "reject_reason")
 
 
-def now_ms():
-    return time.time_ns() // 1_000_000
+def wait_until(condition, seconds=90):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the condition was not met in time"
+        time.sleep(0.2)
+
+
+@contextmanager
+def crashing_after(last_write):
+    """Make a block fail as soon as it has put in place a file or folder whose path contains ``last_write``."""
+    move_to = Location.move_to
+
+    def move_and_fail(source, target):
+        moved = move_to(source, target)
+        if moved and last_write in target.path:
+            raise OSError("crash made up for the test")
+        return moved
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="crash made up for the test"):
+        patch.setattr(Location, "move_to", move_and_fail)
+        yield
 
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_result(statement, folder):
+    """What DuckDB returns with a folder's tables as views, as a list of dicts."""
+    with duckdb.connect() as database:
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
+        return database.sql(statement).to_arrow_table().to_pylist()
