@@ -1,4 +1,7 @@
-"""The command line. Master and resources come from spark-submit or Spark's own configuration."""
+"""The command line. Master and resources come from spark-submit or Spark's own configuration.
+
+A command is a function of a session and its options. It returns its query if it starts a stream.
+"""
 
 import argparse
 import inspect
@@ -6,18 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from echopost.cli.commands import COMMANDS
+from echopost.cli import deliver, ingest, observe, recover
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per entry of ``COMMANDS``, described by its docstring."""
+    """One subcommand per entry of the modules' ``COMMANDS``, described by its docstring."""
     parser = argparse.ArgumentParser(prog="echopost", description="Timed re-delivery of JSON records on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, option_groups) in COMMANDS.items():
-        command = subparsers.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
-        command.set_defaults(run=run)
-        for add_options in option_groups:
-            add_options(command)
+    for module in (deliver, ingest, recover, observe):
+        for name, (run, *option_groups) in module.COMMANDS.items():
+            command = subparsers.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+            command.set_defaults(run=run)
+            for add_options in option_groups:
+                add_options(command)
     return parser
 
 

@@ -2,6 +2,7 @@
 
 import json
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,20 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def topic(spec: str, args: Namespace) -> Topic:
+def folder(flag: str, meaning: str) -> Callable[[ArgumentParser], object]:
+    """The group of one required option that names a folder."""
+    return lambda parser: parser.add_argument(flag, required=True, metavar="FOLDER", help=meaning)
+
+
+add_checkpoint = folder("--checkpoint", "the stream's progress and state")
+add_into = folder("--into", "where the result is kept")
+
+
+def add_connection(parser: ArgumentParser) -> None:
+    parser.add_argument("--connection", metavar="FILE", help="Kafka client settings, one name=value per line")
+
+
+def _topic(spec: str, args: Namespace) -> Topic:
     kind, _, name = spec.partition(":")
     if kind == "kafka":
         return KafkaTopic(name, read_connection(args.connection) if args.connection else {})
@@ -29,25 +43,33 @@ def topic(spec: str, args: Namespace) -> Topic:
 def add_source(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help=f"{_TOPIC_FORMS}; or lines:FOLDER for key:json text files")
     parser.add_argument("--separator", default=":", help="what stands between key and value in text files")
-    parser.add_argument("--connection", metavar="FILE", help="Kafka client settings, one name=value per line")
+    add_connection(parser)
 
 
 def source(args: Namespace) -> Topic | KeyedLines:
     kind, _, name = args.source.partition(":")
-    return KeyedLines(name, args.separator) if kind == "lines" else topic(args.source, args)
+    if kind != "lines":
+        return _topic(args.source, args)
+    if getattr(args, "coalesce", False):
+        raise SystemExit("--coalesce needs records with ids, which lines of text lack")
+    return KeyedLines(name, args.separator)
 
 
 def add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help=_TOPIC_FORMS)
 
 
+def output(args: Namespace) -> Topic:
+    return _topic(args.output, args)
+
+
 def add_outlets(parser: ArgumentParser) -> None:
     add_output(parser)
     parser.add_argument("--quarantine", required=True, help="where invalid records go, in the same forms")
 
 
 def outlets(args: Namespace) -> Outlets:
-    return Outlets(topic(args.output, args), topic(args.quarantine, args))
+    return Outlets(output(args), _topic(args.quarantine, args))
 
 
 def add_policy(parser: ArgumentParser) -> None:
@@ -62,8 +84,11 @@ def policy(args: Namespace) -> Policy:
     return Policy(args.wait, args.pointer, args.value)
 
 
-def add_checkpoint(parser: ArgumentParser) -> None:
-    parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="the stream's progress and state")
+def add_job(parser: ArgumentParser) -> None:
+    """Source, outlets and policy."""
+    add_source(parser)
+    add_outlets(parser)
+    add_policy(parser)
 
 
 def add_stream(parser: ArgumentParser) -> None:

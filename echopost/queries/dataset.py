@@ -24,14 +24,20 @@ _SCHEMAS = {
     "service_logs": schemas.LOG_LINE,
 }
 
-# A Parquet file splits only between row groups, and those are seldom outside these sizes.
-_SMALL_ROW_GROUP_BYTES = 2 * 2**20
-_LARGE_ROW_GROUP_BYTES = 512 * 2**20
+# A scan splits only between row groups. With less than the first amount per core it surely leaves cores
+# idle, with more than the second it surely does not, and in between its tasks are measured.
+_LITTLE_PER_CORE = 2 * 2**20
+_PLENTY_PER_CORE = 512 * 2**20
+_TOLERATED_IMBALANCE = 1.5
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables. Pass ``parsed=True`` when the payloads will be parsed, which wants all cores."""
+    """Reads the tables with their declared schemas.
+
+    Parsing payloads costs far more than reading them. So with ``parsed``, the rows of a table that is
+    too small to keep all cores busy are dealt out first. A large table is never shuffled for this.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,25 +45,26 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str, parsed: bool = False) -> DataFrame:
-        return self._source(name, parsed).read(self.spark, _SCHEMAS[name])
+    def table(self, name: str, parsed: bool = False, slices: int = 1) -> DataFrame:
+        """The whole table. ``slices`` is the number of jobs that will each take one stretch of it."""
+        return self._source(name, parsed, slices).read(self.spark, _SCHEMAS[name])
 
     def stream(self, name: str, parsed: bool = False) -> DataFrame:
-        return self._source(name, parsed).stream(self.spark, _SCHEMAS[name])
-
-    def _source(self, name: str, parsed: bool) -> Folder:
-        id_column = _SCHEMAS[name].split()[0]
-        return Folder(self.path(name), spread_by=id_column if parsed and self._leaves_cores_idle(name) else None)
-
-    def _leaves_cores_idle(self, name: str) -> bool:
-        """Whether a scan of the table has work for fewer than two thirds of the cores."""
-        wanted = self.spark.sparkContext.defaultParallelism * 2 / 3
-        files, size = Location(self.spark, self.path(name)).size()
-        if max(files, size / _LARGE_ROW_GROUP_BYTES) >= wanted:
-            return False
-        if size / _SMALL_ROW_GROUP_BYTES < wanted:
-            return True
-        return self.table(name).select(F.spark_partition_id()).distinct().count() < wanted
+        """The whole table as a stream."""
+        return self._source(name, parsed, slices=1).stream(self.spark, _SCHEMAS[name])
+
+    def _source(self, name: str, parsed: bool, slices: int) -> Folder:
+        if parsed and self._is_short_of_tasks(name, self.spark.sparkContext.defaultParallelism * slices):
+            return Folder(self.path(name), spread_by=_SCHEMAS[name].split()[0])
+        return Folder(self.path(name))
+
+    def _is_short_of_tasks(self, name: str, wanted: int) -> bool:
+        size_per_task = Location(self.spark, self.path(name)).size() / wanted
+        if not _LITTLE_PER_CORE <= size_per_task <= _PLENTY_PER_CORE:
+            return size_per_task < _LITTLE_PER_CORE
+        tasks = self.table(name).groupBy(F.spark_partition_id()).count()
+        largest_share = tasks.agg(F.max("count") / F.sum("count")).first()[0]
+        return largest_share * wanted > _TOLERATED_IMBALANCE
 
 
 class Workspace:

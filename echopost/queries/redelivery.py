@@ -144,7 +144,8 @@ def redeliver_hourly_runs(
     spark: SparkSession, data_dir: str, cutoffs_ms: Sequence[int] = HOURLY_CUTOFFS_MS
 ) -> DataFrame:
     """Re-deliver by scheduled runs, and show which run sent each copy; a pending one has none."""
-    work, records = Workspace(spark, "hourly"), _records(spark, data_dir)
+    work = Workspace(spark, "hourly")
+    records = Dataset(spark, data_dir).table("input_records", parsed=True, slices=len(cutoffs_ms))
     runs = ScheduledRedelivery(spark, work.outlets, work.path("state"))
     for cutoff_ms in cutoffs_ms:
         runs.run(records, cutoff_ms, take_all=cutoff_ms == cutoffs_ms[-1])

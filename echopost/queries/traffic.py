@@ -106,7 +106,7 @@ def lag_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and alert where a producer sends many records that cannot be processed."""
     work = Workspace(spark, "reject-alerts")
-    replay = Replay(_records(spark, data_dir), work.path("replay"))
+    replay = Replay(_records(spark, data_dir).select("record_value", "headers", "arrival_ts"), work.path("replay"))
     replay.play(monitors.start_reject_alerts(replay.feed(), work.output, work.checkpoint))
     return work.output.read(spark, monitors.REJECT_ALERT)
 

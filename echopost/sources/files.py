@@ -18,6 +18,13 @@ ROUTE = "route"
 # By default a file stream skips a new file whose time is more than a week behind the newest one's.
 ANY_FILE_AGE = "36500d"
 
+WRITER_DEFAULTS = {
+    # Ids, times and payloads seldom repeat. Trying dictionaries on them costs a sixth of a backfill's time.
+    "parquet": {"parquet.enable.dictionary": "false"},
+    # Spark's JSON writer would cut times to milliseconds.
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"},
+}
+
 
 class Location:
     """A path on the file system that its scheme names."""
@@ -55,10 +62,9 @@ class Location:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
-    def size(self) -> tuple[int, int]:
-        """Number of files and of bytes at or below this path."""
-        summary = self._system.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The number of bytes at or below this path."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self) -> str:
         with closing(self._system.open(self._hadoop_path)) as stream:
@@ -103,6 +109,13 @@ def _staging_beside(target: Location) -> Iterator[Location]:
         Written(staging).discard()
 
 
+def write_new(rows: DataFrame, path: str, format: str = "parquet", **options: Any) -> Written:
+    """Write rows as a folder that must not exist yet."""
+    spark = configure(rows.sparkSession)
+    rows.write.save(path, format, "errorifexists", **WRITER_DEFAULTS.get(format, {}) | options)
+    return Written(Location(spark, path))
+
+
 def write_text_once(target: Location, text: str) -> bool:
     """Write a small file whole. If it exists it is kept, and False is returned."""
     with _staging_beside(target) as staging:
@@ -112,9 +125,9 @@ def write_text_once(target: Location, text: str) -> bool:
 
 def write_once(rows: DataFrame, path: str, **options: Any) -> Written | None:
     """Write rows as the Parquet folder ``path``. If that exists it is kept, and None is returned."""
-    target = Location(configure(rows.sparkSession), path)
+    target = Location(rows.sparkSession, path)
     with _staging_beside(target) as staging:
-        rows.write.save(staging.path, format="parquet", **options)
+        write_new(rows, staging.path, **options)
         return Written(target) if staging.move_to(target) else None
 
 
@@ -127,11 +140,10 @@ def write_routes(
     that broke off completes it. A route without rows gets a folder only if it is listed in ``always``.
     Returns the folders made, by route.
     """
-    spark = configure(rows.sparkSession)
-    targets = {route: Location(spark, path) for route, path in paths.items()}
+    targets = {route: Location(rows.sparkSession, path) for route, path in paths.items()}
     made = {}
     with _staging_beside(next(iter(targets.values()))) as staging:
-        rows.write.save(staging.path, format=format, partitionBy=ROUTE, **options)
+        write_new(rows, staging.path, format, partitionBy=ROUTE, **options)
         if unknown := sorted(set(staging.labels(ROUTE)) - set(targets)):
             raise ValueError(f"no folder was given for the routes {unknown}")
         for route, target in targets.items():

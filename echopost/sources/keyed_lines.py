@@ -16,7 +16,8 @@ class KeyedLines:
     """A folder of UTF-8 text files, read as records with their ``file_name``.
 
     A line is split at its first separator and nothing is trimmed. One without a separator keeps its
-    whole text as the value and gets a ``reject_reason``. A record's time is its file's.
+    whole text as the value and gets a ``reject_reason``. A record's time is its file's, and its
+    ``log_offset`` the byte at which its stretch of that file begins. Lines have no id or partition.
 
     Attributes:
         path: The folder.
@@ -60,7 +61,7 @@ class KeyedLines:
         return lines.select(
             F.lit(None).cast("bigint").alias("record_id"),
             F.lit(None).cast("bigint").alias("partition_no"),
-            F.lit(None).cast("bigint").alias("log_offset"),
+            F.col("_metadata.file_block_start").alias("log_offset"),
             F.when(cut > 0, F.left(line, cut - 1)).cast("binary").alias("record_key"),
             value.cast("binary").alias("record_value"),
             loaded.alias("record_ts"),

@@ -8,8 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echopost.session import configure
-from echopost.sources.files import Location, Written
+from echopost.sources.files import write_new
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -32,12 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and survives the loss of executors. Being Parquet, the
     result also has a known size for join planning and lets each reader scan only its own columns.
     """
-    spark = configure(rows.sparkSession)
-    path = work_folder(spark, "rows")
-    rows.write.parquet(path)
+    path = work_folder(rows.sparkSession, "rows")
+    written = write_new(rows, path)
     if cleanup := _cleanup.get():
-        cleanup.callback(Written(Location(spark, path)).discard)
-    return spark.read.schema(rows.schema).parquet(path)
+        cleanup.callback(written.discard)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

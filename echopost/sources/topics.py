@@ -17,9 +17,6 @@ QUARANTINE = "quarantine"
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
 
-# Spark's JSON writer would cut times to milliseconds.
-_WRITER_DEFAULTS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}}
-
 
 @dataclass(frozen=True)
 class Folder:
@@ -39,6 +36,7 @@ class Folder:
     spread_by: str | None = None
 
     def read(self, spark: SparkSession, schema: str = schemas.RECORD) -> DataFrame:
+        """All that the folder holds now, under a declared schema."""
         options = {"recursiveFileLookup": "true", **self.options}
         return self._spread(spark.read.load(self.path, self.format, schema, **options))
 
@@ -87,8 +85,7 @@ def append_routes(
     if _alike_folders(rows.sparkSession, list(topics.values())):
         first = next(iter(topics.values()))
         paths = {route: folder.batch_path(label) for route, folder in topics.items()}
-        options = {**_WRITER_DEFAULTS.get(first.format, {}), **first.options}
-        return write_routes(rows, paths, always, first.format, **options)
+        return write_routes(rows, paths, always, first.format, **first.options)
     made = {}
     rows.persist()
     try:

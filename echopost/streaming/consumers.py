@@ -11,6 +11,7 @@ from echopost.functions import documents, envelope, timing
 from echopost.operators.changelog import ENTRY, latest_changes
 from echopost.operators.payloads import evaluated_once, integer_at, string_at, with_document
 from echopost.sources import schemas
+from echopost.sources.files import WRITER_DEFAULTS
 from echopost.sources.tables import MergedTable
 from echopost.sources.topics import Topic
 from echopost.streaming.launch import UNTIL_CAUGHT_UP, Pace, start, start_appending, start_merging
@@ -32,8 +33,8 @@ def start_archive(records: DataFrame, archive: str, checkpoint: str, pace: Pace
             "arrival_hour": ((timing.arrival_ms() - day_start) / timing.HOUR_MS).cast("int"),
         }
     )
-    writer = dated.writeStream.format("parquet").partitionBy("arrival_date", "arrival_hour").option("path", archive)
-    return start(records.sparkSession, writer, checkpoint, pace)
+    writer = dated.writeStream.format("parquet").partitionBy("arrival_date", "arrival_hour")
+    return start(records.sparkSession, writer.options(path=archive, **WRITER_DEFAULTS["parquet"]), checkpoint, pace)
 
 
 def start_deduplication(

@@ -48,6 +48,7 @@ class Pace:
 
 
 UNTIL_CAUGHT_UP = Pace({"availableNow": True})
+ONE_BATCH = Pace({"once": True})
 
 
 def every(span: timedelta) -> Pace:

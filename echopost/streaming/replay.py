@@ -16,6 +16,7 @@ from echopost.streaming.launch import Pace, stopping
 _PACE = Pace({"processingTime": "0 seconds"}, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 _STEP_ROWS_PER_CORE = 1_000_000
+_MAX_STEPS_PER_TASK = 8
 _FILES_PER_CORE = 3
 _MIN_FILE_ROWS = 10_000
 _MIN_PARTS = 2
@@ -25,9 +26,9 @@ _MAX_PARTS = 1000
 class Replay:
     """Plays stored records as a stream whose clock is their ``arrival_ts``.
 
-    One pass without a shuffle files the records into steps of about equal size, each named after the
-    time it reaches. A step then becomes one micro-batch, so nothing is late however the rows were
-    stored. The steps stay in ``folder``, and a new instance on it goes on where the last one stopped.
+    One pass files the records into steps of about equal size, each named after the time it reaches.
+    A step then becomes one micro-batch, so nothing is late however the rows were stored. The steps
+    stay in ``folder``, and a new instance on it goes on where the last one stopped.
 
     Args:
         stops: Times at which :meth:`play` can be asked to stop.
@@ -44,11 +45,7 @@ class Replay:
         self._played = Location(self._spark, f"{folder}/played")
         if not self._ahead.exists():
             count, (*borders, last_arrival) = _cut(records, parts)
-            clocks = sorted({*borders, *stops, END_OF_TIME_MS if drain else last_arrival})
-            # Input in arrival order would leave a step in too few files to keep the cores busy.
-            files = len(clocks) * self._spark.sparkContext.defaultParallelism * _FILES_PER_CORE
-            file_rows = max(count // files, _MIN_FILE_ROWS)
-            write_once(_in_steps(records, clocks), self._ahead.path, partitionBy="step", maxRecordsPerFile=file_rows)
+            self._write_steps(records, count, sorted({*borders, *stops, END_OF_TIME_MS if drain else last_arrival}))
         self._played.make_folder()
 
     def feed(self) -> Feed:
@@ -70,6 +67,15 @@ class Replay:
                     (self._ahead / f"step={clock_ms}").move_to(self._played / f"step={clock_ms}")
                     _catch_up(query)
 
+    def _write_steps(self, records: DataFrame, count: int, clocks: list[int]) -> None:
+        steps = _in_steps(records, clocks)
+        if len(clocks) > _MAX_STEPS_PER_TASK:
+            # Rows that are out of order would leave a small file from every task in every step.
+            steps = steps.hint("rebalance", "step")
+        # Rows that are in order would leave a step in too few files to keep the cores busy.
+        files = len(clocks) * self._spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+        write_once(steps, self._ahead.path, partitionBy="step", maxRecordsPerFile=max(count // files, _MIN_FILE_ROWS))
+
 
 def _catch_up(query: StreamingQuery) -> None:
     # The first wait can be ended by a look at the folder that began just before it was filled.

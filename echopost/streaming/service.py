@@ -1,5 +1,8 @@
 """The re-delivery service as a stream, on the wall clock or on a replayed one."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +15,7 @@ from echopost.sources.topics import Outlets, Topic
 from echopost.streaming.checkpoints import ServiceCheckpoint
 from echopost.streaming.feeds import Feed
 from echopost.streaming.hold import hold
-from echopost.streaming.launch import start_appending, state_partitions
+from echopost.streaming.launch import ONE_BATCH, start_appending, state_partitions
 
 
 def start_service(
@@ -32,6 +35,8 @@ def start_service(
     state, which therefore holds about one wait's worth of input.
 
     If the wait differs from the last run's, pending copies are scheduled anew from their record time.
+    A micro-batch that the last run left open must be finished under the old wait first. On the wall
+    clock that happens here.
 
     Args:
         backlog: Pending copies of another service to take over. Only the first start loads them.
@@ -41,6 +46,9 @@ def start_service(
     saved = ServiceCheckpoint(feed.records.sparkSession, checkpoint)
     generation = saved.generation() or saved.begin(policy.wait_ms, backlog)
     if generation.wait_ms != policy.wait_ms:
+        if feed.live and saved.has_open_batch():
+            as_before = replace(policy, wait=timedelta(milliseconds=generation.wait_ms))
+            start_service(replace(feed, pace=ONE_BATCH), outlets, checkpoint, as_before).awaitTermination()
         _change_wait(saved, policy, now_ms() if feed.live else started_ms)
 
     due, fresh = _split_by_clock(prepare(feed.records, policy, started_ms))

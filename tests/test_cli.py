@@ -2,9 +2,11 @@ import pytest
 
 from echopost import Folder, KafkaTopic
 from echopost.cli import build_parser, main, options
+from echopost.plans.recovery import read_restored, read_schedules
 from echopost.sources import schemas
+from echopost.streaming.consumers import read_store_mirror
 from echopost.streaming.monitors import read_lag_metrics
-from tests.helpers import add_file, assert_same_rows, quarantined, record, sent
+from tests.helpers import add_file, assert_same_rows, change, quarantined, record, sent
 
 
 @pytest.fixture
@@ -52,6 +54,36 @@ def test_an_archive_can_be_quarantined_redriven_delayed_and_watched(spark, run,
     assert_same_rows(read_lag_metrics(spark, str(tmp_path / "metrics")).select("records"), [[1]])
 
 
+def test_a_stopped_services_stores_are_restored_resumed_and_taken_over(spark, run, outlets, tmp_path):
+    add_file(tmp_path / "payloads", [change(1, "7", "{}"), change(2, "8", "{}")], "payload_changelog")
+    add_file(tmp_path / "schedules", [change(1, "7", '{"recordTs":5}')], "schedule_changelog")
+    add_file(tmp_path / "timers", [], "active_timers")
+    run("restore --payloads @payloads --schedules @schedules --backlog @backlog --set-aside @aside")
+    run("resume --backlog @backlog --timers @timers --into @resumed --at 1970-01-01T00:00:01")
+    run("mirror --payloads @payloads --into @mirror --checkpoint @mirroring --once")
+    service = "--source @input --output @output --quarantine @quarantine --checkpoint @service --once"
+    run(f"serve {service} --take-over @payloads @schedules")
+    assert_same_rows(read_restored(spark, str(tmp_path / "aside")).select("status"), [["payload_only"]])
+    assert_same_rows(read_schedules(spark, str(tmp_path / "resumed")).select("release_ms"), [[60_005]])
+    assert read_store_mirror(spark, str(tmp_path / "mirror")).count() == 2
+    assert_same_rows(sent(spark, outlets, "out_key").where("emission = 'resumed'"), [["7"]])
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "requests publish --exports {0}/typed_requests.parquet --output @output",
+        "requests backfill --exports {0}/typed_requests.parquet --output @output",
+        "resend --sent {0}/sent_records.parquet --payloads {0}/payload_changelog.parquet --output @output",
+        "logs --lines {0}/service_logs.parquet --into @output",
+    ],
+    ids=lambda line: line.partition(" --")[0],
+)
+def test_jobs_on_stored_tables_write_their_output(spark, run, outlets, data_dirs, line):
+    run(line.format(data_dirs["awkward"]))
+    assert not outlets.output.read(spark).isEmpty()
+
+
 def test_a_query_prints_a_preview(spark, data_dirs, capsys):
     main(["query", "arrival_lag", data_dirs["awkward"]])
     assert "remaining_ms" in capsys.readouterr().out
