@@ -5,11 +5,15 @@ A command is a function of a session and its options. It returns its query if it
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import signal
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from echopost.cli import deliver, ingest, observe, recover
+from echopost.streaming.launch import stopping
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,8 +30,26 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A stream runs until it is stopped, or with ``--once`` until it has caught up."""
+    """Run one command in a session of its own."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"echopost {args.command}").getOrCreate()
+    with SparkSession.builder.appName(f"echopost {args.command}").getOrCreate() as spark:
+        run_command(spark, args)
+
+
+def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a parsed command. A stream runs until SIGINT or SIGTERM, or with ``--once`` until it has caught up."""
     if stream := args.run(spark, args):
-        stream.awaitTermination()
+        with stopping(stream), _stop_request() as stop_requested:
+            while not stop_requested.is_set() and not stream.awaitTermination(1):
+                pass
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    requested = threading.Event()
+    before = {number: signal.signal(number, lambda *_: requested.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield requested
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)

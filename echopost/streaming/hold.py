@@ -26,6 +26,8 @@ def hold(rows: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def read_held(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The rows that :func:`hold` has in a query's saved state. Reading does not change that state."""
+    # The reader needs the coordinator of state stores, which only the first use of the stream manager starts.
+    _ = spark.streams
     state = spark.read.format("statestore").load(checkpoint)
     return _each_copy(state.select("key.*", F.col("value.count").alias("_copies"))).drop(_DUE)
 

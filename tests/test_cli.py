@@ -1,7 +1,12 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from echopost import Folder, KafkaTopic
-from echopost.cli import build_parser, main, options
+from echopost.cli import build_parser, options, run_command
 from echopost.plans.recovery import read_restored, read_schedules
 from echopost.sources import schemas
 from echopost.streaming.consumers import read_store_mirror
@@ -13,7 +18,11 @@ from tests.helpers import add_file, assert_same_rows, change, quarantined, recor
 def run(spark, tmp_path):
     """Runs a command line in which ``@`` stands for the test's folder."""
     add_file(tmp_path / "input", [record(1, b"{}", 1000), record(2, b"{}", 2000), record(3, b"[{}]")])
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+
+    def run_line(line):
+        run_command(spark, build_parser().parse_args([word.replace("@", f"{tmp_path}/") for word in line.split()]))
+
+    return run_line
 
 
 @pytest.mark.parametrize(
@@ -84,8 +93,16 @@ def test_jobs_on_stored_tables_write_their_output(spark, run, outlets, data_dirs
     assert not outlets.output.read(spark).isEmpty()
 
 
-def test_a_query_prints_a_preview(spark, data_dirs, capsys):
-    main(["query", "arrival_lag", data_dirs["awkward"]])
+def test_another_process_can_list_what_is_pending(run, tmp_path):
+    run("serve --source @input --output @output --quarantine @bad --checkpoint @service --wait 9e9 --once")
+    command = [sys.executable, "-m", "echopost", "pending", "--checkpoint", str(tmp_path / "service")]
+    settings = {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    listing = subprocess.check_output(command, cwd=Path(__file__).parents[1], env=os.environ | settings, timeout=180)
+    assert listing.count(b'{"inputs":{"second":"Y"}}') == 2
+
+
+def test_a_query_prints_a_preview(run, data_dirs, capsys):
+    run(f"query arrival_lag {data_dirs['awkward']}")
     assert "remaining_ms" in capsys.readouterr().out
 
 
