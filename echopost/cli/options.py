@@ -31,12 +31,13 @@ add_into = folder("--into", "where the result is kept")
 
 def add_connection(parser: ArgumentParser) -> None:
     parser.add_argument("--connection", metavar="FILE", help="Kafka client settings, one name=value per line")
+    parser.add_argument("--keep-order", action="store_true", help="send to Kafka in each input partition's order")
 
 
 def _topic(spec: str, args: Namespace) -> Topic:
     kind, _, name = spec.partition(":")
     if kind == "kafka":
-        return KafkaTopic(name, read_connection(args.connection) if args.connection else {})
+        return KafkaTopic(name, read_connection(args.connection) if args.connection else {}, args.keep_order)
     return Folder(name, kind) if kind in ("json", "orc") else Folder(spec)
 
 

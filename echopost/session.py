@@ -17,7 +17,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings. Its operators call this themselves."""
     # Of repeated JSON member names the last counts; Spark would otherwise refuse the document.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for key, value in not_yet_set(spark, _DEFAULTS).items():
+    # Spark would list a folder of batches with one task for each of them, up to ten thousand.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for key, value in not_yet_set(spark, _DEFAULTS | listing).items():
         spark.conf.set(key, value)
     return spark
 

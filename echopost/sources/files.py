@@ -20,7 +20,7 @@ ANY_FILE_AGE = "36500d"
 
 WRITER_DEFAULTS = {
     # Ids, times and payloads seldom repeat. Trying dictionaries on them costs a sixth of a backfill's time.
-    "parquet": {"parquet.enable.dictionary": "false"},
+    "parquet": {"parquet.enable.dictionary": "false", "compression": "zstd"},
     # Spark's JSON writer would cut times to milliseconds.
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"},
 }

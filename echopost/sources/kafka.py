@@ -15,6 +15,8 @@ REASON_HEADER = "reject-reason"
 # A record's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 47
 
+_STREAM_RECORDS_PER_CORE = 1_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -24,32 +26,40 @@ class KafkaTopic:
         name: The topic.
         options: Connection settings such as ``kafka.bootstrap.servers``. They may hold a login, so
             they are left out of this object's printed form.
+        keep_order: Whether to send each input partition's first copies in their order, and before the
+            batch's second copies. Sending is then only as parallel as the input has partitions.
     """
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    keep_order: bool = False
 
-    @property
-    def reader_options(self) -> dict[str, str]:
-        return {"startingOffsets": "earliest", **self.options, "subscribe": self.name, "includeHeaders": "true"}
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+        """By default a read begins at the earliest record and splits busy partitions over the cores."""
+        defaults = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism)}
+        return {**defaults, **self.options, "subscribe": self.name, "includeHeaders": "true"}
 
-    @property
     def writer_options(self) -> dict[str, str]:
         """A write counts as done only once all in-sync replicas have it, whatever the caller set."""
         return {**self.options, "topic": self.name, "kafka.acks": "all"}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.load(format="kafka", **self.reader_options))
+        """All that the topic holds now."""
+        return from_kafka(spark.read.load(format="kafka", **self.reader_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options))
+        """The topic as a stream, a bounded number of records in each micro-batch."""
+        bound = {"maxOffsetsPerTrigger": str(spark.sparkContext.defaultParallelism * _STREAM_RECORDS_PER_CORE)}
+        return from_kafka(spark.readStream.load(format="kafka", **bound | self.reader_options(spark)))
 
     def written(self, spark: SparkSession, schema: str) -> None:
         """A broker keeps no record ids, so it cannot say what was sent before."""
         return None
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
-        to_kafka(records).write.save(format="kafka", mode="append", **self.writer_options)
+        """Send records. A broker knows no labels, so a batch that is retried goes out again."""
+        messages = to_kafka(in_sending_order(records) if self.keep_order else records)
+        messages.write.save(format="kafka", mode="append", **self.writer_options())
 
 
 def read_connection(path: str) -> dict[str, str]:
@@ -83,13 +93,25 @@ def to_kafka(records: DataFrame) -> DataFrame:
     if "reject_reason" in records.columns:
         reason = F.col("reject_reason")
         headers = F.when(reason.isNull(), headers).otherwise(_with_header(headers, REASON_HEADER, reason))
-    if "emission" in records.columns:
-        headers = F.when(F.col("emission").isin(envelope.DELAYED, envelope.RESUMED), None).otherwise(headers)
+    headers = F.when(~_is_second_copy(records), headers)
     return records.select(
         F.col("record_key").alias("key"), F.col("record_value").alias("value"), headers.alias("headers")
     )
 
 
+def in_sending_order(records: DataFrame) -> DataFrame:
+    """Each input partition in one task: first copies by offset, then second copies by time."""
+    is_second = _is_second_copy(records)
+    task = F.coalesce("partition_no", F.xxhash64("record_id", "log_offset", "record_value"))
+    return records.repartition(task).sortWithinPartitions(F.when(is_second, F.col("record_ts")), "log_offset")
+
+
+def _is_second_copy(records: DataFrame) -> Column:
+    if "emission" not in records.columns:
+        return F.lit(False)
+    return F.coalesce(F.col("emission") != envelope.IMMEDIATE, F.lit(False))
+
+
 def _with_header(headers: Column, name: str, value: Column) -> Column:
     header = F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
     return F.concat(F.coalesce(headers, F.array()), F.array(header))

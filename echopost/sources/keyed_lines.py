@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echopost.session import configure
 from echopost.sources import schemas
 from echopost.sources.files import ANY_FILE_AGE
 
@@ -39,11 +40,11 @@ class KeyedLines:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of all files that are there now."""
-        return self._records(spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
+        return self._records(configure(spark).read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of each file once, as it is dropped into the folder."""
-        reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        reader = configure(spark).readStream.option("maxFileAge", ANY_FILE_AGE)
         return self._records(reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
 
     def _name_and_time(self) -> tuple[Column, Column]:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echopost.session import configure
 from echopost.sources import schemas
 from echopost.sources.files import ANY_FILE_AGE, ROUTE, Location, Written, write_routes
 from echopost.sources.kafka import KafkaTopic
@@ -38,7 +39,7 @@ class Folder:
     def read(self, spark: SparkSession, schema: str = schemas.RECORD) -> DataFrame:
         """All that the folder holds now, under a declared schema."""
         options = {"recursiveFileLookup": "true", **self.options}
-        return self._spread(spark.read.load(self.path, self.format, schema, **options))
+        return self._spread(configure(spark).read.load(self.path, self.format, schema, **options))
 
     def stream(self, spark: SparkSession, schema: str = schemas.RECORD) -> DataFrame:
         """The files from the oldest on, a bounded amount in each micro-batch."""
@@ -51,7 +52,7 @@ class Folder:
             # A file stream takes a folder or a glob, so name the file by a glob with one choice.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return self._spread(spark.readStream.load(path, self.format, schema, **options))
+        return self._spread(configure(spark).readStream.load(path, self.format, schema, **options))
 
     def written(self, spark: SparkSession, schema: str) -> DataFrame | None:
         """What earlier appends left, or None before the first."""

@@ -1,5 +1,6 @@
 """Starting streaming queries with the settings that the library's state relies on."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -38,6 +39,9 @@ _MOUNTED_DEFAULTS = {
     ),
 }
 
+# Threads that share a session must not see each other's settings while they start a query.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -80,7 +84,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
     if Location(spark, checkpoint).is_mounted():
         defaults |= _MOUNTED_DEFAULTS
-    with overridden(configure(spark), {**not_yet_set(spark, defaults), **_REQUIRED, **pace.settings}):
+    with _starting, overridden(configure(spark), {**not_yet_set(spark, defaults), **_REQUIRED, **pace.settings}):
         return writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger).start()
 
 
