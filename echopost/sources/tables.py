@@ -23,6 +23,7 @@ class MergedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]):
+        self.path = path
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema

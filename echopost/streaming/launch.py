@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from echopost.policy import interval
-from echopost.session import configure, not_yet_set, overridden
-from echopost.sources.files import Location
+from echopost.session import configure, is_local, not_yet_set, overridden
+from echopost.sources.files import Location, write_text_once
 from echopost.sources.tables import MergedTable
 from echopost.sources.topics import Outlets, Topic
 
@@ -73,19 +73,32 @@ class Batch:
         """A name that no other batch has, not even one of another query with the same output."""
         return f"{self.job}-{self.number}"
 
+    def claim(self, table: str) -> None:
+        """Reserve a table for this query. Another would count its batches from 0 and see them ignored."""
+        owner = Location(self.rows.sparkSession, table) / "_job"
+        if not owner.exists():
+            write_text_once(owner, self.job)
+        if owner.read_text() != self.job:
+            raise ValueError(f"{table} is kept by a query with another checkpoint")
+
 
 def state_partitions(spark: SparkSession) -> int:
-    """How many parts a new query's state gets: the session's shuffle partitions if set, else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """How many parts a new query's state gets: the session's shuffle partitions if set, else one per core.
+
+    Every part costs a task and a commit in every micro-batch, so one machine gets no more than it has cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
+    return min(wanted, cores) if is_local(spark) else wanted
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query. It takes its own copy of the settings, so the session is left as it was."""
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
-    if Location(spark, checkpoint).is_mounted():
-        defaults |= _MOUNTED_DEFAULTS
-    with _starting, overridden(configure(spark), {**not_yet_set(spark, defaults), **_REQUIRED, **pace.settings}):
-        return writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger).start()
+    defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if Location(spark, checkpoint).is_mounted() else {})
+    with _starting:
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+        with overridden(configure(spark), {**not_yet_set(spark, defaults), **_REQUIRED, **partitions, **pace.settings}):
+            return writer.option("checkpointLocation", checkpoint).trigger(**pace.trigger).start()
 
 
 def start_batches(
@@ -106,7 +119,12 @@ def start_appending(stream: DataFrame, target: Topic | Outlets, checkpoint: str,
 
 def start_merging(stream: DataFrame, table: MergedTable, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query that merges each micro-batch into a table, exactly once."""
-    return start_batches(stream, lambda batch: table.merge(batch.rows, batch.number), checkpoint, pace)
+
+    def merge(batch: Batch) -> None:
+        batch.claim(table.path)
+        table.merge(batch.rows, batch.number)
+
+    return start_batches(stream, merge, checkpoint, pace)
 
 
 @contextmanager

@@ -189,6 +189,7 @@ def start_heavy_payload_watch(
     latest = CarriedTable(table, HEAVY_PAYLOAD)
 
     def replace(batch: Batch) -> None:
+        batch.claim(table)
         latest.commit(batch.rows, {}, batch.job, batch.number)
 
     return start_batches(heavy, replace, checkpoint, pace, mode="complete")

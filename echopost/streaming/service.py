@@ -40,7 +40,8 @@ def start_service(
 
     Args:
         backlog: Pending copies of another service to take over. Only the first start loads them.
-        started_ms: When this run began on a recorded clock. No second copy goes out before then.
+        started_ms: When this run began on a recorded clock, which cannot be before the last one
+            stopped. No second copy goes out before then.
         run_no: A number to tag everything with that this run sends.
     """
     saved = ServiceCheckpoint(feed.records.sparkSession, checkpoint)

@@ -1,6 +1,7 @@
 """Parsing, keying and stamping. The broken payloads are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,8 @@ from echopost.sources import schemas
 from tests.brute_force import model
 from tests.helpers import assert_same_rows
 
-NAMES = st.sampled_from(["inputs", "second", "a", "", 'a"second', "é", "\U0001f600", "￿"])
+STAMP = ["inputs", "second"]
+NAMES = st.sampled_from(["inputs", "second", "a", "", 'a"second', "é", "\U0001f600", "\uffff"])
 SCALARS = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.text(max_size=6) | NAMES
 VALUES = st.recursive(
     SCALARS | st.integers(-999, 999).map(lambda eighths: eighths / 8),
@@ -73,14 +75,46 @@ def test_any_spelling_gives_the_canonical_copy_and_stamping_again_changes_nothin
     twice = payloads.stamp(once.withColumn("record_value", F.col("value")).withColumnRenamed("content_key", "key"))
     expected = []
     for document in map(model.parse, texts):
-        stamped = model.canonical(model.with_field(document, ["inputs", "second"], "Y"))
+        stamped = model.canonical(model.with_field(document, STAMP, "Y"))
         expected.append((model.sha256(model.canonical(document)), stamped, stamped))
     assert_same_rows(twice.select("key", "record_value", "value"), expected)
 
 
+def _spelled_at_random(dice, depth=0):
+    """JSON with repeated names, wide objects, odd escapes and layout, and numbers of many lengths."""
+    kind = dice.random() * (0.4 if depth == 0 else 1) + (depth > 2)
+    if kind < 0.33:
+        names = ["inputs", "inputs", "second", "\\u0073econd", "é", "\U0001f600", "\uffff", ""]
+        names += [f"n{number}" for number in range(dice.choice([0, 0, 0, 50]))]
+        chosen = dice.choices(names, k=dice.randrange(len(names) * 2 - 10))
+        colon = dice.choice([":", " : "])
+        return "{" + ",".join(f'"{name}"{colon}{_spelled_at_random(dice, depth + 1)}' for name in chosen) + "}"
+    if kind < 0.37:
+        return "[" + ",\n".join(_spelled_at_random(dice, depth + 1) for _ in range(dice.randrange(3))) + "]"
+    number = f"{dice.choice(['', '-'])}{dice.randrange(10 ** dice.randrange(22))}"
+    texts = ['"N"', '"\\/\\b\\u0000\\u001f\\u00e9"', '"\\"second\\":"', "true", "null"]
+    return dice.choice([number, number + dice.choice([".0", ".10", ".000000001"]), *texts])
+
+
+def test_random_and_damaged_texts_are_read_as_a_strict_parser_reads_them(spark):
+    dice, texts, expected = random.Random(6), [], []
+    for number in range(4000):
+        text = _spelled_at_random(dice)
+        if number % 2:
+            at = dice.randrange(len(text) + 1)
+            text = text[:at] + dice.choice(["", *'{}[],:"\'\\/ \t\x00\x0c\xa00.-+x']) + text[at + dice.randrange(2) :]
+        document = model.parse(text)
+        standard = None if document is model.NOT_JSON else model.canonical(document)
+        valid = model.is_valid(document)
+        texts.append(text)
+        expected.append((text, standard, model.canonical(model.with_field(document, STAMP, "Y")) if valid else None))
+    found = payloads.stamp(payloads.with_content_key(values(spark, *texts)))
+    assert_same_rows(found.select(F.col("record_value").cast("string"), "canonical", "value"), expected)
+
+
 def test_a_long_payload_is_processed_whole(spark):
     document = {"inputs": {"note": 'a "b" ' * 200_000, "second": "N"}, "list": list(range(50_000))}
-    expected = model.canonical(model.with_field(document, ["inputs", "second"], "Y"))
+    expected = model.canonical(model.with_field(document, STAMP, "Y"))
     assert payloads.stamp(values(spark, json.dumps(document))).first()["value"] == expected
 
 
