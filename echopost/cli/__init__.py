@@ -5,16 +5,20 @@ A command is a function of a session and its options. It returns its query if it
 
 import argparse
 import inspect
+import json
 import signal
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from echopost.cli import deliver, ingest, observe, recover
 from echopost.streaming.launch import stopping
 
+_POLL_SECONDS = 2
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per entry of the modules' ``COMMANDS``, described by its docstring."""
@@ -40,8 +44,20 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a parsed command. A stream runs until SIGINT or SIGTERM, or with ``--once`` until it has caught up."""
     if stream := args.run(spark, args):
         with stopping(stream), _stop_request() as stop_requested:
-            while not stop_requested.is_set() and not stream.awaitTermination(1):
-                pass
+            next_batch, ended = 0, False
+            while not ended:
+                ended = stream.awaitTermination(_POLL_SECONDS) or stop_requested.is_set()
+                next_batch = _print_metrics(stream, next_batch)
+
+
+def _print_metrics(stream: StreamingQuery, next_batch: int) -> int:
+    """Print a JSON line for each new micro-batch that sent anything, and return the batch to go on from."""
+    for progress in stream.recentProgress:
+        for metrics in progress.observedMetrics.values():
+            if progress.batchId >= next_batch and any(metrics):
+                print(json.dumps({"batch": progress.batchId, **metrics.asDict()}), flush=True)
+                next_batch = progress.batchId + 1
+    return next_batch
 
 
 @contextmanager

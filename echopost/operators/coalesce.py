@@ -10,7 +10,7 @@ instead. Each block reports the few ways it can end, those reports are chained p
 all blocks are resolved in parallel.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
@@ -43,6 +43,7 @@ def coalesce_pending(pending: DataFrame, per_partition: bool = False, block_ms:
 
 
 def _blocks(pending: DataFrame, block_ms: int) -> DataFrame:
+    """Per payload and block, the ``instants`` at which copies arrive, with those of one millisecond folded."""
     # The null check is the one a later join would add to a single branch, which would keep the two
     # readers of these blocks from sharing their shuffles.
     instants = (
@@ -62,17 +63,17 @@ def _blocks(pending: DataFrame, block_ms: int) -> DataFrame:
 def _inherited_entries(blocks: DataFrame) -> DataFrame:
     """The entry that each block finds open, for the few blocks that find one."""
     outcomes = F.arrow_udf(entry_chains.outcomes, "array<struct<up_to_ms:bigint,opener:bigint,release_ms:bigint>>")
-    inherited = F.arrow_udf(entry_chains.inherited, "array<struct<block:bigint,opener:bigint,release_ms:bigint>>")
-    summary = F.struct(
+    summaries = blocks.select(
+        "scope",
         "block",
         F.array_min("instants.scheduled_ms").alias("first_ms"),
         F.array_min("instants.due_ms").alias("earliest_due_ms"),
         outcomes("instants").alias("outcomes"),
     )
     return (
-        blocks.select("scope", summary.alias("summary"))
-        .groupBy("scope")
-        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-        .where(F.size("summaries") > 1)
-        .select("scope", F.inline(inherited("summaries")))
+        summaries.repartition("scope")
+        .withColumn("blocks", F.count("*").over(Window.partitionBy("scope")))
+        .where(F.col("blocks") > 1)
+        .sortWithinPartitions("scope", "block")
+        .mapInArrow(entry_chains.inherited, "scope binary, block bigint, opener bigint, release_ms bigint")
     )

@@ -5,8 +5,9 @@ instant is released at the earliest due time from there on, and the first arriva
 the next. So every instant has one successor, and the entries are a chain of successors.
 """
 
+import math
 import sys
-from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 # Executors get this module with the task and need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_INHERITED = pa.schema({"scope": pa.binary(), "block": pa.int64(), "opener": pa.int64(), "release_ms": pa.int64()})
+
 
 class _Blocks:
     """All instants of a batch of blocks, end to end. The index ``size`` stands for "none"."""
@@ -61,22 +64,22 @@ def outcomes(instants: pa.Array) -> pa.Array:
     )
 
 
-def inherited(summaries: pa.Array) -> pa.Array:
-    """For each payload's ordered block summaries, the entry that is open when each block begins."""
-    fields = [("block", pa.int64()), ("opener", pa.int64()), ("release_ms", pa.int64())]
-    return pa.array([list(_hand_on(blocks)) for blocks in summaries.to_pylist()], pa.list_(pa.struct(fields)))
-
-
-def _hand_on(summaries: list[dict]):
-    opener, release = None, float("-inf")
-    for summary in summaries:
-        if summary["first_ms"] <= release:
-            yield summary["block"], opener, release
-        release = min(release, summary["earliest_due_ms"])
-        choices = summary["outcomes"]
-        chosen = bisect_right(choices, release, key=lambda outcome: outcome["up_to_ms"])
-        if chosen < len(choices):
-            opener, release = choices[chosen]["opener"], choices[chosen]["release_ms"]
+def inherited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From block summaries in order of payload and time, the entry that is open when a block begins."""
+    scope, opener, release = None, None, -math.inf
+    for batch in batches:
+        found = []
+        summaries = batch.drop_columns("outcomes").to_pylist()
+        for summary, choices in zip(summaries, batch["outcomes"]):
+            if summary["scope"] != scope:
+                scope, release = summary["scope"], -math.inf
+            if summary["first_ms"] <= release:
+                found.append(summary | {"opener": opener, "release_ms": release})
+            release = min(release, summary["earliest_due_ms"])
+            chosen = np.searchsorted(choices.values.field("up_to_ms").to_numpy(), release, side="right")
+            if chosen < len(choices):
+                _, opener, release = choices[chosen].as_py().values()
+        yield pa.RecordBatch.from_pylist(found, _INHERITED)
 
 
 def pieces(instants: pa.Array, open_id: pa.Array, open_release: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echopost.functions.envelope import DELAYED, RESUMED
+from echopost.functions.envelope import DELAYED, IMMEDIATE, RESUMED
 from echopost.operators.copies import as_delayed, as_immediate, both_copies
 from echopost.operators.schedule import as_pending, prepare, resume, with_release_time
 from echopost.policy import DEFAULT_POLICY, Policy, now_ms
@@ -38,6 +38,8 @@ def start_service(
     A micro-batch that the last run left open must be finished under the old wait first. On the wall
     clock that happens here.
 
+    The query's progress reports what each micro-batch sent, in its observed metrics ``deliveries``.
+
     Args:
         backlog: Pending copies of another service to take over. Only the first start loads them.
         started_ms: When this run began on a recorded clock, which cannot be before the last one
@@ -59,7 +61,7 @@ def start_service(
     copies = copies.unionByName(as_delayed(released), allowMissingColumns=True)
     if run_no is not None:
         copies = copies.withColumn("run_no", F.lit(run_no))
-    return start_appending(copies, outlets, checkpoint, feed.pace)
+    return start_appending(_with_metrics(copies), outlets, checkpoint, feed.pace)
 
 
 def read_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -117,3 +119,15 @@ def _at_release(released: DataFrame, feed: Feed, started_ms: int | None = None)
     if started_ms is not None:
         return released.withColumn("release_ms", F.greatest("release_ms", F.lit(started_ms + 1)))
     return released
+
+
+def _with_metrics(copies: DataFrame) -> DataFrame:
+    is_first, scheduled = F.col("emission") == IMMEDIATE, F.col("scheduled_ms")
+    return copies.observe(
+        "deliveries",
+        F.count_if(is_first).alias("first_copies"),
+        F.count_if(~is_first).alias("second_copies"),
+        F.count("reject_reason").alias("rejects"),
+        F.max(F.when(is_first, scheduled - F.col("record_ms"))).alias("max_lag_ms"),
+        F.max(F.when(~is_first, F.unix_millis("record_ts") - scheduled)).alias("max_hold_ms"),
+    )

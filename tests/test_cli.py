@@ -93,8 +93,9 @@ def test_jobs_on_stored_tables_write_their_output(spark, run, outlets, data_dirs
     assert not outlets.output.read(spark).isEmpty()
 
 
-def test_another_process_can_list_what_is_pending(run, tmp_path):
+def test_the_service_reports_what_it_sent_and_another_process_what_is_pending(run, tmp_path, capsys):
     run("serve --source @input --output @output --quarantine @bad --checkpoint @service --wait 9e9 --once")
+    assert '"first_copies": 2, "second_copies": 0, "rejects": 1' in capsys.readouterr().out
     command = [sys.executable, "-m", "echopost", "pending", "--checkpoint", str(tmp_path / "service")]
     settings = {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
     listing = subprocess.check_output(command, cwd=Path(__file__).parents[1], env=os.environ | settings, timeout=180)
