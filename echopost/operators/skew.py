@@ -14,7 +14,7 @@ ID_BLOCK = 8192
 # Hot keys are looked for among this share of a join's rows, and must turn up there this often.
 _PROBED_SHARE = 0.01
 _MIN_SIGHTINGS = 10
-_WAYS_PER_TASK = 8
+_PIECES_PER_TASK = 8
 
 Total = tuple[Callable[[str], Column], Column]
 
@@ -75,21 +75,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, ho
     that would crowd a task are dealt out by the column ``salt``, and only those keys' table rows are
     repeated. Finding them reads ``rows`` once more. The result is always that of a plain join.
     """
-    if _will_be_broadcast(table):
-        return rows.join(table, list(keys), how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _WAYS_PER_TASK
     key_hash = F.xxhash64(*keys)
-    hot = key_hash.isin(_frequent(rows, key_hash, ways))
-    dealt = rows.withColumn("_way", F.when(hot, F.pmod(F.hash(salt), F.lit(ways))).otherwise(0))
-    repeated = table.withColumn("_way", F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0))))
+    hot = {} if _will_be_broadcast(table) else _ways_of_hot_keys(rows, key_hash)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    ways_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    ways = F.when(key_hash.isin(*hot), F.element_at(ways_by_hash, key_hash)).otherwise(1)
+    dealt = rows.withColumn("_way", F.pmod(F.hash(salt), ways))
+    repeated = table.withColumn("_way", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated, [*keys, "_way"], how).drop("_way")
 
 
-def _frequent(rows: DataFrame, value: Column, one_in: int) -> list[int]:
-    """The values that seem to have more than one in ``one_in`` rows. There are fewer than that many."""
-    counts, count = rows.sample(_PROBED_SHARE, seed=0).groupBy(value.alias("value")).count(), F.col("count")
-    frequent = counts.where((count >= _MIN_SIGHTINGS) & (count * one_in > counts.agg(F.sum(count)).scalar()))
-    return [row["value"] for row in frequent.collect()]
+def _ways_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Into how many pieces to cut each key that is larger than one. Their total is bounded by the tasks."""
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+    sightings, count = rows.sample(_PROBED_SHARE, seed=0).groupBy(key_hash.alias("key")).count(), F.col("count")
+    ways = F.ceil(count * pieces / sightings.agg(F.sum(count)).scalar())
+    hot = sightings.where(count >= _MIN_SIGHTINGS).select("key", ways.alias("ways")).where(F.col("ways") > 1)
+    return dict(hot.collect())
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:

@@ -18,18 +18,28 @@ def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_sent_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every payload went out twice, and how far apart."""
+    """Whether every payload went out twice, and how far apart.
+
+    One row per payload, whose ``status`` is ``paired``, ``uneven``, ``first_only`` or ``second_only``.
+    """
     return deliveries.pair_sent_copies(_sent(spark, data_dir))
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the store says was released, against the second copies that reached the output."""
+    """What the store says was released, against the second copies that reached the output.
+
+    One row per store key: ``unsent`` if it has more deletes than copies, ``undeleted`` if fewer, else
+    ``balanced``.
+    """
     data = Dataset(spark, data_dir)
     return deliveries.reconcile_deliveries(data.table("payload_changelog"), data.table("sent_records"))
 
 
 def resend_missing_copies(spark: SparkSession, data_dir: str, at_ms: int = TAKEOVER_MS) -> DataFrame:
-    """Send the second copy of payloads that went out once and no longer wait in the store."""
+    """Send the second copy of payloads that went out once and no longer wait in the store.
+
+    Each goes out with the text of its first copy, under the key that it was last stored with.
+    """
     work, changes = Workspace(spark, "resend"), Dataset(spark, data_dir).table("payload_changelog", parsed=True)
     recovery.resend_missing_copies(_sent(spark, data_dir), changes, work.output, at_ms)
     return as_deliveries(work.output.read(spark, schemas.COPY)).select(
@@ -38,17 +48,27 @@ def resend_missing_copies(spark: SparkSession, data_dir: str, at_ms: int = TAKEO
 
 
 def takeover_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New input records that the earlier service had already passed on."""
+    """New input records that the earlier service had already passed on.
+
+    A record counts if a first copy has its key, time and stamped payload. ``second_sent`` tells whether
+    the second copy went out too, in which case nothing more is owed for it.
+    """
     return deliveries.takeover_overlap(Dataset(spark, data_dir).table("input_records"), _sent(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable tenth of the output, with all copies of a payload kept together."""
+    """A repeatable tenth of the output, with all copies of a payload kept together.
+
+    A payload is chosen by a hash of its content, so every audit picks the same ones.
+    """
     return deliveries.audit_sample(_sent(spark, data_dir))
 
 
 def dedupe_sent_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the output into a clean one, without accidental repeats but with the second copies."""
+    """Stream the output into a clean one, without accidental repeats but with the second copies.
+
+    One row per combination of key, value and time, however far apart its repeats arrive.
+    """
     work, sent = Workspace(spark, "dedupe"), Dataset(spark, data_dir).stream("sent_records")
     consumers.start_deduplication(sent, work.output, work.checkpoint).awaitTermination()
     return work.output.read(spark, f"{schemas.SENT_RECORD}, emission string").select(
@@ -57,7 +77,10 @@ def dedupe_sent_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_copy_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the output up to its last row, and alert where a second copy did not follow in time."""
+    """Watch the output up to its last row, and alert where a second copy did not follow in time.
+
+    One row per first copy whose ``deadline_ms``, ten seconds after the second was due, passed unanswered.
+    """
     work = Workspace(spark, "missing-copies")
     replay = Replay(_sent(spark, data_dir), work.path("replay"), drain=False)
     replay.play(monitors.start_missing_copy_alerts(replay.feed(), work.output, work.checkpoint))
@@ -65,7 +88,11 @@ def missing_copy_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_operations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the doubled output into a table of current subscriptions."""
+    """Stream the doubled output into a table of current subscriptions.
+
+    Of a subscription's operations the one with the latest start time counts, so a second copy undoes
+    nothing.
+    """
     work, sent = Workspace(spark, "subscriptions"), Dataset(spark, data_dir).stream("sent_records", parsed=True)
     consumers.start_subscriptions(sent, work.table, work.checkpoint).awaitTermination()
     return consumers.read_subscriptions(spark, work.table)

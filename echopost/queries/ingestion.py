@@ -20,7 +20,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write typed requests as keyed JSON records in the input topic's format."""
+    """Write typed requests as keyed JSON records in the input topic's format.
+
+    One unstamped record per request, as read back. Null members are written as JSON null.
+    """
     work = Workspace(spark, "publish")
     ingest.publish_requests(spark.read.parquet(Dataset(spark, data_dir).path("typed_requests")), work.output)
     return work.output.read(spark).select(
@@ -29,7 +32,11 @@ def publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_input_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw topic in folders by arrival day and hour, and sum up what the archive holds."""
+    """Land the raw topic in folders by arrival day and hour, and sum up what the archive holds.
+
+    One row per UTC day, hour and partition, with the counts, offsets and bytes to check against the
+    source.
+    """
     work = Workspace(spark, "archive")
     start_archive(Dataset(spark, data_dir).stream("input_records"), work.table, work.checkpoint).awaitTermination()
     archive = spark.read.schema(schemas.ARCHIVED_RECORD).parquet(work.table)
@@ -45,12 +52,19 @@ def archive_input_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw keys and values as a typed table of the usual payload's fields."""
+    """Raw keys and values as a typed table of the usual payload's fields.
+
+    One row per record. Nothing is converted: a member that is absent or of another type gives null.
+    """
     return payloads.decode_records(_records(spark, data_dir))
 
 
 def decode_with_schema(spark: SparkSession, data_dir: str, schema: str = schemas.VERSION_2_PAYLOAD) -> DataFrame:
-    """The payloads under a schema of the caller's choice; by default, the members that version 2 added."""
+    """The payloads under a schema of the caller's choice; by default, the members that version 2 added.
+
+    Unlike in :func:`decode_records`, Spark's casts apply, so ``"1"`` fits a number. What does not fit is
+    null.
+    """
     return payloads.with_typed_payload(_records(spark, data_dir), schema).select("record_id", "payload.*")
 
 
@@ -70,7 +84,10 @@ def convert_topic(spark: SparkSession, data_dir: str, format: str = "json") -> D
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the topic into valid records and a quarantine, and list the quarantine with its reasons."""
+    """Split the topic into valid records and a quarantine, and list the quarantine with its reasons.
+
+    Records are left byte for byte as they came, so that they can be repaired and sent in again.
+    """
     work = Workspace(spark, "quarantine")
     ingest.quarantine_invalid(_records(spark, data_dir), work.outlets)
     return work.quarantine.read(spark, schemas.REJECT).select(
@@ -79,7 +96,10 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redrive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the payloads of records that were rejected for being batched or encoded twice."""
+    """Recover the payloads of records that were rejected for being batched or encoded twice.
+
+    One row per valid payload found, unstamped. ``item_no`` is its place in the batch.
+    """
     work = Workspace(spark, "redrive")
     ingest.redrive(_records(spark, data_dir), work.outlets)
     return work.output.read(spark, schemas.RECOVERED_RECORD).select(
@@ -95,15 +115,24 @@ def redrive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_nested_field(
     spark: SparkSession, data_dir: str, pointer: str = "/meta/delivery/mode", value: Any = "twice"
 ) -> DataFrame:
-    """Set a nested field in every payload, creating missing parents and keeping all else."""
+    """Set a nested field in every payload, creating missing parents and keeping all else.
+
+    ``status`` is ``set``, ``not_object``, or ``blocked`` if a parent is neither null nor an object.
+    """
     return payloads.set_json_field(_records(spark, data_dir), pointer, value).select("record_id", "status", "value")
 
 
 def content_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical text of each JSON value, and a key that depends on nothing else."""
+    """The canonical text of each JSON value, and a key that depends on nothing else.
+
+    One row per record, whatever its JSON type. Both columns are null for a value that is not JSON.
+    """
     return payloads.with_content_key(_records(spark, data_dir)).select("record_id", "canonical", "content_key")
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the payloads carry, and when each was first and last seen."""
+    """The fields and types that the payloads carry, and when each was first and last seen.
+
+    One row per path and JSON type, at any depth, to notice when producers change their format.
+    """
     return schema_profile.payload_schema_profile(_records(spark, data_dir))

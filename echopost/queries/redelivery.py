@@ -32,14 +32,22 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redeliver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-deliver the stored topic in one batch: both copies of each valid record and when they go out."""
+    """Re-deliver the stored topic in one batch: both copies of each valid record and when they go out.
+
+    Two rows per valid record, told apart by ``emission``, with the key, payload, time and number of
+    headers as they were written. Invalid records go to the quarantine and give no row.
+    """
     work = Workspace(spark, "backfill")
     backfill(_records(spark, data_dir), work.outlets)
     return as_deliveries(work.output.read(spark, schemas.COPY)).select(*_DELIVERY, "header_count")
 
 
 def redeliver_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service on the wall clock until the topic is read and all that is due has gone out."""
+    """Run the service on the wall clock until the topic is read and all that is due has gone out.
+
+    The rows are those of :func:`redeliver_backfill`, except that a second copy carries the real time of
+    its release. A record that is not yet due stays in the checkpoint and has only its first copy.
+    """
     work = Workspace(spark, "live")
     feed = wall_clock(Dataset(spark, data_dir).stream("input_records", parsed=True), UNTIL_CAUGHT_UP)
     start_service(feed, work.outlets, work.checkpoint).awaitTermination()
@@ -47,7 +55,11 @@ def redeliver_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redeliver_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic on its recorded arrival clock, for output that is the same on every run."""
+    """Stream the topic on its recorded arrival clock, for output that is the same on every run.
+
+    The rows are those of :func:`redeliver_backfill`, but made by the streaming service, which ends with
+    no state.
+    """
     work = Workspace(spark, "replay")
     replay = Replay(_records(spark, data_dir), work.path("replay"))
     replay.play(start_service(replay.feed(), work.outlets, work.checkpoint))
@@ -65,7 +77,10 @@ def _two_runs(records: DataFrame, work: Workspace, stop_ms: int, restart_ms: int
 def redeliver_across_restart(
     spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS, restart_ms: int = RESTART_MS
 ) -> DataFrame:
-    """Stop the service with copies pending and start it again; each copy names the run that sent it."""
+    """Stop the service with copies pending and start it again; each copy names the run that sent it.
+
+    Copies that fall due while the service is down go out a millisecond after it is back.
+    """
     sent = _two_runs(_records(spark, data_dir), Workspace(spark, "restart"), stop_ms, restart_ms, DEFAULT_POLICY)
     return as_deliveries(sent).select(*_DELIVERY, "run_no")
 
@@ -77,7 +92,11 @@ def restart_with_new_wait(
     restart_ms: int = RESTART_MS,
     new_wait: timedelta = timedelta(minutes=2),
 ) -> DataFrame:
-    """Change the wait at a restart, and list each second copy with the schedule it went out on."""
+    """Change the wait at a restart, and list each second copy with the schedule it went out on.
+
+    ``phase`` is ``before`` for copies that the first run sent, ``resumed`` for those it left pending and
+    ``after`` for later arrivals. ``hold_s`` counts from the latest scheduling.
+    """
     sent = _two_runs(_records(spark, data_dir), Workspace(spark, "new-wait"), stop_ms, restart_ms, Policy(new_wait))
     emission = F.col("emission")
     phase = F.when(emission == envelope.RESUMED, "resumed").when(F.col("run_no") == 1, "before").otherwise("after")
@@ -93,14 +112,21 @@ def _run_until(records: DataFrame, work: Workspace, stop_ms: int) -> None:
 
 
 def pending_from_checkpoint(spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS) -> DataFrame:
-    """Stop the service and read from its saved state which second copies it still owes."""
+    """Stop the service and read from its saved state which second copies it still owes.
+
+    The rows come from the state store alone, and the service can still be restarted afterwards.
+    """
     work = Workspace(spark, "stopped")
     _run_until(_records(spark, data_dir), work, stop_ms)
     return read_pending(spark, work.checkpoint).select("record_id", "content_key", "value", "record_ms", "release_ms")
 
 
 def account_for_records(spark: SparkSession, data_dir: str, stop_ms: int = STOP_MS) -> DataFrame:
-    """Stop the service and check that every record so far is delivered, pending or in quarantine."""
+    """Stop the service and check that every record so far is delivered, pending or in quarantine.
+
+    One row per partition and ``fate``. Any fate but those three is a fault, and ``first_record_id`` says
+    where to look.
+    """
     work, records = Workspace(spark, "accounts"), _records(spark, data_dir)
     _run_until(records, work, stop_ms)
     fates = accounts.record_fates(
@@ -113,7 +139,11 @@ def account_for_records(spark: SparkSession, data_dir: str, stop_ms: int = STOP_
 
 
 def redeliver_with_takeover(spark: SparkSession, data_dir: str, takeover_ms: int = TAKEOVER_MS) -> DataFrame:
-    """Release what a stopped earlier service still held while re-delivering the new input."""
+    """Release what a stopped earlier service still held while re-delivering the new input.
+
+    A stored entry goes out once, as ``resumed``, under its store key and with its payload verbatim. Its
+    ``source_id`` is its schedule's ``change_id``; that of a new record's copies is its ``record_id``.
+    """
     work, data = Workspace(spark, "takeover"), Dataset(spark, data_dir)
     backlog = recovery.take_over_stores(
         data.table("payload_changelog"), data.table("schedule_changelog"), work.path("stores"), takeover_ms
@@ -126,14 +156,21 @@ def redeliver_with_takeover(spark: SparkSession, data_dir: str, takeover_ms: int
 
 
 def redeliver_coalesced_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-deliver in one batch, with one second copy for equal payloads that wait together anywhere."""
+    """Re-deliver in one batch, with one second copy for equal payloads that wait together anywhere.
+
+    Every record has its first copy. A shared second copy has the id of the record that came first, the
+    earliest due time among them, and their number as ``merged``.
+    """
     work = Workspace(spark, "coalesced-backfill")
     coalesced_backfill(_records(spark, data_dir), work.outlets)
     return as_deliveries(work.output.read(spark, schemas.MERGED_COPY)).select(*_DELIVERY, "merged")
 
 
 def redeliver_coalesced_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic, with one second copy for equal payloads that wait together in a partition."""
+    """Stream the topic, with one second copy for equal payloads that wait together in a partition.
+
+    The rows have the form of :func:`redeliver_coalesced_backfill`.
+    """
     work = Workspace(spark, "coalesced-stream")
     replay = Replay(_records(spark, data_dir), work.path("replay"))
     replay.play(start_coalescing_service(replay.feed(), work.outlets, work.checkpoint))
@@ -143,7 +180,11 @@ def redeliver_coalesced_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def redeliver_hourly_runs(
     spark: SparkSession, data_dir: str, cutoffs_ms: Sequence[int] = HOURLY_CUTOFFS_MS
 ) -> DataFrame:
-    """Re-deliver by scheduled runs, and show which run sent each copy; a pending one has none."""
+    """Re-deliver by scheduled runs, and show which run sent each copy; a pending one has none.
+
+    One row per valid record, from the output and the pending table after the last run. That run also
+    takes whatever arrived after its cutoff.
+    """
     work = Workspace(spark, "hourly")
     records = Dataset(spark, data_dir).table("input_records", parsed=True, slices=len(cutoffs_ms))
     runs = ScheduledRedelivery(spark, work.outlets, work.path("state"))
@@ -159,14 +200,20 @@ def redeliver_hourly_runs(
 
 
 def redeliver_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-deliver requests with a declared schema, keeping their payload in typed columns."""
+    """Re-deliver requests with a declared schema, keeping their payload in typed columns.
+
+    Two rows per request, however often it was exported. A null ``inputs`` is created to hold the stamp.
+    """
     work = Workspace(spark, "typed")
     typed_backfill(spark.read.parquet(Dataset(spark, data_dir).path("typed_requests")), work.output)
     return work.output.read(spark, schemas.REQUEST_COPY)
 
 
 def delay_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use the service as a plain delay queue: every record comes out once, unchanged, when it is due."""
+    """Use the service as a plain delay queue: every record comes out once, unchanged, when it is due.
+
+    Payloads are not looked at, so null and broken ones are delayed like any other.
+    """
     work = Workspace(spark, "delay")
     replay = Replay(Dataset(spark, data_dir).table("input_records"), work.path("replay"))
     replay.play(start_delay_queue(replay.feed(), work.output, work.checkpoint))
@@ -176,7 +223,10 @@ def delay_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each record: how much of the wait was spent on arrival, and how long it will be held."""
+    """For each record: how much of the wait was spent on arrival, and how long it will be held.
+
+    A record is ``overdue`` if its lag exceeds the wait. Both of its copies then go out back to back.
+    """
     scheduled = schedule.with_release_time(Dataset(spark, data_dir).table("input_records"))
     return schedule.with_hold_time(schedule.with_arrival_lag(scheduled)).select(
         "record_id", "lag_ms", "overdue", "release_ms", "remaining_ms", "reported_lag_s", "hold_s"
@@ -184,7 +234,10 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_backlog(spark: SparkSession, data_dir: str, moment_ms: int = STOP_MS) -> DataFrame:
-    """The records that had arrived but were not yet released at a moment."""
+    """The records that had arrived but were not yet released at a moment.
+
+    This is worked out from the stored topic, so it needs no checkpoint and can look at any past moment.
+    """
     return schedule.pending_at(Dataset(spark, data_dir).table("input_records"), moment_ms).select(
         "record_id", "content_key", "value", "wait_ms", "scheduled_ms", "record_ms", "release_ms"
     )

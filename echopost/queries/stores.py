@@ -15,7 +15,11 @@ from echopost.streaming.consumers import read_store_mirror, start_store_mirror
 
 
 def restore_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both stores from their changelogs, and show which entries are complete."""
+    """Rebuild both stores from their changelogs, and show which entries are complete.
+
+    One row per entry that either store still holds. Only those with the ``status`` ``complete`` can be
+    resumed.
+    """
     work, data = Workspace(spark, "restore"), Dataset(spark, data_dir)
     folders = work.path("backlog"), work.path("set_aside")
     recovery.restore_stores(data.table("payload_changelog"), data.table("schedule_changelog"), *folders)
@@ -23,7 +27,10 @@ def restore_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_backlog(spark: SparkSession, data_dir: str, at_ms: int = TAKEOVER_MS) -> DataFrame:
-    """Reschedule the stored entries that have no timer yet, and list their new schedules."""
+    """Reschedule the stored entries that have no timer yet, and list their new schedules.
+
+    Each is due by its own record time and the wait that holds now, whatever wait it was stored with.
+    """
     work, data = Workspace(spark, "resume"), Dataset(spark, data_dir)
     restored = restore(data.table("payload_changelog"), data.table("schedule_changelog"))
     recovery.resume_schedules(restored, data.table("active_timers"), work.table, at_ms)
@@ -34,7 +41,10 @@ def resume_backlog(spark: SparkSession, data_dir: str, at_ms: int = TAKEOVER_MS)
 
 
 def export_backlog(spark: SparkSession, data_dir: str, moment_ms: int = STOP_MS) -> DataFrame:
-    """Write what is pending at a moment as the two changelogs that a store-based service starts from."""
+    """Write what is pending at a moment as the two changelogs that a store-based service starts from.
+
+    One put per ``store`` and entry. Equal payloads of a partition share an entry.
+    """
     work = Workspace(spark, "export")
     pending = schedule.pending_at(Dataset(spark, data_dir).table("input_records"), moment_ms)
     recovery.export_backlog(pending, work.path(PAYLOAD_STORE), work.path(SCHEDULE_STORE))
@@ -46,34 +56,54 @@ def export_backlog(spark: SparkSession, data_dir: str, moment_ms: int = STOP_MS)
 
 
 def mirror_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the payload store's puts and deletes into a table of what is pending."""
+    """Stream the payload store's puts and deletes into a table of what is pending.
+
+    One row per entry whose latest change is a put, in whatever order the changes came.
+    """
     work, changes = Workspace(spark, "mirror"), Dataset(spark, data_dir).stream("payload_changelog")
     start_store_mirror(changes, work.table, work.checkpoint).awaitTermination()
     return read_store_mirror(spark, work.table)
 
 
 def entry_hold_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored entry's life, with the seconds from its latest scheduling to its release."""
+    """Each stored entry's life, with the seconds from its latest scheduling to its release.
+
+    A life is a run of puts up to the next delete. One that is still pending has no ``released_ms``.
+    """
     return stores.entry_hold_times(Dataset(spark, data_dir).table("schedule_changelog"))
 
 
 def release_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How early or late entries were released, per partition and hour."""
+    """How early or late entries were released, per partition and hour.
+
+    The percentiles are exact. A release counts as ``late`` if it is over a second after its due time.
+    """
     return stores.release_punctuality(Dataset(spark, data_dir).table("schedule_changelog"))
 
 
 def store_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store keys that different payloads shared, and the pending payloads lost that way."""
+    """Store keys that different payloads shared, and the pending payloads lost that way.
+
+    A 32-bit key lets one payload overwrite another, whose second copy then never goes out.
+    """
     return stores.store_key_collisions(Dataset(spark, data_dir).table("payload_changelog", parsed=True))
 
 
 def parse_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the workers' raw log lines into a typed table."""
+    """Load the workers' raw log lines into a typed table.
+
+    One row per line. Its ``kind`` is ``lag``, ``sent``, ``resume``, ``state`` or, for anything else,
+    ``other``.
+    """
     work = Workspace(spark, "logs")
     load_logs(Dataset(spark, data_dir).table("service_logs"), work.output)
     return work.output.read(spark, PARSED_LINE).drop("line_text")
 
 
 def worker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's outages, with their length and the number of entries resumed afterwards."""
+    """Each worker's outages, with their length and the number of entries resumed afterwards.
+
+    An outage lasts from leaving the state RUNNING to the next return to it, and has no ``up_ms`` without
+    one.
+    """
     return logs.worker_outages(Dataset(spark, data_dir).table("service_logs"))

@@ -22,17 +22,27 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, how many records arrive, are released and stay pending."""
+    """Minute by minute, how many records arrive, are released and stay pending.
+
+    Only minutes with an arrival or a release have a row. ``pending`` is the backlog at the minute's end.
+    """
     return capacity.backlog_timeline(_records(spark, data_dir))
 
 
 def peak_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most records and bytes that each partition ever has pending."""
+    """The most records and bytes that each partition ever has pending.
+
+    Both are exact to the millisecond, and are what the service's state must be sized for.
+    """
     return capacity.peak_backlog(_records(spark, data_dir))
 
 
 def compare_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate waits compared by overdue records, hold time and peak backlog."""
+    """Candidate waits compared by overdue records, hold time and peak backlog.
+
+    A longer wait leaves fewer records overdue but needs more state. The candidates run from ten seconds
+    to a day.
+    """
     return capacity.compare_waits(_records(spark, data_dir))
 
 
@@ -42,69 +52,111 @@ def output_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty keys that put the most records through the service."""
+    """The twenty keys that put the most records through the service.
+
+    ``share`` is of all valid records, and ``held_ms`` is the sum of their holds.
+    """
     return capacity.hot_keys(_records(spark, data_dir))
 
 
 def producer_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact lag percentiles of each producer."""
+    """Exact lag percentiles of each producer.
+
+    A slow producer shortens its records' holds, and one whose clock is ahead stretches them.
+    """
     return lag.producer_lag_profile(_envelopes(spark, data_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated lag quantiles per hour and overall."""
+    """Estimated lag quantiles per hour and overall.
+
+    The overall row has no ``hour_ms``. An estimate's rank is off by at most 0.05% of the records.
+    """
     return lag.approx_lag_quantiles(_envelopes(spark, data_dir))
 
 
 def overdue_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of a partition in which every record arrived overdue."""
+    """Stretches of a partition in which every record arrived overdue.
+
+    There the wait had no effect. A stretch ends at the first record that is on time, not at a missing
+    offset.
+    """
     return lag.overdue_episodes(_envelopes(spark, data_dir))
 
 
 def partition_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets, disordered record times and idle spells of each partition."""
+    """Missing offsets, disordered record times and idle spells of each partition.
+
+    Run it on a stored topic before a replay, to see whether the copy is whole.
+    """
     return lag.partition_log_health(_envelopes(spark, data_dir))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads that came in more than once, and how often their copies waited together."""
+    """Payloads that came in more than once, and how often their copies waited together.
+
+    Those that waited together are what coalescing would merge, over the topic or within a partition.
+    """
     return duplicates.duplicate_payloads(_records(spark, data_dir))
 
 
 def timer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timers that duplicates would leave without an entry, or make fire early, in a store-based service."""
+    """The timers that duplicates would leave without an entry, or make fire early, in a store-based service.
+
+    This shows how much such a service suffers on the traffic, and so whether it needs replacing.
+    """
     return duplicates.timer_faults(_records(spark, data_dir))
 
 
 def looped_back_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output that was fed back into the input, traced to the record it came from."""
+    """Output that was fed back into the input, traced to the record it came from.
+
+    One row per record that came in already stamped after its unstamped form, with the latest such source.
+    """
     return duplicates.looped_back_records(_records(spark, data_dir))
 
 
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of different payloads per hour and so far."""
+    """Estimated number of different payloads per hour and so far.
+
+    Against the exact ``records`` it gives the rate of duplicates. Estimates are within about one percent.
+    """
     return duplicates.approx_distinct_payloads(_records(spark, data_dir))
 
 
 def stale_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second copies that go out after a newer operation on the same subscription."""
+    """Second copies that go out after a newer operation on the same subscription.
+
+    A consumer that applies copies as they come would let each of these undo the newer operation.
+    """
     return overtaking.stale_redeliveries(_records(spark, data_dir))
 
 
 def causation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's cause, the record that began its chain, and the steps between."""
+    """Each record's cause, the record that began its chain, and the steps between.
+
+    A record's ``caused-by`` header names the ``correlationId`` of its cause. Chains that loop have no
+    root.
+    """
     return causation.causation_chains(_records(spark, data_dir))
 
 
 def lag_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table of lag per partition and minute."""
+    """Stream the topic into a table of lag per partition and minute.
+
+    Every record counts, valid or not, however late it comes.
+    """
     work, records = Workspace(spark, "lag-monitor"), Dataset(spark, data_dir).stream("input_records")
     monitors.start_lag_monitor(records, work.table, work.checkpoint).awaitTermination()
     return monitors.read_lag_metrics(spark, work.table)
 
 
 def reject_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic and alert where a producer sends many records that cannot be processed."""
+    """Stream the topic and alert where a producer sends many records that cannot be processed.
+
+    An alert needs two rejects that make up a fifth of the producer's records, in ten minutes that slide
+    by five.
+    """
     work = Workspace(spark, "reject-alerts")
     replay = Replay(_records(spark, data_dir).select("record_value", "headers", "arrival_ts"), work.path("replay"))
     replay.play(monitors.start_reject_alerts(replay.feed(), work.output, work.checkpoint))
@@ -112,7 +164,10 @@ def reject_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resend_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic and report runs in which the same payload keeps coming in."""
+    """Stream the topic and report runs in which the same payload keeps coming in.
+
+    A run has at least three copies, each within a minute of the one before, and points to a retry storm.
+    """
     work = Workspace(spark, "bursts")
     replay = Replay(_records(spark, data_dir).select("record_value", "arrival_ts"), work.path("replay"))
     replay.play(monitors.start_burst_watch(replay.feed(), work.output, work.checkpoint))
@@ -120,29 +175,46 @@ def resend_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_payloads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through a sketch of fixed size to find its most repeated payloads."""
+    """Stream the topic through a sketch of fixed size to find its most repeated payloads.
+
+    Every payload with half a percent of the valid records is listed. Their content keys are hot in the
+    output.
+    """
     work, records = Workspace(spark, "heavy-payloads"), Dataset(spark, data_dir).stream("input_records", parsed=True)
     monitors.start_heavy_payload_watch(records, work.table, work.checkpoint).awaitTermination()
     return monitors.read_heavy_payloads(spark, work.table)
 
 
 def overdue_risk_model(spark: SparkSession, data_dir: str, cutoff_ms: int = RISK_CUTOFF_MS) -> DataFrame:
-    """Learn from earlier arrivals which records come overdue, and score the later ones."""
+    """Learn from earlier arrivals which records come overdue, and score the later ones.
+
+    One row per record from the cutoff on, with its predicted ``risk`` beside whether it was ``overdue``.
+    """
     return overdue_risk.held_out_risk(_envelopes(spark, data_dir), cutoff_ms)
 
 
 def arrival_forecast(spark: SparkSession, data_dir: str, from_ms: int = FORECAST_FROM_MS) -> DataFrame:
-    """Forecast each partition's arrivals per minute for an hour, beside what really came."""
+    """Forecast each partition's arrivals per minute for an hour, beside what really came.
+
+    Only arrivals before that hour are learnt from.
+    """
     return forecast.forecast_arrivals(_envelopes(spark, data_dir), from_ms)
 
 
 def lag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods of unusual lag, put down to a stalled reader, a drifting clock or an offline sender."""
+    """Periods of unusual lag, put down to a stalled reader, a drifting clock or an offline sender.
+
+    One row per episode, with its ``cause``. Producers whose clock is wrong throughout have one too.
+    """
     return anomalies.lag_anomalies(_envelopes(spark, data_dir))
 
 
 def payload_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of payloads with a similar shape, broken ones too, and who sends them."""
+    """Families of payloads with a similar shape, broken ones too, and who sends them.
+
+    One row per family. A family with many ``rejected`` records and one ``top_producer`` names the
+    culprit.
+    """
     return families.payload_families(_records(spark, data_dir))
 
 

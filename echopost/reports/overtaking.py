@@ -27,14 +27,16 @@ _SPAN = ["subscription_id", "power", "span"]
 _HELD = ["record_id", "subscription_id", "release_ms"]
 
 # Blocks and spans are 2 ** power milliseconds wide. A block is a single millisecond if none of these fits.
-_BLOCK_POWERS = list(range(6, 22, 2))
+_BLOCK_POWERS = list(range(6, 23))
 _ROWS_PER_CALL = 20_000
+_MAX_BLOCK_ROWS = 1_000_000
 
 
-def stale_redeliveries(records: DataFrame, policy: Policy = DEFAULT_POLICY, block_rows: int = 100_000) -> DataFrame:
+def stale_redeliveries(records: DataFrame, policy: Policy = DEFAULT_POLICY, block_rows: int | None = None) -> DataFrame:
     """Each overtaken record, with the number of its overtakers and the newest of them.
 
-    ``block_rows`` is the most rows that a block may have. It changes the cost, never the result.
+    ``block_rows`` is the most rows that a block may have, by default half of a core's share within what
+    fits in memory. It changes the cost, never the result.
     """
     operations = materialize(
         with_document(records)
@@ -49,7 +51,9 @@ def stale_redeliveries(records: DataFrame, policy: Policy = DEFAULT_POLICY, bloc
             timing.due_ms(policy.wait_ms).alias("release_ms"),
         )
     )
-    calls = max(math.ceil(operations.count() / _ROWS_PER_CALL), 1)
+    total, cores = operations.count(), records.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or min(max(total // (2 * cores), _ROWS_PER_CALL), _MAX_BLOCK_ROWS)
+    calls = max(math.ceil(total / _ROWS_PER_CALL), 1)
     busy = materialize(operations.groupBy("subscription_id").count().where(F.col("count") > block_rows))
     if busy.isEmpty():
         return _counted_in_blocks(_as_one_block(operations), calls).drop("newest_ms")

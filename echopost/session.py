@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to a few folders at once then needs no sort of its payloads.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Nor does a join, once Spark has measured that every part of its other side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from echopost.functions import envelope, timing
 
+FORMAT = "kafka"
+
 # Spark's Kafka sink cannot set a record's time, so a time that must be kept travels in a header.
 TIME_HEADER = "record-ms"
 REASON_HEADER = "reject-reason"
@@ -45,12 +47,12 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All that the topic holds now."""
-        return from_kafka(spark.read.load(format="kafka", **self.reader_options(spark)))
+        return from_kafka(spark.read.load(format=FORMAT, **self.reader_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, a bounded number of records in each micro-batch."""
         bound = {"maxOffsetsPerTrigger": str(spark.sparkContext.defaultParallelism * _STREAM_RECORDS_PER_CORE)}
-        return from_kafka(spark.readStream.load(format="kafka", **bound | self.reader_options(spark)))
+        return from_kafka(spark.readStream.load(format=FORMAT, **bound | self.reader_options(spark)))
 
     def written(self, spark: SparkSession, schema: str) -> None:
         """A broker keeps no record ids, so it cannot say what was sent before."""
@@ -59,7 +61,7 @@ class KafkaTopic:
     def append(self, records: DataFrame, label: str | None = None) -> None:
         """Send records. A broker knows no labels, so a batch that is retried goes out again."""
         messages = to_kafka(in_sending_order(records) if self.keep_order else records)
-        messages.write.save(format="kafka", mode="append", **self.writer_options())
+        messages.write.save(format=FORMAT, mode="append", **self.writer_options())
 
 
 def read_connection(path: str) -> dict[str, str]:

@@ -8,8 +8,10 @@ import pytest
 
 from echopost.policy import now_ms
 from echopost.queries import audits, ingestion, redelivery, traffic
+from echopost.reports.duplicates import approx_distinct_payloads
 from tests.brute_force import redelivery as brute_force
 from tests.brute_force.model import HOUR, WAIT, Tables, at, groups, text
+from tests.helpers import add_file, record
 
 
 @pytest.fixture(params=["awkward", "sf0.01", "empty"])
@@ -62,6 +64,12 @@ def test_distinct_payloads_are_within_five_percent(spark, tables):
     assert not hours
 
 
+def test_distinct_payloads_add_up_over_months(spark, tmp_path):
+    rows = [record(n, b'{"n":%d}' % (n % 9000), created_ms=n // 3000 * 500 * HOUR) for n in range(12_000)]
+    estimates = sorted(approx_distinct_payloads(add_file(tmp_path, rows).read(spark)).collect())
+    assert [row.payloads_so_far for row in estimates] == pytest.approx([3000, 6000, 9000, 9000], rel=0.05)
+
+
 def test_heavy_payloads_are_all_found_and_light_ones_left_out(spark, tables):
     counts = Counter(record.content_key for record in tables.valid)
     found = traffic.approx_heavy_payloads_stream(spark, tables.folder).collect()
