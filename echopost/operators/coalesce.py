@@ -39,7 +39,8 @@ def coalesce_pending(pending: DataFrame, per_partition: bool = False, block_ms:
         .groupBy(F.col("opener").alias("record_id"))
         .agg(F.min("release_ms").alias("release_ms"), F.sum("merged").alias("merged"))
     )
-    return pending.drop("release_ms", "merged").join(entries, "record_id")
+    # There are nearly as many entries as records, far more than Spark estimates, so rule out a broadcast.
+    return pending.drop("release_ms", "merged").join(entries.hint("merge"), "record_id")
 
 
 def _blocks(pending: DataFrame, block_ms: int) -> DataFrame:

@@ -71,8 +71,8 @@ def decode_with_schema(spark: SparkSession, data_dir: str, schema: str = schemas
 def convert_topic(spark: SparkSession, data_dir: str, format: str = "json") -> DataFrame:
     """Copy the topic into another file format, and list what that copy holds."""
     work = Workspace(spark, "convert")
-    converted = Folder(work.path("converted"), format)
-    ingest.publish(_records(spark, data_dir), Outlets(converted, Folder(work.quarantine.path, format)))
+    converted, set_aside = (Folder(work.path(name), format, {"compression": "snappy"}) for name in ("copy", "aside"))
+    ingest.publish(_records(spark, data_dir), Outlets(converted, set_aside))
     return converted.read(spark).select(
         "record_id",
         "record_key",

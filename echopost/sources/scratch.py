@@ -33,7 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     result also has a known size for join planning and lets each reader scan only its own columns.
     """
     path = work_folder(rows.sparkSession, "rows")
-    written = write_new(rows, path)
+    # Spark decides on broadcasts by the size of the files, which stronger compression would understate.
+    written = write_new(rows, path, compression="snappy")
     if cleanup := _cleanup.get():
         cleanup.callback(written.discard)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
