@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echopost.functions.timing import floor_to
+from echopost.session import shuffle_partitions
 
 # Block widths for `running`: for one row per millisecond, and for one row per offset or change number.
 TIME_BLOCK = 60_000
@@ -88,7 +89,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, ho
 
 def _ways_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each key that is larger than one. Their total is bounded by the tasks."""
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
     sightings, count = rows.sample(_PROBED_SHARE, seed=0).groupBy(key_hash.alias("key")).count(), F.col("count")
     ways = F.ceil(count * pieces / sightings.agg(F.sum(count)).scalar())
     hot = sightings.where(count >= _MIN_SIGHTINGS).select("key", ways.alias("ways")).where(F.col("ways") > 1)

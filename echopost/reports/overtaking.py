@@ -20,6 +20,7 @@ from echopost.operators.payloads import evaluated_once, integer_at, payload_fing
 from echopost.operators.skew import lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.reports import overtaking_blocks
+from echopost.session import shuffle_partitions
 from echopost.sources.scratch import materialize
 
 _SUBSCRIPTION = ["subscription_id"]
@@ -110,6 +111,8 @@ def _in_end_blocks(operations: DataFrame) -> DataFrame:
 def _counted_in_blocks(blocks: DataFrame, calls: int) -> DataFrame:
     """Most blocks are tiny, so many of them share one call into Python."""
     dealt = blocks.withColumn("call", F.pmod(F.xxhash64("subscription_id", "block"), F.lit(calls)))
+    # Left to itself, Spark would merge these tasks by their size in bytes, which understates their work.
+    dealt = dealt.repartition(min(calls, shuffle_partitions(blocks.sparkSession)), "call")
     return dealt.groupBy("call").applyInPandas(overtaking_blocks.count_overtakers, overtaking_blocks.SCHEMA)
 
 

@@ -31,6 +31,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is planned with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
