@@ -8,6 +8,9 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Later than any real release, yet still a valid Spark timestamp.
+END_OF_TIME_MS = 9_000_000_000_000_000
+
 
 def record_ms() -> Column:
     """When the record was created, by its producer's clock."""

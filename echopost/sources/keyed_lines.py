@@ -21,7 +21,7 @@ class KeyedLines:
     ``log_offset`` the byte at which its stretch of that file begins. Lines have no id or partition.
 
     Attributes:
-        path: The folder.
+        path: The folder. A stream reads each file only once, so move files in when they are complete.
         separator: What stands between key and value.
         line_end: What ends a line; by default any of LF, CR and CRLF.
         labelled: Whether each file comes as parts in a subfolder ``file=<epoch ms>_<name>``, escaped as

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from echopost.functions import timing
 from echopost.streaming.launch import Pace, every
 
-# Later than any release, yet still a valid Spark timestamp.
-END_OF_TIME_MS = 9_000_000_000_000_000
-
 EVERY_SECOND = every(timedelta(seconds=1))
 
 

@@ -7,7 +7,7 @@ time. Here that time is when a row is due, and the watermark is the clock.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.streaming.feeds import END_OF_TIME_MS
+from echopost.functions.timing import END_OF_TIME_MS
 
 _DUE = "due_ts"
 _NEVER_MS = END_OF_TIME_MS + 1

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions import timing
 from echopost.sources.files import Location, write_once
-from echopost.streaming.feeds import END_OF_TIME_MS, Feed
+from echopost.streaming.feeds import Feed
 from echopost.streaming.launch import Pace, stopping
 
 # A micro-batch without input would apply the next step's watermark before that step is played.
@@ -45,7 +45,8 @@ class Replay:
         self._played = Location(self._spark, f"{folder}/played")
         if not self._ahead.exists():
             count, (*borders, last_arrival) = _cut(records, parts)
-            self._write_steps(records, count, sorted({*borders, *stops, END_OF_TIME_MS if drain else last_arrival}))
+            end_ms = timing.END_OF_TIME_MS if drain else last_arrival
+            self._write_steps(records, count, sorted({*borders, *stops, end_ms}))
         self._played.make_folder()
 
     def feed(self) -> Feed:

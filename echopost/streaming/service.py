@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions.envelope import DELAYED, IMMEDIATE, RESUMED
+from echopost.functions.timing import END_OF_TIME_MS
 from echopost.operators.copies import as_delayed, as_immediate, both_copies
 from echopost.operators.schedule import as_pending, prepare, resume, with_release_time
 from echopost.policy import DEFAULT_POLICY, Policy, now_ms
@@ -94,6 +95,8 @@ def _hold_with_backlog(waiting: DataFrame, saved: ServiceCheckpoint, feed: Feed,
     """Hold new and resumed copies, and let out those of the current generation."""
     generation = saved.generation().number
     resumed = resume(saved.backlog(waiting.schema), F.col("scheduled_ms"), policy)
+    # A stored record time is any integer, and one that no timestamp can hold must not stop the service.
+    resumed = resumed.withColumn("release_ms", F.least("release_ms", F.lit(END_OF_TIME_MS)))
     owed = waiting.withColumn("emission", F.lit(DELAYED)).unionByName(resumed.withColumn("emission", F.lit(RESUMED)))
     released = hold(owed.withColumn("generation", F.lit(generation)), feed.ticks)
     # The filter is for rows that come out of state, so it must not be pushed down to those that go in.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from echopost import Folder, KeyedLines, Outlets
+from echopost.functions.envelope import CONTENT_KEY
 from echopost.operators import typed
 from echopost.operators.changelog import restore
 from echopost.operators.copies import as_deliveries, repeat_after
@@ -13,6 +14,7 @@ from echopost.plans.backfill import backfill, coalesced_backfill, typed_backfill
 from echopost.plans.logs import PARSED_LINE, load_logs
 from echopost.plans.scheduled import ScheduledRedelivery
 from echopost.reports.accounts import record_fates
+from echopost.reports.deliveries import pair_sent_copies
 from echopost.sources import schemas
 from tests.brute_force.model import sha256
 from tests.helpers import add_file, assert_same_rows, change, crashing_after, physical_plan, quarantined, record, sent
@@ -47,6 +49,12 @@ def test_a_backfill_is_one_scan_and_one_parse_inside_the_jvm(spark, source):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_audit_pairs_the_copies_of_this_service_too(spark, source, outlets):
+    backfill(source.read(spark), outlets)
+    audit = pair_sent_copies(outlets.output.read(spark).withColumnRenamed("record_id", "sent_id"), CONTENT_KEY)
+    assert_same_rows(audit.select("status", "gap_ms"), [("paired", 60_000)])
+
+
 def test_rejects_are_split_off_and_those_with_nothing_inside_stay_in_quarantine(spark, source, outlets, tmp_path):
     add_file(source.path, [record(3, None)])
     ingest.quarantine_invalid(source.read(spark), outlets)
