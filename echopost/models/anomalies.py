@@ -8,9 +8,14 @@ more of them than that share explains.
 * ``reader_stall``: one partition is late for several producers at once.
 * ``clock_drift``: one producer is early, which nothing but a clock can cause, or late by a steady amount.
 * ``offline_sender``: one producer is late by widely varying amounts, as when it sends a backlog.
-* ``wrong_clock``: a producer's normal lag itself has the marks of a clock, from first record to last.
 
-Producers are judged on the records outside stalls, so that a stalled reader is not blamed on them.
+Two more causes hold for a producer from its first record to its last:
+
+* ``wrong_clock``: its normal lag itself has the marks of a clock.
+* ``often_offline``: a notable share of its records is far later than its normal spread allows.
+
+Producers are judged on the records outside stalls, so that a stalled reader is not blamed on them, and
+their habits on the records outside their own unusual periods.
 """
 
 from datetime import timedelta
@@ -27,6 +32,9 @@ _QUANTILE_ACCURACY = 1000
 _MAJORITY = 2 / 3
 # Lag is steady if the middle half of the lags spans less than this part of their median.
 _STEADY = 0.2
+# Lag is far out beyond this many times that span, which a sound producer's is at most this often.
+_FAR_OUT_SPANS = 10
+_FAR_OUT_SHARE = 0.02
 
 
 def lag_anomalies(
@@ -56,25 +64,48 @@ def lag_anomalies(
     partitions = materialize(shifts.groupBy("partition_no").agg(_quartiles()))
     shifts = _less_median(shifts, partitions, "partition_no")
 
-    is_unusual = (F.col("off_records") >= F.col("records") * _MAJORITY) & (F.col("surprise") >= min_surprise)
+    is_surprising = F.col("surprise") >= min_surprise
     partition_periods = _in_periods(shifts, partition_period)
-    stalls = materialize(
-        _rated_periods(partition_periods, "partition_no", tolerance_ms)
-        .where(is_unusual & (_median() > 0) & F.col("several_late"))
-        .withColumn("cause", F.lit("reader_stall"))
-    )
+    stalls = materialize(_stalls(partition_periods, tolerance_ms).where(is_surprising))
     flowing = lookup(partition_periods, stalls, ["partition_no", "period"], "shift_ms", "left_anti")
-    senders = (
-        _rated_periods(_in_periods(flowing, producer_period), "producer", tolerance_ms)
-        .where(is_unusual)
-        .withColumn("cause", F.when(_looks_like_a_clock(), "clock_drift").otherwise("offline_sender"))
-    )
-    clocks = (
-        _with_surprise(producers, usual_share=F.lit(0.5))
-        .where(is_unusual & _looks_like_a_clock())
-        .withColumns({"cause": F.lit("wrong_clock"), "period": F.lit(0)})
+
+    spans = producers.select("producer", (_span() + tolerance_ms).alias("normal_span_ms"))
+    producer_periods = _in_periods(flowing, producer_period)
+    faults = materialize(_sender_faults(producer_periods, spans, tolerance_ms).where(is_surprising))
+    ordinary = lookup(producer_periods, faults, ["producer", "period"], "shift_ms", "left_anti")
+
+    lasting = _wrong_clocks(producers).unionByName(_often_offline(ordinary, spans, tolerance_ms))
+    of_producers = faults.unionByName(lasting.where(is_surprising).withColumn("period", F.lit(0)))
+    return _episodes(stalls.unionByName(of_producers, allowMissingColumns=True))
+
+
+def _stalls(shifts: DataFrame, tolerance_ms: int) -> DataFrame:
+    periods = _rated_periods(shifts, "partition_no", tolerance_ms)
+    return periods.where((_median() > tolerance_ms) & F.col("several_late")).withColumn("cause", F.lit("reader_stall"))
+
+
+def _sender_faults(shifts: DataFrame, spans: DataFrame, tolerance_ms: int) -> DataFrame:
+    periods = _rated_periods(shifts, "producer", tolerance_ms).where(_off_share() >= _MAJORITY)
+    # Among very many records even a slight shift is surprising, so it must also be large for its producer.
+    periods = periods.join(spans, "producer").where(F.abs(_median()) > F.col("normal_span_ms")).drop("normal_span_ms")
+    return periods.withColumn("cause", F.when(_looks_like_a_clock(), "clock_drift").otherwise("offline_sender"))
+
+
+def _wrong_clocks(producers: DataFrame) -> DataFrame:
+    rated = _with_surprise(producers, usual_share=F.lit(0.5))
+    return rated.where((_off_share() >= _MAJORITY) & _looks_like_a_clock()).withColumn("cause", F.lit("wrong_clock"))
+
+
+def _often_offline(shifts: DataFrame, spans: DataFrame, tolerance_ms: int) -> DataFrame:
+    shift = F.col("shift_ms")
+    far_out = (
+        lookup(shifts, spans, ["producer"], "arrival_ms")
+        .withColumn("shift_ms", F.when(shift > F.col("normal_span_ms") * _FAR_OUT_SPANS, shift))
+        .groupBy("producer")
+        .agg(*_summary(tolerance_ms))
     )
-    return _episodes(stalls.unionByName(senders.unionByName(clocks), allowMissingColumns=True))
+    rated = _with_surprise(far_out, usual_share=F.lit(_FAR_OUT_SHARE))
+    return rated.where(_off_share() >= 2 * _FAR_OUT_SHARE).withColumn("cause", F.lit("often_offline"))
 
 
 def _quartiles() -> Column:
@@ -85,8 +116,16 @@ def _median() -> Column:
     return F.col("quartiles")[1]
 
 
+def _span() -> Column:
+    return F.col("quartiles")[2] - F.col("quartiles")[0]
+
+
+def _off_share() -> Column:
+    return F.col("off_records") / F.col("records")
+
+
 def _looks_like_a_clock() -> Column:
-    return (_median() < 0) | (F.col("quartiles")[2] - F.col("quartiles")[0] < _median() * _STEADY)
+    return (_median() < 0) | (_span() < _median() * _STEADY)
 
 
 def _summary(tolerance_ms: int) -> list[Column]:

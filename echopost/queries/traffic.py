@@ -204,7 +204,7 @@ def arrival_forecast(spark: SparkSession, data_dir: str, from_ms: int = FORECAST
 def lag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of unusual lag, put down to a stalled reader, a drifting clock or an offline sender.
 
-    One row per episode, with its ``cause``. Producers whose clock is wrong throughout have one too.
+    One row per episode, with its ``cause``. A wrong clock or a habit of going offline has one too.
     """
     return anomalies.lag_anomalies(_envelopes(spark, data_dir))
 

@@ -65,9 +65,11 @@ def test_planted_lag_faults_are_found_and_told_apart(spark, tmp_path):
     dice, rows = random.Random(3), []
     for number in range(24_000):
         arrival, partition = number * 300, dice.randrange(6)
-        minute, producer = arrival // MINUTE, dice.choice([b"web", b"app", b"kiosk", b"bulk", b"ahead", None])
+        minute, producer = arrival // MINUTE, dice.choice([b"web", b"app", b"kiosk", b"bulk", b"ahead", b"van", None])
         lag = dice.randrange(200) + {b"bulk": dice.randrange(200_000), b"ahead": -45_000}.get(producer, 0)
         lag += 10_000 * (partition == 5)
+        if producer == b"van" and dice.random() < 0.1:
+            lag += dice.randrange(HOUR)
         if partition == 2 and 20 <= minute < 23:
             lag += 300_000
         if producer == b"kiosk" and 50 <= minute < 60:
@@ -84,6 +86,7 @@ def test_planted_lag_faults_are_found_and_told_apart(spark, tmp_path):
             ("clock_drift", None, "kiosk", 50, 60),
             ("offline_sender", None, "app", 80, 85),
             ("wrong_clock", None, "ahead", 0, 120),
+            ("often_offline", None, "van", 0, 120),
         ],
     )
 
