@@ -4,10 +4,10 @@ A payload's shape is its ``form`` (object, cut-off JSON, plain text, ...) and it
 member names in it with the kind of value each has, or its fixed words if it has no members. Traits
 are read off the text, so they exist even where parsing fails.
 
-Each distinct shape is linked to the most similar shape that is more common, if one is similar
-enough, and the shapes that link to none found the families. Candidates come from MinHash buckets, of
-which each offers its most common shape, so no pairs are enumerated and no number of families has to
-be chosen.
+Two shapes are neighbours if they differ in one trait, added, dropped or changed. Each shape is linked
+to its most common neighbour, and the shapes that are more common than all their neighbours found the
+families. So a family is a peak of frequency with the variants on its slopes, and their number does not
+have to be chosen.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,6 @@ from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.sources.scratch import materialize
 
-# With these, two shapes with a similarity of 0.75 share no bucket once in 6,000 times.
-_BANDS, _HASHES_PER_BAND = 16, 3
-
 # A word is a variable part of its message if it is this much rarer than the message's commonest word.
 _VARIABLE_WORD_RATIO = 5
 
@@ -34,11 +31,11 @@ _VALUE_KINDS = {"{": "object", "[": "array", '"': "string", "'": "string", "t":
 _SPELLING = ["form", "tokens"]
 
 
-def payload_families(records: DataFrame, similarity: float = 0.75, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def payload_families(records: DataFrame, min_shared: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per family, with its founding shape's traits and the producer that sends most of it.
 
     A family is named by the first ``record_id`` with its founding shape, which serves as an example.
-    ``similarity`` is the least Jaccard similarity of traits at which two shapes are linked.
+    ``min_shared`` is the number of traits that neighbours must have in common.
     """
     sightings = materialize(
         _with_tokens(records, policy)
@@ -63,7 +60,7 @@ def payload_families(records: DataFrame, similarity: float = 0.75, policy: Polic
         F.max("traits").alias("traits"),
     )
     return (
-        lookup(sightings, _families(sightings, similarity), _SPELLING, "record_id")
+        lookup(sightings, _families(sightings, min_shared), _SPELLING, "record_id")
         .withColumns(firsts)
         .groupBy("family_id", "form", "producer")
         .agg(*totals)
@@ -77,10 +74,10 @@ def payload_families(records: DataFrame, similarity: float = 0.75, policy: Polic
     )
 
 
-def assign_families(records: DataFrame, similarity: float = 0.75, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def assign_families(records: DataFrame, min_shared: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each ``record_id`` with its ``form`` and the ``family_id`` that :func:`payload_families` counts it under."""
     spelled = materialize(_with_tokens(records, policy).select("record_id", *_SPELLING))
-    families = _families(spelled.withColumn("records", F.lit(1)), similarity)
+    families = _families(spelled.withColumn("records", F.lit(1)), min_shared)
     return lookup(spelled, families, _SPELLING, "record_id").select("record_id", "form", "family_id")
 
 
@@ -105,18 +102,21 @@ def _with_tokens(records: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _families(sightings: DataFrame, similarity: float) -> DataFrame:
+def _families(sightings: DataFrame, min_shared: int) -> DataFrame:
     """Each distinct form and tokens with its ``traits``, ``shape_id`` and ``family_id``."""
     counted = F.sum("records").alias("records"), F.min("record_id").alias("record_id")
     spellings = materialize(_with_traits(materialize(sightings.groupBy(*_SPELLING).agg(*counted))))
     shapes = spellings.groupBy("form", "traits").agg(*counted).withColumnRenamed("record_id", "shape_id")
-    rooted = with_roots(_links(shapes, similarity), "shape_id", "parent_id")
-    families = rooted.select("form", "traits", "shape_id", F.col("root").alias("family_id"))
+    rooted = with_roots(_links(shapes, min_shared), "shape_id", "parent_id")
+    families = shapes.join(rooted, "shape_id").select("form", "traits", "shape_id", F.col("root").alias("family_id"))
     return materialize(lookup(spellings, families, ["form", "traits"], "record_id").drop("records", "record_id"))
 
 
 def _with_traits(spellings: DataFrame) -> DataFrame:
-    """Add ``traits``: the sorted set of members, as ``name:kind``, or of the words that are no variables."""
+    """Add ``traits``: the sorted set of members, as ``name:kind``, or of words.
+
+    Variable words are left out, and so are members that only one record has, such as ids used as names.
+    """
     uses = spellings.select("record_id", "form", "records", F.explode("tokens").alias("token"))
     support = uses.groupBy("form", "token").agg(F.sum("records").alias("support"))
     token, is_member = F.col("token"), F.col("token").contains(":")
@@ -125,7 +125,7 @@ def _with_traits(spellings: DataFrame) -> DataFrame:
     trait = F.when(is_member, F.concat_ws(":", F.regexp_extract(token, r"""\A[^"'\\]*""", 0), kind)).otherwise(token)
 
     def is_fixed(use: Column) -> Column:
-        return use["is_member"] | (use["support"] * _VARIABLE_WORD_RATIO > F.col("commonest"))
+        return use["support"] > F.when(use["is_member"], 1).otherwise(F.col("commonest") / _VARIABLE_WORD_RATIO)
 
     traits = (
         lookup(uses, support, ["form", "token"], "record_id")
@@ -139,30 +139,22 @@ def _with_traits(spellings: DataFrame) -> DataFrame:
     return spellings.join(traits, "record_id", "left").withColumn("traits", F.coalesce("traits", F.array()))
 
 
-def _links(shapes: DataFrame, similarity: float) -> DataFrame:
-    """Each shape with the ``parent_id`` it links to, if any. A parent is more common, so links form no loop."""
-    bucketed = materialize(shapes.withColumn("buckets", _buckets())).withColumn("bucket", F.explode("buckets"))
-    leaders = bucketed.groupBy("form", "bucket").agg(F.max(F.struct("records", "shape_id", "traits")).alias("leader"))
-    shared, either = F.array_intersect("traits", "leader.traits"), F.array_union("traits", "leader.traits")
-    jaccard = F.try_divide(F.size(shared), F.size(either))
-    link = F.when(
-        (F.col("leader.shape_id") != F.col("shape_id")) & (jaccard >= similarity),
-        F.struct(jaccard, "leader.records", "leader.shape_id"),
+def _links(shapes: DataFrame, min_shared: int) -> DataFrame:
+    """Each ``shape_id`` with its most common neighbour as ``parent_id``, unless it is more common itself.
+
+    A shape's cores are its set of traits, whole and with each one left out. Shapes are neighbours exactly
+    if they have a core in common, so a maximum per core finds all links and no pairs are formed.
+    """
+    nothing, hashes = F.lit(0).cast("bigint"), F.transform("traits", lambda trait: F.xxhash64(trait))
+    left_out = F.array_append(F.when(F.size("traits") > min_shared, hashes).otherwise(F.array()), nothing)
+    cores = (
+        shapes.withColumn("whole", F.aggregate(hashes, nothing, lambda total, one: total.bitwiseXOR(one)))
+        .withColumn("left_out", F.explode(left_out))
+        .select("shape_id", "form", "records", F.col("whole").bitwiseXOR(F.col("left_out")).alias("core"))
     )
+    commonest = cores.groupBy("form", "core").agg(F.max(F.struct("records", "shape_id")).alias("commonest"))
     return (
-        lookup(bucketed, leaders, ["form", "bucket"], "shape_id")
-        .groupBy("shape_id", "form", "traits")
-        .agg(F.max(link)["shape_id"].alias("parent_id"))
+        lookup(cores, commonest, ["form", "core"], "shape_id")
+        .groupBy("shape_id")
+        .agg(F.nullif(F.max("commonest")["shape_id"], F.col("shape_id")).alias("parent_id"))
     )
-
-
-def _buckets() -> Column:
-    """One MinHash bucket per band."""
-
-    def least_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("traits", lambda trait: F.xxhash64(seed, trait)))
-
-    def bucket(first_seed: Column) -> Column:
-        return F.xxhash64(F.transform(F.sequence(first_seed, first_seed + (_HASHES_PER_BAND - 1)), least_hash))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(_BANDS * _HASHES_PER_BAND - 1), F.lit(_HASHES_PER_BAND)), bucket)

@@ -99,6 +99,7 @@ def test_payloads_of_one_origin_form_one_family(spark, tmp_path):
 
     def document(prefix):
         members = [(f"{prefix}{number}", word()) for number in range(10)] + [(word(), 1)] * (dice.random() < 0.3)
+        members += [(f"optional{number}", 1) for number in range(3) if dice.random() < 0.15]
         return json.dumps(dict(dice.sample(members, len(members))))
 
     origins = {
