@@ -10,17 +10,18 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to a few folders at once then needs no sort of its payloads.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Nor does a join, once Spark has measured that every part of its other side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
+_MIN_LISTING_TASKS = 32
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings. Its operators call this themselves."""
     # Of repeated JSON member names the last counts; Spark would otherwise refuse the document.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark would list a folder of batches with one task for each of them, up to ten thousand.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
     for key, value in not_yet_set(spark, _DEFAULTS | listing).items():
         spark.conf.set(key, value)
     return spark
