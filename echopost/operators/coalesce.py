@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from echopost.functions import timing
 from echopost.operators import entry_chains
+from echopost.operators.skew import repeated_only
+from echopost.sources.scratch import materialize
 
 # A block holds at most one row per millisecond, however many records arrive.
 _BLOCK_MS = 10 * timing.MINUTE_MS
@@ -23,24 +25,38 @@ _BLOCK_MS = 10 * timing.MINUTE_MS
 def coalesce_pending(pending: DataFrame, per_partition: bool = False, block_ms: int = _BLOCK_MS) -> DataFrame:
     """Keep the pending row that opens each entry, with the entry's ``release_ms`` and ``merged`` count.
 
-    Entries from an earlier call may be among the input. ``pending`` is read twice, once without its
-    payloads, so materialize it first.
+    Entries from an earlier call may be among the input. ``pending`` is read several times, only once
+    with its payloads, so materialize it first.
     """
     if "merged" not in pending.columns:
         pending = pending.withColumn("merged", F.lit(1))
+    amendments = materialize(_amendments(_contested(pending, per_partition), block_ms))
+    amended = {"release_ms": F.coalesce("_release_ms", "release_ms"), "merged": F.coalesce("_merged", "merged")}
+    entries = pending.join(amendments, "record_id", "left").withColumns(amended).where(F.col("merged") > 0)
+    return entries.select(pending.columns)
+
+
+def _contested(pending: DataFrame, per_partition: bool) -> DataFrame:
+    """The rows that share their ``scope``, a payload or a payload and partition. Most rows do not."""
     scope = F.unhex("content_key")
     if per_partition:
         scope = F.concat(scope, F.coalesce(F.col("partition_no").cast("string"), F.lit("")).cast("binary"))
-    blocks = _blocks(pending.withColumn("scope", scope), block_ms)
+    scoped = pending.select(scope.alias("scope"), "record_id", "scheduled_ms", "release_ms", "merged")
+    return repeated_only(scoped, ["scope"], "record_id")
+
+
+def _amendments(contested: DataFrame, block_ms: int) -> DataFrame:
+    """Each opener with the release and size of its entry, and each row that joins an entry with size 0."""
+    blocks = _blocks(contested, block_ms)
     pieces = F.arrow_udf(entry_chains.pieces, "array<struct<opener:bigint,release_ms:bigint,merged:bigint>>")
-    entries = (
+    return (
         blocks.join(_inherited_entries(blocks), ["scope", "block"], "left")
         .select(F.inline(pieces("instants", "opener", "release_ms")))
-        .groupBy(F.col("opener").alias("record_id"))
-        .agg(F.min("release_ms").alias("release_ms"), F.sum("merged").alias("merged"))
+        .withColumnRenamed("opener", "record_id")
+        .unionByName(contested.select("record_id", "release_ms", F.lit(0).alias("merged")))
+        .groupBy("record_id")
+        .agg(F.min("release_ms").alias("_release_ms"), F.sum("merged").alias("_merged"))
     )
-    # There are nearly as many entries as records, far more than Spark estimates, so rule out a broadcast.
-    return pending.drop("release_ms", "merged").join(entries.hint("merge"), "record_id")
 
 
 def _blocks(pending: DataFrame, block_ms: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from echopost.functions.timing import floor_to
 from echopost.session import shuffle_partitions
+from echopost.sources.scratch import materialize
 
 # Block widths for `running`: for one row per millisecond, and for one row per offset or change number.
 TIME_BLOCK = 60_000
@@ -87,6 +88,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, ho
     return dealt.join(repeated, [*keys, "_way"], how).drop("_way")
 
 
+def repeated_only(rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """The rows whose key occurs more than once, materialized, so that costlier steps can skip the others."""
+    repeated = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
+    return materialize(lookup(rows, repeated, keys, salt, "left_semi"))
+
+
 def _ways_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each key that is larger than one. Their total is bounded by the tasks."""
     pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from echopost.functions import documents, timing
 from echopost.operators.payloads import payload_fingerprint, stamp, valid_records
-from echopost.operators.skew import TIME_BLOCK, lookup, running
+from echopost.operators.skew import TIME_BLOCK, lookup, repeated_only, running
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.sources.scratch import materialize
 
@@ -40,8 +40,7 @@ def _copies_of_repeated_payloads(records: DataFrame, policy: Policy, *more: Colu
             *more,
         )
     )
-    repeated = materialize(arrivals.groupBy("payload").count().where(F.col("count") > 1).select("payload"))
-    return materialize(lookup(arrivals, repeated, ["payload"], "record_id", "left_semi"))
+    return repeated_only(arrivals, ["payload"], "record_id")
 
 
 def _content_key() -> Column:
