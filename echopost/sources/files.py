@@ -70,9 +70,9 @@ class Location:
         with closing(self._system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def make_file(self, text: str) -> None:
+    def make_file(self, content: bytes) -> None:
         with closing(self._system.create(self._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
@@ -119,7 +119,7 @@ def write_new(rows: DataFrame, path: str, format: str = "parquet", **options: An
 def write_text_once(target: Location, text: str) -> bool:
     """Write a small file whole. If it exists it is kept, and False is returned."""
     with _staging_beside(target) as staging:
-        staging.make_file(text)
+        staging.make_file(text.encode())
         return staging.move_to(target)
 
 

@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echopost.session import is_local
-from echopost.sources.files import write_new
+from echopost.sources.files import Written, write_new
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_folders: WeakKeyDictionary[DataFrame, Written] = WeakKeyDictionary()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,17 +35,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and survives the loss of executors. Being Parquet, the
     result also has a known size for join planning and lets each reader scan only its own columns.
     """
-    path = work_folder(rows.sparkSession, "rows")
-    # Spark decides on broadcasts by the size of the files, which stronger compression would understate.
-    written = write_new(rows, path, compression="snappy")
-    if cleanup := _cleanup.get():
-        cleanup.callback(written.discard)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _cleanup.get())
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _folders.pop(table).discard()
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Remove, at the end of a block, the tables that :func:`materialize` wrote inside it."""
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of a block, the tables that :func:`materialize` wrote inside it.
+
+    Yields a function that materializes the block's result, which outlives the block.
+    """
+    keep = partial(_store, cleanup=_cleanup.get())
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield keep
+
+
+def _store(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
+    path = work_folder(rows.sparkSession, "rows")
+    # Spark decides on broadcasts by the size of the files, which stronger compression would understate.
+    written = write_new(rows, path, compression="snappy")
+    if cleanup:
+        cleanup.callback(written.discard)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[table] = written
+    return table
