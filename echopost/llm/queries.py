@@ -6,10 +6,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.llm import bpe
+from echopost.llm import bpe, warc
+from echopost.llm.embeddings import similar_vectors
+from echopost.llm.extraction import extract_text, fit_weights
+from echopost.llm.jaccard import similar_documents
 from echopost.llm.language import fit_languages, identify_language
+from echopost.llm.mixing import Mix, plan_mix, weights_in_turn
+from echopost.llm.perplexity import score_texts
 from echopost.llm.quality import clean_lines
 from echopost.llm.site_lines import drop_site_boilerplate
+from echopost.sources.scratch import work_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -25,6 +31,11 @@ def multilingual_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None
     return bpe.Tokenizer.load(spark, f"{folder}/{RANK_FILE}")
 
 
+def standard_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn and none read more than twice."""
+    return plan_mix(docs, weights_in_turn([3, 1, 2]), total_ratio=1.5, max_epochs=2)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document, learning from the three quarters that are not ``held_out``."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -38,6 +49,31 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the embeddings with a cosine of 0.9 or more, and keep the first of each component."""
+    return similar_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, repeated payloads as revisits, and list the records that reading the archives gives."""
+    path = work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        warc.page_id_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with weights learned from those that mark their article."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_text(pages, fit_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give the SHA-256 of its comma-separated ids and of the decoded text."""
     tokenized = bpe.round_trip(read_table(spark, folder, "documents"), multilingual_tokenizer(spark))
@@ -49,6 +85,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model of the nine tenths that are not ``held_out``."""
+    return score_texts(read_table(spark, folder, "documents"), training=~_in_fold(0, of=10))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word statistics, what line-first cleaning takes from it, and whether it is kept."""
     statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -57,5 +98,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *statistics, "base_failed", "kept", *losses)
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the standard mix takes, beside its source's size and target."""
+    return standard_mix(read_table(spark, folder, "documents")).taken()
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The components of documents that share 85% or more of their four-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -57,6 +57,11 @@ def staged_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
         yield keep
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as growing with the corpus: it is never broadcast, and the wide side not sorted."""
+    return table.hint("shuffle_hash")
+
+
 def unused_name() -> str:
     """A name for a helper column that no column of the caller's can clash with."""
     return f"_{uuid.uuid4().hex}"
