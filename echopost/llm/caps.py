@@ -17,7 +17,7 @@ _BLOCKS = 3
 _MIN_DIMENSION = 64
 
 # The filters of one code rise and fall together, so many codes with few passes each find pairs more surely.
-_PASSES_PER_CODE = 2.0
+_PASSES_PER_CODE = 0.5
 _MAX_CAP_SHARE = 0.01
 _FILTER_BITS = 47
 

@@ -31,7 +31,7 @@ def similar_vectors(
     cosine: float = 0.9,
     vector: str = "embedding",
     id: str = "vec_id",
-    meetings: float = 8.0,
+    meetings: float = 12.0,
     bucket: int = 64,
     tile: int = 512,
     seed: int = 0,
@@ -45,7 +45,7 @@ def similar_vectors(
     rows link with each other. Other columns are ignored.
 
     Args:
-        meetings: The filters that a pair at the threshold shares on average. With 8, about 98% of such
+        meetings: The filters that a pair at the threshold shares on average. With 12, about 99% of such
             pairs are found, and closer ones all but surely.
         bucket: The unrelated vectors in a filter on average.
         tile: The vectors of one filter that are compared with as many others at once.
