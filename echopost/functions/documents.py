@@ -1,14 +1,15 @@
 """Schemaless JSON as Spark variants: strict parsing, typed access, canonical text and edits.
 
 Canonical text has no white space, members sorted by name at every depth, plain decimals without
-trailing zeros and only the required escapes. Numbers written with an exponent or with more than
-38 digits are read as doubles and keep a double's spelling.
+trailing zeros and only the required escapes. A number with an exponent gets a double's spelling, unless
+a double would change its value. Then, like one of more than 38 digits, it keeps its own.
 
 Repeated member names need the setting that :func:`echopost.session.configure` applies.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -24,6 +25,21 @@ _ROOT = r"\A[ \t\r\n]*+(?:[\[{]|(?:" + STRING_TOKEN + r"|-?[\d.eE+-]++|true|fals
 
 _MEMBERS = "map<string,variant>"
 
+# Spark's usual parser stops at the first depth. The one that takes options is slower, and must fit the stack.
+_USUAL_DEPTH = 1000
+MAX_DEPTH = 2500
+_DEEP_AND_STRICT = {"maxNestingDepth": MAX_DEPTH, "allowSingleQuotes": False, "allowNonNumericNumbers": False}
+
+# A variant can hold neither every number nor half a surrogate pair. Those pass through it as text between
+# marks that no payload can guess: a number as an array of one string, and a surrogate as its hex digits.
+_OPEN, _CLOSE, _ESCAPE = (f"\ud7ff{uuid.uuid4().hex}" for _ in range(3))
+_INEXACT_NUMBER = (
+    r"(?<![^:,\[ \t\r\n])-?(?=(?:\.?\d){39}|(?:\.?\d){16}[\d.]*+[eE]|[\d.]++[eE][-+]?0*+\d{3})"
+    r"(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+)
+_LONE_SURROGATE = r"(?!\\u[dD][89abAB]..\\u[dD][c-fC-F])\\u([dD][89a-fA-F]\p{XDigit}{2})"
+_MAYBE_INEXACT = r"[:,\[][ \t\r\n]*+-?\d(?:[\d.]{38}|[\d.]*+[eE])"
+
 
 def pointer_steps(pointer: str) -> list[str]:
     """The member names along a JSON pointer (RFC 6901)."""
@@ -32,16 +48,31 @@ def pointer_steps(pointer: str) -> list[str]:
     return [step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:]]
 
 
-def parse(raw: Column) -> Column:
-    """Bytes or text as a variant; null unless they are well-formed UTF-8 and strict JSON."""
+def parse(raw: Column, faithful: bool = True) -> Column:
+    """Bytes or text as a variant; null unless they are well-formed UTF-8 and strict JSON.
+
+    It is null too beyond the parser's limits: ``MAX_DEPTH`` levels, and names of 50,000 characters.
+
+    Args:
+        faithful: Whether :func:`canonical` must give every value back. Otherwise a number may become the
+            nearest double and half a surrogate pair a question mark, which suits typed access.
+    """
     text = raw.cast("string")
-    plausible = text.startswith("{") | text.rlike(_ROOT)
-    return F.when(F.is_valid_utf8(text) & plausible, F.try_parse_json(text))
+    is_object_text = text.startswith("{")
+    plausible = F.is_valid_utf8(text) & (is_object_text | text.rlike(_ROOT))
+    usual = F.octet_length(text) <= 2 * _USUAL_DEPTH
+    if faithful:
+        usual &= is_object_text & ~text.contains("\\u") & ~text.rlike(_MAYBE_INEXACT)
+    careful = F.from_json(_marked(text) if faithful else text, "variant", _DEEP_AND_STRICT)
+    return F.when(plausible, F.when(usual, F.try_parse_json(text)).otherwise(careful))
 
 
 def canonical(document: Column) -> Column:
     """The one text that all spellings of a JSON value share."""
-    return F.to_json(document)
+    text = F.to_json(document)
+    for mark, meaning in ((f'["{_OPEN}', ""), (f'{_CLOSE}"]', ""), (_ESCAPE, "\\u")):
+        text = F.replace(text, F.lit(mark), F.lit(meaning))
+    return text
 
 
 def content_key(canonical_text: Column) -> Column:
@@ -122,13 +153,21 @@ def canonical_with_member(document: Column, canonical_text: Column, pointer: str
     member exists and its name occurs once in ``canonical_text``, that occurrence is the member.
     """
     steps = pointer_steps(pointer)
-    label = F.concat(canonical(_literal(steps[-1])), F.lit(":"))
-    old, new = (F.concat(label, canonical(content)) for content in (member(document, *steps), _literal(value)))
+    label = F.concat(F.to_json(_literal(steps[-1])), F.lit(":"))
+    old, new = F.concat(label, canonical(member(document, *steps))), F.concat(label, F.to_json(_literal(value)))
     unambiguous = F.position(label, canonical_text, F.position(label, canonical_text) + 1) == 0
     edited = F.when(unambiguous, F.replace(canonical_text, old, new))
     return F.coalesce(edited, canonical(with_member(document, pointer, value)))
 
 
+def _marked(text: Column) -> Column:
+    """Each match runs on from the last one, over whole strings or escapes, so that none begins inside of one."""
+    before_number = rf'\G((?:{STRING_TOKEN}|(?!{_INEXACT_NUMBER})[^"])*+)'
+    before_surrogate = rf"\G((?:[^\\]++|(?!{_LONE_SURROGATE})\\(?:u[dD][89abAB]..\\)?+.)*+)"
+    text = F.regexp_replace(text, f"{before_number}({_INEXACT_NUMBER})", f'$1["{_OPEN}$2{_CLOSE}"]')
+    return F.regexp_replace(text, before_surrogate + _LONE_SURROGATE, f"$1{_ESCAPE}$3")
+
+
 def _literal(value: Any) -> Column:
     return F.parse_json(F.lit(json.dumps(value, allow_nan=False)))
 

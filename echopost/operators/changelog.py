@@ -38,7 +38,7 @@ def live_entries(changes: DataFrame) -> DataFrame:
 def with_schedule(changes: DataFrame) -> DataFrame:
     """Add a schedule's ``wait_ms``, ``scheduled_ms`` and ``record_ms``, each null unless an integer."""
     fields = {column: integer_at(name) for column, name in _SCHEDULE_MEMBERS.items()}
-    return with_document(changes, "store_value").withColumns(fields).drop("document")
+    return with_document(changes, "store_value", faithful=False).withColumns(fields).drop("document")
 
 
 def with_previous(changes: DataFrame, *columns: str) -> DataFrame:

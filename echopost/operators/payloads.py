@@ -15,10 +15,10 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_document(rows: DataFrame, column: str = "record_value") -> DataFrame:
-    """Add ``document``: the column parsed as a variant, or null where it is not JSON."""
+def with_document(rows: DataFrame, column: str = "record_value", faithful: bool = True) -> DataFrame:
+    """Add ``document``: the column parsed as a variant, or null where it is not JSON; see ``documents.parse``."""
     configure(rows.sparkSession)
-    return rows.withColumn("document", evaluated_once(documents.parse(F.col(column))))
+    return rows.withColumn("document", evaluated_once(documents.parse(F.col(column), faithful)))
 
 
 def json_objects(rows: DataFrame, column: str = "record_value") -> DataFrame:
@@ -123,7 +123,7 @@ def integer_at(*names: str) -> Column:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Records as a typed table of the usual payload. A wrongly typed member nulls its column alone."""
-    return with_document(records).select(
+    return with_document(records, faithful=False).select(
         "record_id",
         envelope.key_text().alias("key_text"),
         timing.record_ms().alias("record_ms"),
@@ -142,4 +142,5 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def with_typed_payload(records: DataFrame, schema: str) -> DataFrame:
     """Add ``payload``, the document cast to a caller's struct type; what does not fit is null."""
-    return with_document(records).withColumn("payload", F.col("document").try_cast(schema)).drop("document")
+    parsed = with_document(records, faithful=False)
+    return parsed.withColumn("payload", F.col("document").try_cast(schema)).drop("document")

@@ -7,10 +7,10 @@ from echopost.functions import documents, timing
 from echopost.functions.documents import STRING_TOKEN
 from echopost.operators.payloads import json_objects
 
-# The parser accepts 1000 levels of nesting, and LIMIT ALL lifts Spark's cap on recursive rows.
-_WALK = """
-WITH RECURSIVE nodes (shape, path, node) MAX RECURSION LEVEL 1002 AS (
-    SELECT shape, '', parse_json(skeleton) FROM {shapes}
+# LIMIT ALL lifts Spark's cap on recursive rows.
+_WALK = f"""
+WITH RECURSIVE nodes (shape, path, node) MAX RECURSION LEVEL {documents.MAX_DEPTH + 2} AS (
+    SELECT shape, '', root FROM {{shapes}}
     UNION ALL
     SELECT shape, concat(path, '/', coalesce(replace(replace(key, '~', '~0'), '/', '~1'), '*')), value
     FROM nodes, LATERAL variant_explode(node)
@@ -31,7 +31,7 @@ def payload_schema_profile(records: DataFrame) -> DataFrame:
         json_objects(records)
         .groupBy(_skeleton(F.col("record_value").cast("string")).alias("skeleton"))
         .agg(F.count("*").alias("records"), F.min(arrival).alias("first_ms"), F.max(arrival).alias("last_ms"))
-        .select("skeleton", shape.alias("shape"))
+        .select(documents.parse(F.col("skeleton"), faithful=False).alias("root"), shape.alias("shape"))
     )
     return (
         records.sparkSession.sql(_WALK, shapes=shapes)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from echopost import Policy
-from echopost.functions.documents import pointer_steps
+from echopost.functions.documents import MAX_DEPTH, pointer_steps
 from echopost.operators import payloads
 from echopost.sources import schemas
 from tests.brute_force import model
@@ -118,6 +118,26 @@ def test_a_long_payload_is_processed_whole(spark):
     assert payloads.stamp(values(spark, json.dumps(document))).first()["value"] == expected
 
 
+def test_what_a_variant_cannot_hold_is_delivered_as_it_came(spark):
+    kept = ["1e999", "-1.5E-999", "9" * 1200, f"0.{'3' * 50}", "1.2345678901234567891e5", "[" * 1100 + "]" * 1100]
+    kept += ['"\\ud800"', '"\\udc00\\ud800x"', '"\\\\ud800 :1e999 "', '{"\\uDBFF":[1e400,"\\"",1e400]}', '"?"', '"Infinity"']
+    spellings = dict(zip(kept, kept)) | {'"\\ud83d\\ude00\\ud83d"': '"\U0001f600\\ud83d"', f"1.{'0' * 37}": "1"}
+    records = values(spark, *(f'{{"inputs":{{"second": {text} }},"a":{text}}}' for text in spellings))
+    stamped = payloads.stamp(records)
+    expected = (f'{{"a":{text},"inputs":{{"second":"Y"}}}}' for text in spellings.values())
+    assert_same_rows(stamped.select("record_id", "value"), enumerate(expected))
+    assert stamped.select("content_key").distinct().count() == len(spellings)
+    assert_same_rows(payloads.with_content_key(values(spark, *kept)).select("canonical"), zip(kept))
+
+
+def test_odd_numbers_make_nothing_valid_and_oversized_payloads_are_set_aside(spark):
+    too_deep = "[" * MAX_DEPTH + "]" * MAX_DEPTH
+    malformed = ["01e999", "1.e999", "1e999x", "--1e999", "1e999e1", '"\\ud80"', too_deep, f'{{"{"n" * 60_000}":1}}']
+    reasons = {f'{{"a":{text}}}': "malformed_json" for text in malformed} | {'{"inputs":1e999}': "parent_not_object"}
+    judged = payloads.stamp(values(spark, *reasons))
+    assert_same_rows(judged.select(F.col("record_value").cast("string"), "reject_reason"), reasons.items())
+
+
 def test_any_member_can_be_set_to_any_value(spark):
     policy = Policy(pointer="/a~1b/ ~0.x/0", value={"z": [1, None], "k": "é\n"})
     records = values(spark, '{"a/b":{" ~.x":{"0":1,"1":2}}}', "{}", '{"a/b":{" ~.x":[1]}}')
