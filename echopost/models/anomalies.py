@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from echopost.functions import envelope, timing
 from echopost.operators.skew import lookup
 from echopost.policy import millis
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 _QUANTILE_ACCURACY = 1000
 _MAJORITY = 2 / 3
@@ -37,6 +37,7 @@ _FAR_OUT_SPANS = 10
 _FAR_OUT_SHARE = 0.02
 
 
+@leaving_only_result
 def lag_anomalies(
     records: DataFrame,
     tolerance: timedelta = timedelta(seconds=2),

@@ -18,7 +18,7 @@ from echopost.operators.forest import with_roots
 from echopost.operators.payloads import with_reject_reason
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 # A word is a variable part of its message if it is this much rarer than the message's commonest word.
 _VARIABLE_WORD_RATIO = 5
@@ -31,6 +31,7 @@ _VALUE_KINDS = {"{": "object", "[": "array", '"': "string", "'": "string", "t":
 _SPELLING = ["form", "tokens"]
 
 
+@leaving_only_result
 def payload_families(records: DataFrame, min_shared: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per family, with its founding shape's traits and the producer that sends most of it.
 
@@ -74,6 +75,7 @@ def payload_families(records: DataFrame, min_shared: int = 3, policy: Policy = D
     )
 
 
+@leaving_only_result
 def assign_families(records: DataFrame, min_shared: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each ``record_id`` with its ``form`` and the ``family_id`` that :func:`payload_families` counts it under."""
     spelled = materialize(_with_tokens(records, policy).select("record_id", *_SPELLING))

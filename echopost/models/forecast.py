@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 _MINUTES = 60
 
 
+@leaving_only_result
 def forecast_arrivals(records: DataFrame, from_ms: int, history_hours: int = 5, decay: float = 0.3) -> DataFrame:
     """The ``forecast`` for the hour from ``from_ms``, learnt from earlier arrivals, beside the ``actual``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from echopost.functions import envelope, timing
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 _LEVELS = (["_producer"], ["_producer", "_kind"])
 
@@ -55,6 +55,7 @@ def fit(records: DataFrame, cutoff_ms: int, policy: Policy = DEFAULT_POLICY) ->
     return OverdueModel(cutoff_ms, policy.wait_ms, overall, tuple(levels))
 
 
+@leaving_only_result
 def held_out_risk(records: DataFrame, cutoff_ms: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Fit on arrivals before the cutoff, and give each later record's ``risk`` beside the truth."""
     later = records.where(F.col("arrival_ts") >= F.timestamp_millis(F.lit(cutoff_ms)))

@@ -10,7 +10,7 @@ from echopost.functions import envelope, timing
 from echopost.operators.payloads import valid_records
 from echopost.operators.skew import lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy, millis
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 CANDIDATE_WAITS = (
     timedelta(seconds=10),
@@ -41,6 +41,7 @@ def backlog_timeline(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return running(materialize(minutes), [], F.col("minute_ms"), timing.DAY_MS, levels).drop("net_bytes")
 
 
+@leaving_only_result
 def peak_backlog(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per partition, the most records and the most bytes ever pending at once, to size its state."""
     size, in_bytes = F.length("record_value").alias("size"), F.col("in_bytes")
@@ -62,6 +63,7 @@ def peak_backlog(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return holds.groupBy("partition_no").agg(F.count("*").alias("records")).join(peaks, "partition_no")
 
 
+@leaving_only_result
 def compare_waits(
     records: DataFrame, waits: Sequence[timedelta] = CANDIDATE_WAITS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from echopost.operators.forest import with_roots
 from echopost.operators.payloads import string_at, valid_records
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 
+@leaving_only_result
 def causation_chains(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each valid record's parent, root and depth. Root and depth are null if its causes run in a loop.
 

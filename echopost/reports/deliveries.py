@@ -13,7 +13,7 @@ from echopost.operators.changelog import ENTRY
 from echopost.operators.payloads import json_objects, payload_fingerprint, stamp, with_document
 from echopost.operators.skew import lookup
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 _SAMPLE_LOTS = 1_000_000
 
@@ -102,6 +102,7 @@ def missing_copies(sent: DataFrame, payload_changes: DataFrame, key_pattern: str
     )
 
 
+@leaving_only_result
 def takeover_overlap(
     records: DataFrame, sent: DataFrame, policy: Policy = DEFAULT_POLICY, key_pattern: str = DECIMAL_KEY
 ) -> DataFrame:

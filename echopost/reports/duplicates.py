@@ -7,9 +7,10 @@ from echopost.functions import documents, timing
 from echopost.operators.payloads import payload_fingerprint, stamp, valid_records
 from echopost.operators.skew import TIME_BLOCK, lookup, repeated_only, running
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 
+@leaving_only_result
 def duplicate_payloads(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each repeated payload, with how many copies arrived while an equal one was still waiting.
 
@@ -68,6 +69,7 @@ def _overlaps(copies: DataFrame) -> DataFrame:
     )
 
 
+@leaving_only_result
 def timer_faults(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What duplicates do to a service that sets one timer per record but stores one entry per payload.
 
@@ -98,6 +100,7 @@ def timer_faults(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
+@leaving_only_result
 def looped_back_records(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Records that are the stamped form of an earlier, unstamped one, each with the latest such source."""
     arrival, came_stamped = F.col("arrival_ms"), F.col("came_stamped")

@@ -21,7 +21,7 @@ from echopost.operators.skew import lookup, running
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.reports import overtaking_blocks
 from echopost.session import shuffle_partitions
-from echopost.sources.scratch import materialize
+from echopost.sources.scratch import leaving_only_result, materialize
 
 _SUBSCRIPTION = ["subscription_id"]
 _SPAN = ["subscription_id", "power", "span"]
@@ -33,6 +33,7 @@ _ROWS_PER_CALL = 20_000
 _MAX_BLOCK_ROWS = 1_000_000
 
 
+@leaving_only_result
 def stale_redeliveries(records: DataFrame, policy: Policy = DEFAULT_POLICY, block_rows: int | None = None) -> DataFrame:
     """Each overtaken record, with the number of its overtakers and the newest of them.
 

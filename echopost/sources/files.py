@@ -42,6 +42,11 @@ class Location:
     def parent(self) -> "Location":
         return Location(self._spark, self._system.makeQualified(self._hadoop_path).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -101,7 +106,7 @@ class Written:
 
 
 @contextmanager
-def _staging_beside(target: Location) -> Iterator[Location]:
+def staging_beside(target: Location) -> Iterator[Location]:
     staging = target.parent / f"_staging-{uuid.uuid4().hex}"
     try:
         yield staging
@@ -118,7 +123,7 @@ def write_new(rows: DataFrame, path: str, format: str = "parquet", **options: An
 
 def write_text_once(target: Location, text: str) -> bool:
     """Write a small file whole. If it exists it is kept, and False is returned."""
-    with _staging_beside(target) as staging:
+    with staging_beside(target) as staging:
         staging.make_file(text.encode())
         return staging.move_to(target)
 
@@ -126,7 +131,7 @@ def write_text_once(target: Location, text: str) -> bool:
 def write_once(rows: DataFrame, path: str, **options: Any) -> Written | None:
     """Write rows as the Parquet folder ``path``. If that exists it is kept, and None is returned."""
     target = Location(rows.sparkSession, path)
-    with _staging_beside(target) as staging:
+    with staging_beside(target) as staging:
         write_new(rows, staging.path, **options)
         return Written(target) if staging.move_to(target) else None
 
@@ -142,7 +147,7 @@ def write_routes(
     """
     targets = {route: Location(rows.sparkSession, path) for route, path in paths.items()}
     made = {}
-    with _staging_beside(next(iter(targets.values()))) as staging:
+    with staging_beside(next(iter(targets.values()))) as staging:
         write_new(rows, staging.path, format, partitionBy=ROUTE, **options)
         if unknown := sorted(set(staging.labels(ROUTE)) - set(targets)):
             raise ValueError(f"no folder was given for the routes {unknown}")

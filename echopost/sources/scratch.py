@@ -5,13 +5,26 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from echopost.session import is_local
-from echopost.sources.files import Written, write_new
+from echopost.session import configure, is_local, shuffle_partitions
+from echopost.sources.files import WRITER_DEFAULTS, Location, Written, write_new
+
+ROW_NO = "row_no"
+
+# Lets a join use buckets that cover only some of its keys.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+_WRITER = "writer_no"
+_BUCKETS_PER_CORE = 2
+_MAX_BUCKETS = 100_000
+
+_Arguments = ParamSpec("_Arguments")
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 _folders: WeakKeyDictionary[DataFrame, Written] = WeakKeyDictionary()
@@ -38,6 +51,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _cleanup.get())
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, with a unique ``row_no``, in a layout that :func:`amend` need not shuffle.
+
+    The table is bucketed by the task that wrote each row, so writing it needs no shuffle either.
+    """
+    spark, name = configure(rows.sparkSession), f"echopost_{uuid.uuid4().hex}"
+    path = work_folder(spark, "rows")
+    rows = rows.withColumn(ROW_NO, F.monotonically_increasing_id()).withColumn(_WRITER, _writer())
+    # With fewer buckets than shuffle partitions, Spark might prefer to shuffle the table after all.
+    buckets = max(_BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    options = WRITER_DEFAULTS["parquet"] | {"compression": "snappy", "path": Location(spark, path).uri}
+    if cleanup := _cleanup.get():
+        cleanup.callback(Written(Location(spark, path)).discard)
+    rows.write.bucketBy(min(buckets, _MAX_BUCKETS), _WRITER).saveAsTable(name, "parquet", **options)
+    # Only a catalog can declare buckets. The plan remembers them, so the entry can go at once.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def amend(rows: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Left-join :func:`numbered` rows to amendments by ``row_no``. Under ``JOIN_IN_PLACE`` only the latter move."""
+    placed = amendments.withColumn(_WRITER, _writer()).hint("shuffle_hash")
+    return unnumbered(rows.join(placed, [_WRITER, ROW_NO], "left"))
+
+
+def unnumbered(rows: DataFrame) -> DataFrame:
+    """The rows without the columns that :func:`numbered` added."""
+    return rows.drop(ROW_NO, _WRITER)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, once nothing will read them again."""
     for table in tables:
@@ -56,6 +100,22 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield keep
 
 
+def leaving_only_result(report: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a report compute its result at once, and remove the tables that it needed on the way."""
+
+    @wraps(report)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with temporary_tables() as keep:
+            return keep(report(*args, **kwargs))
+
+    return run
+
+
+def _writer() -> Column:
+    """Spark puts the task's number above the lower 33 bits of an increasing id."""
+    return F.shiftright(ROW_NO, 33)
+
+
 def _store(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     path = work_folder(rows.sparkSession, "rows")
     # Spark decides on broadcasts by the size of the files, which stronger compression would understate.
