@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.cli import deliver, ingest, observe, recover
-from echopost.streaming.launch import stopping
+from echopost.streaming.launch import ensure_nothing_dropped, stopping
 
 _POLL_SECONDS = 2
 
@@ -48,6 +48,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
             while not ended:
                 ended = stream.awaitTermination(_POLL_SECONDS) or stop_requested.is_set()
                 next_batch = _print_metrics(stream, next_batch)
+                ensure_nothing_dropped(stream)
 
 
 def _print_metrics(stream: StreamingQuery, next_batch: int) -> int:

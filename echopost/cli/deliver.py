@@ -1,17 +1,20 @@
 """Commands that run the service."""
 
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.cli import options
+from echopost.operators.ordering import in_offset_order
+from echopost.operators.schedule import resume
 from echopost.plans import recovery
-from echopost.plans.backfill import backfill, coalesced_backfill
+from echopost.plans.backfill import backfill, coalesced_backfill, deliver_recoverable
 from echopost.plans.scheduled import ScheduledRedelivery
 from echopost.policy import epoch_ms, now_ms
 from echopost.sources import schemas
-from echopost.sources.topics import Folder
+from echopost.sources.topics import Folder, Outlets
 from echopost.streaming.coalesced import read_open_entries, start_coalescing_service
 from echopost.streaming.feeds import wall_clock
 from echopost.streaming.replay import Replay
@@ -21,20 +24,22 @@ from echopost.streaming.service import read_pending, start_delay_queue, start_se
 def serve(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Run the service on the wall clock."""
     feed = wall_clock(options.source(args).stream(spark), options.pace(args))
-    if args.coalesce:
-        return start_coalescing_service(feed, options.outlets(args), args.checkpoint, options.policy(args))
-    backlog = None
+    policy, backlog = options.policy(args), None
     if args.take_over:
         changelogs = (Folder(path).read(spark, schemas.CHANGE) for path in args.take_over)
-        backlog = recovery.take_over_stores(*changelogs, f"{args.checkpoint}/taken_over", now_ms())
-    return start_service(feed, options.outlets(args), args.checkpoint, options.policy(args), backlog=backlog)
+        backlog = recovery.take_over_stores(*changelogs, f"{args.checkpoint}/taken_over", now_ms(), policy)
+    elif args.backlog:
+        backlog = resume(Folder(args.backlog).read(spark, schemas.OPEN_ENTRY), now_ms(), policy)
+    start = start_coalescing_service if args.coalesce else start_service
+    return start(feed, _outlets(args), args.checkpoint, policy, backlog=backlog)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Run the service over stored records on their recorded clock."""
-    history = Replay(options.source(args).read(spark), f"{args.checkpoint}/replay")
+    records, outlets = options.source(args).read(spark), _outlets(args)
+    history = Replay(in_offset_order(records) if outlets.output.keep_order else records, f"{args.checkpoint}/replay")
     start = start_coalescing_service if args.coalesce else start_service
-    history.play(start(history.feed(), options.outlets(args), args.checkpoint, options.policy(args)))
+    history.play(start(history.feed(), outlets, args.checkpoint, options.policy(args)))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -43,6 +48,11 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     job(options.source(args).read(spark), options.outlets(args), options.policy(args))
 
 
+def drain(spark: SparkSession, args: Namespace) -> None:
+    """Deliver the payloads that can be recovered from a quarantine to the output that they were meant for."""
+    deliver_recoverable(spark, options.outlets(args), Folder(args.recovered), now_ms(), options.policy(args))
+
+
 def run_scheduled(spark: SparkSession, args: Namespace) -> None:
     """Do one run of a series: send what has arrived or is due by the cutoff, and keep the rest pending."""
     runs = ScheduledRedelivery(spark, options.outlets(args), args.state, options.policy(args))
@@ -61,13 +71,23 @@ def pending(spark: SparkSession, args: Namespace) -> None:
     options.report(read(spark, args.checkpoint), args)
 
 
+def _outlets(args: Namespace) -> Outlets:
+    outlets = options.outlets(args)
+    return replace(outlets, output=replace(outlets.output, keep_order=True)) if args.in_order else outlets
+
+
 def _add_coalesce(parser: ArgumentParser) -> None:
     parser.add_argument("--coalesce", action="store_true", help="equal payloads that wait together share a copy")
 
 
-def _add_serve(parser: ArgumentParser) -> None:
+def _add_service(parser: ArgumentParser) -> None:
+    _add_coalesce(parser)
+    parser.add_argument("--in-order", action="store_true", help="keep each partition's order in an output folder too")
+
+
+def _add_takeover(parser: ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group()
-    _add_coalesce(choice)
+    choice.add_argument("--backlog", metavar="FOLDER", help="what 'pending --save' wrote for a stopped service")
     choice.add_argument(
         "--take-over", nargs=2, metavar=("PAYLOADS", "SCHEDULES"), help="the changelogs of a stopped service's stores"
     )
@@ -78,10 +98,13 @@ def _add_schedule(parser: ArgumentParser) -> None:
     parser.add_argument("--cutoff", required=True, type=epoch_ms, metavar="TIME", help="ISO 8601; UTC by default")
 
 
+_add_recovered = options.folder("--recovered", "the topic that the recovered payloads pass through")
+
 COMMANDS = {
-    "serve": (serve, options.add_job, options.add_stream, _add_serve),
-    "replay": (replay, options.add_job, options.add_checkpoint, _add_coalesce),
+    "serve": (serve, options.add_job, options.add_stream, _add_service, _add_takeover),
+    "replay": (replay, options.add_job, options.add_checkpoint, _add_service),
     "backfill": (run_backfill, options.add_job, _add_coalesce),
+    "drain": (drain, options.add_outlets, _add_recovered, options.add_connection, options.add_policy),
     "scheduled": (run_scheduled, options.add_job, _add_schedule),
     "delay": (delay, options.add_source, options.add_output, options.add_policy, options.add_stream),
     "pending": (pending, options.add_checkpoint, _add_coalesce, options.add_report),

@@ -10,6 +10,7 @@ from echopost.functions import envelope
 from echopost.plans.logs import load_logs
 from echopost.queries import all_queries
 from echopost.sources import schemas
+from echopost.sources.hourly import HourlyTopic
 from echopost.sources.topics import Folder
 from echopost.streaming import consumers, monitors
 from echopost.streaming.feeds import wall_clock
@@ -31,11 +32,13 @@ def watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Follow an output topic, and keep a clean copy, the current subscriptions or alerts in a folder."""
+    """Follow an output topic, and keep a clean or an hourly copy, the current subscriptions or alerts in a folder."""
     sent = options.source(args).stream(spark).withColumnRenamed("record_id", "sent_id")
     into, pace, key_pattern = Folder(args.into), options.pace(args), _SECOND_COPY_KEYS[args.keys]
     if args.job == "subscriptions":
         return consumers.start_subscriptions(sent, args.into, args.checkpoint, pace)
+    if args.job == "hourly":
+        return consumers.start_hourly_copy(sent, HourlyTopic(spark, args.into), args.checkpoint, pace, args.retention)
     if args.job == "dedupe":
         return consumers.start_deduplication(sent, into, args.checkpoint, key_pattern, pace)
     feed, policy = wall_clock(sent, pace), options.policy(args)
@@ -57,7 +60,8 @@ def _add_watch(parser: ArgumentParser) -> None:
 
 
 def _add_consume(parser: ArgumentParser) -> None:
-    parser.add_argument("job", choices=["dedupe", "subscriptions", "missing-copies"])
+    parser.add_argument("job", choices=["dedupe", "hourly", "subscriptions", "missing-copies"])
+    parser.add_argument("--retention", type=options.seconds, default="604800", metavar="SECONDS", help="for hourly")
     parser.add_argument("--keys", choices=_SECOND_COPY_KEYS, default="content", help="how second copies are keyed")
 
 

@@ -31,13 +31,13 @@ add_into = folder("--into", "where the result is kept")
 
 def add_connection(parser: ArgumentParser) -> None:
     parser.add_argument("--connection", metavar="FILE", help="Kafka client settings, one name=value per line")
-    parser.add_argument("--keep-order", action="store_true", help="send to Kafka in each input partition's order")
+    parser.add_argument("--any-order", action="store_true", help="send to Kafka from all tasks, in no fixed order")
 
 
 def _topic(spec: str, args: Namespace) -> Topic:
     kind, _, name = spec.partition(":")
     if kind == "kafka":
-        return KafkaTopic(name, read_connection(args.connection) if args.connection else {}, args.keep_order)
+        return KafkaTopic(name, read_connection(args.connection) if args.connection else {}, not args.any_order)
     return Folder(name, kind) if kind in ("json", "orc") else Folder(spec)
 
 
@@ -49,11 +49,7 @@ def add_source(parser: ArgumentParser) -> None:
 
 def source(args: Namespace) -> Topic | KeyedLines:
     kind, _, name = args.source.partition(":")
-    if kind != "lines":
-        return _topic(args.source, args)
-    if getattr(args, "coalesce", False):
-        raise SystemExit("--coalesce needs records with ids, which lines of text lack")
-    return KeyedLines(name, args.separator)
+    return KeyedLines(name, args.separator) if kind == "lines" else _topic(args.source, args)
 
 
 def add_output(parser: ArgumentParser) -> None:

@@ -16,7 +16,7 @@ from echopost.streaming.consumers import start_store_mirror
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both stores into a backlog, setting aside the entries that cannot be resumed."""
     changelogs = (Folder(path).read(spark, schemas.CHANGE) for path in (args.payloads, args.schedules))
-    recovery.restore_stores(*changelogs, args.backlog, args.set_aside)
+    recovery.restore_stores(*changelogs, args.backlog, args.set_aside, options.policy(args))
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
@@ -51,7 +51,7 @@ _add_timers = options.folder("--timers", "the entries for which a worker holds a
 _add_sent = options.folder("--sent", "the output topic as a consumer saw it")
 
 COMMANDS = {
-    "restore": (restore, _add_payloads, _add_schedules, _add_backlog, _add_set_aside),
+    "restore": (restore, _add_payloads, _add_schedules, _add_backlog, _add_set_aside, options.add_policy),
     "resume": (resume, _add_backlog, _add_timers, options.add_into, _add_moment),
     "resend": (resend, _add_sent, _add_payloads, options.add_output, options.add_connection, _add_moment),
     "mirror": (mirror, _add_payloads, options.add_into, options.add_stream),

@@ -11,6 +11,11 @@ DAY_MS = 24 * HOUR_MS
 # Later than any real release, yet still a valid Spark timestamp.
 END_OF_TIME_MS = 9_000_000_000_000_000
 
+# Spark's watermarks start at the epoch. Times under a watermark are shifted by this much, so that none is late for it.
+WATERMARK_SHIFT_MS = 1_000_000 * DAY_MS
+
+_LAST_MS = 2**63 - 1
+
 
 def record_ms() -> Column:
     """When the record was created, by its producer's clock."""
@@ -36,6 +41,11 @@ def release_ms(created_ms: Column, scheduled_ms: Column, wait_ms: Column | int)
     return F.greatest(created_ms + wait_ms, scheduled_ms + 1)
 
 
+def can_wait(created_ms: Column, wait_ms: Column | int) -> Column:
+    """Whether a release time fits 64 bits. That of a timestamp does, but a stored record time can be any integer."""
+    return created_ms <= _LAST_MS - F.greatest(F.lit(wait_ms), F.lit(0))
+
+
 def due_ms(wait_ms: Column | int) -> Column:
     """The release time of a record that is scheduled as it arrives."""
     return release_ms(record_ms(), arrival_ms(), wait_ms)

@@ -5,57 +5,106 @@ entry's release, which is the earliest due time of its members. Otherwise it ope
 duplicate never postpones a release, so this is not a session window: where one entry ends depends
 on where the one before it did.
 
-A payload that is never idle would make that one long sequential walk. It is cut into blocks of time
-instead. Each block reports the few ways it can end, those reports are chained per payload, and then
-all blocks are resolved in parallel.
+A payload with few copies is simply walked through. One that is never idle would make that walk
+endless, so it is cut into blocks of time. Each block reports the few ways it can end, those reports
+are chained per payload, and then all blocks are resolved in parallel.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
 from echopost.operators import entry_chains
-from echopost.operators.skew import repeated_only
-from echopost.sources.scratch import materialize
+from echopost.operators.skew import lookup
+from echopost.sources.schemas import IDENTITY
+from echopost.sources.scratch import ROW_NO, amend, materialize, numbered
+
+_WALKED_COPIES = 1024
 
 # A block holds at most one row per millisecond, however many records arrive.
 _BLOCK_MS = 10 * timing.MINUTE_MS
 
+# What an entry has of its own. All else is its opener's.
+_SHARED = ("release_ms", "merged", "last_record_ms")
+_PIECE = f"struct<{ROW_NO}:bigint,release_ms:bigint,merged:bigint,last_record_ms:bigint>"
 
-def coalesce_pending(pending: DataFrame, per_partition: bool = False, block_ms: int = _BLOCK_MS) -> DataFrame:
-    """Keep the pending row that opens each entry, with the entry's ``release_ms`` and ``merged`` count.
-
-    Entries from an earlier call may be among the input. ``pending`` is read several times, only once
-    with its payloads, so materialize it first.
-    """
-    if "merged" not in pending.columns:
-        pending = pending.withColumn("merged", F.lit(1))
-    amendments = materialize(_amendments(_contested(pending, per_partition), block_ms))
-    amended = {"release_ms": F.coalesce("_release_ms", "release_ms"), "merged": F.coalesce("_merged", "merged")}
-    entries = pending.join(amendments, "record_id", "left").withColumns(amended).where(F.col("merged") > 0)
-    return entries.select(pending.columns)
 
+def coalesce_pending(
+    pending: DataFrame, per_partition: bool = False, block_ms: int = _BLOCK_MS, walked_copies: int = _WALKED_COPIES
+) -> DataFrame:
+    """Keep the pending row that opens each entry, with the entry's ``release_ms``, ``merged`` and ``last_record_ms``.
 
-def _contested(pending: DataFrame, per_partition: bool) -> DataFrame:
-    """The rows that share their ``scope``, a payload or a payload and partition. Most rows do not."""
+    Entries from an earlier call may be among the input, and ids need not be unique. Payloads are never
+    shuffled if the rows come ``numbered`` and the result is computed under ``JOIN_IN_PLACE``.
+    """
+    rows = pending if ROW_NO in pending.columns else numbered(pending)
+    for name, alone in {"merged": F.lit(1).cast("bigint"), "last_record_ms": F.col("record_ms")}.items():
+        rows = rows.withColumn(name, F.coalesce(name, alone) if name in rows.columns else alone)
+
+    scoped, copies, most = _scoped(rows, per_partition), F.col("count"), Observation()
+    repeated = scoped.groupBy("scope").count().where(copies > 1)
+    repeated = materialize(repeated.observe(most, F.count_if(copies > walked_copies).alias("crowded")))
+    contested = lookup(scoped, repeated, ["scope"], ROW_NO, "inner")
+    if most.get["crowded"]:
+        contested = materialize(contested)
+        chained = _chained(contested.where(copies > walked_copies), block_ms)
+        amendments = _walked(contested.where(copies <= walked_copies)).unionByName(chained)
+    else:
+        amendments = _walked(contested)
+
+    amended = amend(rows, amendments.select(ROW_NO, F.struct(*_SHARED).alias("_entry")))
+    entries = amended.withColumns({name: F.coalesce(f"_entry.{name}", name) for name in _SHARED})
+    return entries.where(F.col("merged") > 0).drop("_entry")
+
+
+def _scoped(rows: DataFrame, per_partition: bool) -> DataFrame:
+    """Each row's ``scope``, a payload or a payload and partition, and its ``turn`` among those scheduled with it."""
     scope = F.unhex("content_key")
     if per_partition:
         scope = F.concat(scope, F.coalesce(F.col("partition_no").cast("string"), F.lit("")).cast("binary"))
-    scoped = pending.select(scope.alias("scope"), "record_id", "scheduled_ms", "release_ms", "merged")
-    return repeated_only(scoped, ["scope"], "record_id")
+    turn = F.struct(timing.arrival_ms(), *(name for name in IDENTITY if name in rows.columns))
+    return rows.select(scope.alias("scope"), "scheduled_ms", turn.alias("turn"), ROW_NO, *_SHARED)
+
+
+def _walked(contested: DataFrame) -> DataFrame:
+    """Each opener with what its entry shares, and each row that joins an entry with a ``merged`` of 0."""
 
+    def entry(*fields: Column) -> Column:
+        return F.struct(*fields).cast(_PIECE)
 
-def _amendments(contested: DataFrame, block_ms: int) -> DataFrame:
-    """Each opener with the release and size of its entry, and each row that joins an entry with size 0."""
-    blocks = _blocks(contested, block_ms)
-    pieces = F.arrow_udf(entry_chains.pieces, "array<struct<opener:bigint,release_ms:bigint,merged:bigint>>")
+    def take(walk: Column, copy: Column) -> Column:
+        closed, latest = walk["closed"], walk["latest"]
+        release, merged = F.least(latest["release_ms"], copy["release_ms"]), latest["merged"] + copy["merged"]
+        joined = entry(latest[ROW_NO], release, merged, copy["last_record_ms"])
+        opened = entry(*(copy[name] for name in (ROW_NO, *_SHARED)))
+        joining = F.when(copy["scheduled_ms"] <= latest["release_ms"], state(closed, joined))
+        return joining.otherwise(state(F.array_append(closed, latest), opened))
+
+    def state(closed: Column, latest: Column) -> Column:
+        return F.struct(closed.alias("closed"), latest.alias("latest"))
+
+    copies = F.sort_array(F.collect_list(F.struct("scheduled_ms", "turn", ROW_NO, *_SHARED))).alias("copies")
+    start = state(F.array().cast(f"array<{_PIECE}>"), F.lit(None).cast(_PIECE))
+    entries = F.aggregate("copies", start, take, lambda end: F.array_append(end["closed"], end["latest"]))
+    joiners = F.array_except(f"copies.{ROW_NO}", f"entries.{ROW_NO}")
+    absorbed = F.transform(joiners, lambda row_no: entry(row_no, F.lit(None), F.lit(0), F.lit(None)))
+    walks = contested.groupBy("scope").agg(copies).withColumn("entries", F.array_compact(entries))
+    return walks.select(F.inline(F.concat("entries", absorbed)))
+
+
+def _chained(contested: DataFrame, block_ms: int) -> DataFrame:
+    """The same as :func:`_walked`, for scopes of any size."""
+    blocks, pieces = _blocks(contested, block_ms), F.arrow_udf(entry_chains.pieces, f"array<{_PIECE}>")
     return (
         blocks.join(_inherited_entries(blocks), ["scope", "block"], "left")
-        .select(F.inline(pieces("instants", "opener", "release_ms")))
-        .withColumnRenamed("opener", "record_id")
-        .unionByName(contested.select("record_id", "release_ms", F.lit(0).alias("merged")))
-        .groupBy("record_id")
-        .agg(F.min("release_ms").alias("_release_ms"), F.sum("merged").alias("_merged"))
+        .select("block", F.inline(pieces("instants", "opener", "release_ms")))
+        .unionByName(contested.select(ROW_NO, F.lit(0).alias("merged")), allowMissingColumns=True)
+        .groupBy(ROW_NO)
+        .agg(
+            F.min("release_ms").alias("release_ms"),
+            F.sum("merged").alias("merged"),
+            F.max_by("last_record_ms", "block").alias("last_record_ms"),
+        )
     )
 
 
@@ -68,12 +117,13 @@ def _blocks(pending: DataFrame, block_ms: int) -> DataFrame:
         .groupBy("scope", "scheduled_ms")
         .agg(
             F.min("release_ms").alias("due_ms"),
-            F.min("record_id").alias("first_id"),
+            F.min_by(ROW_NO, "turn").alias("first_id"),
             F.sum("merged").alias("records"),
+            F.max_by("last_record_ms", "turn").alias("last_record_ms"),
         )
     )
     return instants.groupBy("scope", timing.floor_to(F.col("scheduled_ms"), block_ms).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("scheduled_ms", "due_ms", "first_id", "records"))).alias("instants")
+        F.sort_array(F.collect_list(F.struct(*instants.drop("scope").columns))).alias("instants")
     )
 
 

@@ -3,6 +3,9 @@
 Both carry the same stamped payload. The first keeps the record's key, time and headers. The second
 has the content key, its release time and no headers. ``emission`` says which is which, and any
 further columns of the input pass through.
+
+A resumed entry may be due later than any timestamp. Its copy has no ``record_ts``, and its time is
+the sum of its ``record_ms`` and ``wait_ms``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +28,15 @@ def _second_copy() -> dict[str, Column]:
     return {
         "record_key": F.col("content_key").cast("binary"),
         "record_value": F.col("value").cast("binary"),
-        "record_ts": F.timestamp_millis("release_ms"),
+        "record_ts": F.when(F.col("release_ms") <= timing.END_OF_TIME_MS, F.timestamp_millis("release_ms")),
         "headers": F.lit(None).cast(schemas.HEADERS),
     }
 
 
+def _copy_ms() -> Column:
+    return F.coalesce(timing.record_ms(), F.col("record_ms") + F.col("wait_ms"))
+
+
 def _copies(prepared: DataFrame, emissions: list[str]) -> DataFrame:
     first, emission = _first_copy(), F.col("emission")
     shaped = {
@@ -62,12 +69,18 @@ def as_delayed(pending: DataFrame) -> DataFrame:
     return pending.withColumns(_second_copy() | label).drop(*_INGREDIENTS)
 
 
+def released_where(pending: DataFrame, is_due: Column) -> DataFrame:
+    """Labelled pending rows, of which those that are due become second copies and the others stay as they are."""
+    sent = {name: F.when(is_due, value) for name, value in _second_copy().items()}
+    return pending.withColumns(sent | {name: F.when(~is_due, F.col(name)) for name in _INGREDIENTS})
+
+
 def from_delayed(copies: DataFrame) -> DataFrame:
     """Second copies that were stored unsent, as pending rows again."""
     ingredients = {
         "content_key": F.col("record_key").cast("string"),
         "value": F.col("record_value").cast("string"),
-        "release_ms": timing.record_ms(),
+        "release_ms": _copy_ms(),
     }
     return copies.withColumns(ingredients).drop(*_second_copy(), "emission")
 
@@ -83,7 +96,7 @@ def as_deliveries(copies: DataFrame) -> DataFrame:
         {
             "out_key": F.col("record_key").cast("string"),
             "value": F.col("record_value").cast("string"),
-            "emit_ms": timing.record_ms(),
+            "emit_ms": _copy_ms(),
             "header_count": envelope.header_count(),
         }
     )

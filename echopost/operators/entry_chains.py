@@ -24,7 +24,7 @@ class _Blocks:
     """All instants of a batch of blocks, end to end. The index ``size`` stands for "none"."""
 
     def __init__(self, blocks: pa.ListArray):
-        self.arrival, self.due, self.first_id, self.records = (
+        self.arrival, self.due, self.first_id, self.records, self.last_record = (
             field.to_numpy() for field in blocks.flatten().flatten()
         )
         lengths = blocks.value_lengths().to_numpy()
@@ -99,7 +99,8 @@ def pieces(instants: pa.Array, open_id: pa.Array, open_release: pa.Array) -> pa.
     cuts = np.union1d(blocks.starts, np.flatnonzero(opens[:-1]))
     return blocks.per_block(
         cuts,
-        opener=np.where(opens[cuts], blocks.first_id[cuts], open_id.fill_null(0).to_numpy()[blocks.block[cuts]]),
+        row_no=np.where(opens[cuts], blocks.first_id[cuts], open_id.fill_null(0).to_numpy()[blocks.block[cuts]]),
         release_ms=np.minimum.reduceat(blocks.due, cuts),
         merged=np.add.reduceat(blocks.records, cuts),
+        last_record_ms=blocks.last_record[np.append(cuts, blocks.size)[1:] - 1],
     )

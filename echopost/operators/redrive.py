@@ -32,7 +32,7 @@ def unwrap_rejects(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
             {
                 "record_value": F.coalesce(documents.canonical(item["payload"]).cast("binary"), "record_value"),
                 "reject_reason": F.when(~recovered, F.col("reject_reason")),
-                "item_no": item["number"],
+                "item_no": F.coalesce(item["number"], *({"item_no"} & set(records.columns))),
                 "repair": F.when(recovered, repair),
             }
         )

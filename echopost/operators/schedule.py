@@ -30,12 +30,11 @@ def with_arrival_lag(scheduled: DataFrame) -> DataFrame:
     ``reported_lag_s`` is the spent part of the wait in whole seconds, which stops just short of the
     wait for every overdue record.
     """
-    lag = F.col("scheduled_ms") - F.col("record_ms")
     remaining = F.col("release_ms") - F.col("scheduled_ms")
     return scheduled.withColumns(
         {
-            "lag_ms": lag,
-            "overdue": lag > F.col("wait_ms"),
+            "lag_ms": F.try_subtract("scheduled_ms", "record_ms"),
+            "overdue": F.col("record_ms") < F.col("scheduled_ms") - F.col("wait_ms"),
             "remaining_ms": remaining,
             "reported_lag_s": timing.whole_seconds(F.col("wait_ms") - remaining),
         }
@@ -52,6 +51,11 @@ def prepare(records: DataFrame, policy: Policy = DEFAULT_POLICY, started_ms: int
     return stamp(with_release_time(records, policy, started_ms), policy)
 
 
+def without_originals(prepared: DataFrame) -> DataFrame:
+    """Prepared records as they are worth storing: only a reject still needs the bytes that it came with."""
+    return prepared.withColumn("record_value", F.when(F.col("reject_reason").isNotNull(), F.col("record_value")))
+
+
 def as_pending(prepared: DataFrame) -> DataFrame:
     """The second copies that valid prepared records owe, without what only the first copy needs."""
     valid = prepared.where(F.col("reject_reason").isNull())
@@ -68,12 +72,13 @@ def pending_at(records: DataFrame, moment_ms: int, policy: Policy = DEFAULT_POLI
 
 
 def resume(pending: DataFrame, at_ms: Column | int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Schedule pending copies anew, from their own record time and the wait that holds now."""
+    """Schedule pending copies anew under the wait that holds now, from the time of their last record."""
     scheduled = F.lit(at_ms).cast("bigint")
+    created = F.coalesce(*(name for name in ("last_record_ms", "record_ms") if name in pending.columns))
     return pending.withColumns(
         {
             "wait_ms": F.lit(policy.wait_ms).cast("bigint"),
             "scheduled_ms": scheduled,
-            "release_ms": timing.release_ms(F.col("record_ms"), scheduled, policy.wait_ms),
+            "release_ms": timing.release_ms(created, scheduled, policy.wait_ms),
         }
     )

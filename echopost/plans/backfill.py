@@ -1,14 +1,17 @@
 """Re-delivering stored records in one batch. Each copy carries the time at which it goes out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echopost.operators.coalesce import coalesce_pending
 from echopost.operators.copies import as_delayed, as_immediate, repeat_after
-from echopost.operators.schedule import as_pending, prepare
+from echopost.operators.redrive import unwrap_rejects
+from echopost.operators.schedule import as_pending, prepare, without_originals
 from echopost.operators.typed import as_request_copies, repeat_typed, request_records
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.scratch import materialize, temporary_tables
+from echopost.session import overridden
+from echopost.sources.schemas import IDENTITY
+from echopost.sources.scratch import JOIN_IN_PLACE, numbered, temporary_tables, unnumbered
 from echopost.sources.topics import Folder, Outlets, not_yet_in
 
 
@@ -24,10 +27,26 @@ def coalesced_backfill(
     records: DataFrame, outlets: Outlets, policy: Policy = DEFAULT_POLICY, per_partition: bool = False
 ) -> None:
     """Like :func:`backfill`, but equal payloads that wait together in this run share a second copy."""
-    with temporary_tables():
-        prepared = materialize(prepare(outlets.unsent(records), policy)).withColumn("merged", F.lit(1).cast("bigint"))
-        entries = coalesce_pending(as_pending(prepared), per_partition)
-        outlets.append(as_immediate(prepared).unionByName(as_delayed(entries), allowMissingColumns=True))
+    with temporary_tables(), overridden(records.sparkSession, JOIN_IN_PLACE):
+        prepared = numbered(without_originals(prepare(outlets.unsent(records), policy)))
+        firsts = as_immediate(unnumbered(prepared)).withColumn("merged", F.lit(1).cast("bigint"))
+        seconds = as_delayed(coalesce_pending(as_pending(prepared), per_partition)).drop("last_record_ms")
+        outlets.append(firsts.unionByName(seconds, allowMissingColumns=True))
+
+
+def deliver_recoverable(
+    spark: SparkSession, outlets: Outlets, recovered: Folder, at_ms: int, policy: Policy = DEFAULT_POLICY
+) -> None:
+    """Deliver what can be recovered from the quarantine to the output that its records were meant for.
+
+    The payloads go into the topic ``recovered``, arriving no earlier than ``at_ms``, and from there through an
+    ordinary backfill. The quarantine stays as it is, and a rerun recovers and sends nothing twice.
+    """
+    arrival = F.greatest("arrival_ts", F.timestamp_millis(F.lit(at_ms)))
+    rejects = outlets.quarantine.read(spark).withColumn("arrival_ts", arrival)
+    payloads = unwrap_rejects(rejects, policy).where(F.col("reject_reason").isNull())
+    recovered.append(not_yet_in(payloads, [recovered], *IDENTITY))
+    backfill(recovered.read(spark), outlets, policy)
 
 
 def typed_backfill(exports: DataFrame, table: Folder, policy: Policy = DEFAULT_POLICY) -> None:

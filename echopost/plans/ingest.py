@@ -7,13 +7,21 @@ from echopost.operators.payloads import with_reject_reason
 from echopost.operators.redrive import unwrap_rejects
 from echopost.operators.typed import encode_records, request_records
 from echopost.policy import DEFAULT_POLICY, Policy
-from echopost.sources.topics import Outlets, Topic, not_yet_in
+from echopost.sources.topics import Outlets, Topic, already_in, not_yet_in
 
 
 def publish(records: DataFrame, outlets: Outlets) -> None:
-    """Publish records as they are, setting aside those that their source could not make sense of."""
+    """Publish records as they are, setting aside those that their source could not make sense of.
+
+    Lines of text are numbered, after all that the outlets hold. That number is their id and their offset.
+    """
     if "reject_reason" not in records.columns:
         records = records.withColumn("reject_reason", F.lit(None).cast("string"))
+    if "file_id" in records.columns:
+        published = already_in(records.sparkSession, outlets.routes.values(), "record_id bigint")
+        last_id = None if published is None else published.agg(F.max("record_id")).first()[0]
+        records = records.withColumn("record_id", F.monotonically_increasing_id() + (last_id or 0) + 1)
+        records = records.withColumn("log_offset", F.col("record_id"))
     outlets.append(outlets.unsent(records))
 
 
@@ -29,4 +37,4 @@ def quarantine_invalid(records: DataFrame, outlets: Outlets, policy: Policy = DE
 
 def redrive(records: DataFrame, outlets: Outlets, policy: Policy = DEFAULT_POLICY) -> None:
     """Publish the payloads inside wrongly wrapped rejects, and quarantine the rejects that hold none."""
-    outlets.append(unwrap_rejects(outlets.unsent(records), policy))
+    outlets.append(outlets.unsent(unwrap_rejects(records, policy)))

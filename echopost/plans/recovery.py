@@ -29,14 +29,22 @@ _SCHEDULE = (
 )
 
 
-def restore_stores(payload_changes: DataFrame, schedule_changes: DataFrame, backlog: str, set_aside: str) -> None:
+def restore_stores(
+    payload_changes: DataFrame,
+    schedule_changes: DataFrame,
+    backlog: str,
+    set_aside: str,
+    policy: Policy = DEFAULT_POLICY,
+) -> None:
     """Write a stopped service's complete entries to ``backlog`` and the others to ``set_aside``.
 
-    Its changelogs no longer change, so a backlog that is already there is kept.
+    An entry whose release time would not fit 64 bits is set aside too. The changelogs no longer change, so
+    a backlog that is already there is kept.
     """
     if Location(payload_changes.sparkSession, backlog).exists():
         return
-    route = F.when(F.col("status") == COMPLETE, "backlog").otherwise("set_aside")
+    resumable = (F.col("status") == COMPLETE) & timing.can_wait(F.col("record_ms"), policy.wait_ms)
+    route = F.when(resumable, "backlog").otherwise("set_aside")
     restored = restore(payload_changes, schedule_changes).withColumn(ROUTE, route)
     folders = {"set_aside": set_aside, "backlog": backlog}
     write_routes(restored, folders, always=folders)
@@ -47,13 +55,15 @@ def read_restored(spark: SparkSession, *folders: str) -> DataFrame:
     return spark.read.schema(RESTORED_SCHEMA).parquet(*folders)
 
 
-def take_over_stores(payload_changes: DataFrame, schedule_changes: DataFrame, folder: str, at_ms: int) -> DataFrame:
+def take_over_stores(
+    payload_changes: DataFrame, schedule_changes: DataFrame, folder: str, at_ms: int, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The ``backlog`` to start a service with that replaces one which kept its own in stores.
 
     The rebuilt entries are kept in the folder's ``complete``, and those that cannot be resumed in its
     ``set_aside``. No copy goes out before ``at_ms``.
     """
-    restore_stores(payload_changes, schedule_changes, f"{folder}/complete", f"{folder}/set_aside")
+    restore_stores(payload_changes, schedule_changes, f"{folder}/complete", f"{folder}/set_aside", policy)
     complete = read_restored(payload_changes.sparkSession, f"{folder}/complete")
     return as_backlog(complete).withColumn("scheduled_ms", F.lit(at_ms).cast("bigint"))
 
@@ -72,7 +82,8 @@ def resume_schedules(
 ) -> None:
     """Upsert a new schedule for every complete entry that has no timer; see :func:`read_schedules`.
 
-    An entry with a timer keeps its row, or enters the table with the schedule it was stored with.
+    An entry with a timer keeps its row, or enters the table with the schedule it was stored with. One
+    whose release time would not fit 64 bits cannot be scheduled and is left out.
     """
     active = timers.select(*ENTRY, F.lit(True).alias("active")).distinct()
     idle = F.col("active").isNull()
@@ -87,6 +98,7 @@ def resume_schedules(
             F.when(idle, policy.wait_ms).otherwise(F.col("wait_ms")).alias("wait_ms"),
             F.when(idle, at_ms).otherwise(F.col("scheduled_ms")).alias("scheduled_ms"),
         )
+        .where(timing.can_wait(F.col("record_ms"), F.col("wait_ms")))
     )
     _schedule_table(restored.sparkSession, table).merge(schedules)
 

@@ -4,7 +4,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
@@ -19,13 +19,17 @@ from echopost.sources.topics import Outlets, routed_by_validity
 
 @dataclass(frozen=True)
 class Run:
-    """What one run takes: arrivals after ``after_ms`` through ``through_ms``, releases to its cutoff."""
+    """What one run takes: arrivals after ``after_ms`` through ``through_ms``, and releases up to its cutoff.
+
+    From its ``new_files``, which no run before it saw, it also takes the earlier arrivals.
+    """
 
     job: str
     number: int
     cutoff_ms: int
     after_ms: int | None
     through_ms: int
+    new_files: list[str]
 
 
 class ScheduledRedelivery:
@@ -48,19 +52,22 @@ class ScheduledRedelivery:
     def run(self, records: DataFrame, cutoff_ms: int, take_all: bool = False) -> None:
         """Send the first copies of new arrivals up to the cutoff, and the second copies due by then.
 
-        ``records`` must be complete up to the cutoff. With ``take_all``, arrivals after it are taken
-        too. Copies are tagged with their ``run_no``. A cutoff that was already reached does nothing.
+        A file that lands late is taken by the next run. A source without files must be complete up to the
+        cutoff. With ``take_all``, later arrivals are taken too. Copies are tagged with their ``run_no``. A
+        cutoff that was already reached does nothing.
         """
-        last = self._last_run()
+        runs = self._runs()
+        last = max(runs, key=lambda run: run.number, default=None)
+        new_files = sorted(set(records.inputFiles()).difference(*(run.new_files for run in runs)))
         if last and last.number != self._pending.last_step(self._spark):
-            self._execute(last, records)
+            self._execute(last, records.where(~_lies_in(new_files)))
         if last and cutoff_ms <= last.cutoff_ms:
             return
         after_ms = last and last.through_ms
         latest_arrival = records.agg(F.max(timing.arrival_ms())).first()[0] if take_all else None
         through_ms = max(moment for moment in (cutoff_ms, after_ms, latest_arrival) if moment is not None)
         job, number = (last.job, last.number + 1) if last else (uuid.uuid4().hex, 1)
-        run = Run(job, number, cutoff_ms, after_ms, through_ms)
+        run = Run(job, number, cutoff_ms, after_ms, through_ms, new_files)
         if not write_text_once(self._ledger / f"run={number}", json.dumps(asdict(run))):
             raise RuntimeError(f"run {number} was started by another process")
         self._execute(run, records)
@@ -69,15 +76,17 @@ class ScheduledRedelivery:
         """The second copies that no run has released yet."""
         return from_delayed(self._pending.read(self._spark))
 
-    def _last_run(self) -> Run | None:
-        number = max(map(int, self._ledger.labels("run")), default=None)
-        return None if number is None else Run(**json.loads((self._ledger / f"run={number}").read_text()))
+    def _runs(self) -> list[Run]:
+        entries = (self._ledger / f"run={number}" for number in self._ledger.labels("run"))
+        return [Run(**json.loads(entry.read_text())) for entry in entries]
 
     def _execute(self, run: Run, records: DataFrame) -> None:
-        taken = F.col("arrival_ts") < F.timestamp_millis(F.lit(run.through_ms + 1))
+        taken = records.where(F.col("arrival_ts") < F.timestamp_millis(F.lit(run.through_ms + 1)))
         if run.after_ms is not None:
-            taken &= F.col("arrival_ts") >= F.timestamp_millis(F.lit(run.after_ms + 1))
-        copies = repeat_after(records.where(taken), self._policy).unionByName(
+            # Two scans, as one skips row groups by their times and the other skips files by their names.
+            recent = F.col("arrival_ts") >= F.timestamp_millis(F.lit(run.after_ms + 1))
+            taken = taken.where(recent).union(taken.where(~recent & _lies_in(run.new_files)))
+        copies = repeat_after(taken, self._policy).unionByName(
             self._pending.read(self._spark, before=run.number), allowMissingColumns=True
         )
         not_due = (F.col("emission") == DELAYED) & (timing.record_ms() > run.cutoff_ms)
@@ -85,3 +94,9 @@ class ScheduledRedelivery:
             {ROUTE: F.when(not_due, CARRIED).otherwise(F.col(ROUTE)), "run_no": F.lit(run.number)}
         )
         self._pending.commit(routed, self._outlets.routes, run.job, run.number)
+
+
+def _lies_in(files: list[str]) -> Column:
+    """Whether a row comes from one of these input files, whose scheme Spark spells in two ways."""
+    spellings = {spelling for file in files for spelling in (file, file.replace(":///", ":/", 1))}
+    return F.col("_metadata.file_path").isin(*spellings) if files else F.lit(False)

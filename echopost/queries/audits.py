@@ -1,17 +1,23 @@
 """Checking, repairing and consuming an output topic."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.functions import timing
+from echopost.functions import envelope, timing
 from echopost.operators.copies import as_deliveries
 from echopost.plans import recovery
+from echopost.policy import epoch_ms
 from echopost.queries.dataset import TAKEOVER_MS, Dataset, Workspace
 from echopost.reports import deliveries
 from echopost.sources import schemas
+from echopost.sources.hourly import HourlyTopic
 from echopost.streaming import consumers, monitors
 from echopost.streaming.replay import Replay
 
+UPKEEP_MS = epoch_ms("2024-05-14T20:30")
+
 
 def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("sent_records", parsed=True)
@@ -76,6 +82,38 @@ def dedupe_sent_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_output_topic(
+    spark: SparkSession, data_dir: str, at_ms: int = UPKEEP_MS, retention: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Stream the output into hourly folders, merge and expire hours at a moment, and let the writer carry on.
+
+    One row per record that the folder holds at the end. It is ``compacted`` if it lies in a merged file.
+    """
+    work, sent = Workspace(spark, "upkeep"), Dataset(spark, data_dir).table("sent_records")
+    topic = HourlyTopic(spark, work.table)
+    replay = Replay(sent, work.path("replay"), stops=[at_ms - timing.HOUR_MS, at_ms], drain=False)
+
+    def write(until_ms: int | None) -> None:
+        feed = replay.feed()
+        records = feed.records.select(sent.columns)
+        replay.play(consumers.start_hourly_copy(records, topic, work.checkpoint, feed.pace), until_ms)
+
+    write(until_ms=at_ms)
+    topic.tidy(at_ms, retention)
+    write(until_ms=None)
+    return topic.read(schemas.SENT_RECORD).select(
+        "sent_id",
+        "hour_ms",
+        "partition_no",
+        "log_offset",
+        "record_key",
+        "record_value",
+        timing.record_ms().alias("record_ms"),
+        envelope.header_count().alias("header_count"),
+        "compacted",
+    )
+
+
 def missing_copy_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the output up to its last row, and alert where a second copy did not follow in time.
 

@@ -3,11 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from echopost.policy import epoch_ms
 from echopost.sources import schemas
-from echopost.sources.files import Location
 from echopost.sources.scratch import work_folder
 from echopost.sources.topics import Folder, Outlets
 
@@ -24,19 +22,16 @@ _SCHEMAS = {
     "service_logs": schemas.LOG_LINE,
 }
 
-# A scan splits only between row groups. With less than the first amount per core it surely leaves cores
-# idle, with more than the second it surely does not, and in between its tasks are measured.
-_LITTLE_PER_CORE = 2 * 2**20
-_PLENTY_PER_CORE = 512 * 2**20
-_TOLERATED_IMBALANCE = 1.5
+# Set this to true for tables in too few row groups to keep the cores busy.
+SPREAD_INPUT = "spark.echopost.spreadInput"
 
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads the tables with their declared schemas.
 
-    Parsing payloads costs far more than reading them. So with ``parsed``, the rows of a table that is
-    too small to keep all cores busy are dealt out first. A large table is never shuffled for this.
+    Parsing payloads costs far more than reading them. So if the session sets ``SPREAD_INPUT``, the rows of a
+    table that will be ``parsed`` are dealt out to all cores first. Otherwise no table is shuffled for this.
     """
 
     spark: SparkSession
@@ -45,26 +40,17 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str, parsed: bool = False, slices: int = 1) -> DataFrame:
-        """The whole table. ``slices`` is the number of jobs that will each take one stretch of it."""
-        return self._source(name, parsed, slices).read(self.spark, _SCHEMAS[name])
+    def table(self, name: str, parsed: bool = False) -> DataFrame:
+        """The whole table."""
+        return self._source(name, parsed).read(self.spark, _SCHEMAS[name])
 
     def stream(self, name: str, parsed: bool = False) -> DataFrame:
         """The whole table as a stream."""
-        return self._source(name, parsed, slices=1).stream(self.spark, _SCHEMAS[name])
-
-    def _source(self, name: str, parsed: bool, slices: int) -> Folder:
-        if parsed and self._is_short_of_tasks(name, self.spark.sparkContext.defaultParallelism * slices):
-            return Folder(self.path(name), spread_by=_SCHEMAS[name].split()[0])
-        return Folder(self.path(name))
-
-    def _is_short_of_tasks(self, name: str, wanted: int) -> bool:
-        size_per_task = Location(self.spark, self.path(name)).size() / wanted
-        if not _LITTLE_PER_CORE <= size_per_task <= _PLENTY_PER_CORE:
-            return size_per_task < _LITTLE_PER_CORE
-        tasks = self.table(name).groupBy(F.spark_partition_id()).count()
-        largest_share = tasks.agg(F.max("count") / F.sum("count")).first()[0]
-        return largest_share * wanted > _TOLERATED_IMBALANCE
+        return self._source(name, parsed).stream(self.spark, _SCHEMAS[name])
+
+    def _source(self, name: str, parsed: bool) -> Folder:
+        spread = parsed and self.spark.conf.get(SPREAD_INPUT, "false").lower() == "true"
+        return Folder(self.path(name), spread_by=_SCHEMAS[name].split()[0] if spread else None)
 
 
 class Workspace:

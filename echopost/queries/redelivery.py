@@ -1,28 +1,33 @@
 """The service itself: in batch, live, replayed, restarted and taken over."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.functions import envelope, timing
+from echopost.functions import envelope, order, timing
 from echopost.operators import schedule
 from echopost.operators.copies import as_deliveries, from_delayed
+from echopost.operators.ordering import in_offset_order, read_positions
 from echopost.plans import recovery
-from echopost.plans.backfill import backfill, coalesced_backfill, typed_backfill
+from echopost.plans.backfill import backfill, coalesced_backfill, deliver_recoverable, typed_backfill
 from echopost.plans.scheduled import ScheduledRedelivery
 from echopost.policy import DEFAULT_POLICY, Policy, epoch_ms
 from echopost.queries.dataset import RESTART_MS, STOP_MS, TAKEOVER_MS, Dataset, Workspace
 from echopost.reports import accounts
 from echopost.sources import schemas
-from echopost.streaming.coalesced import start_coalescing_service
+from echopost.sources.files import write_once
+from echopost.sources.topics import Folder
+from echopost.streaming.coalesced import read_open_entries, start_coalescing_service
 from echopost.streaming.feeds import wall_clock
 from echopost.streaming.launch import UNTIL_CAUGHT_UP
 from echopost.streaming.replay import Replay
 from echopost.streaming.service import read_pending, start_delay_queue, start_service
 
 HOURLY_CUTOFFS_MS = range(epoch_ms("2024-05-14T22:00"), epoch_ms("2024-05-15T03:00") + 1, timing.HOUR_MS)
+DRAIN_MS = epoch_ms("2024-05-15T03:00")
 
 _DELIVERY = ("record_id", "emission", "out_key", "value", "emit_ms")
 
@@ -66,6 +71,36 @@ def redeliver_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_deliveries(work.output.read(spark, schemas.COPY)).select(*_DELIVERY, "header_count")
 
 
+def redeliver_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic so that each partition's first copies keep their order, each before its second copy.
+
+    A record is handled when it and all at lower offsets have arrived. ``position`` numbers a partition's copies
+    as they lie in the output, and ``sent_ms`` is when each went out.
+    """
+    work = Workspace(spark, "in-order")
+    outlets = replace(work.outlets, output=replace(work.output, keep_order=True))
+    replay = Replay(in_offset_order(Dataset(spark, data_dir).table("input_records")), work.path("replay"))
+    replay.play(start_service(replay.feed(), outlets, work.checkpoint))
+    sent = as_deliveries(read_positions(spark, work.output))
+    sent_ms = order.sent_ms(sent).alias("sent_ms")
+    return sent.select("record_id", "emission", "partition_no", "position", "out_key", "value", sent_ms)
+
+
+def drain_quarantine(spark: SparkSession, data_dir: str, at_ms: int = DRAIN_MS) -> DataFrame:
+    """Deliver the topic, and then what can be recovered from its quarantine, into one output.
+
+    Each pass runs twice, as it would after a retry, and sends nothing again. ``item_no`` is a recovered payload's
+    place in the record that it came from, and -1 for a record that was valid as it was.
+    """
+    work = Workspace(spark, "drain")
+    for _ in range(2):
+        backfill(_records(spark, data_dir), work.outlets)
+    for _ in range(2):
+        deliver_recoverable(spark, work.outlets, Folder(work.path("recovered")), at_ms)
+    sent = as_deliveries(work.output.read(spark, schemas.COPY)).fillna({"item_no": -1})
+    return sent.select("record_id", "item_no", "emission", "out_key", "value", "emit_ms")
+
+
 def _two_runs(records: DataFrame, work: Workspace, stop_ms: int, restart_ms: int, then: Policy) -> DataFrame:
     """Stop the service, start it again from its checkpoint under the policy ``then``, and read its output."""
     replay = Replay(records, work.path("replay"), stops=[stop_ms])
@@ -177,6 +212,33 @@ def redeliver_coalesced_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_deliveries(work.output.read(spark, schemas.MERGED_COPY)).select(*_DELIVERY, "merged")
 
 
+def recover_shared_entries(
+    spark: SparkSession,
+    data_dir: str,
+    stop_ms: int = STOP_MS,
+    restart_ms: int = RESTART_MS,
+    new_wait: timedelta = timedelta(minutes=2),
+) -> DataFrame:
+    """Stop the coalescing service, save its open entries, and start a new one from them under another wait.
+
+    One row per entry of either run. One that was ``resumed`` is due by its last record's time and the new
+    wait, and duplicates that arrive after the restart still join it.
+    """
+    work = Workspace(spark, "shared-entries")
+    replay = Replay(_records(spark, data_dir), work.path("replay"), stops=[stop_ms])
+    replay.play(start_coalescing_service(replay.feed(), work.outlets, work.checkpoint), until_ms=stop_ms)
+    write_once(read_open_entries(spark, work.checkpoint), work.table)
+
+    feed, backlog = replay.feed(after_ms=stop_ms), Folder(work.table).read(spark, schemas.OPEN_ENTRY)
+    takeover = {"policy": Policy(new_wait), "backlog": backlog, "started_ms": restart_ms}
+    replay.play(start_coalescing_service(feed, work.outlets, work.path("successor"), **takeover))
+    sent, emission = work.output.read(spark, schemas.MERGED_COPY), F.col("emission")
+    seconds = sent.where(emission != envelope.IMMEDIATE).withColumn("resumed", emission == envelope.RESUMED)
+    return from_delayed(seconds).select(
+        "record_id", "partition_no", "content_key", "value", "merged", "resumed", "release_ms"
+    )
+
+
 def redeliver_hourly_runs(
     spark: SparkSession, data_dir: str, cutoffs_ms: Sequence[int] = HOURLY_CUTOFFS_MS
 ) -> DataFrame:
@@ -185,8 +247,7 @@ def redeliver_hourly_runs(
     One row per valid record, from the output and the pending table after the last run. That run also
     takes whatever arrived after its cutoff.
     """
-    work = Workspace(spark, "hourly")
-    records = Dataset(spark, data_dir).table("input_records", parsed=True, slices=len(cutoffs_ms))
+    work, records = Workspace(spark, "hourly"), _records(spark, data_dir)
     runs = ScheduledRedelivery(spark, work.outlets, work.path("state"))
     for cutoff_ms in cutoffs_ms:
         runs.run(records, cutoff_ms, take_all=cutoff_ms == cutoffs_ms[-1])

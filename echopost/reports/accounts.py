@@ -22,9 +22,11 @@ def record_fates(records: DataFrame, copies: DataFrame, rejects: DataFrame, pend
 
     The fate is ``delivered``, ``pending`` or ``quarantined`` if all is well. Otherwise it is ``lost``
     if something is missing, ``repeated`` if there is too much, or ``foreign`` if the input lacks it.
+    Payloads recovered from inside a record do not count: that record stays ``quarantined``.
     """
     is_first = F.col("emission") == IMMEDIATE
-    found = zip(_PLACES, (records, copies.where(is_first), copies.where(~is_first), pending, rejects))
+    places = records, copies.where(is_first), copies.where(~is_first), pending, rejects
+    found = zip(_PLACES, (rows.where("item_no IS NULL") if "item_no" in rows.columns else rows for rows in places))
     sightings = (rows.select("record_id", "partition_no", F.lit(place).alias("place")) for place, rows in found)
     counts = (F.count_if(F.col("place") == place).alias(place) for place in _PLACES)
 

@@ -1,12 +1,16 @@
 """Topics on a Kafka broker, and the mapping between its messages and records."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echopost.functions import envelope, timing
+from echopost.functions.order import is_second, sending_order
+from echopost.policy import millis, now_ms
 
 FORMAT = "kafka"
 
@@ -28,13 +32,15 @@ class KafkaTopic:
         name: The topic.
         options: Connection settings such as ``kafka.bootstrap.servers``. They may hold a login, so
             they are left out of this object's printed form.
-        keep_order: Whether to send each input partition's first copies in their order, and before the
-            batch's second copies. Sending is then only as parallel as the input has partitions.
+        keep_order: Whether to send each input partition's first copies in their order, each before its
+            second copy. Sending is then only as parallel as the input has partitions.
+        patience: How long a batch may be kept back until all its second copies are due.
     """
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    keep_order: bool = False
+    keep_order: bool = True
+    patience: timedelta = timedelta(minutes=2)
 
     def reader_options(self, spark: SparkSession) -> dict[str, str]:
         """By default a read begins at the earliest record and splits busy partitions over the cores."""
@@ -59,7 +65,16 @@ class KafkaTopic:
         return None
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
-        """Send records. A broker knows no labels, so a batch that is retried goes out again."""
+        """Send records. A broker knows no labels, so a batch that is retried goes out again.
+
+        Consumers see a message at once, so no second copy is sent before it is due. A batch that would take
+        more than the ``patience`` is refused whole.
+        """
+        last_due_ms = records.where(is_second(records)).agg(F.max(timing.record_ms())).first()[0]
+        early_ms = 0 if last_due_ms is None else last_due_ms - now_ms()
+        if early_ms > millis(self.patience):
+            raise ValueError(f"a second copy is not due for {early_ms} ms; the service or scheduled runs can hold it")
+        time.sleep(max(early_ms, 0) / timing.SECOND_MS)
         messages = to_kafka(in_sending_order(records) if self.keep_order else records)
         messages.write.save(format=FORMAT, mode="append", **self.writer_options())
 
@@ -86,6 +101,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         F.coalesce(F.timestamp_millis(kept_time.cast("bigint")), "timestamp").alias("record_ts"),
         F.col("timestamp").alias("arrival_ts"),
         _without_time_header().alias("headers"),
+        F.lit(None).cast("int").alias("item_no"),
     )
 
 
@@ -95,23 +111,21 @@ def to_kafka(records: DataFrame) -> DataFrame:
     if "reject_reason" in records.columns:
         reason = F.col("reject_reason")
         headers = F.when(reason.isNull(), headers).otherwise(_with_header(headers, REASON_HEADER, reason))
-    headers = F.when(~_is_second_copy(records), headers)
+    headers = F.when(~is_second(records), headers)
     return records.select(
         F.col("record_key").alias("key"), F.col("record_value").alias("value"), headers.alias("headers")
     )
 
 
 def in_sending_order(records: DataFrame) -> DataFrame:
-    """Each input partition in one task: first copies by offset, then second copies by time."""
-    is_second = _is_second_copy(records)
-    task = F.coalesce("partition_no", F.xxhash64("record_id", "log_offset", "record_value"))
-    return records.repartition(task).sortWithinPartitions(F.when(is_second, F.col("record_ts")), "log_offset")
-
-
-def _is_second_copy(records: DataFrame) -> Column:
-    if "emission" not in records.columns:
-        return F.lit(False)
-    return F.coalesce(F.col("emission") != envelope.IMMEDIATE, F.lit(False))
+    """Each input partition in one task, in sending order. No record counts as handled before one at a lower offset."""
+    laned = records.withColumn("_lane", F.coalesce("partition_no", F.xxhash64("record_key"))).repartition("_lane")
+    if "scheduled_ms" in records.columns:
+        so_far = Window.partitionBy("_lane").orderBy("log_offset")
+        handled = F.max(F.when(~is_second(records), F.col("scheduled_ms"))).over(so_far)
+        after_first = F.when(is_second(records), F.timestamp_millis(handled + 1))
+        laned = laned.withColumns({"scheduled_ms": handled, "record_ts": F.greatest("record_ts", after_first)})
+    return laned.sortWithinPartitions(*sending_order(records)).drop("_lane")
 
 
 def _with_header(headers: Column, name: str, value: Column) -> Column:

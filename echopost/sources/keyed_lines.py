@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echopost.session import configure
 from echopost.sources import schemas
-from echopost.sources.files import ANY_FILE_AGE
+from echopost.sources.files import ANY_FILE_AGE, Location
 
 NO_SEPARATOR = "no_separator"
 
@@ -18,7 +18,8 @@ class KeyedLines:
 
     A line is split at its first separator and nothing is trimmed. One without a separator keeps its
     whole text as the value and gets a ``reject_reason``. A record's time is its file's, and its
-    ``log_offset`` the byte at which its stretch of that file begins. Lines have no id or partition.
+    ``log_offset`` the byte at which its stretch of that file begins. Lines have no partition, and
+    get an id only when they are published. Their ``file_id`` is the file's path below the folder, with its time.
 
     Attributes:
         path: The folder. A stream reads each file only once, so move files in when they are complete.
@@ -56,6 +57,8 @@ class KeyedLines:
 
     def _records(self, lines: DataFrame) -> DataFrame:
         name, loaded = self._name_and_time()
+        root = Location(lines.sparkSession, self.path).uri
+        below_root = F.replace(_unescaped(F.col("_metadata.file_path")), F.lit(f"{root}/"))
         line = F.col("value")
         cut = F.instr(line, self.separator)
         value = F.when(cut > 0, F.substr(line, cut + len(self.separator))).otherwise(line)
@@ -68,7 +71,9 @@ class KeyedLines:
             loaded.alias("record_ts"),
             loaded.alias("arrival_ts"),
             F.lit(None).cast(schemas.HEADERS).alias("headers"),
+            F.lit(None).cast("int").alias("item_no"),
             name.alias("file_name"),
+            F.concat_ws("@", below_root, F.unix_millis(loaded)).alias("file_id"),
             F.when(cut == 0, NO_SEPARATOR).alias("reject_reason"),
         )
 

@@ -2,12 +2,15 @@
 
 HEADERS = "array<struct<key:string,value:binary>>"
 
-# A record of a topic.
+# A record of a topic. A payload recovered from inside a record has that record's id, and its own `item_no`.
 RECORD = (
     "record_id bigint, partition_no bigint, log_offset bigint, record_key binary, record_value binary, "
-    f"record_ts timestamp, arrival_ts timestamp, headers {HEADERS}"
+    f"record_ts timestamp, arrival_ts timestamp, headers {HEADERS}, item_no int"
 )
 
+# The columns that tell records apart.
+IDENTITY = ("record_id", "item_no")
+
 # A record of an output topic as a consumer saw it.
 SENT_RECORD = RECORD.replace("record_id", "sent_id")
 
@@ -20,11 +23,20 @@ TAGGED_COPY = f"{COPY}, run_no int"
 # A copy that stands for `merged` equal records.
 MERGED_COPY = f"{COPY}, merged bigint"
 
+# A second copy that is still owed.
+PENDING = (
+    "record_id bigint, partition_no bigint, log_offset bigint, arrival_ts timestamp, item_no int, record_ms bigint, "
+    "wait_ms bigint, scheduled_ms bigint, release_ms bigint, content_key string, value string, emission string"
+)
+
+# One that is owed for `merged` equal records, with the time of the last of them.
+OPEN_ENTRY = f"{PENDING}, merged bigint, last_record_ms bigint"
+
 # A record in quarantine, unchanged.
 REJECT = f"{RECORD}, reject_reason string"
 
 # A payload recovered from a rejected record.
-RECOVERED_RECORD = f"{RECORD}, item_no int, repair string"
+RECOVERED_RECORD = f"{RECORD}, repair string"
 
 # A record that went through the plain delay queue.
 RELEASED_RECORD = f"{RECORD}, record_ms bigint, wait_ms bigint, scheduled_ms bigint, release_ms bigint"

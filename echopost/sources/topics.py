@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echopost.functions.order import sending_order
 from echopost.session import configure
 from echopost.sources import schemas
 from echopost.sources.files import ANY_FILE_AGE, ROUTE, Location, Written, write_routes
 from echopost.sources.kafka import KafkaTopic
+from echopost.sources.scratch import materialize, temporary_tables
 
 OUTPUT = "output"
 QUARANTINE = "quarantine"
@@ -29,12 +31,15 @@ class Folder:
         options: Passed to Spark's reader and writer.
         spread_by: A column to deal the rows out by after reading. Worth its shuffle only for
             payloads in too few files to keep the cores busy.
+        keep_order: Whether to sort each batch of copies into sending order, across its files in the order of
+            their names. This costs a shuffle, but a busy partition is still written by many tasks.
     """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     spread_by: str | None = None
+    keep_order: bool = False
 
     def read(self, spark: SparkSession, schema: str = schemas.RECORD) -> DataFrame:
         """All that the folder holds now, under a declared schema."""
@@ -86,7 +91,11 @@ def append_routes(
     if _alike_folders(rows.sparkSession, list(topics.values())):
         first = next(iter(topics.values()))
         paths = {route: folder.batch_path(label) for route, folder in topics.items()}
-        return write_routes(rows, paths, always, first.format, **first.options)
+        with temporary_tables():
+            if first.keep_order:
+                # Sorting by ranges reads its input twice.
+                rows = materialize(rows).orderBy(ROUTE, "partition_no", *sending_order(rows))
+            return write_routes(rows, paths, always, first.format, **first.options)
     made = {}
     rows.persist()
     try:
@@ -104,22 +113,30 @@ def append_routes(
 def _alike_folders(spark: SparkSession, topics: list[Topic]) -> bool:
     first, *others = topics
     return all(isinstance(topic, Folder) for topic in topics) and all(
-        (other.format, other.options) == (first.format, first.options)
+        (other.format, other.options, other.keep_order) == (first.format, first.options, first.keep_order)
         and Location(spark, other.path).shares_file_system(Location(spark, first.path))
         for other in others
     )
 
 
-def not_yet_in(rows: DataFrame, topics: Iterable[Topic], key: str) -> DataFrame:
-    """The rows whose ``key`` none of the topics holds. This is what makes a batch job safe to rerun.
+def already_in(spark: SparkSession, topics: Iterable[Topic], schema: str) -> DataFrame | None:
+    """All that the topics are known to hold, or None if nothing has been written."""
+    found = [done for topic in topics if (done := topic.written(spark, schema)) is not None]
+    return reduce(DataFrame.union, found) if found else None
 
+
+def not_yet_in(rows: DataFrame, topics: Iterable[Topic], key: str, *parts: str) -> DataFrame:
+    """The rows that none of the topics holds. This is what makes a batch job safe to rerun.
+
+    Rows are known by a ``key``, without which the job fails, and by further ``parts`` that may be null.
     A first run finds nothing written and pays for no join.
     """
-    schema = f"{key} {rows.schema[key].dataType.simpleString()}"
-    found = [done for topic in topics if (done := topic.written(rows.sparkSession, schema)) is not None]
-    if not found:
+    complaint = F.raise_error(f"a row has no {key}, so a rerun could not tell whether it was sent")
+    rows = rows.withColumn(key, F.coalesce(key, complaint))
+    done = already_in(rows.sparkSession, topics, rows.select(key, *parts).schema.toNullable().toDDL())
+    if done is None:
         return rows
-    return rows.join(reduce(DataFrame.union, found).distinct(), key, "left_anti").select(rows.columns)
+    return rows.join(done.distinct(), [rows[name].eqNullSafe(done[name]) for name in done.columns], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -134,9 +151,9 @@ class Outlets:
         return {OUTPUT: self.output, QUARANTINE: self.quarantine}
 
     def unsent(self, records: DataFrame) -> DataFrame:
-        """The records that no earlier run has sent to either outlet. Lines of text go by their file's name."""
-        key = "file_name" if "file_name" in records.columns else "record_id"
-        return not_yet_in(records, self.routes.values(), key)
+        """The records that no earlier run has sent to either outlet. Lines of text go by their file."""
+        keys = ["file_id"] if "file_id" in records.columns else [n for n in schemas.IDENTITY if n in records.columns]
+        return not_yet_in(records, self.routes.values(), *keys)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Send rows with a ``reject_reason`` to the quarantine and the others to the output."""

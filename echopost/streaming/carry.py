@@ -2,43 +2,156 @@
 
 Spark's keyed state sends all rows of a key to one task. Logic that needs a payload's rows in order
 runs the batch operators instead, which split hot payloads, on the new rows and those carried over.
+
+The table lies in segments, by the micro-batch that wrote them and by how soon their rows are due. A
+micro-batch rewrites only the segments that hold something due or the key of a new row.
 """
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echopost.sources.scratch import materialize, temporary_tables
-from echopost.sources.tables import CarriedTable
-from echopost.sources.topics import Topic
+from echopost.functions import timing
+from echopost.operators.skew import lookup
+from echopost.session import overridden
+from echopost.sources.files import ROUTE, Location, Written, write_text_once
+from echopost.sources.scratch import JOIN_IN_PLACE, materialize, temporary_tables
+from echopost.sources.tables import CARRIED
+from echopost.sources.topics import Folder, Topic, append_routes
 from echopost.streaming.feeds import Feed
 from echopost.streaming.launch import Batch, start_batches
 
-# Takes the new rows, the carried rows and the clock; returns rows with a route.
-Step = Callable[[DataFrame, DataFrame, int], DataFrame]
+# The times until a row is due at which one span ends and the next begins.
+_SPAN_BORDERS_MS = (10 * timing.SECOND_MS, 45 * timing.SECOND_MS, 5 * timing.MINUTE_MS, timing.HOUR_MS)
+
+# Beyond this many segments, the smallest are rewritten with the others.
+_MAX_SEGMENTS = 128
+
+
+@dataclass(frozen=True)
+class Carry:
+    """The logic of a stream.
+
+    Attributes:
+        step: Takes the new rows, some carried rows and the clock, and returns rows with a route. It gets at
+            least the carried rows that are due or share their key with a new one.
+        schema: The columns of the carried rows.
+        key: The column by which new and carried rows affect each other.
+        due_ms: The clock at which a carried row needs a step even without new rows.
+    """
+
+    step: Callable[[DataFrame, DataFrame, int], DataFrame]
+    schema: str
+    key: str
+    due_ms: Column
+
+
+class Segment(NamedTuple):
+    span: int
+    label: str
+    rows: int
+    first_due_ms: int
+
+
+class CarriedState:
+    """The carried rows of the query with this checkpoint. They live inside it, so the two stay together."""
 
+    def __init__(self, checkpoint: str, schema: str):
+        self._path = f"{checkpoint}/carried"
+        self._schema = schema
+        self._spans = [Folder(f"{self._path}/span-{span}") for span in range(len(_SPAN_BORDERS_MS) + 1)]
+        self._made: dict[Segment | int, Written] = {}
+        self._current: set[Segment | int] = set()
 
-def carried_table(checkpoint: str, schema: str) -> CarriedTable:
-    """The state of the query with this checkpoint. It lives inside, so the two stay together."""
-    return CarriedTable(f"{checkpoint}/carried", schema)
+    def segments(self, spark: SparkSession, before: int | None = None) -> list[Segment]:
+        """The segments after the latest micro-batch, or those that micro-batch ``before`` starts from."""
+        steps = [step for step in map(int, self._lists(spark).labels("step")) if before is None or step < before]
+        listed = json.loads((self._lists(spark) / f"step={max(steps)}").read_text()) if steps else []
+        return [Segment(*fields) for fields in listed]
+
+    def read(self, spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(*map(self._folder, segments))
+
+    def holding(self, segments: Sequence[Segment], keys: DataFrame) -> list[Segment]:
+        """The segments that hold any of these keys. Only their key column is read."""
+        if not segments:
+            return []
+        reader = keys.sparkSession.read.schema(f"{keys.schema.toDDL()}, _span int, _label string")
+        held = reader.parquet(*map(self._folder, segments)).distinct()
+        found = lookup(held, materialize(keys.distinct()), keys.columns, "_label", "left_semi")
+        names = set(found.select("_span", "_label").distinct().collect())
+        return [segment for segment in segments if (segment.span, segment.label) in names]
+
+    def commit(self, batch: Batch, rows: DataFrame, topics: Mapping[str, Topic], kept: Sequence[Segment]) -> None:
+        """Send routed rows to the topics, and store those with a ``_span`` and ``_due_ms`` beside the kept segments.
+
+        The list of segments appears last, so a micro-batch that breaks off starts from the same rows again.
+        """
+        spark, span, seen = rows.sparkSession, F.col("_span"), Observation()
+        routes = {f"{CARRIED}-{number}": folder for number, folder in enumerate(self._spans)}
+        dues = {route: F.when(span == number, F.col("_due_ms")) for number, route in enumerate(routes)}
+        rows = rows.observe(seen, *(F.struct(F.count(due), F.min(due)).alias(route) for route, due in dues.items()))
+        route = F.coalesce(F.concat(F.lit(f"{CARRIED}-"), span), ROUTE)
+        rows = rows.withColumns({ROUTE: route, "_label": F.when(span.isNotNull(), batch.label)}).drop("_due_ms")
+        made = append_routes(rows, {**topics, **routes}, batch.label)
+        added = {route: Segment(number, batch.label, *seen.get[route]) for number, route in enumerate(routes)}
+        segments = [*kept, *(segment for segment in added.values() if segment.rows)]
+        listing = self._lists(spark) / f"step={batch.number}"
+        if write_text_once(listing, json.dumps(segments)):
+            self._made[batch.number] = Written(listing)
+        self._made |= {added[route]: made[route] for route in made.keys() & routes}
+
+        before, self._current = self._current, {batch.number, *segments}
+        for obsolete in self._made.keys() - before - self._current:
+            self._made.pop(obsolete).discard()
+
+    def _folder(self, segment: Segment) -> str:
+        return self._spans[segment.span].batch_path(segment.label)
+
+    def _lists(self, spark: SparkSession) -> Location:
+        return Location(spark, f"{self._path}/segments")
 
 
 def start_carrying(
-    feed: Feed, rows: DataFrame, step: Step, schema: str, topics: Mapping[str, Topic], checkpoint: str
+    feed: Feed,
+    rows: DataFrame,
+    carry: Carry,
+    topics: Mapping[str, Topic],
+    checkpoint: str,
+    replacements: Mapping[int, DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Run ``step`` on each micro-batch of ``rows``, which come from the feed and keep its ``clock_ms``."""
-    carried = carried_table(checkpoint, schema)
+    """Run a step for each micro-batch in which something is due or ``rows``, which keep the feed's ``clock_ms``, come.
+
+    Args:
+        replacements: For some micro-batches, the rows to start from in place of all that are carried.
+    """
+    state = CarriedState(checkpoint, carry.schema)
 
     def handle(batch: Batch) -> None:
-        seen = Observation()
+        spark, seen = batch.rows.sparkSession, Observation()
         observed = batch.rows.observe(seen, F.max("clock_ms").alias("clock_ms"), F.count("_is_new").alias("new"))
-        with temporary_tables():
+        with temporary_tables(), overridden(spark, JOIN_IN_PLACE):
             new = materialize(observed.where(F.col("_is_new")).drop("_is_new", "clock_ms"))
-            before = carried.read(new.sparkSession, before=batch.number)
-            if batch.number == 0 or seen.get["new"] or not before.isEmpty():
-                carried.commit(step(new, before, seen.get["clock_ms"]), topics, batch.job, batch.number)
+            clock_ms, replacement = seen.get["clock_ms"], (replacements or {}).get(batch.number)
+            segments = state.segments(spark, before=batch.number) if replacement is None else []
+            kept = [segment for segment in segments if clock_ms is None or segment.first_due_ms > clock_ms]
+            if seen.get["new"]:
+                untouched = set(kept) - set(state.holding(kept, new.select(carry.key)))
+                kept = sorted(untouched, key=lambda segment: (-segment.rows, segment))[:_MAX_SEGMENTS]
+            elif kept == segments and replacement is None:
+                return
+            taken = state.read(spark, sorted(set(segments) - set(kept))) if replacement is None else replacement
+            state.commit(batch, _in_spans(carry.step(new, taken, clock_ms), carry.due_ms, clock_ms), topics, kept)
 
     mixed = rows.withColumn("_is_new", F.lit(True)).unionByName(feed.ticks.select("clock_ms"), allowMissingColumns=True)
     return start_batches(mixed, handle, checkpoint, feed.pace)
+
+
+def _in_spans(routed: DataFrame, due_ms: Column, clock_ms: int) -> DataFrame:
+    span = sum((due_ms > clock_ms + border).cast("int") for border in _SPAN_BORDERS_MS)
+    return routed.withColumns({"_span": F.when(F.col(ROUTE) == CARRIED, span), "_due_ms": due_ms})

@@ -2,71 +2,109 @@
 
 Nothing outside a query can change its state. So copies that must be scheduled from outside, because
 they are taken over from another service or the wait has changed, are put into a backlog folder that
-the query reads as a second source. Each change of the wait begins a new generation, and rows of
-earlier generations are dropped when they leave the state.
+the query reads. Each change of the wait begins a new generation, whose backlog replaces all that
+earlier generations left in the state.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from echopost.functions.envelope import RESUMED
+from echopost.operators.schedule import resume
+from echopost.policy import Policy, now_ms
 from echopost.sources.files import Location, write_once
-from echopost.streaming.hold import read_held
+from echopost.streaming.batch_log import BatchLog
+from echopost.streaming.feeds import Feed
+from echopost.streaming.launch import ONE_BATCH
 
 
 @dataclass(frozen=True, order=True)
 class Generation:
-    """A stretch of the service's life under one wait."""
+    """A stretch of the service's life under one wait, from its ``first_batch`` on."""
 
     number: int
     wait_ms: int
+    first_batch: int
 
 
 class ServiceCheckpoint:
-    """The checkpoint folder of one service."""
+    """The checkpoint folder of one service.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Args:
+        schema: The columns of its pending copies.
+        read_state: Reads those of a generation from the service's state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, read_state: Callable[[Generation], DataFrame]):
         self._spark = spark
-        self._root = Location(spark, path)
-        self._backlog = self._root / "backlog"
+        self._backlogs = Location(spark, f"{path}/backlog")
+        self._log = BatchLog(spark, path)
+        self._schema = schema
+        self._read_state = read_state
 
     def generation(self) -> Generation | None:
         """The current generation, or None if the service has never been started."""
-        labels = self._backlog.labels("generation")
+        labels = self._backlogs.labels("generation")
         return max((Generation(*map(int, label.split("-"))) for label in labels), default=None)
 
-    def begin(self, wait_ms: int, backlog: DataFrame | None) -> Generation:
-        """Begin the next generation, with these pending copies as all that it holds."""
+    def open(
+        self,
+        feed: Feed,
+        policy: Policy,
+        backlog: DataFrame | None,
+        started_ms: int | None,
+        start: Callable[[Feed, Policy], StreamingQuery],
+    ) -> Generation:
+        """The generation for a run: the first with its backlog, the current one, or a new one if the wait differs.
+
+        ``start`` starts the service. It is used to finish an open micro-batch under the wait that it began with.
+        """
         current = self.generation()
-        generation = Generation(current.number + 1 if current else 0, wait_ms)
-        folder = self._backlog / f"generation={generation.number}-{generation.wait_ms}"
-        if backlog is None:
-            folder.make_folder()
-        else:
-            write_once(backlog, folder.path)
-        return generation
-
-    def backlog(self, schema: StructType) -> DataFrame:
-        """The backlogs as a stream. Each is read once, whole, in the first micro-batch after it was begun."""
-        return self._spark.readStream.schema(schema).parquet(self._backlog.path, recursiveFileLookup=True)
+        if current is None:
+            return self._begin(0, policy, backlog, started_ms)
+        if current.wait_ms == policy.wait_ms:
+            return current
+        if feed.live:
+            if self._log.has_open_batch():
+                as_before = replace(policy, wait=timedelta(milliseconds=current.wait_ms))
+                start(replace(feed, pace=ONE_BATCH), as_before).awaitTermination()
+            started_ms = max(now_ms(), self._log.watermark_ms())
+        elif self._log.has_open_batch():
+            raise RuntimeError("the last run stopped within a micro-batch; let it catch up once under its old wait")
+        elif started_ms is None or feed.reached_ms is not None and started_ms < feed.reached_ms:
+            raise ValueError(f"to change the wait on a recorded clock, give a start no earlier than {feed.reached_ms}")
+        return self._begin(current.number + 1, policy, self.pending(), started_ms)
+
+    def backlog(self, generation: Generation) -> DataFrame:
+        """The copies that a generation began with."""
+        return self._spark.read.schema(self._schema).parquet(self._folder(generation).path)
+
+    def backlog_stream(self, schema: StructType) -> DataFrame:
+        """All backlogs. Each is read once, whole, in its generation's first micro-batch."""
+        return self._spark.readStream.schema(schema).parquet(self._backlogs.path, recursiveFileLookup=True)
 
     def pending(self) -> DataFrame:
-        """The second copies that the saved state still owes, as of the last finished micro-batch."""
+        """The second copies that are still owed, as of the last finished micro-batch."""
         generation = self.generation()
         if generation is None:
-            raise ValueError(f"no service has run with the checkpoint {self._root.path}")
-        held = read_held(self._spark, self._root.path)
-        return held.where(F.col("generation") == generation.number).drop("generation")
+            raise ValueError(f"no service has run with the checkpoint {self._backlogs.parent.path}")
+        has_run = self._log.finished() > generation.first_batch
+        return self._read_state(generation) if has_run else self.backlog(generation)
 
-    def has_open_batch(self) -> bool:
-        """Whether the service stopped in the middle of a micro-batch, which Spark will repeat."""
-        return self._last_batch("offsets") != self._last_batch("commits")
-
-    def has_state(self) -> bool:
-        """Whether any micro-batch has finished."""
-        return self._last_batch("commits") is not None
+    def _begin(self, number: int, policy: Policy, backlog: DataFrame | None, at_ms: int | None) -> Generation:
+        generation = Generation(number, policy.wait_ms, self._log.finished())
+        if backlog is None:
+            self._folder(generation).make_folder()
+        else:
+            resumed = resume(backlog, F.col("scheduled_ms") if at_ms is None else at_ms, policy)
+            write_once(resumed.withColumn("emission", F.lit(RESUMED)), self._folder(generation).path)
+        return generation
 
-    def _last_batch(self, log: str) -> int | None:
-        return max((int(name) for name in (self._root / log).names() if name.isdigit()), default=None)
+    def _folder(self, generation: Generation) -> Location:
+        return self._backlogs / "generation={}-{}-{}".format(*astuple(generation))

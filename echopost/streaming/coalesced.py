@@ -4,37 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from echopost.functions.envelope import DELAYED
+from echopost.functions.timing import END_OF_TIME_MS
 from echopost.operators.coalesce import coalesce_pending
-from echopost.operators.copies import as_delayed, as_immediate, from_delayed
-from echopost.operators.schedule import as_pending, prepare
+from echopost.operators.copies import as_immediate, released_where
+from echopost.operators.schedule import as_pending, prepare, without_originals
 from echopost.policy import DEFAULT_POLICY, Policy
 from echopost.sources import schemas
 from echopost.sources.files import ROUTE
 from echopost.sources.tables import CARRIED
 from echopost.sources.topics import OUTPUT, Outlets, routed_by_validity
-from echopost.streaming.carry import carried_table, start_carrying
+from echopost.streaming.carry import CarriedState, Carry, start_carrying
+from echopost.streaming.checkpoints import ServiceCheckpoint
 from echopost.streaming.feeds import Feed
 
 
 def start_coalescing_service(
-    feed: Feed, outlets: Outlets, checkpoint: str, policy: Policy = DEFAULT_POLICY, per_partition: bool = True
+    feed: Feed,
+    outlets: Outlets,
+    checkpoint: str,
+    policy: Policy = DEFAULT_POLICY,
+    per_partition: bool = True,
+    *,
+    backlog: DataFrame | None = None,
+    started_ms: int | None = None,
 ) -> StreamingQuery:
     """Send every first copy, and one second copy per entry with its ``merged`` count.
 
-    Open entries are kept with the checkpoint and deleted as they are released.
+    Open entries are kept with the checkpoint and deleted as they are released. Those of a backlog, and all
+    after a change of the wait, are scheduled anew from their last record's time and labelled ``resumed``.
+    New duplicates join them like any other. ``backlog`` and ``started_ms`` are as for the plain service.
     """
 
+    def start_as_before(once: Feed, as_before: Policy) -> StreamingQuery:
+        return start_coalescing_service(once, outlets, checkpoint, as_before, per_partition)
+
+    saved = _checkpoint(feed.records.sparkSession, checkpoint)
+    generation = saved.open(feed, policy, backlog, started_ms, start_as_before)
+    due_ms = F.least("release_ms", F.lit(END_OF_TIME_MS))
+
     def step(prepared: DataFrame, open_entries: DataFrame, clock_ms: int) -> DataFrame:
-        prepared = prepared.withColumn("merged", F.lit(1).cast("bigint"))
-        entries = coalesce_pending(as_pending(prepared).unionByName(from_delayed(open_entries)), per_partition)
-        entries = entries.withColumn(ROUTE, F.when(F.col("release_ms") <= clock_ms, OUTPUT).otherwise(CARRIED))
-        if feed.live:
-            entries = entries.withColumn("release_ms", F.greatest("release_ms", F.lit(clock_ms)))
-        return routed_by_validity(as_immediate(prepared)).unionByName(as_delayed(entries), allowMissingColumns=True)
+        arrived = as_pending(prepared).withColumn("emission", F.lit(DELAYED))
+        entries = coalesce_pending(arrived.unionByName(open_entries, allowMissingColumns=True), per_partition)
+        entries = entries.withColumn(ROUTE, F.when(due_ms <= clock_ms, OUTPUT).otherwise(CARRIED))
+        if feed.live or started_ms is not None:
+            earliest_ms = clock_ms if feed.live else started_ms + 1
+            entries = entries.withColumn("release_ms", F.greatest("release_ms", F.lit(earliest_ms)))
+        firsts = routed_by_validity(as_immediate(prepared).withColumn("merged", F.lit(1)))
+        return firsts.unionByName(released_where(entries, F.col(ROUTE) == OUTPUT), allowMissingColumns=True)
 
-    return start_carrying(feed, prepare(feed.records, policy), step, schemas.MERGED_COPY, outlets.routes, checkpoint)
+    prepared = without_originals(prepare(feed.records, policy, started_ms))
+    carry = Carry(step, schemas.OPEN_ENTRY, "content_key", due_ms)
+    beginning = {generation.first_batch: saved.backlog(generation)}
+    return start_carrying(feed, prepared, carry, outlets.routes, checkpoint, beginning)
 
 
 def read_open_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The entries that a coalescing service has not released yet."""
-    return from_delayed(carried_table(checkpoint, schemas.MERGED_COPY).read(spark))
+    """The entries that a coalescing service has not released yet. Another can take them as its ``backlog``."""
+    return _checkpoint(spark, checkpoint).pending()
+
+
+def _checkpoint(spark: SparkSession, path: str) -> ServiceCheckpoint:
+    state = CarriedState(path, schemas.OPEN_ENTRY)
+    return ServiceCheckpoint(spark, path, schemas.OPEN_ENTRY, lambda _: state.read(spark, state.segments(spark)))

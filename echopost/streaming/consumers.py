@@ -1,6 +1,6 @@
 """Streams that turn a topic into something to query: an archive, a clean copy or a keyed table."""
 
-from collections.abc import Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from echopost.functions import documents, envelope, timing
 from echopost.operators.changelog import ENTRY, latest_changes
 from echopost.operators.payloads import evaluated_once, integer_at, string_at, with_document
+from echopost.policy import now_ms
 from echopost.sources import schemas
 from echopost.sources.files import WRITER_DEFAULTS
+from echopost.sources.hourly import HourlyTopic
 from echopost.sources.tables import MergedTable
 from echopost.sources.topics import Topic
-from echopost.streaming.launch import UNTIL_CAUGHT_UP, Pace, start, start_appending, start_merging
+from echopost.streaming.launch import UNTIL_CAUGHT_UP, Batch, Pace, start, start_appending, start_batches, start_merging
 
 # Of operations with one start time, the one listed last wins.
 _OPCODES = ["insert", "update", "delete"]
 _OPERATION = "subscription_id bigint, start_s bigint, precedence bigint, value string, opcode string"
 
+_CONSUMER_GRACE_MS = 10 * timing.MINUTE_MS
+
 
 def start_archive(records: DataFrame, archive: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Land every record once, byte for byte, in folders by UTC day and hour of arrival.
@@ -37,6 +41,31 @@ def start_archive(records: DataFrame, archive: str, checkpoint: str, pace: Pace
     return start(records.sparkSession, writer.options(path=archive, **WRITER_DEFAULTS["parquet"]), checkpoint, pace)
 
 
+def start_hourly_copy(
+    records: DataFrame,
+    topic: HourlyTopic,
+    checkpoint: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    retention: timedelta | None = None,
+) -> StreamingQuery:
+    """Append every record once to a topic in hourly folders.
+
+    With a ``retention`` the stream also does the topic's upkeep, once in each hour of the wall clock. It leaves
+    consumers a few minutes to finish an hour before that is merged.
+    """
+    tidied_hour = None
+
+    def append(batch: Batch) -> None:
+        nonlocal tidied_hour
+        topic.append(batch.rows, batch.label)
+        at_ms = now_ms() - _CONSUMER_GRACE_MS
+        if retention is not None and at_ms // timing.HOUR_MS != tidied_hour:
+            topic.tidy(at_ms, retention)
+            tidied_hour = at_ms // timing.HOUR_MS
+
+    return start_batches(records, append, checkpoint, pace)
+
+
 def start_deduplication(
     sent: DataFrame,
     clean: Topic,
@@ -52,12 +81,14 @@ def start_deduplication(
     parts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("record_key", "record_value"))
     marked = sent.withColumn("_delivery", documents.fingerprint(F.concat_ws(":", *parts, timing.record_ms())))
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark's deduplication has no partial step, so a storm of repeats would all reach one task.
-        for batch in batches:
-            yield batch.filter(pa.array(~batch["_delivery"].to_pandas().duplicated()))
+    @F.arrow_udf("boolean")
+    def is_first_nearby(deliveries: pa.Array) -> pa.Array:
+        # Spark's deduplication has no partial step, so a storm of repeats would all reach one task. An
+        # aggregation has one, but would keep the payloads in its state. Only the fingerprints come here.
+        return pa.array(~deliveries.to_pandas().duplicated())
 
-    kept = marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["_delivery"]).drop("_delivery")
+    thinned = marked.where(is_first_nearby.asNondeterministic()("_delivery"))
+    kept = thinned.dropDuplicates(["_delivery"]).drop("_delivery")
     return start_appending(kept.withColumn("emission", envelope.emission(key_pattern)), clean, checkpoint, pace)
 
 

@@ -1,13 +1,14 @@
 """Record streams that come with a clock. The same jobs then run live and on a replay of history."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echopost.functions import timing
-from echopost.streaming.launch import Pace, every
+from echopost.streaming.batch_log import BatchLog
+from echopost.streaming.launch import UNTIL_CAUGHT_UP, Pace, every
 
 EVERY_SECOND = every(timedelta(seconds=1))
 
@@ -24,41 +25,84 @@ class Feed:
             the latter, because Spark applies them one micro-batch after it has seen them.
         pace: When micro-batches run.
         live: Whether a released copy carries the real time rather than its due time.
+        reached_ms: The time up to which a recorded clock has already been played, if at all.
     """
 
     records: DataFrame
     ticks: DataFrame
     pace: Pace
     live: bool
+    reached_ms: int | None = None
+
+    def continuing(self, checkpoint: str) -> "Feed":
+        """This feed for the query with a checkpoint, with a clock that never goes back.
+
+        A wall clock that is behind the time the query has reached stands still until it has caught up. If
+        it is set back while the query runs, the query fails before anything is lost, and can be restarted.
+        """
+        if not self.live:
+            return self
+        log = BatchLog(self.records.sparkSession, checkpoint)
+        floor_ms = log.watermark_ms()
+
+        def admit(batch: int) -> None:
+            started_ms, watermark_ms = log.times(batch)
+            if max(started_ms, floor_ms) < watermark_ms:
+                raise RuntimeError(f"the clock was set back by {watermark_ms - started_ms} ms or more; start again")
+            self.pace.admit(batch)
+
+        clock = F.greatest("clock_ms", F.lit(floor_ms))
+        records = self.records.withColumns({"clock_ms": clock, "arrival_ts": _arrival(clock)})
+        ticks = self.ticks.withColumns({"clock_ms": clock, "next_clock_ms": clock})
+        return replace(self, records=records, ticks=ticks, pace=replace(self.pace, admit=admit))
+
+    def steady_ticks(self) -> DataFrame:
+        """At least one tick in every micro-batch. A catch-up has only one of its own, so there the records tick too."""
+        if not self.live:
+            return self.ticks
+        # A checkpoint needs the same sources at any pace. With a limit of 0 this one is listed but never read.
+        ticking = self.records if self.pace.trigger == UNTIL_CAUGHT_UP.trigger else self.records.limit(0)
+        return self.ticks.union(ticking.select("clock_ms", F.col("clock_ms").alias("next_clock_ms")))
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Add ``event_ts``, the arrival's millisecond, with a watermark that follows the clock.
+        """Add ``event_ts``, the arrival's millisecond plus the usual shift, with a watermark that follows the clock.
 
         Windows on it close on time while the input is idle, and no record is late for them. The ticks
         stay among the rows with a null ``arrival_ts``, so count that column and not the rows.
         """
-        event_ts = F.timestamp_millis(F.coalesce(timing.arrival_ms(), "next_clock_ms"))
+        event_ts = F.timestamp_millis(F.coalesce(timing.arrival_ms(), "next_clock_ms") + timing.WATERMARK_SHIFT_MS)
         mixed = rows.unionByName(self.ticks, allowMissingColumns=True)
         return mixed.withColumn("event_ts", event_ts).withWatermark("event_ts", "0 seconds")
 
 
-def wall_clock(records: DataFrame, pace: Pace = EVERY_SECOND, recorded_times: bool = False) -> Feed:
+def wall_clock(records: DataFrame, pace: Pace = EVERY_SECOND) -> Feed:
     """Run a stream on the real clock. A record arrives when its micro-batch starts.
 
     Spark logs that time with the batch, so a batch that is repeated after a crash sees it again.
-
-    With ``recorded_times`` the real clock still decides when a copy may go out, but records keep
-    their own ``arrival_ts`` and copies carry their due time, so the output does not depend on when
-    the service ran. Such a feed is for re-delivery only: its arrivals would be late for a window.
     """
     now = F.unix_millis(F.current_timestamp())
+    return Feed(records.withColumns({"arrival_ts": _arrival(now), "clock_ms": now}), _ticks(records, now), pace, True)
+
+
+def drained(records: DataFrame, pace: Pace = EVERY_SECOND) -> Feed:
+    """Run a stream on its recorded times, with a clock that runs on in every micro-batch until nothing is held.
+
+    Copies then carry their due time, as in a backfill, whenever the service runs. Such a feed is for
+    re-delivery only: its arrivals would be late for a window.
+    """
+    end = F.lit(timing.END_OF_TIME_MS)
+    return Feed(records.withColumn("clock_ms", end), _ticks(records, end), pace, live=False)
+
+
+def _arrival(clock: Column) -> Column:
+    """Arriving a millisecond before the clock makes an overdue record due in its own micro-batch."""
+    return F.timestamp_millis(clock - 1)
+
+
+def _ticks(records: DataFrame, clock: Column) -> DataFrame:
     beats = records.sparkSession.readStream.load(
         format="rate-micro-batch", rowsPerBatch=1, numPartitions=1, advanceMillisPerBatch=0
     )
     # A beat's own time stays at the epoch. Using it keeps Catalyst from folding the clock away.
-    beat_ms = F.greatest(now, F.unix_millis("timestamp"))
-    ticks = beats.select(beat_ms.alias("clock_ms"), beat_ms.alias("next_clock_ms"))
-    if not recorded_times:
-        # Arriving a millisecond before the clock makes an overdue record due in its own micro-batch.
-        records = records.withColumn("arrival_ts", F.timestamp_millis(now - 1))
-    return Feed(records.withColumn("clock_ms", now), ticks, pace, live=not recorded_times)
+    beat_ms = F.greatest(clock, F.unix_millis("timestamp"))
+    return beats.select(beat_ms.alias("clock_ms"), beat_ms.alias("next_clock_ms"))

@@ -7,7 +7,7 @@ time. Here that time is when a row is due, and the watermark is the clock.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.functions.timing import END_OF_TIME_MS
+from echopost.functions.timing import END_OF_TIME_MS, WATERMARK_SHIFT_MS
 
 _DUE = "due_ts"
 _NEVER_MS = END_OF_TIME_MS + 1
@@ -18,7 +18,8 @@ def hold(rows: DataFrame, ticks: DataFrame) -> DataFrame:
 
     State is keyed by the whole row, so it spreads evenly whatever keys or payloads are common.
     Identical rows share a counter and all come out. A row must be due after the clock of all earlier
-    micro-batches, or Spark drops it as late.
+    micro-batches, which :meth:`Feed.continuing` sees to. One that is due beyond the end of time keeps its
+    ``release_ms``, and comes out when a recorded clock gets there.
     """
     held = _due_by_clock(rows, ticks).groupBy(_DUE, *rows.columns).agg(F.count("*").alias("_copies"))
     return _each_copy(held).drop(_DUE)
@@ -39,18 +40,17 @@ def _due_by_clock(rows: DataFrame, ticks: DataFrame) -> DataFrame:
     ahead. But of several watermarks it takes the least. So each tick pushes the due times' watermark
     out of the way, and sets a second one to the clock.
     """
-    # Watermarks start at the epoch, so a row due by then would count as late from the outset.
-    timed = rows.withColumn(_DUE, F.greatest("release_ms", F.lit(1)))
+    timed = rows.withColumn(_DUE, F.least("release_ms", F.lit(END_OF_TIME_MS)))
     far_ticks = ticks.select(F.greatest("next_clock_ms", F.lit(_NEVER_MS)).alias(_DUE))
     by_due_time = _watermarked(timed.unionByName(far_ticks, allowMissingColumns=True))
     by_clock = _watermarked(ticks.select(F.col("next_clock_ms").alias(_DUE)))
     # These filters remove all ticks. Since they test the time, Catalyst keeps them above the watermarks.
-    never = F.unix_millis(_DUE) == _NEVER_MS
+    never = F.unix_millis(_DUE) == _NEVER_MS + WATERMARK_SHIFT_MS
     return by_due_time.where(~never).unionByName(by_clock.where(never), allowMissingColumns=True)
 
 
 def _watermarked(timed: DataFrame) -> DataFrame:
-    return timed.withColumn(_DUE, F.timestamp_millis(_DUE)).withWatermark(_DUE, "0 seconds")
+    return timed.withColumn(_DUE, F.timestamp_millis(F.col(_DUE) + WATERMARK_SHIFT_MS)).withWatermark(_DUE, "0 seconds")
 
 
 def _each_copy(counted: DataFrame) -> DataFrame:

@@ -45,10 +45,17 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """When a query runs its micro-batches: Spark's trigger, and settings that go with it."""
+    """When a query runs its micro-batches.
+
+    Attributes:
+        trigger: Spark's trigger.
+        settings: The settings that go with it.
+        admit: Called with a micro-batch's number before it runs. It raises an error if it must not.
+    """
 
     trigger: Mapping[str, Any]
     settings: Mapping[str, str] = field(default_factory=dict)
+    admit: Callable[[int], None] = lambda batch: None
 
 
 UNTIL_CAUGHT_UP = Pace({"availableNow": True})
@@ -107,6 +114,7 @@ def start_batches(
     """Start a query that hands each micro-batch to ``handle``."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        pace.admit(number)
         handle(Batch(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, pace)
@@ -127,6 +135,13 @@ def start_merging(stream: DataFrame, table: MergedTable, checkpoint: str, pace:
     return start_batches(stream, merge, checkpoint, pace)
 
 
+def ensure_nothing_dropped(query: StreamingQuery) -> None:
+    """Raise an error if a recent micro-batch dropped rows as late, which the library's clocks are built to rule out."""
+    for progress in query.recentProgress:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise RuntimeError(f"micro-batch {progress.batchId} dropped {dropped} rows that were behind its clock")
+
+
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a query at the end of a block, whatever happens in it."""

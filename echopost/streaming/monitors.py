@@ -20,7 +20,7 @@ from echopost.policy import DEFAULT_POLICY, Policy, interval, millis
 from echopost.sources.files import ROUTE
 from echopost.sources.tables import CARRIED, CarriedTable, MergedTable
 from echopost.sources.topics import OUTPUT, Folder
-from echopost.streaming.carry import start_carrying
+from echopost.streaming.carry import Carry, start_carrying
 from echopost.streaming.feeds import Feed
 from echopost.streaming.launch import UNTIL_CAUGHT_UP, Batch, Pace, start_appending, start_batches, start_merging
 
@@ -81,16 +81,18 @@ def start_reject_alerts(
     min_percent: int = 20,
 ) -> StreamingQuery:
     """Alert once per producer and sliding window in which many of its records were invalid."""
+    feed = feed.continuing(checkpoint)
     judged = with_reject_reason(feed.records, policy).select(
         envelope.producer().alias("producer"), "reject_reason", "arrival_ts"
     )
     records, rejected = F.col("records"), F.col("rejected")
+    shift = timedelta(milliseconds=timing.WATERMARK_SHIFT_MS)
     raised = (
         feed.watermarked(judged)
-        .groupBy("producer", F.window("event_ts", interval(window), interval(slide)))
+        .groupBy("producer", F.window("event_ts", interval(window), interval(slide), interval(shift % slide)))
         .agg(F.count("arrival_ts").alias("records"), F.count("reject_reason").alias("rejected"))
         .where((rejected >= max(min_rejected, 1)) & (rejected * 100 >= records * min_percent))
-        .select("producer", F.unix_millis("window.start").alias("window_ms"), records, rejected)
+        .select("producer", (F.unix_millis("window.start") - millis(shift)).alias("window_ms"), records, rejected)
     )
     return start_appending(raised, alerts, checkpoint, feed.pace)
 
@@ -104,6 +106,7 @@ def start_burst_watch(
     min_records: int = 3,
 ) -> StreamingQuery:
     """Report retry storms: runs of one payload in which no two arrivals are over ``gap`` apart."""
+    feed = feed.continuing(checkpoint)
     arrivals = valid_records(feed.records, policy).select(payload_key().alias("content_key"), "arrival_ts")
     arrival = timing.arrival_ms()
     found = (
@@ -144,7 +147,7 @@ def start_missing_copy_alerts(
     def step(new: DataFrame, carried: DataFrame, clock_ms: int) -> DataFrame:
         at, deadline_ms = F.col("at_ms"), F.col("deadline_ms")
         is_second = deadline_ms.isNull()
-        watched = new.unionByName(carried)
+        watched = carried.unionByName(new.select(carried.columns))
         instants = watched.groupBy("payload", at).agg(F.bool_or(is_second).alias("has_second"))
         next_second = {"answer_ms": (F.min, F.when(F.col("has_second"), at))}
         answers = running(instants, ["payload"], -at, TIME_BLOCK, next_second).drop("has_second")
@@ -161,7 +164,8 @@ def start_missing_copy_alerts(
             .drop("answer_ms")
         )
 
-    return start_carrying(feed, copies, step, _WATCHED_COPY, {OUTPUT: alerts}, checkpoint)
+    over_ms = F.coalesce("deadline_ms", F.col("at_ms") + slack_ms) + 1
+    return start_carrying(feed, copies, Carry(step, _WATCHED_COPY, "payload", over_ms), {OUTPUT: alerts}, checkpoint)
 
 
 def start_heavy_payload_watch(

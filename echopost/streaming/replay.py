@@ -1,5 +1,6 @@
 """Playing stored records as a stream on the clock that was recorded with them."""
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echopost.functions import timing
-from echopost.sources.files import Location, write_once
+from echopost.sources.files import Location, write_once, write_text_once
 from echopost.streaming.feeds import Feed
-from echopost.streaming.launch import Pace, stopping
+from echopost.streaming.launch import Pace, ensure_nothing_dropped, stopping
 
 # A micro-batch without input would apply the next step's watermark before that step is played.
 _PACE = Pace({"processingTime": "0 seconds"}, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
@@ -28,7 +29,8 @@ class Replay:
 
     One pass files the records into steps of about equal size, each named after the time it reaches.
     A step then becomes one micro-batch, so nothing is late however the rows were stored. The steps
-    stay in ``folder``, and a new instance on it goes on where the last one stopped.
+    stay in ``folder``, and a new instance on it goes on where the last one stopped. It refuses
+    records from other files, which those steps would leave out.
 
     Args:
         stops: Times at which :meth:`play` can be asked to stop.
@@ -43,18 +45,22 @@ class Replay:
         self._schema = f"{records.schema.toDDL()}, clock_ms bigint, next_clock_ms bigint"
         self._ahead = Location(self._spark, f"{folder}/ahead")
         self._played = Location(self._spark, f"{folder}/played")
+        _claim(Location(self._spark, f"{folder}/input"), records)
         if not self._ahead.exists():
             count, (*borders, last_arrival) = _cut(records, parts)
             end_ms = timing.END_OF_TIME_MS if drain else last_arrival
             self._write_steps(records, count, sorted({*borders, *stops, end_ms}))
         self._played.make_folder()
 
-    def feed(self) -> Feed:
-        """The stream to build a query on."""
+    def feed(self, after_ms: int | None = None) -> Feed:
+        """The stream to build a query on. One that takes over from another gets only the records after its stop."""
         rows = self._spark.readStream.schema(self._schema).parquet(self._played.path, recursiveFileLookup=True)
         records = rows.where(F.col("next_clock_ms").isNull()).drop("next_clock_ms")
+        if after_ms is not None:
+            records = records.where(F.col("clock_ms") > after_ms)
         ticks = rows.where(F.col("next_clock_ms").isNotNull()).select("clock_ms", "next_clock_ms")
-        return Feed(records, ticks, _PACE, live=False)
+        reached_ms = max(map(int, self._played.labels("step")), default=None)
+        return Feed(records, ticks, _PACE, live=False, reached_ms=reached_ms)
 
     def play(self, query: StreamingQuery, until_ms: int | None = None) -> None:
         """Run a query that reads :meth:`feed` up to one of the stops, or to the end, and stop it."""
@@ -78,10 +84,17 @@ class Replay:
         write_once(steps, self._ahead.path, partitionBy="step", maxRecordsPerFile=max(count // files, _MIN_FILE_ROWS))
 
 
+def _claim(marker: Location, records: DataFrame) -> None:
+    files = hashlib.sha256("\n".join(sorted(records.inputFiles())).encode()).hexdigest()
+    if not write_text_once(marker, files) and marker.read_text() != files:
+        raise ValueError("the input has changed since this replay began; play it with a new folder and checkpoint")
+
+
 def _catch_up(query: StreamingQuery) -> None:
     # The first wait can be ended by a look at the folder that began just before it was filled.
     query.processAllAvailable()
     query.processAllAvailable()
+    ensure_nothing_dropped(query)
 
 
 def _cut(records: DataFrame, parts: int | None) -> tuple[int, list[int]]:

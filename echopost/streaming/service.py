@@ -1,22 +1,19 @@
 """The re-delivery service as a stream, on the wall clock or on a replayed one."""
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echopost.functions.envelope import DELAYED, IMMEDIATE, RESUMED
-from echopost.functions.timing import END_OF_TIME_MS
+from echopost.functions.envelope import DELAYED, IMMEDIATE
 from echopost.operators.copies import as_delayed, as_immediate, both_copies
-from echopost.operators.schedule import as_pending, prepare, resume, with_release_time
-from echopost.policy import DEFAULT_POLICY, Policy, now_ms
+from echopost.operators.schedule import as_pending, prepare, with_release_time
+from echopost.policy import DEFAULT_POLICY, Policy
+from echopost.sources import schemas
 from echopost.sources.topics import Outlets, Topic
-from echopost.streaming.checkpoints import ServiceCheckpoint
+from echopost.streaming.checkpoints import Generation, ServiceCheckpoint
 from echopost.streaming.feeds import Feed
-from echopost.streaming.hold import hold
-from echopost.streaming.launch import ONE_BATCH, start_appending, state_partitions
+from echopost.streaming.hold import hold, read_held
+from echopost.streaming.launch import start_appending, state_partitions
 
 
 def start_service(
@@ -43,21 +40,18 @@ def start_service(
 
     Args:
         backlog: Pending copies of another service to take over. Only the first start loads them.
-        started_ms: When this run began on a recorded clock, which cannot be before the last one
-            stopped. No second copy goes out before then.
+        started_ms: When this run began on a recorded clock. No second copy goes out before then. With a new
+            wait, a time before the last run stopped is refused.
         run_no: A number to tag everything with that this run sends.
     """
-    saved = ServiceCheckpoint(feed.records.sparkSession, checkpoint)
-    generation = saved.generation() or saved.begin(policy.wait_ms, backlog)
-    if generation.wait_ms != policy.wait_ms:
-        if feed.live and saved.has_open_batch():
-            as_before = replace(policy, wait=timedelta(milliseconds=generation.wait_ms))
-            start_service(replace(feed, pace=ONE_BATCH), outlets, checkpoint, as_before).awaitTermination()
-        _change_wait(saved, policy, now_ms() if feed.live else started_ms)
-
+    saved = _checkpoint(feed.records.sparkSession, checkpoint)
+    generation = saved.open(
+        feed, policy, backlog, started_ms, lambda once, as_before: start_service(once, outlets, checkpoint, as_before)
+    )
+    feed = feed.continuing(checkpoint)
     due, fresh = _split_by_clock(prepare(feed.records, policy, started_ms))
     fresh = _computed_once(fresh)
-    released = _at_release(_hold_with_backlog(as_pending(fresh), saved, feed, policy), feed, started_ms)
+    released = _at_release(_hold_with_backlog(as_pending(fresh), saved, generation, feed), feed, started_ms)
     copies = both_copies(due).unionByName(as_immediate(fresh))
     copies = copies.unionByName(as_delayed(released), allowMissingColumns=True)
     if run_no is not None:
@@ -67,22 +61,23 @@ def start_service(
 
 def read_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The second copies that a service still owes, from its saved state. The state is left as it is."""
-    return ServiceCheckpoint(spark, checkpoint).pending()
+    return _checkpoint(spark, checkpoint).pending()
 
 
 def start_delay_queue(feed: Feed, output: Topic, checkpoint: str, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
     """Start a plain delay queue: every record goes out once, unchanged and unparsed, when it is due."""
+    feed = feed.continuing(checkpoint)
     due, fresh = _split_by_clock(with_release_time(feed.records, policy))
-    released = _at_release(hold(fresh, feed.ticks), feed)
+    released = _at_release(hold(fresh, feed.steady_ticks()), feed)
     return start_appending(due.unionByName(released), output, checkpoint, feed.pace)
 
 
-def _change_wait(saved: ServiceCheckpoint, policy: Policy, at_ms: int | None) -> None:
-    if at_ms is None:
-        raise ValueError("to change the wait on a recorded clock, say when the run starts")
-    if saved.has_open_batch():
-        raise RuntimeError("the last run stopped within a micro-batch; let it catch up once under its old wait")
-    saved.begin(policy.wait_ms, resume(saved.pending(), at_ms, policy) if saved.has_state() else None)
+def _checkpoint(spark: SparkSession, path: str) -> ServiceCheckpoint:
+    return ServiceCheckpoint(spark, path, schemas.PENDING, lambda generation: _of(generation, read_held(spark, path)))
+
+
+def _of(generation: Generation, held: DataFrame) -> DataFrame:
+    return held.where(F.col("generation") == generation.number).drop("generation")
 
 
 def _split_by_clock(scheduled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,17 +86,13 @@ def _split_by_clock(scheduled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scheduled.where(is_due).drop("clock_ms"), scheduled.where(~is_due).drop("clock_ms")
 
 
-def _hold_with_backlog(waiting: DataFrame, saved: ServiceCheckpoint, feed: Feed, policy: Policy) -> DataFrame:
+def _hold_with_backlog(waiting: DataFrame, saved: ServiceCheckpoint, generation: Generation, feed: Feed) -> DataFrame:
     """Hold new and resumed copies, and let out those of the current generation."""
-    generation = saved.generation().number
-    resumed = resume(saved.backlog(waiting.schema), F.col("scheduled_ms"), policy)
-    # A stored record time is any integer, and one that no timestamp can hold must not stop the service.
-    resumed = resumed.withColumn("release_ms", F.least("release_ms", F.lit(END_OF_TIME_MS)))
-    owed = waiting.withColumn("emission", F.lit(DELAYED)).unionByName(resumed.withColumn("emission", F.lit(RESUMED)))
-    released = hold(owed.withColumn("generation", F.lit(generation)), feed.ticks)
+    waiting = waiting.withColumn("emission", F.lit(DELAYED))
+    owed = waiting.unionByName(saved.backlog_stream(waiting.schema))
+    released = hold(owed.withColumn("generation", F.lit(generation.number)), feed.steady_ticks())
     # The filter is for rows that come out of state, so it must not be pushed down to those that go in.
-    released = _unpacked(released.select(F.struct("*").alias("row")))
-    return released.where(F.col("generation") == generation).drop("generation")
+    return _of(generation, _unpacked(released.select(F.struct("*").alias("row"))))
 
 
 def _computed_once(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from tests.brute_force.model import TAKEOVER, WAIT, at, groups, integer, string, text
+from tests.brute_force.model import HOUR, MIDNIGHT, TAKEOVER, WAIT, at, groups, integer, string, text
 from tests.brute_force.stores import store_content
 
 
@@ -91,3 +91,21 @@ def apply_operations_stream(tables):
     for subscription, (start, rank, value) in winners.items():
         if opcodes[rank] != "delete":
             yield dict(subscription_id=subscription, opcode=opcodes[rank], start_s=start, value=value.decode())
+
+
+def compact_output_topic(tables):
+    upkeep = MIDNIGHT - 7 * HOUR // 2
+    for copy in tables.sent_records:
+        hour = copy.arrival_ts // HOUR * HOUR
+        if hour + HOUR > upkeep - HOUR:
+            yield dict(
+                sent_id=copy.sent_id,
+                hour_ms=hour,
+                partition_no=copy.partition_no,
+                log_offset=copy.log_offset,
+                record_key=copy.record_key,
+                record_value=copy.record_value,
+                record_ms=copy.record_ts,
+                header_count=len(copy.headers or []),
+                compacted=hour + HOUR <= upkeep,
+            )

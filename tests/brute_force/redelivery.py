@@ -1,6 +1,19 @@
 """The service's own output."""
 
-from tests.brute_force.model import HOUR, MIDNIGHT, RESTART, TAKEOVER, WAIT, canonical, groups, sha256, text
+from tests.brute_force.model import (
+    HOUR,
+    MIDNIGHT,
+    RESTART,
+    TAKEOVER,
+    WAIT,
+    canonical,
+    groups,
+    is_valid,
+    parse,
+    sha256,
+    text,
+    with_field,
+)
 from tests.brute_force.stores import complete_entries
 
 
@@ -186,3 +199,56 @@ def restart_with_new_wait(tables):
             release_ms=release,
             hold_s=(release - scheduled) // 1000,
         )
+
+
+def redeliver_in_order(tables):
+    by_offset = groups(tables.input_records, lambda record: record.partition_no, lambda r: (r.log_offset, r.record_id))
+    for partition, records in by_offset.items():
+        copies, handled = [], records[0].arrival_ts
+        for record in records:
+            handled = max(handled, record.arrival_ts)
+            if record.valid:
+                copies += [_first(record) | dict(emit_ms=handled), _second(record, max(record.due, handled + 1))]
+        copies.sort(key=lambda copy: (copy["emit_ms"], copy["emission"] == "delayed"))
+        for position, copy in enumerate(copies, 1):
+            place = dict(partition_no=partition, position=position)
+            content = dict(out_key=copy["out_key"], value=copy["value"], sent_ms=copy["emit_ms"])
+            yield dict(record_id=copy["record_id"], emission=copy["emission"], **place, **content)
+
+
+def drain_quarantine(tables):
+    for record in tables.input_records:
+        offers, arrival = {-1: record.document}, record.arrival_ts
+        if isinstance(record.document, list | str):
+            inside = record.document if isinstance(record.document, list) else [parse(record.document)]
+            offers, arrival = dict(enumerate(inside)), max(arrival, MIDNIGHT + 3 * HOUR)
+        for item_no, payload in offers.items():
+            if is_valid(payload):
+                identity = dict(record_id=record.record_id, item_no=item_no)
+                value, due = canonical(with_field(payload, ["inputs", "second"], "Y")), max(record.due, arrival + 1)
+                for emission, key, emit_ms in (
+                    ("immediate", text(record.record_key), record.record_ts),
+                    ("delayed", sha256(canonical(payload)), due),
+                ):
+                    yield dict(**identity, emission=emission, out_key=key, value=value, emit_ms=emit_ms)
+
+
+def recover_shared_entries(tables):
+    def take(entries, record, arrival, wait):
+        due = max(record.record_ts + wait, arrival + 1)
+        if entries and arrival <= entries[-1]["release_ms"]:
+            entries[-1] |= dict(merged=entries[-1]["merged"] + 1, release_ms=min(entries[-1]["release_ms"], due))
+        else:
+            opener = dict(record_id=record.record_id, partition_no=record.partition_no, content_key=record.content_key)
+            entries.append(dict(**opener, value=record.stamped, merged=1, resumed=False, release_ms=due))
+
+    scopes = groups(tables.valid, lambda r: (r.partition_no, r.payload), lambda r: (r.arrival_ts, r.record_id))
+    for records in scopes.values():
+        entries, before = [], [record for record in records if record.arrival_ts <= MIDNIGHT]
+        for record in before:
+            take(entries, record, record.arrival_ts, WAIT)
+        if entries and entries[-1]["release_ms"] > MIDNIGHT:
+            entries[-1] |= dict(resumed=True, release_ms=max(before[-1].record_ts + 2 * WAIT, RESTART + 1))
+        for record in records[len(before) :]:
+            take(entries, record, max(record.arrival_ts, RESTART), 2 * WAIT)
+        yield from entries

@@ -1,5 +1,7 @@
 """What the batch jobs write, and what happens when they run again or break off."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from echopost.functions.envelope import CONTENT_KEY
 from echopost.operators import typed
 from echopost.operators.changelog import restore
 from echopost.operators.copies import as_deliveries, repeat_after
-from echopost.operators.schedule import pending_at
+from echopost.operators.schedule import pending_at, with_arrival_lag
 from echopost.plans import ingest, recovery
 from echopost.plans.backfill import backfill, coalesced_backfill, typed_backfill
 from echopost.plans.logs import PARSED_LINE, load_logs
@@ -75,7 +77,56 @@ def test_each_text_file_is_published_once(spark, outlets, tmp_path):
         (drop / name).write_text(f"{name}:1\n{name}:1\n# note\n")
         ingest.publish(KeyedLines(str(drop)).read(spark), outlets)
     assert_same_rows(outlets.output.read(spark).select("record_key"), [[b"a"], [b"a"], [b"b"], [b"b"]])
-    assert_same_rows(quarantined(spark, outlets), [(None, "no_separator")] * 2)
+    assert_same_rows(quarantined(spark, outlets).drop("record_id"), [["no_separator"]] * 2)
+
+
+@pytest.mark.parametrize(("job", "second_copies"), [(backfill, 4), (coalesced_backfill, 2)])
+def test_lines_of_files_with_one_name_are_published_and_sent_once(spark, outlets, tmp_path, job, second_copies):
+    topic = Outlets(Folder(str(tmp_path / "topic")), Folder(str(tmp_path / "unsplit")))
+    for day in ("mon", "tue"):
+        file = tmp_path / "the drop" / day / "requests.txt"
+        file.parent.mkdir(parents=True)
+        file.write_text("k:{}\nk:{}\n")
+        os.utime(file, (5, 5))
+        for _ in range(2):
+            ingest.publish(KeyedLines(str(tmp_path / "the drop")).read(spark), topic)
+            job(topic.output.read(spark), outlets)
+    files = topic.output.read(spark, "file_id string")
+    assert_same_rows(files, [["mon/requests.txt@5000"], ["tue/requests.txt@5000"]] * 2)
+    assert_same_rows(sent(spark, outlets, "emission"), [["immediate"]] * 4 + [["delayed"]] * second_copies)
+
+
+@pytest.mark.parametrize(
+    ("job", "second_copies"), [(backfill, [(0, None), (1, None), (3, None)]), (coalesced_backfill, [(0, 2), (3, 1)])]
+)
+def test_recovered_payloads_reach_the_output_that_rejected_their_record(spark, outlets, tmp_path, job, second_copies):
+    recovered = Outlets(Folder(str(tmp_path / "recovered")), outlets.quarantine)
+    job(add_file(tmp_path / "input", [record(1, b'[{},{},2,{"n":3}]'), record(2, None)]).read(spark), outlets)
+    for _ in range(2):
+        ingest.redrive(outlets.quarantine.read(spark), recovered)
+        job(recovered.output.read(spark), outlets)
+    copies = sent(spark, outlets, "item_no", "merged")
+    assert_same_rows(copies.where("emission = 'immediate'").drop("merged"), [[0], [1], [3]])
+    assert_same_rows(copies.where("emission = 'delayed'"), second_copies)
+    assert_same_rows(quarantined(spark, outlets), [(1, "root_not_object"), (2, "null_value")])
+
+
+def test_a_record_without_an_id_is_refused(spark, source, outlets):
+    with pytest.raises(Exception, match="a row has no record_id"):
+        backfill(add_file(source.path, [record(None)]).read(spark), outlets)
+
+
+def test_a_late_file_is_delivered_once_by_the_next_scheduled_run(spark, outlets, tmp_path):
+    def run(record_id, cutoff_ms):
+        records = add_file(tmp_path / "late input", [record(record_id, created_ms=5)]).read(spark)
+        ScheduledRedelivery(spark, outlets, str(tmp_path / "state")).run(records, cutoff_ms)
+
+    run(1, 100_000)
+    with crashing_after("/ledger/"):
+        run(2, 200_000)
+    run(3, 300_000)
+    run(4, 400_000)
+    assert_same_rows(sent(spark, outlets, "record_id", "run_no"), [(1, 1), (2, 2), (3, 3), (4, 4)] * 2)
 
 
 @pytest.mark.parametrize("last_write", ["/ledger/", "/output/", "/quarantine/", "/pending/"])
@@ -140,6 +191,18 @@ def test_resuming_again_leaves_entries_with_a_timer_as_they_are(spark, tmp_path)
     )
 
 
+def test_stored_times_of_any_size_are_kept_exactly_or_set_aside(spark, tmp_path):
+    times = {"far": 10**18, "first": -(2**63), "last": 2**63 - 1}
+    payloads = _changelog(spark, tmp_path / "payloads", [change(1, key, "{}") for key in times])
+    schedules = _changelog(spark, tmp_path / "schedules", [change(1, k, f'{{"recordTs":{times[k]}}}') for k in times])
+    table, no_timers = str(tmp_path / "table"), spark.createDataFrame([], schemas.TIMER)
+    recovery.resume_schedules(restore(payloads, schedules), no_timers, table, at_ms=7)
+    resumed = with_arrival_lag(recovery.read_schedules(spark, table)).select("store_key", "release_ms", "overdue")
+    assert_same_rows(resumed, [("far", 10**18 + 60_000, False), ("first", 8, True)])
+    assert recovery.take_over_stores(payloads, schedules, str(tmp_path / "stores"), at_ms=7).count() == 2
+    assert_same_rows(recovery.read_restored(spark, str(tmp_path / "stores/set_aside")).select("store_key"), [["last"]])
+
+
 def test_a_lost_copy_is_sent_once_and_without_headers(spark, outlets, tmp_path):
     firsts = [record(1, b'{"n": 1}', headers={"producer": b"web"}), record(2, b'{"n":2}')]
     seen = add_file(tmp_path / "sent", firsts, "sent_records").read(spark, schemas.SENT_RECORD)

@@ -9,6 +9,7 @@ from echopost import Folder, KafkaTopic
 from echopost.cli import build_parser, options, run_command
 from echopost.plans.recovery import read_restored, read_schedules
 from echopost.sources import schemas
+from echopost.sources.hourly import HourlyTopic
 from echopost.streaming.consumers import read_store_mirror
 from echopost.streaming.monitors import read_lag_metrics
 from tests.helpers import add_file, assert_same_rows, change, quarantined, record, sent
@@ -63,6 +64,19 @@ def test_an_archive_can_be_quarantined_redriven_delayed_and_watched(spark, run,
     assert_same_rows(read_lag_metrics(spark, str(tmp_path / "metrics")).select("records"), [[1]])
 
 
+def test_a_saved_backlog_is_served_in_order_and_the_quarantine_drained(spark, run, outlets, tmp_path):
+    (tmp_path / "idle").mkdir()
+    to_outlets = "--output @output --quarantine @quarantine"
+    run(f"serve --source @input {to_outlets} --checkpoint @first --wait 9e9 --once")
+    run("pending --checkpoint @first --save @backlog")
+    run(f"serve --source @idle {to_outlets} --checkpoint @second --backlog @backlog --coalesce --in-order --once")
+    run(f"drain {to_outlets} --recovered @recovered")
+    second_copies = sent(spark, outlets, "record_id", "emission", "merged").where("emission != 'immediate'")
+    assert_same_rows(second_copies, [(1, "resumed", 2), (3, "delayed", None)])
+    run("consume hourly --source @output --into @hourly --checkpoint @copier --once")
+    assert HourlyTopic(spark, str(tmp_path / "hourly")).read(schemas.SENT_RECORD).count() == 5
+
+
 def test_a_stopped_services_stores_are_restored_resumed_and_taken_over(spark, run, outlets, tmp_path):
     add_file(tmp_path / "payloads", [change(1, "7", "{}"), change(2, "8", "{}")], "payload_changelog")
     add_file(tmp_path / "schedules", [change(1, "7", '{"recordTs":5}')], "schedule_changelog")

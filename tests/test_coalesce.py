@@ -5,6 +5,8 @@ import pytest
 from echopost import Folder
 from echopost.operators.coalesce import coalesce_pending
 from echopost.operators.schedule import as_pending, prepare
+from echopost.session import overridden
+from echopost.sources.scratch import JOIN_IN_PLACE
 from tests.awkward_tables import write_table
 from tests.brute_force import redelivery
 from tests.brute_force.model import Tables
@@ -45,7 +47,25 @@ def test_a_payload_that_is_never_idle_gives_the_same_entries_however_it_is_cut(s
         rows.append(record(number, b'{"steady":%d}' % steady, arrival + hold - 60_000, arrival))
     write_table(tmp_path / "input_records.parquet", "input_records", rows)
     copies = redelivery.redeliver_coalesced_backfill(Tables(tmp_path))
+    pending = as_pending(prepare(Folder(str(tmp_path)).read(spark)))
+    in_blocks = coalesce_pending(pending, block_ms=block_ms)
     assert_same_rows(
-        _entries(Folder(str(tmp_path)).read(spark), block_ms=block_ms),
+        in_blocks.select("record_id", "release_ms", "merged"),
         [(copy["record_id"], copy["emit_ms"], copy["merged"]) for copy in copies if copy["emission"] == "delayed"],
     )
+    assert_same_rows(coalesce_pending(pending, walked_copies=3000), in_blocks.collect())
+
+
+def test_no_payload_is_shuffled_or_sorted(spark, tmp_path, no_broadcast):
+    def moved_columns(plan):
+        own = [plan.schemaString()] if plan.nodeName() in ("Exchange", "Sort") else []
+        children = (plan.children().apply(at) for at in range(plan.children().size()))
+        return own + [columns for child in children for columns in moved_columns(child)]
+
+    records = add_file(tmp_path, [record(n, b'{"n":%d}' % (n % 90)) for n in range(100)]).read(spark).repartition(3)
+    with overridden(spark, JOIN_IN_PLACE | {"spark.sql.adaptive.enabled": "false"}):
+        entries = coalesce_pending(as_pending(prepare(records)))
+        moved = moved_columns(entries._jdf.queryExecution().executedPlan())
+        assert moved and not any("value" in columns for columns in moved)
+        assert_same_rows(entries.select("record_id", "merged"), [(n, 1 + (n < 10)) for n in range(90)])
+    assert not spark.catalog.listTables()

@@ -1,16 +1,20 @@
 """The Kafka mapping, on rows in the connector's schema and on a stand-in for the connector."""
 
 import json
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from echopost import KafkaTopic, Outlets
 from echopost.functions import timing
 from echopost.operators.copies import repeat_after
+from echopost.plans.backfill import backfill
+from echopost.policy import now_ms
 from echopost.sources import kafka, schemas
 from echopost.streaming.feeds import wall_clock
 from echopost.streaming.launch import ONE_BATCH
@@ -75,7 +79,8 @@ def _stand_in(folder, messages):
 
         def write(self, rows):
             for row in rows:
-                Path(folder, f"{uuid.uuid4()}.sent").write_text(json.dumps([*self.sent_with, row.key.decode()]))
+                file = Path(folder, f"{time.time_ns()}-{uuid.uuid4()}.sent")
+                file.write_text(json.dumps([*self.sent_with, row.key.decode()]))
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -96,10 +101,27 @@ def test_the_service_runs_from_topic_to_topic(spark, tmp_path, checkpoint, monke
     connector = _stand_in(str(tmp_path), [(b"good", b"{}", 0, 1, at, None), (b"bad", b"[]", 0, 2, at, None)])
     spark.dataSource.register(connector)
     monkeypatch.setattr(kafka, "FORMAT", connector.name())
-    outlets = Outlets(KafkaTopic("output", keep_order=True), KafkaTopic("rejects"))
+    outlets = Outlets(KafkaTopic("output"), KafkaTopic("rejects"))
     start_service(wall_clock(KafkaTopic("input").stream(spark), ONE_BATCH), outlets, checkpoint).awaitTermination()
     assert sorted(json.loads(file.read_text()) for file in tmp_path.glob("*.sent")) == [
         ["output", "all", sha256("{}")],
         ["output", "all", "good"],
         ["rejects", "all", "bad"],
     ]
+
+
+def test_a_broker_gets_copies_in_order_by_default_and_none_before_it_is_due(spark, tmp_path, monkeypatch):
+    connector = _stand_in(str(tmp_path), [])
+    spark.dataSource.register(connector)
+    monkeypatch.setattr(kafka, "FORMAT", connector.name())
+    outlets = Outlets(KafkaTopic("output"), KafkaTopic("rejects"))
+    with pytest.raises(ValueError, match="not due"):
+        backfill(add_file(tmp_path / "future", [record(1), record(2, created_ms=2 * now_ms())]).read(spark), outlets)
+    assert not any(tmp_path.glob("*.sent"))
+
+    due_ms = now_ms() + 8000
+    rows = [record(offset, created_ms=due_ms - 60_000, arrival_ms=-offset, key=b"%d" % offset) for offset in range(30)]
+    backfill(add_file(tmp_path / "soon", rows).read(spark).repartition(4), outlets)
+    files = sorted(tmp_path.glob("*.sent"))
+    assert [json.loads(file.read_text())[2] for file in files] == [*map(str, range(30)), *[sha256("{}")] * 30]
+    assert int(files[30].name.partition("-")[0]) >= due_ms * 10**6
