@@ -58,7 +58,7 @@ def staged_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
 
 
 def growing(table: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join as growing with the corpus: it is never broadcast, and the wide side not sorted."""
+    """Mark a join's narrow side as growing with the corpus: it is never broadcast, and the wide side not sorted."""
     return table.hint("shuffle_hash")
 
 

@@ -53,8 +53,8 @@ def test_of_equal_stretches_the_first_wins():
 def test_odd_pages_give_their_article(spark, sample_pages, trained):
     weights = fit_weights(sample_pages) if trained else TokenWeights()
     assert all((weight > 0) == kind.endswith("word") for (_, kind, _), weight in weights.learned.items())
-    pages = with_clashing_columns(spark.createDataFrame([(page, "old") for page in PAGES] * 2, "html string, text string"))
-    extracted = extract_text(pages, weights)
+    pages = spark.createDataFrame([(page, "old") for page in PAGES] * 2, "html string, text string")
+    extracted = extract_text(with_clashing_columns(pages), weights)
     assert_same_rows(extracted.select("html", "text"), [*PAGES.items()] * 2)
     assert "Exchange" not in physical_plan(extracted)
 
@@ -64,7 +64,8 @@ def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
         main = prose(seed, 30)
         return f"<table><tr><td>{prose(-seed, 60)}</table><blockquote>{main}</blockquote><p>{prose(-seed, 20)}", main
 
-    labelled, held_out = (spark.createDataFrame(map(page, range(n, n + 30)), "html string, main string") for n in (1, 50))
+    labelled = spark.createDataFrame(map(page, range(1, 30)), "html string, main string")
+    held_out = spark.createDataFrame(map(page, range(50, 80)), labelled.schema)
     assert extract_text(held_out, TokenWeights()).where("text = main").isEmpty()
     assert extract_text(held_out, fit_weights(labelled, main_text="main")).where("text != main").isEmpty()
 
@@ -77,7 +78,8 @@ def test_an_empty_table_teaches_nothing_and_stays_empty(spark):
 
 def test_the_sample_pages_give_their_article(spark, data_dirs, sample_pages):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
+        inside = re.search("(?s)<article>(.*)</article>", page)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     expected = [(id, url, article(page), len(article(page))) for id, url, page in sample_pages.collect()]
     assert_same_rows(page_texts(spark, data_dirs["sf0.01"]), expected)

@@ -55,7 +55,8 @@ def test_a_document_is_rejected_only_if_it_loses_too_much(spark):
 
 def test_odd_rows_get_exact_statistics(spark):
     echo = "a b c d e"
-    texts = [f"{echo} {prose(n, n)} {echo}" for n in (39, 40)] + [echo, "x " * 6, "x " * 30, "<é>\n\n \n \n<é>\n<é>\r"]
+    texts = [f"{echo} {prose(n, n)} {echo}" for n in (39, 40)]
+    texts += [echo, "x " * 6, "x " * 30, "<é>\n\n \n \n<é>\n<é>\r"]
     rows = odd_documents(0) + [(20, text, None, None) for text in texts]
     judged = clean_lines(documents(spark, rows))
     assert_same_rows(judged.select(*BASE), [base_statistics(id, text) for id, text, *_ in rows])

@@ -15,7 +15,7 @@ def brute_force(rows, max_ratio, min_pages):
         return line.encode().strip()
 
     pages = Counter(host for *_, host in rows)
-    carrying = Counter((host, line) for _, text, _, host in rows for line in set(map(content, (text or "").split("\n"))))
+    carrying = Counter((host, line) for _, text, _, host in rows for line in {*map(content, (text or "").split("\n"))})
     common = {key for key, n in carrying.items() if key[1] and n >= min_pages and n / pages[key[0]] > max_ratio}
     for id, text, _, host in rows:
         lines = [] if text is None else text.split("\n")

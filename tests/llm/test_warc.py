@@ -25,7 +25,8 @@ HEADERS = {
 def brute_force(pages, min_bytes=0):
     for id, _, html in pages:
         payload = (html or "").encode()
-        first = min((other for other, _, same in pages if (same or "") == (html or "") and other is not None), default=id)
+        alike = (other for other, _, same in pages if (same or "") == (html or "") and other is not None)
+        first = min(alike, default=id)
         revisits = id not in (None, first) and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield id, len(payload), digest, "revisit" if revisits else "response", first if revisits else None
@@ -45,7 +46,8 @@ def test_the_dictionary_may_be_plain_or_compressed_and_extensions_are_skipped(pa
     payloads = [prose(number, 100).encode() for number in range(100)]
     records = [format_record(HEADERS, payload) for payload in payloads]
     dictionary = zstandard.train_dictionary(4096, records)
-    frames = skippable(0x184D2A53, b"extension").join(map(zstandard.ZstdCompressor(dict_data=dictionary).compress, records))
+    compress = zstandard.ZstdCompressor(dict_data=dictionary).compress
+    frames = skippable(0x184D2A53, b"extension").join(map(compress, records))
     assert outcomes(skippable(0x184D2A5D, pack(dictionary.as_bytes())) + frames) == payloads
     assert all("broken frame" in outcome for outcome in outcomes(frames))
 
