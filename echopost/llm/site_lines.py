@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echopost.llm.tasks import staged_job, unused_name
+from echopost.llm.tasks import growing, staged_job, unused_name
 from echopost.llm.words import WHITE_SPACE
 from echopost.operators.skew import lookup
 from echopost.sources.scratch import materialize
@@ -55,7 +55,7 @@ def drop_site_boilerplate(
         "n_lines": F.coalesce(F.array_size(split), F.lit(0)),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)),
     }
-    marked = pages.withColumn(page, page_key).join(drops.toDF(page, dropped), page, "left")
+    marked = pages.withColumn(page, page_key).join(growing(drops.toDF(page, dropped)), page, "left")
     return marked.withColumn(split, lines).withColumns(results).drop(page, dropped, split)
 
 
