@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echopost.llm.tasks import SLICE_BYTES, Columns, annotate, as_lists, cut, from_lists, runs, utf8
+from echopost.llm.tasks import SLICE_BYTES, Columns, annotate, cut, from_lists, runs, utf8
 from echopost.llm.transducer import Decoder, Encoder, Vocabulary
 from echopost.sources.files import Location
 
@@ -73,12 +73,11 @@ def _machines(vocabulary: Broadcast) -> tuple[Encoder, Decoder]:
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Columns:
     encoder, _ = _machines(tokenizer.vocabulary)
-    split = regex.compile(tokenizer.pattern).findall
+    # Releasing the interpreter's lock around every match would double the time that splitting takes.
+    split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
     by_text = [pa.array(split(text.decode(errors="replace")), pa.binary()) for text in texts.to_pylist()]
     pieces = pa.concat_arrays(by_text).dictionary_encode()
-    encoded = [encoder.encode(piece) for piece in pieces.dictionary.to_pylist()]
-    distinct = as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64))
-    by_piece = distinct.take(pieces.indices)
+    by_piece = encoder.encode(pieces.dictionary).take(pieces.indices)
     text_starts = by_piece.offsets.take(np.cumsum([0, *map(len, by_text)]))
     return {"token_ids": pa.ListArray.from_arrays(text_starts, by_piece.values)}
 

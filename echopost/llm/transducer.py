@@ -7,19 +7,22 @@ lookahead that the vocabulary bounds (Berglund and van der Merwe, "Formalizing B
 """
 
 import base64
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from math import inf
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # The input symbol that ends a piece of text, after the 256 bytes.
 _END = 256
 _SYMBOLS = 257
-_NO_TOKEN = -1
 
-# A guess: the bytes read of its open token, the last token emitted, and the tokens that it holds back.
-_Guess = tuple
-_START: tuple[_Guess, ...] = ((b"", _NO_TOKEN),)
+# A guess: the tokens that it holds back, and the bytes read of the token after them.
+_Guess = tuple[tuple[int, ...], bytes]
+_START: tuple[_Guess, ...] = (((), b""),)
 
 # Well-formed UTF-8, from the Unicode standard: first bytes, the second bytes they allow, and the length.
 _UTF8_FORMS = (
@@ -78,60 +81,72 @@ class Encoder:
             bounds the memory and changes no result.
     """
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = 250_000):
+    def __init__(self, vocabulary: Vocabulary, capacity: int = 500_000):
         self._merges = vocabulary.merges
         self._merged = {pair: token for token, pair in vocabulary.merges.items()}
         prefixes = {token[:length]: None for token in vocabulary.tokens.values() for length in range(1, len(token))}
         self._token_at = prefixes | {token: id for id, token in vocabulary.tokens.items()}
         self._capacity = capacity
-        self._states = [_START]
-        self._numbers = {_START: 0}
-        self._transitions: dict[int, tuple[tuple[int, ...], int]] = {}
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one piece of text, in time linear in its length."""
-        known, state, tokens = self._transitions.get, 0, []
-        for symbol in (*piece, _END):
-            emitted, state = known(state + symbol) or self._build(state, symbol)
-            tokens += emitted
-        return tokens
-
-    def _build(self, state: int, symbol: int) -> tuple[tuple[int, ...], int]:
-        guesses = self._states[state // _SYMBOLS]
-        if len(self._transitions) >= self._capacity:
-            self._states, self._numbers = [_START], {_START: 0}
-            self._transitions.clear()
-            state = self._number(guesses)
+        self._forget()
+
+    def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The tokens of each piece of text. All pieces advance together, by one table lookup for each byte."""
+        if len(self._transitions) > self._capacity:
+            self._forget()
+        lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8).astype(np.int16)
+        symbols, starts = np.insert(data, np.cumsum(lengths), _END), np.append(0, np.cumsum(lengths + 1))
+
+        emitted, at, states = np.empty(len(symbols), np.int32), starts[:-1], np.zeros(len(pieces), np.int64)
+        while len(at):
+            states, emitted[at] = self._advance(states * _SYMBOLS + symbols[at])
+            unfinished = symbols[at] != _END
+            at, states = at[unfinished] + 1, states[unfinished]
+
+        by_symbol = pa.array(list(self._outputs), pa.list_(pa.int32())).take(emitted)
+        return pa.ListArray.from_arrays(by_symbol.offsets.take(starts), by_symbol.values)
+
+    def _forget(self) -> None:
+        self._states, self._numbers = [_START], {_START: 0}
+        self._outputs: dict[tuple[int, ...], int] = {}
+        self._transitions: dict[int, tuple[int, int, int]] = {}
+        self._recent = np.full((2 * self._capacity + 1, 3), -1, np.int32)
+
+    def _advance(self, keys: np.ndarray) -> np.ndarray:
+        """The next states and the outputs. Recent transitions are in a table that NumPy can look up all at once."""
+        slots = keys % len(self._recent)
+        found = self._recent.take(slots, axis=0)
+        if len(missed := np.flatnonzero(found[:, 0] != keys)):
+            found[missed] = [self._transitions.get(key) or self._build(key) for key in keys[missed].tolist()]
+            self._recent[slots[missed]] = found[missed]
+        return found.T[1:]
+
+    def _build(self, key: int) -> tuple[int, int, int]:
+        state, symbol = divmod(key, _SYMBOLS)
+        guesses = self._states[state]
         # The last guess is always the one whose token has just ended.
-        emitted, following = (guesses[-1][2:], _START) if symbol == _END else self._read(guesses, bytes([symbol]))
-        transition = self._transitions[state + symbol] = emitted, self._number(following)
-        return transition
-
-    def _number(self, guesses: tuple[_Guess, ...]) -> int:
-        """States are numbered in steps, so that a state plus a symbol names a transition."""
-        number = self._numbers.setdefault(guesses, len(self._states) * _SYMBOLS)
-        if len(self._numbers) > len(self._states):
-            self._states.append(guesses)
-        return number
+        output, following = (guesses[-1][0], _START) if symbol == _END else self._read(guesses, bytes([symbol]))
+        target = self._numbers.setdefault(following, len(self._states))
+        if target == len(self._states):
+            self._states.append(following)
+        return self._transitions.setdefault(key, (key, target, self._outputs.setdefault(output, len(self._outputs))))
 
     def _read(self, guesses: tuple[_Guess, ...], byte: bytes) -> tuple[tuple[int, ...], tuple[_Guess, ...]]:
-        """Extend each guess by a byte. Exactly one of them can end its token there, as a text has one encoding."""
-        alive, ended = [], None
-        for guess in guesses:
-            opened = guess[0] + byte
-            if opened in self._token_at:
-                alive.append((opened, *guess[1:]))
-                token = self._token_at[opened]
-                if ended is None and token is not None and self._may_follow(guess[-1], token):
-                    ended = (b"", *guess[1:], token)
-        agreed = len(ended)
-        for guess in alive:
-            while guess[2:agreed] != ended[2:agreed]:
-                agreed -= 1
-        alive.append(ended)
-        if agreed > 2:
-            alive = [(guess[0], *guess[agreed - 1 :]) for guess in alive]
-        return ended[2:agreed], tuple(alive)
+        """Extend each guess by a byte, and emit what they all hold back.
+
+        Exactly one guess can end its token there, as a text has one encoding. If none of the later ones can, it
+        is the first, whose neighbour was emitted. So a state need not remember that, which keeps the states few.
+        """
+        alive = [(held, opened + byte) for held, opened in guesses if opened + byte in self._token_at]
+        for held, opened in reversed(alive):
+            token = self._token_at[opened]
+            if token is not None and (not held or self._may_follow(held[-1], token)):
+                break
+        agreed = (*held, token)
+        alive.append((agreed, b""))
+        while any(held[: len(agreed)] != agreed for held, _ in alive):
+            agreed = agreed[:-1]
+        return agreed, tuple((held[len(agreed) :], opened) for held, opened in alive)
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether no merge would cross the seam: undo the two tokens' merges, latest first, and look at each stage."""
@@ -156,30 +171,32 @@ class Decoder:
     def __init__(self, vocabulary: Vocabulary):
         self._tokens = vocabulary.tokens
         self._pending = b""
-        self._from_start: dict[int, tuple[str, bytes]] = {}
+        self._whole: dict[int, str] = {}
+
+    def feed(self, ids: Sequence[int]) -> str:
+        """The characters that these tokens complete.
 
-    def feed(self, ids: Iterable[int]) -> str:
-        """The characters that these tokens complete."""
-        known, pending, parts = self._from_start.get, self._pending, []
-        for id in ids:
-            text, pending = (not pending and known(id)) or self._read(pending, id)
-            parts.append(text)
-        self._pending = pending
-        return "".join(parts)
+        A token that leads from the start state back to it is run once and remembered, and most tokens do.
+        """
+        parts, at = [*map(self._whole.get, ids), None], 0
+        while (at := at if self._pending else parts.index(None, at)) < len(ids):
+            parts[at] = self._read(ids[at])
+            at += 1
+        return "".join(parts[:-1])
 
     def finish(self) -> str:
         """End the stream, after which the decoder is ready for another."""
         unfinished, self._pending = self._pending, b""
         return _REPLACEMENT if unfinished else ""
 
-    def _read(self, state: bytes, id: int) -> tuple[str, bytes]:
-        text, pending = "", state
+    def _read(self, id: int) -> str:
+        text, from_start = "", not self._pending
         for byte in self._tokens.get(id, _REPLACEMENT.encode()):
-            completed, pending = _utf8_step(pending, byte)
+            completed, self._pending = _utf8_step(self._pending, byte)
             text += completed
-        if not state and id in self._tokens:
-            self._from_start[id] = text, pending
-        return text, pending
+        if from_start and not self._pending and id in self._tokens:
+            self._whole[id] = text
+        return text
 
 
 def _utf8_step(pending: bytes, byte: int) -> tuple[str, bytes]:

@@ -2,6 +2,7 @@ import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -38,14 +39,16 @@ def tokenizer(spark):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.one_of(st.text(min_size=1), st.text("aehnrst ", min_size=1), st.text(".-=0о", min_size=1)), st.integers(1, 9))
+@given(st.one_of(st.text(min_size=1), st.text("aehnst ", min_size=1), st.text(".-=0о", min_size=1)), st.integers(1, 9))
 def test_the_transducer_agrees_with_merging(library, forgetful_encoder, piece, repeats):
-    assert forgetful_encoder.encode(piece.encode() * repeats) == library._encode_single_piece(piece * repeats)
+    pieces = [piece * repeats, piece[::-1]]
+    encoded = forgetful_encoder.encode(pa.array(pieces, pa.binary()))
+    assert encoded.to_pylist() == [library._encode_single_piece(piece) for piece in pieces]
 
 
 def test_a_long_periodic_piece_needs_only_a_few_states(vocabulary, library):
     encoder = Encoder(vocabulary)
-    assert encoder.encode(b"ha" * 5000) == library.encode_ordinary("ha" * 5000)
+    assert encoder.encode(pa.array([b"ha" * 5000])).to_pylist() == [library.encode_ordinary("ha" * 5000)]
     assert len(encoder._states) < 40
 
 
