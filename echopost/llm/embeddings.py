@@ -1,7 +1,7 @@
 """Near duplicates among embeddings: list each vector's cap filters, join on the filters, and verify.
 
 Equal vectors are merged first. A filter that still holds a crowd is cut into tiles, and its near copies are
-gathered round a hub, within half the sought angle of it. Those all link with each other, so their pairs are
+gathered around a hub, within half the sought angle of it. Those all link with each other, so their pairs are
 counted without being formed.
 """
 
@@ -122,7 +122,7 @@ def _lay_out(points: DataFrame, cosine: float, tile: int) -> tuple[DataFrame, Da
     crowds = entries.groupBy("filter").agg(F.count("*").alias("size"), F.min_by("point", "digest.high").alias("hub"))
     crowds = materialize(crowds.where(F.col("size") > tile).drop("size"))
     crowded = lookup(entries.drop("digest"), crowds, ["filter"], "point", "inner")
-    hubs = materialize(_gather_round_hubs(crowded, points, cosine))
+    hubs = materialize(_choose_hubs(crowded, points, cosine))
 
     shares = crowded.drop("hub").join(hubs, "point", "left").groupBy("filter", "hub").count()
     main = F.max(F.when(F.col("hub").isNotNull(), F.struct("count", "hub")))
@@ -146,7 +146,7 @@ def _lay_out(points: DataFrame, cosine: float, tile: int) -> tuple[DataFrame, Da
     return hubs, places.select(*_TILE, "block", "point", F.coalesce("hub", -1 - F.col("point")).alias("hub"), "sketch")
 
 
-def _gather_round_hubs(crowded: DataFrame, points: DataFrame, cosine: float) -> DataFrame:
+def _choose_hubs(crowded: DataFrame, points: DataFrame, cosine: float) -> DataFrame:
     """Every crowded filter offers its first point as a hub, and a point takes the first that is near enough."""
 
     def product(one: str, other: str) -> Column:

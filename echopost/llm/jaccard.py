@@ -166,6 +166,7 @@ def _neighbouring_groups(tokens: DataFrame, matrix: DataFrame, groups: DataFrame
     hardly ever are. Of two groups, only the smaller one's members ask.
     """
     spread = materialize(matrix.groupBy("token").count().where(F.col("count") > 1))
+    # Both sides of the joins on tokens are plain shuffles, which Spark splits where one token crowds a task.
     crossing = tokens.join(growing(spread), "token").groupBy("set_no", "group", "size")
     ordered = crossing.agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("ordered"))
     size = F.col("size")

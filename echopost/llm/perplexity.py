@@ -45,9 +45,9 @@ class PitmanYor:
     Attributes:
         contexts: The parameters of the restaurant of each word.
         root: Those of their shared parent.
-        sweeps: Gibbs sweeps in a round. Within a round, a shard sees the others' seating as it was before.
-        burn_in: Rounds before the first sample. The seating starts with one table for each dish.
-        samples: Rounds whose predictions are averaged.
+        sweeps: Gibbs sweeps in a cycle. Within a cycle, a shard sees the others' seating as it was before.
+        burn_in: Cycles before the first sample. The seating starts with one table for each dish.
+        samples: Cycles whose predictions are averaged.
     """
 
     contexts: Restaurant = Restaurant(discount=0.8, strength=20.0)
@@ -66,8 +66,8 @@ DEFAULT_MODEL = PitmanYor()
 
 
 @dataclass(frozen=True)
-class _Round:
-    """The root's totals after a round. Round 0 makes the starting seating."""
+class _Cycle:
+    """The root's totals after a cycle. Cycle 0 makes the starting seating."""
 
     model: PitmanYor
     vocabulary: int
@@ -123,7 +123,7 @@ def score_texts(
         release(blocks, lexicon)
 
         pairs = of_kind(paired, "pairs")
-        samples = _sample_seatings(pairs, _Round(model, vocabulary, root_tables=vocabulary))
+        samples = _sample_seatings(pairs, _Cycle(model, vocabulary, root_tables=vocabulary))
         predictions = materialize(receive([pairs, *samples.values()], partial(_predict, list(samples))))
         scored = receive([predictions, of_kind(paired, "layout")], _add_up, _SCORES)
         return keep(
@@ -140,14 +140,14 @@ def score_texts(
         )
 
 
-def _sample_seatings(pairs: DataFrame, state: _Round) -> dict[_Round, DataFrame]:
+def _sample_seatings(pairs: DataFrame, state: _Cycle) -> dict[_Cycle, DataFrame]:
     """Run the sampler. Only pairs that occur twice or more have a choice of seats, so only they take part."""
     restaurants = materialize(receive([pairs], _open_restaurants))
     model, seatings = state.model, {}
     for number in range(1 + model.burn_in + model.samples):
         reports = receive([restaurants, *list(seatings.values())[-1:]], partial(_reseat_contexts, state))
         seating = materialize(receive([reports], partial(_reseat_root, state)))
-        state = _Round(model, state.vocabulary, number, **totals(seating))
+        state = _Cycle(model, state.vocabulary, number, **totals(seating))
         seatings[state] = seating
         if len(seatings) > model.samples:
             release(seatings.pop(next(iter(seatings))))
@@ -252,7 +252,7 @@ def _open_restaurants(shard: Inbox) -> Columns:
     return outbox.columns
 
 
-def _reseat_contexts(last: _Round, shard: Inbox) -> Columns:
+def _reseat_contexts(last: _Cycle, shard: Inbox) -> Columns:
     """Reseat a shard's pairs, and report for each word its restaurant's ``tables`` and those where it is ``served``."""
     own, outbox, level = shard.open("restaurants"), Outbox(shard.receiver), last.model.contexts
     size, seating = len(own.words), np.ones_like(own.counts)
@@ -274,7 +274,7 @@ def _reseat_contexts(last: _Round, shard: Inbox) -> Columns:
     return outbox.columns
 
 
-def _reseat_root(last: _Round, shard: Inbox) -> Columns:
+def _reseat_root(last: _Cycle, shard: Inbox) -> Columns:
     """Add up the reports on a shard's words, reseat them in the root, and answer with the totals."""
     outbox, level, number = Outbox(shard.receiver), last.model.root, last.number + 1
     if "seating" in shard:
@@ -290,7 +290,7 @@ def _reseat_root(last: _Round, shard: Inbox) -> Columns:
     return outbox.columns
 
 
-def _predict(samples: Sequence[_Round], shard: Inbox) -> Columns:
+def _predict(samples: Sequence[_Cycle], shard: Inbox) -> Columns:
     pairs, outbox = _gather_pairs(shard), Outbox(shard.receiver)
     probabilities = np.zeros(len(pairs.counts))
     for sample in samples:

@@ -125,13 +125,13 @@ def _record(date: str, id: int | None, url: bytes, payload: bytes, original: dic
     }
     if not original:
         return warc_format.format_record(headers, http_head + payload)
-    reference = {
+    referral = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": f"<urn:x-page:{original['id']}:{digest}>",
         "WARC-Refers-To-Target-URI": uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return warc_format.format_record(headers | reference, http_head)
+    return warc_format.format_record(headers | referral, http_head)
 
 
 def _train_dictionary(rows: DataFrame, date: str) -> bytes | None:
