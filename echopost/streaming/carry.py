@@ -143,7 +143,7 @@ def start_carrying(
             if seen.get["new"]:
                 untouched = set(kept) - set(state.holding(kept, new.select(carry.key)))
                 kept = sorted(untouched, key=lambda segment: (-segment.rows, segment))[:_MAX_SEGMENTS]
-            elif kept == segments and replacement is None:
+            elif kept == segments and replacement is None and batch.number > 0:
                 return
             taken = state.read(spark, sorted(set(segments) - set(kept))) if replacement is None else replacement
             state.commit(batch, _in_spans(carry.step(new, taken, clock_ms), carry.due_ms, clock_ms), topics, kept)
