@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string token. The possessive quantifiers keep long strings off the regex stack.
@@ -25,8 +25,8 @@ _ROOT = r"\A[ \t\r\n]*+(?:[\[{]|(?:" + STRING_TOKEN + r"|-?[\d.eE+-]++|true|fals
 
 _MEMBERS = "map<string,variant>"
 
-# Spark's usual parser stops at the first depth. The one that takes options is slower, and must fit the stack.
-_USUAL_DEPTH = 1000
+# Spark's usual parser stops at this many levels or digits. The one with options is slower, and must fit the stack.
+_USUAL_LIMIT = 1000
 MAX_DEPTH = 2500
 _DEEP_AND_STRICT = {"maxNestingDepth": MAX_DEPTH, "allowSingleQuotes": False, "allowNonNumericNumbers": False}
 
@@ -55,16 +55,14 @@ def parse(raw: Column, faithful: bool = True) -> Column:
 
     Args:
         faithful: Whether :func:`canonical` must give every value back. Otherwise a number may become the
-            nearest double and half a surrogate pair a question mark, which suits typed access.
+            nearest double and half a surrogate pair a question mark. That saves a scan of the text, and
+            makes no difference to whether it is JSON.
     """
     text = raw.cast("string")
-    is_object_text = text.startswith("{")
-    plausible = F.is_valid_utf8(text) & (is_object_text | text.rlike(_ROOT))
-    usual = F.octet_length(text) <= 2 * _USUAL_DEPTH
-    if faithful:
-        usual &= is_object_text & ~text.contains("\\u") & ~text.rlike(_MAYBE_INEXACT)
-    careful = F.from_json(_marked(text) if faithful else text, "variant", _DEEP_AND_STRICT)
-    return F.when(plausible, F.when(usual, F.try_parse_json(text)).otherwise(careful))
+    plausible = F.is_valid_utf8(text) & (text.startswith("{") | text.rlike(_ROOT))
+    marked = F.when(_may_need_marks(text), _marked(text)).otherwise(text)
+    oversized = F.when(F.octet_length(text) > _USUAL_LIMIT, F.from_json(marked, "variant", _DEEP_AND_STRICT))
+    return F.when(plausible, F.coalesce(F.try_parse_json(marked if faithful else text), oversized))
 
 
 def canonical(document: Column) -> Column:
@@ -75,6 +73,23 @@ def canonical(document: Column) -> Column:
     return text
 
 
+def with_canonical(rows: DataFrame, raw: str, document: str, name: str) -> DataFrame:
+    """Make a document faithful after its parsing, and add its :func:`canonical` text as a column.
+
+    This costs a third less than a faithful parse, as most texts need no scan. A value that a variant cannot
+    hold prints shorter than it was written, or as "Infinity".
+    """
+    source, text, redo = F.col(raw).cast("string"), F.col(name), F.col("_redo")
+    has_changed = (F.octet_length(text) != F.octet_length(source)) | text.contains("Infinity")
+    return (
+        rows.withColumn(name, F.to_json(document))
+        .withColumn("_redo", has_changed & _may_need_marks(source))
+        .withColumn(document, F.coalesce(F.when(redo, F.try_parse_json(_marked(source))), document))
+        .withColumn(name, F.when(redo, canonical(F.col(document))).otherwise(text))
+        .drop("_redo")
+    )
+
+
 def content_key(canonical_text: Column) -> Column:
     """Lowercase hex SHA-256 of canonical text: the key under which a second copy goes out."""
     return F.sha2(canonical_text, 256)
@@ -160,6 +175,10 @@ def canonical_with_member(document: Column, canonical_text: Column, pointer: str
     return F.coalesce(edited, canonical(with_member(document, pointer, value)))
 
 
+def _may_need_marks(text: Column) -> Column:
+    return text.contains("\\u") & text.rlike(_LONE_SURROGATE) | text.rlike(_MAYBE_INEXACT) | ~text.contains('"')
+
+
 def _marked(text: Column) -> Column:
     """Each match runs on from the last one, over whole strings or escapes, so that none begins inside of one."""
     before_number = rf'\G((?:{STRING_TOKEN}|(?!{_INEXACT_NUMBER})[^"])*+)'

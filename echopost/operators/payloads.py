@@ -36,7 +36,7 @@ def payload_key() -> Column:
     return documents.content_key(documents.canonical(F.col("document")))
 
 
-def with_reject_reason(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def with_reject_reason(records: DataFrame, policy: Policy = DEFAULT_POLICY, faithful: bool = False) -> DataFrame:
     """Add ``document`` and the ``reject_reason`` of a record that cannot be stamped, else null.
 
     A reason that the source already gave is kept.
@@ -50,7 +50,7 @@ def with_reject_reason(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     )
     if "reject_reason" in records.columns:
         reason = F.coalesce("reject_reason", reason)
-    return with_document(records).withColumn("reject_reason", reason)
+    return with_document(records, faithful=faithful).withColumn("reject_reason", reason)
 
 
 def valid_records(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -74,9 +74,8 @@ def stamp(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     document, text, valid = F.col("document"), F.col("_canonical"), F.col("reject_reason").isNull()
     stamped = documents.canonical_with_member(document, text, policy.pointer, policy.value)
     return (
-        with_reject_reason(records, policy)
-        .withColumn("_canonical", F.when(valid, documents.canonical(document)))
-        .withColumns({"content_key": documents.content_key(text), "value": F.when(valid, stamped)})
+        documents.with_canonical(with_reject_reason(records, policy), "record_value", "document", "_canonical")
+        .withColumns({"content_key": F.when(valid, documents.content_key(text)), "value": F.when(valid, stamped)})
         .drop("document", "_canonical")
     )
 
@@ -84,8 +83,7 @@ def stamp(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 def with_content_key(records: DataFrame) -> DataFrame:
     """Add ``canonical`` and ``content_key`` for a value of any JSON type; null where it is not JSON."""
     return (
-        with_document(records)
-        .withColumn("canonical", documents.canonical(F.col("document")))
+        documents.with_canonical(with_document(records, faithful=False), "record_value", "document", "canonical")
         .withColumn("content_key", documents.content_key(F.col("canonical")))
         .drop("document")
     )

@@ -25,7 +25,7 @@ def unwrap_rejects(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     recovered = item.isNotNull()
     repair = F.when(documents.elements(document).isNull(), "unquoted").otherwise("unbatched")
     return (
-        with_reject_reason(records, policy)
+        with_reject_reason(records, policy, faithful=True)
         .where(F.col("reject_reason").isNotNull())
         .withColumn("_item", F.explode_outer(F.filter(numbered, is_valid)))
         .withColumns(

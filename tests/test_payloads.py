@@ -120,7 +120,8 @@ def test_a_long_payload_is_processed_whole(spark):
 
 def test_what_a_variant_cannot_hold_is_delivered_as_it_came(spark):
     kept = ["1e999", "-1.5E-999", "9" * 1200, f"0.{'3' * 50}", "1.2345678901234567891e5", "[" * 1100 + "]" * 1100]
-    kept += ['"\\ud800"', '"\\udc00\\ud800x"', '"\\\\ud800 :1e999 "', '{"\\uDBFF":[1e400,"\\"",1e400]}', '"?"', '"Infinity"']
+    kept += ['"\\ud800"', '"\\udc00\\ud800x"', '"\\\\ud800 :1e999 "', '{"\\uDBFF":[1e400,"\\"",1e400]}']
+    kept += ['"?"', '"Infinity"']
     spellings = dict(zip(kept, kept)) | {'"\\ud83d\\ude00\\ud83d"': '"\U0001f600\\ud83d"', f"1.{'0' * 37}": "1"}
     records = values(spark, *(f'{{"inputs":{{"second": {text} }},"a":{text}}}' for text in spellings))
     stamped = payloads.stamp(records)
