@@ -1,7 +1,6 @@
 """Commands that run the service."""
 
 from argparse import ArgumentParser, Namespace
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,10 +35,10 @@ def serve(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Run the service over stored records on their recorded clock."""
-    records, outlets = options.source(args).read(spark), _outlets(args)
-    history = Replay(in_offset_order(records) if outlets.output.keep_order else records, f"{args.checkpoint}/replay")
+    records = options.source(args).read(spark)
+    history = Replay(records if args.any_order else in_offset_order(records), f"{args.checkpoint}/replay")
     start = start_coalescing_service if args.coalesce else start_service
-    history.play(start(history.feed(), outlets, args.checkpoint, options.policy(args)))
+    history.play(start(history.feed(), _outlets(args), args.checkpoint, options.policy(args)))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -72,19 +71,13 @@ def pending(spark: SparkSession, args: Namespace) -> None:
 
 
 def _outlets(args: Namespace) -> Outlets:
-    outlets = options.outlets(args)
-    return replace(outlets, output=replace(outlets.output, keep_order=True)) if args.in_order else outlets
+    return options.outlets(args) if args.any_order else options.outlets(args).in_order()
 
 
 def _add_coalesce(parser: ArgumentParser) -> None:
     parser.add_argument("--coalesce", action="store_true", help="equal payloads that wait together share a copy")
 
 
-def _add_service(parser: ArgumentParser) -> None:
-    _add_coalesce(parser)
-    parser.add_argument("--in-order", action="store_true", help="keep each partition's order in an output folder too")
-
-
 def _add_takeover(parser: ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group()
     choice.add_argument("--backlog", metavar="FOLDER", help="what 'pending --save' wrote for a stopped service")
@@ -101,8 +94,8 @@ def _add_schedule(parser: ArgumentParser) -> None:
 _add_recovered = options.folder("--recovered", "the topic that the recovered payloads pass through")
 
 COMMANDS = {
-    "serve": (serve, options.add_job, options.add_stream, _add_service, _add_takeover),
-    "replay": (replay, options.add_job, options.add_checkpoint, _add_service),
+    "serve": (serve, options.add_job, options.add_stream, _add_coalesce, _add_takeover),
+    "replay": (replay, options.add_job, options.add_checkpoint, _add_coalesce),
     "backfill": (run_backfill, options.add_job, _add_coalesce),
     "drain": (drain, options.add_outlets, _add_recovered, options.add_connection, options.add_policy),
     "scheduled": (run_scheduled, options.add_job, _add_schedule),

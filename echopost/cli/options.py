@@ -31,7 +31,7 @@ add_into = folder("--into", "where the result is kept")
 
 def add_connection(parser: ArgumentParser) -> None:
     parser.add_argument("--connection", metavar="FILE", help="Kafka client settings, one name=value per line")
-    parser.add_argument("--any-order", action="store_true", help="send to Kafka from all tasks, in no fixed order")
+    parser.add_argument("--any-order", action="store_true", help="send in no fixed order, which saves a sort")
 
 
 def _topic(spec: str, args: Namespace) -> Topic:

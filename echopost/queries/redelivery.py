@@ -1,7 +1,6 @@
 """The service itself: in batch, live, replayed, restarted and taken over."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +77,8 @@ def redeliver_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     as they lie in the output, and ``sent_ms`` is when each went out.
     """
     work = Workspace(spark, "in-order")
-    outlets = replace(work.outlets, output=replace(work.output, keep_order=True))
     replay = Replay(in_offset_order(Dataset(spark, data_dir).table("input_records")), work.path("replay"))
-    replay.play(start_service(replay.feed(), outlets, work.checkpoint))
+    replay.play(start_service(replay.feed(), work.outlets.in_order(), work.checkpoint))
     sent = as_deliveries(read_positions(spark, work.output))
     sent_ms = order.sent_ms(sent).alias("sent_ms")
     return sent.select("record_id", "emission", "partition_no", "position", "out_key", "value", sent_ms)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +150,10 @@ class Outlets:
     def routes(self) -> dict[str, Topic]:
         return {OUTPUT: self.output, QUARANTINE: self.quarantine}
 
+    def in_order(self) -> "Outlets":
+        """The same outlets, keeping each input partition's order also if they are folders."""
+        return Outlets(*(replace(topic, keep_order=True) for topic in self.routes.values()))
+
     def unsent(self, records: DataFrame) -> DataFrame:
         """The records that no earlier run has sent to either outlet. Lines of text go by their file."""
         keys = ["file_id"] if "file_id" in records.columns else [n for n in schemas.IDENTITY if n in records.columns]

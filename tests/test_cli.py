@@ -69,7 +69,7 @@ def test_a_saved_backlog_is_served_in_order_and_the_quarantine_drained(spark, ru
     to_outlets = "--output @output --quarantine @quarantine"
     run(f"serve --source @input {to_outlets} --checkpoint @first --wait 9e9 --once")
     run("pending --checkpoint @first --save @backlog")
-    run(f"serve --source @idle {to_outlets} --checkpoint @second --backlog @backlog --coalesce --in-order --once")
+    run(f"serve --source @idle {to_outlets} --checkpoint @second --backlog @backlog --coalesce --once")
     run(f"drain {to_outlets} --recovered @recovered")
     second_copies = sent(spark, outlets, "record_id", "emission", "merged").where("emission != 'immediate'")
     assert_same_rows(second_copies, [(1, "resumed", 2), (3, "delayed", None)])
