@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAX_RANK_FILE_BYTES = 32 * 2**20
 
 # Equal pieces of a slice are encoded once, so large slices pay.
-_large_slices = partial(cut, budget=4 * SLICE_BYTES)
+_large_slices = partial(cut, budget=2 * SLICE_BYTES)
 
 
 @dataclass(frozen=True)

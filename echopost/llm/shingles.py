@@ -49,30 +49,31 @@ def _deal_fingerprints(
 ) -> Iterator[Columns]:
     room = block_tokens * _FINGERPRINT_ROOM
     for outbox, sets, rows in text_blocks(batches, partial(shingle_sets, width), block_tokens):
-        fingerprints = sets.values % (shards * room)
-        distinct, first, kinds, copies = _tally(fingerprints)
-        holder = np.repeat(np.arange(len(rows), dtype=np.int32), sets.counts)
-        shared = np.bincount(holder[copies[kinds] > 1], minlength=len(rows))
-        # What the block itself shares is settled, so it is sent in the name of no row.
-        holders = np.where(copies > 1, len(rows), holder[first])
-        outbox.deal(distinct // room, "fingerprints", values=distinct % room, holders=holders)
+        fingerprints = np.remainder(sets.values, shards * room, out=sets.values)
+        holders = np.repeat(np.arange(len(rows), dtype=np.int32), sets.counts)[np.argsort(fingerprints)]
+        fingerprints.sort()
+        is_first, is_repeated = _repeats(fingerprints)
+        shared = np.bincount(holders[is_repeated], minlength=len(rows))
+        # What the block itself shares is settled, so it is sent once and in the name of no row.
+        holders[is_repeated] = len(rows)
+        homes, values = np.divmod(fingerprints[is_first], room)
+        outbox.deal(homes, "fingerprints", values=values, holders=holders[is_first])
         ids, no_id = rows["id"].fill_null(0).to_numpy(), rows["id"].is_null().to_numpy()
         outbox.keep("sets", ids=ids, no_id=no_id, sizes=sets.counts, shared=shared)
         yield outbox.columns
 
 
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values, a place where each occurs, which of them each value is, and how often each occurs."""
-    distinct, kinds, copies = np.unique(values, return_inverse=True, return_counts=True)
-    places = np.empty(len(distinct), np.int64)
-    places[kinds] = np.arange(len(values))
-    return distinct, places, kinds, copies
+def _repeats(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is the first of its kind, and whether it is one of several."""
+    borders = np.ones(len(ascending) + 1, bool)
+    borders[1:-1] = ascending[1:] != ascending[:-1]
+    return borders[:-1], ~(borders[:-1] & borders[1:])
 
 
 def _find_shared(shard: Inbox) -> Columns:
     sent, outbox = shard.open("fingerprints"), Outbox(shard.receiver)
-    _, kinds, copies = np.unique(sent.values, return_inverse=True, return_counts=True)
-    shared = copies[kinds] > 1
+    order, shared = np.argsort(sent.values), np.empty(len(sent.values), bool)
+    _, shared[order] = _repeats(sent.values[order])
     outbox.deal(sent.senders[shared], "shared", holders=sent.holders[shared])
     return outbox.columns
 

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from echopost.session import overridden
+from echopost.session import not_yet_set, overridden
 from echopost.sources.files import Location
 from echopost.sources.scratch import temporary_tables, work_folder
 
 # Work arrays are some tens of times as large as the text that they come from.
 SLICE_BYTES = 2**20
 
+# Spark would send up to 64 MB at once, of which the JVM and a worker each keep several copies outside the heap.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 Columns = Mapping[str, Any]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -103,6 +106,7 @@ def annotate(
         for values in batches:
             for part in slices(values):
                 yield _batch(compute(values[part]), fields).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     function, result = F.arrow_udf(apply, schema).asNondeterministic(), unused_name()
@@ -115,7 +119,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
     fields = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in compute(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            yield _batch(columns, fields)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -166,6 +176,8 @@ def ragged(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_library(spark)
+    for key, value in not_yet_set(spark, _ARROW_DEFAULTS).items():
+        spark.conf.set(key, value)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -7,6 +7,7 @@ lookahead that the vocabulary bounds (Berglund and van der Merwe, "Formalizing B
 """
 
 import base64
+import marshal
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,6 +25,10 @@ _SYMBOLS = 257
 _Guess = tuple[tuple[int, ...], bytes]
 _START: tuple[_Guess, ...] = (((), b""),)
 
+# States are stored in the last marshal format that gives equal values equal bytes.
+_STATE_FORMAT = 2
+_SLOTS_PER_STATE = 12
+
 # Well-formed UTF-8, from the Unicode standard: first bytes, the second bytes they allow, and the length.
 _UTF8_FORMS = (
     (range(0xC2, 0xE0), range(0x80, 0xC0), 2),
@@ -77,21 +82,22 @@ class Encoder:
     """The deterministic transducer. States and transitions are built when the input first needs them.
 
     Args:
-        capacity: How many transitions to remember. Beyond it they are forgotten and built anew, which
-            bounds the memory and changes no result.
+        capacity: How many states to remember, at about 300 bytes each. Beyond it they are forgotten and built
+            anew, which bounds the memory and changes no result.
     """
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, capacity: int = 160_000):
         self._merges = vocabulary.merges
         self._merged = {pair: token for token, pair in vocabulary.merges.items()}
         prefixes = {token[:length]: None for token in vocabulary.tokens.values() for length in range(1, len(token))}
         self._token_at = prefixes | {token: id for id, token in vocabulary.tokens.items()}
         self._capacity = capacity
+        self._transitions = np.empty((_SLOTS_PER_STATE * capacity + 1, 3), np.int32)
         self._forget()
 
     def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """The tokens of each piece of text. All pieces advance together, by one table lookup for each byte."""
-        if len(self._transitions) > self._capacity:
+        if len(self._states) > self._capacity:
             self._forget()
         lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
         data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8).astype(np.int16)
@@ -107,29 +113,34 @@ class Encoder:
         return pa.ListArray.from_arrays(by_symbol.offsets.take(starts), by_symbol.values)
 
     def _forget(self) -> None:
-        self._states, self._numbers = [_START], {_START: 0}
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._outputs: dict[tuple[int, ...], int] = {}
-        self._transitions: dict[int, tuple[int, int, int]] = {}
-        self._recent = np.full((2 * self._capacity + 1, 3), -1, np.int32)
+        self._transitions.fill(-1)
+        self._number(_START)
 
     def _advance(self, keys: np.ndarray) -> np.ndarray:
-        """The next states and the outputs. Recent transitions are in a table that NumPy can look up all at once."""
-        slots = keys % len(self._recent)
-        found = self._recent.take(slots, axis=0)
+        """The next states and the outputs. A transition that has lost its slot to another is built again."""
+        found = self._transitions.take(keys % len(self._transitions), axis=0)
         if len(missed := np.flatnonzero(found[:, 0] != keys)):
-            found[missed] = [self._transitions.get(key) or self._build(key) for key in keys[missed].tolist()]
-            self._recent[slots[missed]] = found[missed]
+            wanted, places = np.unique(keys[missed], return_inverse=True)
+            built = np.array([self._build(key) for key in wanted.tolist()])
+            self._transitions[wanted % len(self._transitions)], found[missed] = built, built[places]
         return found.T[1:]
 
     def _build(self, key: int) -> tuple[int, int, int]:
         state, symbol = divmod(key, _SYMBOLS)
-        guesses = self._states[state]
+        guesses = marshal.loads(self._states[state])
         # The last guess is always the one whose token has just ended.
         output, following = (guesses[-1][0], _START) if symbol == _END else self._read(guesses, bytes([symbol]))
-        target = self._numbers.setdefault(following, len(self._states))
-        if target == len(self._states):
-            self._states.append(following)
-        return self._transitions.setdefault(key, (key, target, self._outputs.setdefault(output, len(self._outputs))))
+        return key, self._number(following), self._outputs.setdefault(output, len(self._outputs))
+
+    def _number(self, guesses: tuple[_Guess, ...]) -> int:
+        state = marshal.dumps(guesses, _STATE_FORMAT)
+        if state not in self._numbers:
+            self._numbers[state] = len(self._states)
+            self._states.append(state)
+        return self._numbers[state]
 
     def _read(self, guesses: tuple[_Guess, ...], byte: bytes) -> tuple[tuple[int, ...], tuple[_Guess, ...]]:
         """Extend each guess by a byte, and emit what they all hold back.
