@@ -1,8 +1,8 @@
 """Schemaless JSON as Spark variants: strict parsing, typed access, canonical text and edits.
 
 Canonical text has no white space, members sorted by name at every depth, plain decimals without
-trailing zeros and only the required escapes. A number with an exponent gets a double's spelling, unless
-a double would change its value. Then, like one of more than 38 digits, it keeps its own.
+trailing zeros and only the required escapes. Exponents are written out, so ``1e2`` is ``100``. Only a number
+with an exponent beyond ±99 keeps its own spelling.
 
 Repeated member names need the setting that :func:`echopost.session.configure` applies.
 """
@@ -23,6 +23,9 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 # scalar must fill the text, or "404 not found" would pass for a number.
 _ROOT = r"\A[ \t\r\n]*+(?:[\[{]|(?:" + STRING_TOKEN + r"|-?[\d.eE+-]++|true|false|null)[ \t\r\n]*+\z)"
 
+# Cuts any text, without loss, into strings, bare values and what lies between them.
+_PIECE = STRING_TOKEN + r'?|[-+.\w]++|[^-+.\w"]++'
+
 _MEMBERS = "map<string,variant>"
 
 # Spark's usual parser stops at this many levels or digits. The one with options is slower, and must fit the stack.
@@ -33,13 +36,15 @@ _DEEP_AND_STRICT = {"maxNestingDepth": MAX_DEPTH, "allowSingleQuotes": False, "a
 # A variant can hold neither every number nor half a surrogate pair. Those pass through it as text between
 # marks that no payload can guess: a number as an array of one string, and a surrogate as its hex digits.
 _OPEN, _CLOSE, _ESCAPE = (f"\ud7ff{uuid.uuid4().hex}" for _ in range(3))
-_INEXACT_NUMBER = (
-    r"(?<![^:,\[ \t\r\n])-?(?=(?:\.?\d){39}|(?:\.?\d){16}[\d.]*+[eE]|[\d.]++[eE][-+]?0*+\d{3})"
-    r"(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
-)
+_DECIMAL = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?+"
+_INEXACT_NUMBER = r"\A(?=-?(?:\.?\d){39}|[-.\d]++[eE])" + _DECIMAL + r"(?:[eE][-+]?\d++)?+\z"
 _LONE_SURROGATE = r"(?!\\u[dD][89abAB]..\\u[dD][c-fC-F])\\u([dD][89a-fA-F]\p{XDigit}{2})"
 _MAYBE_INEXACT = r"[:,\[][ \t\r\n]*+-?\d(?:[\d.]{38}|[\d.]*+[eE])"
 
+# Writing out a longer exponent could make a payload many times as large.
+_SHORT_EXPONENT = r"\A" + _DECIMAL + r"(?:[eE]([-+]?0*\d{1,2}))?\z"
+_ZEROS = "0" * 99
+
 
 def pointer_steps(pointer: str) -> list[str]:
     """The member names along a JSON pointer (RFC 6901)."""
@@ -77,10 +82,11 @@ def with_canonical(rows: DataFrame, raw: str, document: str, name: str) -> DataF
     """Make a document faithful after its parsing, and add its :func:`canonical` text as a column.
 
     This costs a third less than a faithful parse, as most texts need no scan. A value that a variant cannot
-    hold prints shorter than it was written, or as "Infinity".
+    hold prints shorter than it was written, and a double that is not yet canonical shows in its spelling.
     """
     source, text, redo = F.col(raw).cast("string"), F.col(name), F.col("_redo")
-    has_changed = (F.octet_length(text) != F.octet_length(source)) | text.contains("Infinity")
+    may_have_double = text.contains(".") & (text.contains(".0") | text.contains("E")) | text.contains("Infinity")
+    has_changed = (F.octet_length(text) != F.octet_length(source)) | may_have_double
     return (
         rows.withColumn(name, F.to_json(document))
         .withColumn("_redo", has_changed & _may_need_marks(source))
@@ -180,13 +186,22 @@ def _may_need_marks(text: Column) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    """Each match runs on from the last one, over whole strings or escapes, so that none begins inside of one."""
-    before_number = rf'\G((?:{STRING_TOKEN}|(?!{_INEXACT_NUMBER})[^"])*+)'
+    """Each search for a surrogate runs on from the last one, over whole escapes, so that none begins inside of one."""
     before_surrogate = rf"\G((?:[^\\]++|(?!{_LONE_SURROGATE})\\(?:u[dD][89abAB]..\\)?+.)*+)"
-    text = F.regexp_replace(text, f"{before_number}({_INEXACT_NUMBER})", f'$1["{_OPEN}$2{_CLOSE}"]')
+    text = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), _exact_number), "")
     return F.regexp_replace(text, before_surrogate + _LONE_SURROGATE, f"$1{_ESCAPE}$3")
 
 
+def _exact_number(piece: Column) -> Column:
+    """A number as a plain decimal, between marks if a variant cannot hold it. Any other piece stays as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(piece, _SHORT_EXPONENT, group) for group in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0)) + (len(_ZEROS) + 1)
+    padded = F.overlay(F.concat(F.lit(_ZEROS), whole, fraction, F.lit(_ZEROS)), F.lit("."), point, 0)
+    plain = F.rtrim(F.regexp_replace(F.btrim(padded, F.lit("0")), r"\A\.", "0."), F.lit("."))
+    number = F.when(piece.rlike(_SHORT_EXPONENT), F.concat(sign, plain)).otherwise(piece)
+    return F.regexp_replace(number, _INEXACT_NUMBER, f'["{_OPEN}$0{_CLOSE}"]')
+
+
 def _literal(value: Any) -> Column:
     return F.parse_json(F.lit(json.dumps(value, allow_nan=False)))
 

@@ -119,7 +119,7 @@ def test_a_long_payload_is_processed_whole(spark):
 
 
 def test_what_a_variant_cannot_hold_is_delivered_as_it_came(spark):
-    kept = ["1e999", "-1.5E-999", "9" * 1200, f"0.{'3' * 50}", "1.2345678901234567891e5", "[" * 1100 + "]" * 1100]
+    kept = ["1e999", "-1.5E-999", "9" * 1200, f"0.{'3' * 50}", "1e100", "1e-99999999999", "[" * 1100 + "]" * 1100]
     kept += ['"\\ud800"', '"\\udc00\\ud800x"', '"\\\\ud800 :1e999 "', '{"\\uDBFF":[1e400,"\\"",1e400]}']
     kept += ['"?"', '"Infinity"']
     spellings = dict(zip(kept, kept)) | {'"\\ud83d\\ude00\\ud83d"': '"\U0001f600\\ud83d"', f"1.{'0' * 37}": "1"}
@@ -131,6 +131,17 @@ def test_what_a_variant_cannot_hold_is_delivered_as_it_came(spark):
     assert_same_rows(payloads.with_content_key(values(spark, *kept)).select("canonical"), zip(kept))
 
 
+def test_all_spellings_of_a_number_share_one_exact_text(spark):
+    digits = ["0", "-0.0", "1", "1.0", "100", "-12.50", "0.007", "1.2345678901234567891", "7" * 45, f"1.{'0' * 45}"]
+    exponents = ["", "e0", "e2", "E+2", "e-1", "e-3", "E-4", "e007", "E10", "e37", "e38", "e-38", "e99", "e-99"]
+    texts = [f'{{"a":[{number}{exponent}],"b":",1e2"}}' for number in digits for exponent in exponents]
+    expected = [(text, model.canonical(model.parse(text))) for text in texts]
+    records, written = values(spark, *texts), F.col("record_value").cast("string")
+    assert_same_rows(payloads.with_content_key(records).select(written, "canonical"), expected)
+    keyed = payloads.with_document(records).select(written, payloads.payload_key())
+    assert_same_rows(keyed, [(text, model.sha256(canonical)) for text, canonical in expected])
+
+
 def test_odd_numbers_make_nothing_valid_and_oversized_payloads_are_set_aside(spark):
     too_deep = "[" * MAX_DEPTH + "]" * MAX_DEPTH
     malformed = ["01e999", "1.e999", "1e999x", "--1e999", "1e999e1", '"\\ud80"', too_deep, f'{{"{"n" * 60_000}":1}}']
