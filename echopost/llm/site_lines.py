@@ -22,6 +22,7 @@ def drop_site_boilerplate(
     min_pages: int = 5,
     text: str = "text",
     id: str = "doc_id",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Remove from each text the lines found on more than ``max_ratio`` of its host's pages, and count them.
 
@@ -36,13 +37,16 @@ def drop_site_boilerplate(
     Args:
         host: Each page's site, such as ``host_of(col("url"))``.
         min_pages: The fewest pages that make a line boilerplate. Without it a small site would lose all its text.
+        copies_count_once: Whether a host's pages with the same lines in the same order count as one, for a line and
+            in the total. Otherwise a text that is copied often enough is boilerplate itself, and no copy keeps it.
     """
     page_key = F.struct(F.col(id).alias("id"), F.xxhash64(host, F.lit(0), text).alias("content"))
     lines = F.split(text, "\n")
     sited = pages.select(page_key.alias("page"), F.struct(host.alias("host")).alias("site"), lines.alias("lines"))
     with staged_job(pages.sparkSession) as keep:
         hashed = materialize(sited.withColumn("lines", F.transform("lines", _line_hash)))
-        boilerplate = materialize(_boilerplate(hashed, max_ratio, min_pages))
+        counted = materialize(hashed.drop("page").distinct()) if copies_count_once else hashed
+        boilerplate = materialize(_boilerplate(counted, max_ratio, min_pages))
         numbered = hashed.select("page", "site", F.posexplode("lines").alias("line_no", "line"))
         found = lookup(numbered.dropna(subset="line"), boilerplate, ["site", "line"], "page", "left_semi")
         drops = keep(found.groupBy("page").agg(F.collect_set("line_no").alias("line_nos")))

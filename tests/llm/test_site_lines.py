@@ -37,6 +37,14 @@ def test_lines_are_judged_by_their_share_of_their_own_site(spark, no_broadcast):
     assert "Python" not in physical_plan(cleaned)
 
 
+def test_copies_that_count_once_neither_lose_their_text_nor_hide_boilerplate(spark):
+    article, footer = f"{prose('first', 30)}\n{prose('second', 30)}", "\nfooter"
+    rows = [(id, prose(id, 20) + footer * (id < 30), "en", "site") for id in range(100)]
+    rows += [(id, article + footer * (id == 100), "en", "site") for id in range(100, 200)]
+    cleaned = drop_site_boilerplate(documents(spark, rows), F.col("source"), max_ratio=0.25, copies_count_once=True)
+    assert_same_rows(cleaned.select("doc_id", "text"), [(id, text.removesuffix(footer)) for id, text, *_ in rows])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_site_boilerplate(documents(spark, []), F.col("source")).isEmpty()
 
