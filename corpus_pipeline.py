@@ -27,9 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are boilerplate in a document's source, and the documents that this leaves wordless."""
+    """Remove the lines that are boilerplate in a document's source, and the documents that this leaves wordless.
+
+    Copies of a text count once here. However many there are, the text reaches the next stage, which keeps one.
+    """
     rows = _with_row(docs, "doc_id", "source", "text").withColumn("row", F.col("row").dropFields("text"))
-    cleaned = drop_site_boilerplate(rows, host=F.col("source"))
+    cleaned = drop_site_boilerplate(rows, host=F.col("source"), copies_count_once=True)
     left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)).select("row.*", "text")
     return left.withColumn("n_chars", F.length("text").cast("bigint")).to(docs.schema.toNullable())
 
