@@ -54,6 +54,12 @@ def test_one_of_each_group_of_copies_stays(tables):
     assert ids_of(tables[3]) == firsts and 100 not in firsts
 
 
+def test_a_text_that_makes_up_a_third_of_its_source_is_not_boilerplate(spark):
+    rows = [(id, prose(id if id % 3 else "copied", 60), "en", "s0") for id in range(60)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, with_lengths(documents(spark, rows)), "unused")
+    assert sorted(stripped.select("doc_id", "text", "lang", "source").collect()) == rows
+
+
 def test_the_mix_reads_small_sources_twice(tables):
     expected = Counter({row.doc_id: 2 for row in tables[3].where("source LIKE 's%'").collect()})
     assert ids_of(tables[4].where("source LIKE 's%'")) == expected
