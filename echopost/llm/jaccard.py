@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echopost.llm.components import components
-from echopost.llm.parcels import BLOCK_TOKENS
+from echopost.llm.parcels import BLOCK_TOKENS, FAN_OUT
 from echopost.llm.shingles import count_shared, shingle_sets
 from echopost.llm.tasks import Columns, annotate, as_lists, from_lists, growing, map_groups, ragged, staged_job, utf8
 from echopost.llm.words import scramble
@@ -38,6 +38,7 @@ def similar_documents(
     id: str = "doc_id",
     block_tokens: int = BLOCK_TOKENS,
     page_tokens: int = PAGE_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Give each row's whole-number id, its ``n_shingles``, and as ``component_id`` the smallest id that links reach.
 
@@ -50,12 +51,13 @@ def similar_documents(
     Args:
         block_tokens: How many shingles a task counts at once.
         page_tokens: How many shingles of an opened group, and of the sets that opened it, a task compares at once.
+        fan_out: How many rows a block of shingles adds to a shuffle. More blocks take more shuffles to count.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs at least one word, and the similarity must be from 1 to 100 percent")
     rows = docs.select(F.col(id).cast("bigint").alias("id"), utf8(text).alias("text"))
     with staged_job(docs.sparkSession) as keep:
-        counted = count_shared(rows, width, block_tokens)
+        counted = count_shared(rows, width, block_tokens, fan_out)
         sets, copy_links = _distinct_sets(rows.join(growing(_suspects(counted, percent)), "id"), width)
         members = materialize(_partition(sets, percent))
         release(sets)

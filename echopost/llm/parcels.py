@@ -2,12 +2,18 @@
 
 A row for each token would make a shuffle several times as large as the corpus. So, as in block matrix
 algorithms, a block of texts sends one row, a parcel, to each shard of the keys, and gets one back.
+
+With millions of blocks and shards, such parcels would hold a token each. They then travel by way of
+stations, each of which merges what it gets and deals it out again, so that parcels stay large.
 """
 
 import pickle
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count
+from math import ceil
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,22 +24,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echopost.llm.tasks import Columns, cut, map_batches, map_groups, runs
-from echopost.llm.words import Hashes
+from echopost.llm.words import Hashes, scramble
 
 PARCEL = "receiver bigint, sender bigint, kind string, body binary, amount bigint"
 
 # Blocks and shards of this many tokens need about 200 MB in a Python worker.
 BLOCK_TOKENS = 1_500_000
 
+# A block that is dealt this many ways still has hundreds of tokens in a parcel. Two hops reach 16 million shards.
+FAN_OUT = 4096
+
 _FIELDS = [field.split()[0] for field in PARCEL.split(",")]
 _BLOCKS_PER_TASK = 2**24
 
 
+@dataclass(frozen=True)
+class Routes:
+    """A butterfly network between ``shards`` and about as many blocks, in which each deals about ``fan_out`` ways."""
+
+    shards: int = 1
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("parcels must be dealt at least two ways")
+
+    @property
+    def hops(self) -> int:
+        """The shuffles between a sender and a receiver."""
+        return next(hops for hops in count(1) if self.fan_out**hops >= self.shards)
+
+    def stations(self, hop: int, senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+        """Where each value is after a hop that is not the last. Stations have negative numbers.
+
+        Every hop trades a digit of the sender's hash for one of the receiver's. So there are as many stations as
+        shards, each with a shard's load. The hashes differ, or all that shards send to themselves would meet in a few.
+        """
+        base = ceil(self.shards ** (1 / self.hops))
+        ahead, behind = base**hop, base ** (self.hops - hop)
+        return ~(scramble(receivers) % ahead * behind + scramble(~senders) % behind).astype(np.int64)
+
+
+DIRECT = Routes()
+
+
 class Outbox:
-    """The parcels that one block or shard sends, as the ``columns`` of their rows."""
+    """The parcels that one block, shard or station sends, as the ``columns`` of their rows."""
 
-    def __init__(self, sender: int):
-        self.sender = sender
+    def __init__(self, sender: int, routes: Routes = DIRECT, hop: int = 1):
+        self.sender, self._routes, self._hop = sender, routes, hop
         self.columns: dict[str, list] = {name: [] for name in _FIELDS}
         self._compressor = zstandard.ZstdCompressor(level=1)
 
@@ -47,6 +86,11 @@ class Outbox:
 
     def deal(self, receivers: np.ndarray, kind: str, **arrays: np.ndarray) -> None:
         """Send each receiver its stretch of the arrays. Equal receivers must be adjacent."""
+        if self._hop < self._routes.hops:
+            arrays["receivers"] = receivers
+            receivers = self._routes.stations(self._hop, arrays.get("senders", np.array([self.sender])), receivers)
+        if self._routes.hops > 1:
+            receivers, arrays = np.sort(receivers), _ordered_by(receivers, arrays)
         for run in runs(receivers):
             self.send(int(receivers[run.start]), kind, **{name: array[run] for name, array in arrays.items()})
 
@@ -61,28 +105,38 @@ class Outbox:
 
 
 class Inbox:
-    """The parcels that one block or shard got."""
+    """The parcels that one block, shard or station got."""
 
-    def __init__(self, parcels: pa.Table | pa.RecordBatch):
+    def __init__(self, parcels: pa.Table | pa.RecordBatch, routes: Routes = DIRECT):
         self.receiver: int = parcels["receiver"][0].as_py()
+        self._routes = routes
         self._bodies = defaultdict(dict)
         for kind, sender, body in zip(parcels["kind"].to_pylist(), parcels["sender"].to_pylist(), parcels["body"]):
             self._bodies[kind][sender] = body
 
-    def __contains__(self, kind: str) -> bool:
-        return kind in self._bodies
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._bodies)
+
+    def outbox(self) -> Outbox:
+        """For what the receiver sends in turn."""
+        return Outbox(self.receiver, self._routes)
 
     def open(self, kind: str) -> SimpleNamespace:
         """The arrays of a kind, joined in the order of the senders. ``senders`` runs along the first array."""
         senders, decompressor = sorted(self._bodies[kind]), zstandard.ZstdDecompressor()
         parts = [pickle.loads(self._bodies[kind][sender].as_buffer()) for sender in senders]
         arrays = {name: np.concatenate([_unpack(*part[name], decompressor) for part in parts]) for name in parts[0]}
+        if "senders" in arrays:
+            return SimpleNamespace(**_ordered_by(arrays["senders"], arrays))
         lengths = [next(iter(part.values()))[0] for part in parts]
         return SimpleNamespace(senders=np.repeat(senders, lengths), **arrays)
 
 
 def text_blocks(
-    batches: Iterator[pa.RecordBatch], hash_texts: Callable[[Sequence[bytes]], Hashes], size: int
+    batches: Iterator[pa.RecordBatch],
+    hash_texts: Callable[[Sequence[bytes]], Hashes],
+    size: int,
+    routes: Routes = DIRECT,
 ) -> Iterator[tuple[Outbox, Hashes, pa.Table]]:
     """Cut a task's rows into blocks of about ``size`` hashes: an outbox, the hashes of ``text``, the other columns.
 
@@ -91,7 +145,7 @@ def text_blocks(
     number, hashed, others, filled = TaskContext.get().partitionId() * _BLOCKS_PER_TASK, [], [], 0
 
     def close() -> tuple[Outbox, Hashes, pa.Table]:
-        block = Outbox(number), Hashes(*map(np.concatenate, zip(*hashed))), pa.Table.from_batches(others)
+        block = Outbox(number, routes), Hashes(*map(np.concatenate, zip(*hashed))), pa.Table.from_batches(others)
         hashed.clear()
         others.clear()
         return block
@@ -108,17 +162,21 @@ def text_blocks(
         yield close()
 
 
-def receive(parcels: Sequence[DataFrame], handle: Callable[[Inbox], Columns], schema: str = PARCEL) -> DataFrame:
-    """Shuffle the parcels, and handle those of each receiver together."""
+def receive(
+    routes: Routes, parcels: Sequence[DataFrame], handle: Callable[[Inbox], Columns], schema: str = PARCEL
+) -> DataFrame:
+    """Shuffle the parcels along the routes that they were sent on, and handle those of each receiver together."""
     addressed = reduce(DataFrame.unionByName, parcels).where(F.col("amount").isNull())
-    return map_groups(addressed, ["receiver"], lambda own: handle(Inbox(own)), schema)
+    for hop in range(2, routes.hops + 1):
+        addressed = map_groups(addressed, ["receiver"], partial(_forward, routes, hop), PARCEL)
+    return map_groups(addressed, ["receiver"], lambda own: handle(Inbox(own, routes)), schema)
 
 
-def relay(parcels: DataFrame, handle: Callable[[Inbox], Columns]) -> DataFrame:
+def relay(routes: Routes, parcels: DataFrame, handle: Callable[[Inbox], Columns]) -> DataFrame:
     """Handle each parcel alone, where it lies."""
 
     def handle_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (handle(Inbox(batch.slice(row, 1))) for batch in batches for row in range(len(batch)))
+        return (handle(Inbox(batch.slice(row, 1), routes)) for batch in batches for row in range(len(batch)))
 
     return map_batches(parcels, handle_each, PARCEL)
 
@@ -132,6 +190,22 @@ def totals(parcels: DataFrame) -> Counter[str]:
     return Counter(dict(parcels.dropna(subset="amount").groupBy("kind").sum("amount").collect()))
 
 
+def _forward(routes: Routes, hop: int, parcels: pa.Table) -> Columns:
+    """A station deals out what it got, with each value's first sender. Parcels that have arrived stay as they are."""
+    station = Inbox(parcels)
+    if station.receiver >= 0:
+        return parcels.to_pydict()
+    outbox = Outbox(station.receiver, routes, hop)
+    for kind in station:
+        outbox.deal(kind=kind, **vars(station.open(kind)))
+    return outbox.columns
+
+
+def _ordered_by(keys: np.ndarray, arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    return {name: array[order] for name, array in arrays.items()}
+
+
 def _pack(array: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple:
     """Compress each byte position on its own, and of ascending whole numbers only the steps."""
     ascending = array.dtype.kind in "iu" and bool((array[1:] >= array[:-1]).all())

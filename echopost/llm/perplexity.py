@@ -20,7 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echopost.llm.parcels import BLOCK_TOKENS, PARCEL, Inbox, Outbox, of_kind, receive, relay, text_blocks, totals
+from echopost.llm.parcels import (
+    BLOCK_TOKENS,
+    FAN_OUT,
+    PARCEL,
+    Inbox,
+    Routes,
+    of_kind,
+    receive,
+    relay,
+    text_blocks,
+    totals,
+)
 from echopost.llm.seating import Restaurant
 from echopost.llm.tasks import Columns, map_batches, staged_job, utf8
 from echopost.llm.words import hash_words, scramble
@@ -90,6 +101,7 @@ def score_texts(
     text: str = "text",
     id: str = "doc_id",
     block_tokens: int = BLOCK_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score every row's whole text.
 
@@ -106,8 +118,8 @@ def score_texts(
     are ignored. The same rows and settings give the same scores, however the rows are partitioned.
 
     Args:
-        block_tokens: The size of blocks and shards. Raise it with the workers' memory: rows in a shuffle
-            number blocks times shards, but never more than the tokens.
+        block_tokens: The size of blocks and shards. Raise it with the workers' memory.
+        fan_out: How many rows each of them adds to a shuffle. More shards take more shuffles, for the same scores.
     """
     trains = F.coalesce(training, F.lit(False)).alias("trains")
     rows = docs.select(F.col(id).cast("bigint").alias("id"), trains, utf8(text).alias("text"))
@@ -115,17 +127,19 @@ def score_texts(
         blocks = materialize(map_batches(rows, partial(_read_blocks, block_tokens), PARCEL))
         sizes = totals(blocks)
         shards, train_tokens = sizes["tokens"] // block_tokens + 1, sizes["train_tokens"]
+        routes = Routes(shards, fan_out)
 
-        lexicon = materialize(receive([relay(of_kind(blocks, "words"), partial(_deal_words, shards))], _number_words))
+        words = relay(routes, of_kind(blocks, "words"), partial(_deal_words, shards))
+        lexicon = materialize(receive(routes, [words], _number_words))
         vocabulary = totals(lexicon)["vocabulary"]
         pair_up = partial(_pair_up, shards, train_tokens + _BASE_SMOOTHING * (vocabulary + 1))
-        paired = materialize(receive([of_kind(blocks, "texts"), lexicon], pair_up))
+        paired = materialize(receive(routes, [of_kind(blocks, "texts"), lexicon], pair_up))
         release(blocks, lexicon)
 
         pairs = of_kind(paired, "pairs")
-        samples = _sample_seatings(pairs, _Cycle(model, vocabulary, root_tables=vocabulary))
-        predictions = materialize(receive([pairs, *samples.values()], partial(_predict, list(samples))))
-        scored = receive([predictions, of_kind(paired, "layout")], _add_up, _SCORES)
+        samples = _sample_seatings(routes, pairs, _Cycle(model, vocabulary, root_tables=vocabulary))
+        predictions = materialize(receive(routes, [pairs, *samples.values()], partial(_predict, list(samples))))
+        scored = receive(routes, [predictions, of_kind(paired, "layout")], _add_up, _SCORES)
         return keep(
             scored.select(
                 F.col("id").alias(id),
@@ -140,13 +154,13 @@ def score_texts(
         )
 
 
-def _sample_seatings(pairs: DataFrame, state: _Cycle) -> dict[_Cycle, DataFrame]:
+def _sample_seatings(routes: Routes, pairs: DataFrame, state: _Cycle) -> dict[_Cycle, DataFrame]:
     """Run the sampler. Only pairs that occur twice or more have a choice of seats, so only they take part."""
-    restaurants = materialize(receive([pairs], _open_restaurants))
+    restaurants = materialize(receive(routes, [pairs], _open_restaurants))
     model, seatings = state.model, {}
     for number in range(1 + model.burn_in + model.samples):
-        reports = receive([restaurants, *list(seatings.values())[-1:]], partial(_reseat_contexts, state))
-        seating = materialize(receive([reports], partial(_reseat_root, state)))
+        reports = receive(routes, [restaurants, *list(seatings.values())[-1:]], partial(_reseat_contexts, state))
+        seating = materialize(receive(routes, [reports], partial(_reseat_root, state)))
         state = _Cycle(model, state.vocabulary, number, **totals(seating))
         seatings[state] = seating
         if len(seatings) > model.samples:
@@ -178,13 +192,13 @@ def _read_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _deal_words(shards: int, block: Inbox) -> Columns:
-    words, outbox = block.open("words"), Outbox(block.receiver)
+    words, outbox = block.open("words"), block.outbox()
     outbox.deal((words.hashes >> 32) * shards >> 32, "words", hashes=words.hashes, counts=words.counts)
     return outbox.columns
 
 
 def _number_words(shard: Inbox) -> Columns:
-    asked, outbox = shard.open("words"), Outbox(shard.receiver)
+    asked, outbox = shard.open("words"), shard.outbox()
     _, word = _distinct(asked.hashes)
     counts = _sums(word, asked.counts)
     numbers = (shard.receiver << _RANK_BITS) + np.argsort(np.argsort(-counts, kind="stable"))
@@ -195,7 +209,7 @@ def _number_words(shard: Inbox) -> Columns:
 
 def _pair_up(shards: int, smoothed_tokens: float, block: Inbox) -> Columns:
     """Send the block's distinct pairs to their shards, and keep which texts each occurs in."""
-    texts, lexicon, outbox = block.open("texts"), block.open("lexicon"), Outbox(block.receiver)
+    texts, lexicon, outbox = block.open("texts"), block.open("lexicon"), block.outbox()
     text_of = np.repeat(np.arange(len(texts.lengths), dtype=np.int32), texts.lengths)
     base = np.log10((lexicon.counts + _BASE_SMOOTHING) / smoothed_tokens)
     base_scores, known = np.bincount(text_of, base[texts.tokens]), _sums(text_of, (lexicon.counts > 0)[texts.tokens])
@@ -237,7 +251,7 @@ def _gather_pairs(shard: Inbox) -> SimpleNamespace:
 
 
 def _open_restaurants(shard: Inbox) -> Columns:
-    pairs, outbox = _gather_pairs(shard), Outbox(shard.receiver)
+    pairs, outbox = _gather_pairs(shard), shard.outbox()
     size, alone, repeated = len(pairs.words), pairs.counts == 1, pairs.counts > 1
     outbox.keep(
         "restaurants",
@@ -254,7 +268,7 @@ def _open_restaurants(shard: Inbox) -> Columns:
 
 def _reseat_contexts(last: _Cycle, shard: Inbox) -> Columns:
     """Reseat a shard's pairs, and report for each word its restaurant's ``tables`` and those where it is ``served``."""
-    own, outbox, level = shard.open("restaurants"), Outbox(shard.receiver), last.model.contexts
+    own, outbox, level = shard.open("restaurants"), shard.outbox(), last.model.contexts
     size, seating = len(own.words), np.ones_like(own.counts)
     if f"seating {last.number}" in shard:
         seating, known = shard.open(f"seating {last.number}").tables, shard.open(f"totals {last.number}")
@@ -276,7 +290,7 @@ def _reseat_contexts(last: _Cycle, shard: Inbox) -> Columns:
 
 def _reseat_root(last: _Cycle, shard: Inbox) -> Columns:
     """Add up the reports on a shard's words, reseat them in the root, and answer with the totals."""
-    outbox, level, number = Outbox(shard.receiver), last.model.root, last.number + 1
+    outbox, level, number = shard.outbox(), last.model.root, last.number + 1
     if "seating" in shard:
         outbox.keep(f"seating {number}", tables=shard.open("seating").tables)
     if "report" in shard:
@@ -291,7 +305,7 @@ def _reseat_root(last: _Cycle, shard: Inbox) -> Columns:
 
 
 def _predict(samples: Sequence[_Cycle], shard: Inbox) -> Columns:
-    pairs, outbox = _gather_pairs(shard), Outbox(shard.receiver)
+    pairs, outbox = _gather_pairs(shard), shard.outbox()
     probabilities = np.zeros(len(pairs.counts))
     for sample in samples:
         known, seating = shard.open(f"totals {sample.number}"), np.minimum(pairs.counts, 1)

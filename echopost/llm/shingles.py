@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echopost.llm.parcels import PARCEL, Inbox, Outbox, of_kind, receive, text_blocks
+from echopost.llm.parcels import PARCEL, Inbox, Routes, of_kind, receive, text_blocks
 from echopost.llm.tasks import Columns, map_batches, ragged
 from echopost.llm.words import Hashes, hash_windows, hash_words
 from echopost.sources.scratch import materialize, release
@@ -29,27 +29,28 @@ def shingle_sets(width: int, texts: Sequence[bytes]) -> Hashes:
     return Hashes(shingles[is_new], np.bincount(text[is_new], minlength=len(texts)))
 
 
-def count_shared(docs: DataFrame, width: int, block_tokens: int) -> DataFrame:
+def count_shared(docs: DataFrame, width: int, block_tokens: int, fan_out: int) -> DataFrame:
     """For rows of ``id`` and binary ``text``: each set's ``size``, and how many of its shingles are ``shared``.
 
     A shingle is shared if any other row has it. Shingles travel as short fingerprints, once per block
     however common they are, so the count can be slightly too high but never too low.
     """
     text_bytes = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = text_bytes // (block_tokens * _BYTES_PER_WORD) + 1
-    blocks = materialize(map_batches(docs, partial(_deal_fingerprints, width, block_tokens, shards), PARCEL))
-    answers = receive([of_kind(blocks, "fingerprints")], _find_shared)
-    counted = materialize(receive([answers, of_kind(blocks, "sets")], _add_up, "id bigint, size bigint, shared bigint"))
+    routes = Routes(text_bytes // (block_tokens * _BYTES_PER_WORD) + 1, fan_out)
+    blocks = materialize(map_batches(docs, partial(_deal_fingerprints, width, block_tokens, routes), PARCEL))
+    answers = receive(routes, [of_kind(blocks, "fingerprints")], _find_shared)
+    schema = "id bigint, size bigint, shared bigint"
+    counted = materialize(receive(routes, [answers, of_kind(blocks, "sets")], _add_up, schema))
     release(blocks)
     return counted
 
 
 def _deal_fingerprints(
-    width: int, block_tokens: int, shards: int, batches: Iterator[pa.RecordBatch]
+    width: int, block_tokens: int, routes: Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     room = block_tokens * _FINGERPRINT_ROOM
-    for outbox, sets, rows in text_blocks(batches, partial(shingle_sets, width), block_tokens):
-        fingerprints = np.remainder(sets.values, shards * room, out=sets.values)
+    for outbox, sets, rows in text_blocks(batches, partial(shingle_sets, width), block_tokens, routes):
+        fingerprints = np.remainder(sets.values, routes.shards * room, out=sets.values)
         holders = np.repeat(np.arange(len(rows), dtype=np.int32), sets.counts)[np.argsort(fingerprints)]
         fingerprints.sort()
         is_first, is_repeated = _repeats(fingerprints)
@@ -71,7 +72,7 @@ def _repeats(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_shared(shard: Inbox) -> Columns:
-    sent, outbox = shard.open("fingerprints"), Outbox(shard.receiver)
+    sent, outbox = shard.open("fingerprints"), shard.outbox()
     order, shared = np.argsort(sent.values), np.empty(len(sent.values), bool)
     _, shared[order] = _repeats(sent.values[order])
     outbox.deal(sent.senders[shared], "shared", holders=sent.holders[shared])

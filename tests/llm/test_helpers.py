@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from echopost.llm.components import components
-from echopost.llm.parcels import Inbox, Outbox
+from echopost.llm.parcels import PARCEL, Inbox, Outbox, Routes, receive
 from echopost.llm.tasks import map_groups
 from echopost.llm.words import hash_windows, hash_words
 from echopost.session import overridden
@@ -44,6 +45,34 @@ def test_a_parcel_gives_back_its_arrays(integers, floats):
         np.testing.assert_array_equal(getattr(opened, name), array, strict=True)
 
 
+@pytest.mark.parametrize("fan_out, hops", [(27, 1), (26, 2), (3, 3)])
+def test_values_arrive_in_the_order_of_their_senders_on_any_route(spark, fan_out, hops):
+    routes, pick, parcels, sent = Routes(27, fan_out), np.random.default_rng(0), [], []
+    for sender in range(27):
+        outbox, receivers, values = Outbox(sender, routes), np.sort(pick.integers(27, size=90)), pick.permutation(90)
+        outbox.deal(receivers, "dealt", values=values)
+        outbox.keep("kept", values=np.array([-sender]))
+        parcels += zip(*outbox.columns.values())
+        sent += [(receiver, 100 * sender + value) for receiver, value in zip(receivers.tolist(), values.tolist())]
+
+    def listed(inbox):
+        dealt, kept = inbox.open("dealt"), inbox.open("kept")
+        return {"got": [str([*kept.values.tolist(), *(100 * dealt.senders + dealt.values).tolist()])]}
+
+    expected = [[str([-own, *(value for receiver, value in sent if receiver == own)])] for own in range(27)]
+    assert routes.hops == hops
+    assert_same_rows(receive(routes, [spark.createDataFrame(parcels, PARCEL)], listed, "got string"), expected)
+
+
+def test_a_million_shards_need_few_parcels_and_crowd_no_station():
+    routes, shards = Routes(10**6), np.arange(10**6)
+    outbox = Outbox(7, routes)
+    outbox.deal(shards, "kind", values=shards)
+    assert len(outbox.columns["body"]) == 1000
+    for senders in (shards, shards[::-1], shards << 24):
+        assert np.bincount(~routes.stations(1, senders, shards)).max() < 15
+
+
 def test_groups_stay_whole_across_arrow_batches(spark):
     rows = spark.range(100).selectExpr("id % 3 AS one", "id % 5 AS other")
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):

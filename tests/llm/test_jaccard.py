@@ -3,6 +3,7 @@ import random
 import pytest
 
 from echopost.llm.jaccard import similar_documents
+from echopost.llm.parcels import FAN_OUT
 from echopost.llm.queries import document_duplicates, read_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, jaccard_components, odd_documents, prose
@@ -29,11 +30,12 @@ def tangled_texts():
     return pick.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (2, 93)])
-def test_no_link_is_missed_and_none_invented(spark, no_broadcast, width, percent):
+@pytest.mark.parametrize("width, percent, fan_out", [(4, 85, FAN_OUT), (2, 93, FAN_OUT), (5, 80, 4)])
+def test_no_link_is_missed_and_none_invented(spark, no_broadcast, width, percent, fan_out):
     rows = [(id, text, "en", "s") for id, text in enumerate(tangled_texts())]
     rows += [*odd_documents(1000), (None, rows[0][1], None, None), (rows[1][0], rows[2][1], None, None)]
-    found = similar_documents(documents(spark, rows), width, percent, block_tokens=9000, page_tokens=1500)
+    docs = documents(spark, rows)
+    found = similar_documents(docs, width, percent, block_tokens=9000, page_tokens=1500, fan_out=fan_out)
     assert_same_rows(found, jaccard_components(rows, width, percent))
 
 

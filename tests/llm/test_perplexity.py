@@ -97,11 +97,12 @@ def test_a_restaurants_predictions_add_up_to_one():
     assert Restaurant(0.8, 3.0).predict(eating, serving, 6, 3, parent).sum() == pytest.approx(1)
 
 
-def test_scores_do_not_depend_on_how_the_rows_lie(spark):
+def test_scores_do_not_depend_on_how_the_rows_lie_or_travel(spark):
     docs = documents(spark, [(id, prose(id % 9, 20), None, None) for id in range(30)])
     model = PitmanYor(burn_in=0, samples=1)
     one, other = (score_texts(own, F.lit(True), model, block_tokens=150) for own in (docs, docs.repartition(2)))
     assert_same_rows(one, other.collect())
+    assert sorted(score_texts(docs, F.lit(True), model, block_tokens=150, fan_out=3).collect()) == sorted(one.collect())
 
 
 def test_odd_rows_get_exact_counts(spark):
