@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 from echopost.llm.components import components
 from echopost.llm.parcels import BLOCK_TOKENS, FAN_OUT
 from echopost.llm.shingles import count_shared, shingle_sets
-from echopost.llm.tasks import Columns, annotate, as_lists, from_lists, growing, map_groups, ragged, staged_job, utf8
+from echopost.llm.tasks import (
+    Columns,
+    annotate,
+    as_lists,
+    from_lists,
+    growing,
+    map_groups,
+    ragged,
+    staged_job,
+    utf8,
+    without_repeats,
+)
 from echopost.llm.words import scramble
 from echopost.operators.skew import lookup
 from echopost.sources.scratch import materialize, release
@@ -71,9 +82,13 @@ def similar_documents(
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", id: str = "doc_id"
 ) -> DataFrame:
-    """Keep, with all their columns, the rows with the smallest id of each component, and those without an id."""
+    """Keep, with all their columns, the rows with the smallest id of each component, and those without an id.
+
+    Rows that are equal in id and text are one document, so only one of them stays.
+    """
     copies = similar_documents(docs, width, percent, text, id).where(F.col(id) != F.col("component_id"))
-    return docs.join(growing(copies), docs[id] == copies[id], "left_anti")
+    distinct = without_repeats(docs, id, F.xxhash64(text))
+    return distinct.join(growing(copies), distinct[id] == copies[id], "left_anti")
 
 
 def _reaches(percent: int, overlap: Column | np.ndarray, size: Column | int, other_size: Column | np.ndarray):

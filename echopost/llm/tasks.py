@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from echopost.session import not_yet_set, overridden
 from echopost.sources.files import Location
-from echopost.sources.scratch import temporary_tables, work_folder
+from echopost.sources.scratch import materialize, release, temporary_tables, work_folder
 
 # Work arrays are some tens of times as large as the text that they come from.
 SLICE_BYTES = 2**20
@@ -70,6 +70,21 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def without_repeats(rows: DataFrame, id: str, content: Column) -> DataFrame:
+    """Of rows that are equal in their id and ``content``, nulls too, keep any one.
+
+    Only the ids are read to find those that occur twice, and only the rows with such an id are sorted.
+    """
+    name = unused_name()
+    repeated = materialize(rows.groupBy(F.col(id).alias(name)).count().where(F.col("count") > 1).select(name))
+    if repeated.isEmpty():
+        release(repeated)
+        return rows
+    listed = F.col(id).eqNullSafe(F.col(name))
+    firsts = rows.join(repeated, listed, "left_semi").withColumn(name, content).dropDuplicates([id, name])
+    return rows.join(repeated, listed, "left_anti").union(firsts.drop(name))
+
+
 def utf8(column: str) -> Column:
     """A text column as bytes, null as empty. Unlike a string, it reaches Python even if it is not valid UTF-8."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -5,14 +5,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from echopost.llm.components import components
 from echopost.llm.parcels import PARCEL, Inbox, Outbox, Routes, receive
-from echopost.llm.tasks import map_groups
+from echopost.llm.tasks import map_groups, without_repeats
 from echopost.llm.words import hash_windows, hash_words
 from echopost.session import overridden
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import smallest_reachable
+from tests.llm.corpus import documents, smallest_reachable
 
 TEXTS = st.lists(st.lists(st.sampled_from([b"a", b"A", b" ", b"\n", b"\x00", b"abcdefgh", b"\xff"])).map(b"".join))
 
@@ -80,6 +81,12 @@ def test_groups_stay_whole_across_arrow_batches(spark):
         assert_same_rows(sizes, [[7]] * 10 + [[6]] * 5)
 
 
+def test_only_rows_equal_in_id_and_content_are_repeats(spark, no_broadcast):
+    distinct = [(id, text, None, None) for id in (1, None) for text in ("a", "", None)] + [(2, "a", None, None)]
+    docs = documents(spark, distinct + distinct[:-1] * 50)
+    assert_same_rows(without_repeats(docs, "doc_id", F.col("text")), documents(spark, distinct).collect())
+
+
 def test_components_of_a_shuffled_path_a_star_and_a_tangle(spark, no_broadcast):
     pick = random.Random(0)
     path = pick.sample(range(40), 40)

@@ -50,8 +50,9 @@ def test_boilerplate_goes_and_so_do_documents_of_nothing_else(tables):
 
 
 def test_one_of_each_group_of_copies_stays(tables):
-    firsts = Counter(id for id, _, component in jaccard_components(tables[2].collect(), 5, 80) if id == component)
-    assert ids_of(tables[3]) == firsts and 100 not in firsts
+    firsts = {component for _, _, component in jaccard_components(tables[2].collect(), 5, 80)}
+    assert max(ids_of(tables[2]).values()) == 2 and 100 not in firsts
+    assert ids_of(tables[3]) == Counter(firsts)
 
 
 def test_a_text_that_makes_up_a_third_of_its_source_is_not_boilerplate(spark):
@@ -78,8 +79,8 @@ def test_each_stage_takes_an_empty_table(spark, name, stage):
 def test_each_stage_takes_rows_of_nulls_and_empty_texts(spark, name, stage):
     rows = [(None, None, None, None), (1, "", None, None), (1, "", None, None), (2, "Word", None, None)]
     found = ids_of(stage(spark, with_lengths(documents(spark, rows)), "unused"))
-    expected = {"language_id": {2: 1}, "source_mix": {2: 2}}.get(name, {None: 1, 1: 2, 2: 1})
-    assert found == expected
+    expected = {"language_id": {2: 1}, "jaccard_join": {None: 1, 1: 1, 2: 1}, "source_mix": {2: 2}}
+    assert found == expected.get(name, {None: 1, 1: 2, 2: 1})
 
 
 def test_the_sample_documents_become_tokens(spark, data_dirs):
