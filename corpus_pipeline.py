@@ -1,4 +1,8 @@
-"""From raw documents to token ids: identify languages, strip boilerplate, drop near copies, mix, and encode."""
+"""From raw documents to token ids: identify languages, strip boilerplate, drop near copies, mix, and encode.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty one. All but the last
+hand on any further columns unchanged, whatever their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents without a letter, null ones too, and those that are not at least half in one language.
 
     The model is learned from the documents' own labels. If none has a label, only the first rule applies.
+    A row is judged by its text alone, also if it is repeated or has no id or label.
     """
     model = fit_languages(docs)
     if not model.languages:
@@ -30,6 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that are boilerplate in a document's source, and the documents that this leaves wordless.
 
     Copies of a text count once here. However many there are, the text reaches the next stage, which keeps one.
+    Rows without a source form one source. Null, empty and repeated rows stay, and ``n_chars`` is counted anew.
     """
     rows = _with_row(docs, "doc_id", "source", "text").withColumn("row", F.col("row").dropFields("text"))
     cleaned = drop_site_boilerplate(rows, host=F.col("source"), copies_count_once=True)
@@ -38,18 +44,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents connected by sharing 80% of their five-word shingles, keep the one with the smallest id.
+
+    A repeated row stays once. Apart from that, a row without id or without words is a copy of nothing.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix as whole documents in reading order. One that is taken twice has two rows."""
+    """The standard mix as whole documents in reading order. One that is taken twice has two rows.
+
+    Rows without a source form one source, repeated rows each count, and a text without words is never taken.
+    """
     rows = _with_row(docs, "doc_id", "source", "text").withColumn("row", F.col("row").dropFields("text"))
     return standard_mix(rows).documents().select("row.*", "text").to(docs.schema.toNullable())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
+    """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back.
+
+    Every row is encoded, repeated ones too. Of its other columns only ``doc_id``, ``lang`` and ``source`` remain.
+    """
     encoded = bpe.round_trip(docs, multilingual_tokenizer(spark))
     return encoded.select(
         "doc_id",
