@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echopost.llm.splitting import split_quotas
-from echopost.llm.tasks import growing, staged_job, unused_name
+from echopost.llm.tasks import growing, staged_job, unused_name, without_repeats
 from echopost.llm.words import word_count
 from echopost.operators.skew import lookup, running
 from echopost.sources.scratch import materialize
@@ -63,7 +63,7 @@ class Mix:
         key, place = unused_name(), unused_name()
         places = self.spans.where(middle.between(0, F.col("words") - 1))
         places = places.select(F.col("key").alias(key), F.struct("shard", "position", "offset").alias(place))
-        placed = self._docs.withColumn(key, self._key).dropDuplicates([key]).join(growing(places), key)
+        placed = without_repeats(self._docs, self._id, self._key).withColumn(key, self._key).join(growing(places), key)
         shard = F.col(place)["shard"]
         return placed.repartition(shard).sortWithinPartitions(place).withColumn("shard", shard).drop(key, place)
 
